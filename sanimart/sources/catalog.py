@@ -1,0 +1,64 @@
+"""Opens what a job's `source` and `target` arguments name."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sanimart import model
+from sanimart.sources import snowflake
+from sanimart.sources.files import Files
+from sanimart.sources.scratch import scratch_folder
+from sanimart.sources.tables import SourceFolder, Tables
+from sanimart.sources.warehouse import MANIFESTS, Warehouse
+
+
+class HealthWarehouse(Warehouse):
+    """A warehouse that shows geography and diseases as flat lists, however it stores them."""
+
+    def _splits_diseases(self) -> bool:
+        return self.has(snowflake.DISEASE_TABLES[model.CATEGORY])
+
+    def holds(self, table: model.Table) -> bool:
+        return self.has(table.name) or (table is model.DISEASES and self._splits_diseases())
+
+    def declared(self, table: model.Table) -> DataFrame:
+        if table is model.MUNICIPALITIES and self.has(snowflake.STATES):
+            return snowflake.flat_municipalities(self)
+        if table is model.DISEASES and self._splits_diseases():
+            return snowflake.flat_diseases(self)
+        return self.read(table.name).select(table.columns)
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The stored tables in `source`: a folder of source files, or a warehouse that a load wrote."""
+    if isinstance(source, Tables):
+        return source
+    if Files(spark).exists(f"{source}/{MANIFESTS}"):
+        return HealthWarehouse(spark, source)
+    return SourceFolder(spark, source)
+
+
+def open_warehouse(
+    spark: SparkSession, target: str | None, start_from: SourceFolder | None = None
+) -> Warehouse:
+    """The warehouse in `target`; without a target, a trial one that lasts for this application.
+
+    Stored tables that it lacks are taken over from `start_from`. Parquet is used where it lies,
+    so starting costs the same at any size.
+    """
+    warehouse = HealthWarehouse(spark, target or scratch_folder(spark, "warehouse"))
+    lacking = [table for table in model.STORED_TABLES if start_from and not warehouse.holds(table)]
+    with warehouse.load() as load:
+        for table in lacking:
+            path = start_from.find(table.name)
+            if path and path.endswith(".parquet"):
+                load.attach(table.name, path, table.ddl)
+            elif path:
+                load.replace(table.name, start_from.read(table.name))
+    return warehouse
+
+
+def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Stores the rows as a table and reads it back. A failed run leaves the earlier table as it is."""
+    warehouse = open_warehouse(rows.sparkSession, target)
+    with warehouse.load() as load:
+        load.replace(name, rows)
+    return warehouse.read(name)
