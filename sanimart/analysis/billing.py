@@ -12,8 +12,8 @@ from sanimart.operators.quantiles import exact_quantiles
 from sanimart.operators.sampling import sample_per_stratum
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import MONEY_TOTAL, admission_count, admission_year, summed, total_cost
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 COST = "vl_total_internacao"
 QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}

@@ -12,7 +12,7 @@ from sanimart.functions.dates import each_month
 from sanimart.operators.joins import small
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.measures import MONEY_TOTAL, admission_count, is_true, summed, total_cost
-from sanimart.sources.catalog import open_tables
+from sanimart.sources.warehouse import open_tables
 
 BLOCK_DAYS = 32
 

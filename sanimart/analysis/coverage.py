@@ -8,7 +8,7 @@ from sanimart.functions.text import first_that_applies
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import municipality_year_totals
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, POPULATION, yearly_snapshots
-from sanimart.sources.catalog import open_tables
+from sanimart.sources.warehouse import open_tables
 
 
 def with_state_mean(snapshots: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import total_cost
 from sanimart.plans.panel import health_totals, total_investment, with_totals, yearly_investment
 from sanimart.plans.snapshots import COVERAGE, POPULATION, latest_snapshots
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables
 
 
 def _spend(tables: Tables, kind: str) -> DataFrame:

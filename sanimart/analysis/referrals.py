@@ -10,8 +10,8 @@ from sanimart.operators.pagerank import pagerank
 from sanimart.operators.reshaping import last_per_key
 from sanimart.plans.geography import care_flows
 from sanimart.plans.panel import with_totals
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 
 def patient_flows(spark: SparkSession, source: str) -> DataFrame:

@@ -21,8 +21,8 @@ from sanimart.plans.snapshots import (
     coverage_cohort,
     with_year_coverage,
 )
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables
 
 DETERMINANTS = {"sewage": COVERAGE, "water": WATER, "income": INCOME, "idhm": DEVELOPMENT}
 MEASURES = {"admissions": "admissions", "cost": "total_cost", "deaths": "deaths"}
@@ -76,7 +76,7 @@ def determinant_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Correlates sewage, water, income and development with admissions, cost and deaths per head."""
     tables = open_tables(spark, source)
     rates = {name: ratio(F.col(column), F.col(POPULATION)) for name, column in MEASURES.items()}
-    panel = observations(tables, municipality_year_totals(tables.admissions)).withColumns(rates)
+    panel = observations(tables.snapshots, municipality_year_totals(tables.admissions)).withColumns(rates)
     cells = [
         F.struct(
             F.lit(determinant).alias("determinant"),
@@ -100,7 +100,7 @@ def income_gradient(spark: SparkSession, source: str) -> DataFrame:
     poorer_people = F.sum(population).over(year.orderBy(INCOME, "id_municipio")) - population
     fifth = 1 + quotient(5 * poorer_people, F.sum(population).over(year))
     return (
-        observations(tables, health_totals(tables))
+        observations(tables.snapshots, health_totals(tables))
         .where(F.col(INCOME).isNotNull())
         .withColumn("fifth", fifth.cast("int"))
         .groupBy("year", "fifth")

@@ -11,8 +11,8 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.measures import admission_count, municipality_year_totals, or_zero, total_cost
 from sanimart.plans.panel import observations
 from sanimart.plans.snapshots import COVERAGE, POPULATION, with_year_coverage
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 # The sentence that announces the baseline to its readers.
 BASELINE_MESSAGE = "A economia projetada é baseada na média ideal de: "
@@ -76,7 +76,7 @@ def savings_at_state_mean(spark: SparkSession, source: str, below: float = LOW_C
     """
     tables = open_tables(spark, source)
     spend, coverage, population = F.col("total_cost"), F.col(COVERAGE), F.col(POPULATION)
-    panel = observations(tables, municipality_year_totals(tables.admissions))
+    panel = observations(tables.snapshots, municipality_year_totals(tables.admissions))
     panel = materialize(with_state_mean(panel, tables.municipalities).select(spend, coverage, population, "gap"))
 
     fitted = overall(panel, slope(per_head(spend, population), coverage))

@@ -7,8 +7,8 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.diseases import with_disease
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_count, admission_year, summed
-from sanimart.sources.catalog import open_tables, publish
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables, publish
 
 PATIENT_SKETCHES = "patient_sketches"
 

@@ -8,7 +8,7 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import death_count
-from sanimart.sources.catalog import open_tables
+from sanimart.sources.warehouse import open_tables
 
 
 def waterborne_seasonality(spark: SparkSession, source: str) -> DataFrame:

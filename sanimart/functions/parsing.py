@@ -35,6 +35,12 @@ def comma_numeral(raw: Column | str) -> Column:
     return F.replace(without_thousands, F.lit(","), F.lit("."))
 
 
+def rounded_to(numeral: Column, type_name: str) -> Column:
+    """A numeral in a decimal or integer type, rounded half away from zero; null if it overflows."""
+    rounded = numeral if type_name.startswith("decimal") else numeral.try_cast("decimal(18,0)")
+    return rounded.try_cast(type_name)
+
+
 def dashed_date(raw: Column | str) -> Column:
     """A real date written as yyyy-MM-dd."""
     return _having_form(raw, DASHED_DATE).try_cast("date")

@@ -33,12 +33,18 @@ def initial(word: Column | str) -> Column:
 def authorisation_number(aih: Column | str) -> Column:
     """A proper authorisation number as bigint: 13 digits, not the all-zero filler. Else null."""
     digits = F.trim(aih)
-    return F.nullifzero(F.when(matches(digits, "[0-9]{13}"), digits).cast("bigint"))
+    number = F.when(F.octet_length(digits) == 13, digits).try_cast("bigint")
+    return F.when((number > 0) & (authorisation_text(number) == digits), number)
 
 
-def first_that_applies(conditions: Mapping[str, Column]) -> Column:
-    """The name of the first true condition; null if none is."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+def authorisation_text(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 13, "0")
+
+
+def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first true condition."""
+    names = (F.when(condition, name) for name, condition in conditions.items())
+    return F.coalesce(*names, F.lit(otherwise))
 
 
 def all_that_apply(conditions: Mapping[str, Column]) -> Column:

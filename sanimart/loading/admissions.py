@@ -1,29 +1,23 @@
 """Batch jobs that insert into, correct and repair the admissions table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.loading import events
 from sanimart.loading.corrections import with_synced_death_flag
+from sanimart.loading.facts import append_admissions, fold_in_corrections
 from sanimart.loading.increments import increments
 from sanimart.loading.validation import BROKEN_RULES, rejected
 from sanimart.model import ADMISSIONS, EVENTS
-from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.joins import lookup, small
-from sanimart.operators.numbering import highest_key
 from sanimart.plans.measures import admission_count, admission_year, or_zero, total_cost
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse
+from sanimart.sources.warehouse import open_warehouse
 
 KEY = ADMISSIONS.key
 BATCH_VERDICTS = "batch_verdicts"
 BATCH_VIOLATIONS = "batch_violations"
-MERGED_UNTIL = "merged_until"
-LAST_ORIGINAL_KEY = "last_original_admission"
 
 
 def register_admissions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -34,7 +28,7 @@ def register_admissions(spark: SparkSession, source: str, target: str | None = N
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    events.register(warehouse, feeds.events)
+    events.register_inserts(warehouse, feeds.events)
     return events.registered_admissions(warehouse)
 
 
@@ -61,8 +55,9 @@ def validated_load(spark: SparkSession, source: str, target: str | None = None)
         )
     )
     sound_batches = verdicts.where("committed").select("id_lote")
+    sound = lookup(judged, sound_batches, "id_lote", spread_by=EVENTS.key, how="left_semi")
     with warehouse.load() as load:
-        events.stage_inserts(load, lookup(judged, sound_batches, "id_lote", EVENTS.key, how="left_semi"))
+        append_admissions(load, events.take_inserts(load, sound, warehouse.outcomes))
         load.upsert(BATCH_VERDICTS, verdicts, ["id_lote"])
         load.drop_rows(BATCH_VIOLATIONS, verdicts.select("id_lote"))
         load.append(BATCH_VIOLATIONS, rejected(judged))
@@ -77,75 +72,67 @@ def update_admissions(spark: SparkSession, source: str, target: str | None = Non
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    judged = events.judge_new_events(warehouse, events.updates_of(feeds.events), warehouse.admissions)
-    with warehouse.load() as load:
-        events.stage_corrected(load, events.stage_updates(load, judged))
-        events.stage_rejections(load, judged)
+    events.apply_updates(warehouse, feeds.events)
+    fold_in_corrections(warehouse)
 
-    counts = events.ledger_entries(warehouse, events.UPDATED).groupBy(KEY).count()
-    counted = warehouse.admissions.join(small(counts), KEY, "left")
-    return counted.select(*ADMISSIONS.columns, F.zeroifnull("count").alias("updates_applied"))
+    counted = warehouse.admissions.join(small(events.update_counts(warehouse)), KEY, "left")
+    return counted.drop("last_event").fillna({"updates_applied": 0})
 
 
 def merge_admission_changes(
     spark: SparkSession, source: str, target: str | None = None, steps: int = 3
 ) -> DataFrame:
-    """Merges inserts and updates in `steps` increments, and totals the result by municipality and year.
+    """Merges inserts and updates in increments, and totals the result by municipality and year.
 
-    Each increment is published together with the time it reached, where a later run resumes.
+    Each of the `steps` increments is published together with the time it reached, where a later
+    run resumes. The years that hold corrected admissions are rewritten once, at the end.
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    for increment, until in increments(feeds.events, steps, warehouse.progress(MERGED_UNTIL)):
-        merge_increment(warehouse, increment, until)
+    resume_at = warehouse.progress(events.MERGED_UNTIL)
+    for increment, until in increments(feeds.events, steps, resume_at):
+        events.merge_increment(warehouse, increment, until)
+    fold_in_corrections(warehouse)
 
     action = F.col("action")
-    changed = warehouse.read(events.LEDGER).where(action != events.REJECTED).select(KEY, action).distinct()
+    changes = (
+        warehouse.read(events.LEDGER)
+        .groupBy(KEY)
+        .agg(*(F.bool_or(action == name).alias(name) for name in (events.INSERTED, events.UPDATED)))
+    )
     return (
-        warehouse.admissions.join(small(changed), KEY, "left")
+        warehouse.admissions.join(small(changes), KEY, "left")
         .groupBy("id_municipio", admission_year())
         .agg(
             admission_count(),
             total_cost(),
             F.sum("nu_dias_permanencia").alias("total_stay"),
-            F.count_if(action == events.INSERTED).alias("inserted"),
-            F.count_if(action == events.UPDATED).alias("updated"),
+            F.count_if(events.INSERTED).alias("inserted"),
+            F.count_if(events.UPDATED).alias("updated"),
         )
     )
 
 
-def merge_increment(warehouse: Warehouse, increment: DataFrame, until: str) -> None:
-    """Merges one increment of events in a single load.
-
-    Updates may aim only at admissions stored before the first merge. The sender cannot know the
-    keys given here, so an update that happens to name one of them means another admission.
-    """
-    last_original = warehouse.progress(LAST_ORIGINAL_KEY)
-    if last_original is None:
-        last_original = highest_key(warehouse.admissions, KEY)
-    targets = warehouse.admissions.where(F.col(KEY) <= last_original)
-    judged = events.judge_new_events(warehouse, increment, targets)
-    if warehouse.has(events.LEDGER) and judged.isEmpty():
-        return
-    with warehouse.load() as load:
-        corrected, _ = side_by_side(
-            partial(events.stage_updates, load, judged), partial(events.stage_inserts, load, judged)
-        )
-        events.stage_corrected(load, corrected)
-        events.stage_rejections(load, judged)
-        load.record(LAST_ORIGINAL_KEY, last_original)
-        load.record(MERGED_UNTIL, until)
-
-
 def sync_death_flag(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Repairs every stored death flag from its outcome, and returns each flag before and after.
 
-    Loads sync only the rows that they write, so this is needed after an outcome is edited.
+    Loads sync only the rows that they write, so this is needed after an outcome is edited. Only
+    the years with a wrong flag are rewritten.
     """
     warehouse = open_warehouse(spark, target, SourceFolder(spark, source))
-    stored = warehouse.read(ADMISSIONS.name)
-    synced = with_synced_death_flag(stored.withColumn("flag_before", F.col("fl_obito")), warehouse.outcomes)
+    fold_in_corrections(warehouse)
+    stored, outcomes = warehouse.admissions, warehouse.outcomes
+
+    def synced(admissions: DataFrame) -> DataFrame:
+        flag = F.col("fl_obito")
+        repaired = with_synced_death_flag(admissions.withColumn("flag_before", flag), outcomes)
+        return repaired.withColumn("changed", ~flag.eqNullSafe(F.col("flag_before")))
+
     with warehouse.load() as load:
-        load.replace(ADMISSIONS.name, synced.select(stored.columns), admission_year())
-    changed = ~F.col("fl_obito").eqNullSafe(F.col("flag_before"))
-    return synced.select(KEY, "id_desfecho", "flag_before", "fl_obito", changed.alias("changed"))
+        load.rewrite(
+            ADMISSIONS.name,
+            affected=lambda admissions: synced(admissions).where("changed"),
+            change=synced,
+            partition=admission_year(),
+        )
+    return synced(stored).select(KEY, "id_desfecho", "flag_before", "fl_obito", "changed")

@@ -11,16 +11,16 @@ from sanimart.functions.demographics import clean_sex
 from sanimart.loading import dimensions
 from sanimart.loading.diseases import judge_disease_list, stage_disease_level
 from sanimart.loading.geography import stage_geography
-from sanimart.loading.validation import accepted, judge, quarantine_of, rejected
+from sanimart.loading.validation import BROKEN_RULES, accepted, judge, quarantine_of, rejected
 from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.reshaping import union_all
 from sanimart.plans import rules
 from sanimart.plans.measures import admission_year
 from sanimart.sources import snowflake
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.scratch import materialize
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder, Tables
-from sanimart.sources.warehouse import Load, Warehouse
+from sanimart.sources.warehouse import Warehouse, open_warehouse
 
 CREATED_AT = "created_at"
 
@@ -78,7 +78,8 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
             partial(_stage_dimensions, load, sound, datetime.fromisoformat(created_at)),
         )
         for table in model.STORED_TABLES:
-            load.replace(quarantine_of(table), rejected(sound.judged[table.name]))
+            if not load.has(quarantine_of(table)):
+                load.replace(quarantine_of(table), rejected(sound.judged[table.name]))
     return row_counts(warehouse)
 
 
@@ -88,21 +89,33 @@ def _stage_dimensions(load: Load, sound: Tables, created_at: datetime) -> None:
         stage_disease_level(load, sound.diseases, level, created_at)
     for table in (model.BANDS, model.OUTCOMES, model.FACILITIES):
         load.replace(table.name, sound.declared(table))
-    load.replace(snowflake.AGE_BANDS, dimensions.age_bands(load.warehouse.spark))
+    load.replace(snowflake.AGE_BANDS, dimensions.age_bands(load.store.spark))
     patients = sound.patients.withColumn("ds_sexo", clean_sex("ds_sexo"))
     load.replace(model.PATIENTS.name, dimensions.with_age_band(patients))
 
 
-def _stage_facts(load: Load, sound: Tables) -> None:
-    days, admissions = side_by_side(
-        partial(dimensions.date_span, [(name, sound.read(name)) for name in dimensions.DATE_KEYS]),
-        partial(dimensions.with_code_keys, load, sound.admissions),
-    )
+def _stage_facts(load: Load, sound: SoundRows) -> None:
+    digest = dimensions.digest(sound.admissions)
+    small_facts = (model.SNAPSHOTS, model.INVESTMENTS)
+    dated = [(table.name, sound.declared(table)) for table in small_facts]
+    days = dimensions.date_span([(model.ADMISSIONS.name, digest), *dated])
     dimensions.extend_calendar(load, days)
-    admissions = dimensions.with_calendar_keys(load, model.ADMISSIONS, admissions)
-    load.replace(model.ADMISSIONS.name, admissions, admission_year())
-    for table in (model.SNAPSHOTS, model.INVESTMENTS):
+    for table in small_facts:
         load.replace(table.name, dimensions.with_calendar_keys(load, table, sound.declared(table)))
+    _write_admissions(load, sound.judged[model.ADMISSIONS.name], digest)
+
+
+def _write_admissions(load: Load, judged: DataFrame, digest: DataFrame) -> None:
+    """Writes sound admissions by year and rejected ones to a folder beside them, in one pass."""
+    table = model.ADMISSIONS
+    linked = dimensions.with_code_keys(load, judged, digest)
+    linked = dimensions.with_calendar_keys(load, table, linked)
+    year = F.when(F.col(BROKEN_RULES).isNull(), admission_year().cast("string"))
+    folders = load.write_folders(table.name, linked, year.otherwise("rejected"))
+    faulty = [folder for folder in folders if folder.endswith("rejected")]
+    years = [folder for folder in folders if folder not in faulty]
+    load.attach(table.name, years, accepted(linked).schema)
+    load.attach(quarantine_of(table), faulty, judged.schema)
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

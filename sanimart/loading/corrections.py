@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanimart.model import ADMISSION_COLUMNS, ADMISSION_FIELDS, ADMISSIONS
+from sanimart.model import ADMISSION_COLUMNS, ADMISSION_FIELDS, ADMISSIONS, Field
 from sanimart.operators.joins import lookup, small
 from sanimart.plans.rules import is_nulled
 
@@ -12,15 +12,13 @@ KEY = ADMISSIONS.key
 
 def with_defaults(inserts: DataFrame) -> DataFrame:
     """Fills the columns that an insert leaves out. A column set to null on purpose stays null."""
-    return inserts.withColumns(
-        {
-            field.name: F.when(
-                ~is_nulled(field.name), F.coalesce(field.name, F.lit(field.default).cast(field.type))
-            )
-            for field in ADMISSION_FIELDS
-            if field.default is not None
-        }
-    )
+
+    def filled(field: Field) -> Column:
+        default = F.lit(field.default).cast(field.type)
+        return F.when(~is_nulled(field.name), F.coalesce(field.name, default))
+
+    having_default = (field for field in ADMISSION_FIELDS if field.default is not None)
+    return inserts.withColumns({field.name: filled(field) for field in having_default})
 
 
 def with_synced_death_flag(
@@ -40,33 +38,32 @@ def with_synced_death_flag(
 def apply_in_order(admissions: DataFrame, updates: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The admissions that have updates, as they stand after all of them in `id_evento` order.
 
-    Adds `updates_applied` and `last_event`. Updates are not replayed one by one. Each column takes
-    the value of the highest event that sets it, which is an aggregate: it reduces on the map side
-    however many updates one admission has, and doesn't care in what order they came.
+    Updates are not replayed one by one. Each column takes the value of the highest event that sets
+    it, which is an aggregate: it reduces on the map side however many updates one admission has,
+    and doesn't care in what order they came.
     """
     event = F.col("id_evento")
 
     def last_setting(column: str) -> Column:
+        sets_it = F.col(column).isNotNull() | is_nulled(column)
         setting = F.struct(event.alias("event"), F.col(column).alias("value"))
-        return F.max(F.when(F.col(column).isNotNull() | is_nulled(column), setting)).alias(f"set_{column}")
+        return F.max(F.when(sets_it, setting)).alias(f"set_{column}")
+
+    def final_value(column: str) -> Column:
+        setting = F.col(f"set_{column}")
+        return F.when(setting.isNull(), F.col(column)).otherwise(setting.value)
 
     changes = updates.groupBy(KEY).agg(
-        F.count("*").alias("updates_applied"),
-        F.min(event).alias("first_event"),
-        F.max(event).alias("last_event"),
-        *(last_setting(column) for column in ADMISSION_COLUMNS),
+        F.min(event).alias("first_event"), *(last_setting(column) for column in ADMISSION_COLUMNS)
     )
-    final_values = {
-        column: F.when(F.col(f"set_{column}").isNull(), F.col(column)).otherwise(F.col(f"set_{column}.value"))
-        for column in ADMISSION_COLUMNS
-    }
     updated = (
-        admissions.join(changes, KEY)
+        admissions.withColumn("stored_outcome", F.col("id_desfecho"))
+        .join(changes, KEY)
         .join(_cleared_outcomes(updates), KEY, "left")
-        .withColumns({"stored_outcome": F.col("id_desfecho"), **final_values})
+        .withColumns({column: final_value(column) for column in ADMISSION_COLUMNS})
     )
     synced = with_synced_death_flag(updated, outcomes, _outcome_with_last_word())
-    return synced.select(*admissions.columns, "updates_applied", "last_event")
+    return synced.select(admissions.columns)
 
 
 def _cleared_outcomes(updates: DataFrame) -> DataFrame:

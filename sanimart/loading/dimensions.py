@@ -2,20 +2,21 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.demographics import AGE_BANDS, age_band_id, age_band_label, clean_sex
-from sanimart.model import ADMISSIONS, INVESTMENTS, PATIENTS, SNAPSHOTS, Table
+from sanimart.model import ADMISSIONS, INVESTMENTS, PATIENTS, SNAPSHOTS, TABLES, Table
 from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.joins import lookup, small, without
 from sanimart.operators.numbering import highest_key, number_rows
 from sanimart.operators.reshaping import union_all
 from sanimart.sources import snowflake
-from sanimart.sources.catalog import open_tables, publish
 from sanimart.sources.scratch import materialize
-from sanimart.sources.warehouse import Load
+from sanimart.sources.store import Load
+from sanimart.sources.warehouse import open_tables, publish
 
 PATIENT_PROFILES = "patient_profiles"
 
@@ -63,7 +64,7 @@ CODE_LISTS = {
 def build_calendar(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publishes the date dimension: every day from the earliest to the latest date of any fact."""
     tables = open_tables(spark, source)
-    days = date_span((name, tables.read(name)) for name in DATE_KEYS)
+    days = date_span((name, tables.declared(TABLES[name])) for name in DATE_KEYS)
     return publish(calendar(spark, days, min(days, default=None)), snowflake.CALENDAR, target)
 
 
@@ -100,7 +101,7 @@ def extend_calendar(load: Load, days: list[date]) -> None:
     origin = recorded[0] if recorded else min(days, default=None)
     extent = [origin, min(known), max(known)] if known else []
     if extent != recorded or not load.has(snowflake.CALENDAR):
-        load.replace(snowflake.CALENDAR, calendar(load.warehouse.spark, known, origin))
+        load.replace(snowflake.CALENDAR, calendar(load.store.spark, known, origin))
         load.record(snowflake.CALENDAR, [day.isoformat() for day in extent])
 
 
@@ -111,26 +112,35 @@ def with_calendar_keys(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumns({key: _calendar_key(day, origin) for day, key in DATE_KEYS[table.name].items()})
 
 
-def with_code_keys(load: Load, admissions: DataFrame) -> DataFrame:
-    """The admissions with keys for their procedure and bed type; new codes join their lists."""
-    codes = materialize(admissions.select(*(code for _, code, *_ in CODE_LISTS.values())).distinct())
+def digest(admissions: DataFrame) -> DataFrame:
+    """A few rows with the same codes and the same span of dates as the admissions, in one pass."""
+    dates = admitted, discharged = list(DATE_KEYS[ADMISSIONS.name])
+    return materialize(
+        admissions.groupBy(*(code for _, code, *_ in CODE_LISTS.values())).agg(
+            F.min(F.least(*dates)).alias(admitted), F.max(F.greatest(*dates)).alias(discharged)
+        )
+    )
 
-    def extended(name: str) -> DataFrame:
-        key, code, *others = CODE_LISTS[name]
-        new = codes.select(code).dropna().distinct()
-        stored = [load.warehouse.read(name).select(code, key)] if load.has(name) else []
-        last = 0
-        for listed in stored:
-            new, last = without(new, listed.select(code)), highest_key(listed, key)
-        new = number_rows(new, [code], key, after=last).rows
-        load.append(name, new.selectExpr(key, code, *others))
-        return union_all([*stored, new])
 
-    for code_list in side_by_side(*(lambda name=name: extended(name) for name in CODE_LISTS)):
+def with_code_keys(load: Load, admissions: DataFrame, codes: DataFrame) -> DataFrame:
+    """The admissions with keys for their procedure and bed type. New `codes` join their lists."""
+    extending = (partial(_extend_code_list, load, name, codes) for name in CODE_LISTS)
+    for code_list in side_by_side(*extending):
         admissions = admissions.join(small(code_list), code_list.columns[0], "left")
     return admissions
 
 
+def _extend_code_list(load: Load, name: str, codes: DataFrame) -> DataFrame:
+    key, code, *others = CODE_LISTS[name]
+    new, last, listed = codes.select(code).dropna().distinct(), 0, None
+    if load.has(name):
+        listed = load.read(name).select(code, key)
+        new, last = without(new, listed.select(code)), highest_key(listed, key)
+    new = number_rows(new, [code], key, after=last).rows
+    load.append(name, new.selectExpr(key, code, *others))
+    return new if listed is None else new.unionByName(listed)
+
+
 def with_age_band(patients: DataFrame) -> DataFrame:
     return patients.withColumn("id_faixa_etaria", age_band_id(F.col("nu_idade_anos")))
 
@@ -140,14 +150,16 @@ def as_stored(load: Load, table: Table, rows: DataFrame) -> DataFrame:
 
     In the 18-table layout they get their links to the derived dimensions, which grow as needed.
     """
-    rows = rows.select(table.columns)
     if not load.has(snowflake.AGE_BANDS):
         return rows
     if table is PATIENTS:
         return with_age_band(rows)
-    extend_calendar(load, date_span([(table.name, rows)]))
-    rows = with_calendar_keys(load, table, rows)
-    return with_code_keys(load, rows) if table is ADMISSIONS else rows
+    dated = rows
+    if table is ADMISSIONS:
+        dated = digest(rows)
+        rows = with_code_keys(load, rows, dated)
+    extend_calendar(load, date_span([(table.name, dated)]))
+    return with_calendar_keys(load, table, rows)
 
 
 def age_bands(spark: SparkSession) -> DataFrame:

@@ -12,12 +12,12 @@ from sanimart.model import CATEGORY, CHAPTER, DISEASES, GROUP
 from sanimart.operators.joins import small
 from sanimart.plans import rules
 from sanimart.plans.diseases import place_codes
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.readers import FileLayout
 from sanimart.sources.scratch import materialize
 from sanimart.sources.snowflake import DISEASE_TABLES, disease_level
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Load
+from sanimart.sources.warehouse import open_warehouse
 
 
 def ingest_icd(

@@ -4,24 +4,32 @@ A ledger of event ids is published together with the rows that the events made.
 comes again, in a resend or because a batch is replayed after a stop, is found there and ignored.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanimart.loading.corrections import apply_in_order, with_defaults, with_synced_death_flag
-from sanimart.loading.dimensions import as_stored
+from sanimart.loading.facts import append_admissions, correct_admissions
 from sanimart.loading.keys import with_new_keys
 from sanimart.loading.validation import accepted, judge, quarantine_of, rejected
 from sanimart.model import ADMISSION_COLUMNS, ADMISSION_FIELDS, ADMISSIONS, EVENTS, INSERT, UPDATE
+from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.joins import lookup, small
+from sanimart.operators.numbering import highest_key
+from sanimart.operators.reshaping import one_copy, overall
 from sanimart.plans import rules
-from sanimart.plans.measures import admission_year
 from sanimart.sources.scratch import materialize
-from sanimart.sources.warehouse import Load, Warehouse
+from sanimart.sources.store import Load
+from sanimart.sources.warehouse import Warehouse
 
 LEDGER = "event_ledger"
 REJECTED_EVENTS = quarantine_of(EVENTS)
 APPLIED_UPDATES = "applied_updates"
-BEFORE_UPDATES = "admissions_before_updates"
+ORIGINAL_OUTCOMES = "outcomes_before_updates"
+
+MERGED_UNTIL = "merged_until"
+LAST_ORIGINAL_KEY = "last_original_admission"
 
 INSERTED, UPDATED, REJECTED = "inserted", "updated", "rejected"
 KEY = ADMISSIONS.key
@@ -35,7 +43,54 @@ def updates_of(events: DataFrame) -> DataFrame:
     return events.where(F.col("tp_operacao") == UPDATE)
 
 
-def judge_new_events(warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+def register_inserts(warehouse: Warehouse, events: DataFrame) -> None:
+    """Appends the batch's new, sound inserts and sets the faulty ones aside."""
+    judged = judge_new_events(warehouse, inserts_of(events))
+    if _changes_nothing(warehouse, judged):
+        return
+    with warehouse.load() as load:
+        append_admissions(load, take_inserts(load, judged, warehouse.outcomes))
+        _set_aside(load, judged)
+
+
+def apply_updates(warehouse: Warehouse, events: DataFrame) -> None:
+    """Corrects the admissions that the batch's new updates concern, and sets faulty ones aside."""
+    judged = judge_new_events(warehouse, updates_of(events), warehouse.read(ADMISSIONS.name))
+    if _changes_nothing(warehouse, judged):
+        return
+    with warehouse.load() as load:
+        correct_admissions(load, take_updates(load, judged, warehouse.outcomes))
+        _set_aside(load, judged)
+
+
+def merge_increment(warehouse: Warehouse, events: DataFrame, until: str) -> None:
+    """Takes inserts and updates in a single load, which also records the time that it reached.
+
+    Updates may aim only at admissions stored before the first merge. The sender cannot know the
+    keys given here, so an update that happens to name one of them means another admission.
+    """
+    stored = warehouse.read(ADMISSIONS.name)
+    last_original = warehouse.progress(LAST_ORIGINAL_KEY)
+    if last_original is None:
+        last_original = highest_key(stored, KEY)
+    judged = judge_new_events(warehouse, events, stored.where(F.col(KEY) <= last_original))
+    if _changes_nothing(warehouse, judged):
+        return
+    with warehouse.load() as load:
+        inserted, corrected = side_by_side(
+            partial(take_inserts, load, judged, warehouse.outcomes),
+            partial(take_updates, load, judged, warehouse.outcomes),
+        )
+        append_admissions(load, inserted)
+        correct_admissions(load, corrected)
+        _set_aside(load, judged)
+        load.record(LAST_ORIGINAL_KEY, last_original)
+        load.record(MERGED_UNTIL, until)
+
+
+def judge_new_events(
+    warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
     """One copy of each event that the ledger lacks, with the rules that its own values break.
 
     `targets` are the admissions that updates may aim at; a batch of inserts needs none.
@@ -49,75 +104,80 @@ def judge_new_events(warehouse: Warehouse, events: DataFrame, targets: DataFrame
         required[KEY] = (operation == UPDATE) & F.col(KEY).isNull()
     unknown = {"tp_operacao": ~operation.isin(INSERT, UPDATE)}
     judged = judge(events, EVENTS, parents, required, operation=unknown)
-    return materialize(warehouse.unseen(LEDGER, judged.dropDuplicates([EVENTS.key]), EVENTS.key))
+    return materialize(warehouse.unseen(LEDGER, one_copy(judged, EVENTS.key), EVENTS.key))
+
+
+def _changes_nothing(warehouse: Warehouse, judged: DataFrame) -> bool:
+    return warehouse.has(LEDGER) and judged.isEmpty()
 
 
 def _enter(load: Load, events: DataFrame, action: str) -> None:
     load.append(LEDGER, events.select(EVENTS.key, KEY, F.lit(action).alias("action")))
 
 
-def stage_rejections(load: Load, judged: DataFrame) -> None:
+def _set_aside(load: Load, judged: DataFrame) -> None:
     load.append(REJECTED_EVENTS, rejected(judged))
     _enter(load, rejected(judged), REJECTED)
 
 
-def stage_inserts(load: Load, judged: DataFrame) -> None:
-    """Appends the sound inserts with defaults, load time, synced death flag and the next keys."""
-    completed = with_synced_death_flag(with_defaults(inserts_of(accepted(judged))), load.warehouse.outcomes)
-    rows = completed.select(EVENTS.key, *ADMISSION_COLUMNS, F.col("dt_recebimento").alias("dt_carga_etl"))
+def take_inserts(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Enters the sound inserts in the ledger and returns the admissions that they make.
+
+    These have defaults, a load time, a synced death flag and the next keys in event order.
+    """
+    completed = with_synced_death_flag(with_defaults(inserts_of(accepted(judged))), outcomes)
+    loaded_at = F.col("dt_recebimento").alias("dt_carga_etl")
+    rows = completed.select(EVENTS.key, *ADMISSION_COLUMNS, loaded_at)
     keyed = with_new_keys(load, rows, [EVENTS.key], ADMISSIONS)
-    load.append(ADMISSIONS.name, as_stored(load, ADMISSIONS, keyed), admission_year())
     _enter(load, keyed, INSERTED)
+    return keyed
 
 
-def stage_updates(load: Load, judged: DataFrame) -> DataFrame:
-    """Logs the sound updates and returns the admissions they concern, corrected.
+def take_updates(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Enters the sound updates in the ledger and returns the admissions they concern, corrected.
 
-    An admission is kept as it was before its first update, and is always corrected from there with
-    all its updates so far. An update that arrives late thus takes its place in the order.
+    All updates of an admission so far are applied again, so a late one takes its place in the
+    order. That is harmless for every column but the death flag, which can depend on the outcome
+    and flag from before the first update. Those two are therefore kept, and put back first.
     """
-    warehouse = load.warehouse
     updates = updates_of(accepted(judged)).select(EVENTS.key, KEY, *ADMISSION_COLUMNS, "ls_nulas")
     concerned = updates.select(KEY).distinct()
 
-    def of_concerned(admissions: DataFrame) -> DataFrame:
-        return admissions.join(small(concerned), KEY, "left_semi")
+    def of_concerned(name: str) -> DataFrame:
+        return load.read(name).join(small(concerned), KEY, "left_semi")
 
-    history = updates
-    originals = of_concerned(warehouse.admissions).withColumn("untouched", F.struct(*ADMISSIONS.columns))
-    if warehouse.has(APPLIED_UPDATES):
-        earlier = lookup(warehouse.read(APPLIED_UPDATES), concerned, KEY, EVENTS.key, how="left_semi")
+    history, stored, kept = updates, of_concerned(ADMISSIONS.name), F.lit(None)
+    if load.has(APPLIED_UPDATES):
+        earlier = lookup(load.read(APPLIED_UPDATES), concerned, KEY, EVENTS.key, how="left_semi")
         history = history.unionByName(earlier)
-        kept = of_concerned(warehouse.read(BEFORE_UPDATES))
-        originals = originals.join(kept, KEY, "left_anti").unionByName(kept, allowMissingColumns=True)
-    corrected = materialize(apply_in_order(originals, history, warehouse.outcomes))
+        stored, kept = stored.join(of_concerned(ORIGINAL_OUTCOMES), KEY, "left"), F.col("original")
+    original = F.coalesce(kept, F.struct("id_desfecho", "fl_obito"))
+    restored = stored.select(
+        *ADMISSIONS.columns, original.alias("original"), kept.isNull().alias("first_time")
+    ).withColumns({name: F.col("original")[name] for name in ("id_desfecho", "fl_obito")})
+    corrected = materialize(apply_in_order(restored, history, outcomes))
 
     load.append(APPLIED_UPDATES, updates)
-    load.append(BEFORE_UPDATES, corrected.where(F.col("untouched").isNotNull()).select("untouched.*"))
+    load.append(ORIGINAL_OUTCOMES, corrected.where("first_time").select(KEY, "original"))
     _enter(load, updates, UPDATED)
-    return corrected.drop("untouched")
+    return corrected.select(ADMISSIONS.columns)
 
 
-def stage_corrected(load: Load, corrected: DataFrame) -> None:
-    """Puts corrected admissions in place of the stored ones, rewriting only the years they were in."""
-    load.upsert(ADMISSIONS.name, as_stored(load, ADMISSIONS, corrected), [KEY], admission_year())
+def update_counts(warehouse: Warehouse) -> DataFrame:
+    """Per updated admission: its number of `updates_applied` and the `last_event` among them."""
+    return (
+        _entries(warehouse, UPDATED)
+        .groupBy(KEY)
+        .agg(F.count("*").alias("updates_applied"), F.max(EVENTS.key).alias("last_event"))
+    )
 
 
-def register(warehouse: Warehouse, events: DataFrame) -> None:
-    """Appends the batch's new, sound inserts and sets the faulty ones aside."""
-    judged = judge_new_events(warehouse, inserts_of(events))
-    if warehouse.has(LEDGER) and judged.isEmpty():
-        return
-    with warehouse.load() as load:
-        stage_inserts(load, judged)
-        stage_rejections(load, judged)
+def registered_admissions(warehouse: Warehouse) -> DataFrame:
+    """The stored admissions that came from inserts, each with its `id_evento`."""
+    entries = _entries(warehouse, INSERTED)
+    recent = warehouse.admissions.where(F.col(KEY) >= overall(entries, F.min(KEY)))
+    return recent.join(small(entries), KEY).select(EVENTS.key, *ADMISSIONS.columns)
 
 
-def ledger_entries(warehouse: Warehouse, action: str) -> DataFrame:
+def _entries(warehouse: Warehouse, action: str) -> DataFrame:
     return warehouse.read(LEDGER).where(F.col("action") == action).drop("action")
-
-
-def registered_admissions(warehouse: Warehouse) -> DataFrame:
-    """The stored admissions that came from inserts, each with its `id_evento`."""
-    inserted = warehouse.admissions.join(small(ledger_entries(warehouse, INSERTED)), KEY)
-    return inserted.select(EVENTS.key, *ADMISSIONS.columns)

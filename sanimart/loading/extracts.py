@@ -7,26 +7,22 @@ from sanimart.functions.dates import moment
 from sanimart.functions.text import first_that_applies
 from sanimart.loading.corrections import with_synced_death_flag
 from sanimart.loading.dimensions import as_stored
+from sanimart.loading.facts import append_admissions
 from sanimart.loading.increments import increments
 from sanimart.loading.keys import with_new_keys
-from sanimart.model import (
-    ADMISSIONS,
-    CATEGORY,
-    EXTRACT,
-    PATIENTS,
-    RAW_ADMISSION_FIELDS,
-    SEXES,
-    Table,
-)
+from sanimart.loading.validation import ParsedLines
+from sanimart.model import ADMISSIONS, CATEGORY, EXTRACT, PATIENTS, SEXES
 from sanimart.operators.joins import lookup, small
+from sanimart.operators.reshaping import union_all
 from sanimart.plans import extracts
 from sanimart.plans.geography import match_municipality
-from sanimart.plans.measures import MONEY_TOTAL, admission_year, or_zero
-from sanimart.sources.catalog import open_warehouse
-from sanimart.sources.readers import FileLayout
+from sanimart.plans.measures import MONEY_TOTAL, or_zero
+from sanimart.plans.rules import length_breaches
+from sanimart.sources.readers import FileLayout, with_declared_columns
 from sanimart.sources.scratch import materialize
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder, Tables
-from sanimart.sources.warehouse import Load, Warehouse
+from sanimart.sources.warehouse import Warehouse, open_warehouse
 
 LOADED_LINES = "loaded_extract_lines"
 REJECTED_LINES = "rejected_extract_lines"
@@ -69,7 +65,8 @@ def _parsed(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The lines' typed values and municipality, with the whole line kept as `raw`."""
     values = (value.alias(name) for name, value in extracts.admission_values().items())
     matched = match_municipality(lines, municipalities)
-    return matched.select(LINE, "ds_fonte", "id_municipio", *values, F.struct(*EXTRACT.columns).alias("raw"))
+    raw = F.struct(*EXTRACT.columns).alias("raw")
+    return matched.select(LINE, "ds_fonte", "id_municipio", *values, raw)
 
 
 def _missing_essentials() -> dict[str, Column]:
@@ -82,27 +79,6 @@ def _missing_essentials() -> dict[str, Column]:
     }
 
 
-def _judged(parsed: DataFrame, faults: dict[str, Column], *values: str) -> DataFrame:
-    """Stores each line's `reject_reason` with its values if it has none, and its raw text if not."""
-    sound = F.col("reject_reason").isNull()
-    return materialize(
-        parsed.withColumn("reject_reason", first_that_applies(faults)).select(
-            LINE,
-            "reject_reason",
-            *(F.when(sound, F.col(name)).alias(name) for name in values),
-            F.when(~sound, F.col("raw")).alias("raw"),
-        )
-    )
-
-
-def _sound(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reject_reason").isNull()).drop("reject_reason", "raw")
-
-
-def _faulty(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
-
-
 def ingest_admissions(
     spark: SparkSession, source: str, target: str | None = None, layout: FileLayout | None = None
 ) -> DataFrame:
@@ -113,14 +89,15 @@ def ingest_admissions(
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    judged = judge_hospital_lines(extracts.hospital_lines(feeds.read(EXTRACT.name, layout)), warehouse)
+    raw = extracts.hospital_lines(feeds.read(EXTRACT.name, layout))
+    lines = parse_hospital_lines(raw, warehouse)
     with warehouse.load() as load:
-        _stage_lines(load, warehouse.unseen(LOADED_LINES, _sound(judged), LINE))
-        load.append(REJECTED_LINES, warehouse.unseen(REJECTED_LINES, _faulty(judged), LINE))
-    return judged.drop("raw")
+        _stage_lines(load, warehouse.unseen(LOADED_LINES, lines.sound, LINE))
+        load.append(REJECTED_LINES, warehouse.unseen(REJECTED_LINES, lines.faulty, LINE))
+    return lines.verdicts
 
 
-def judge_hospital_lines(lines: DataFrame, tables: Tables) -> DataFrame:
+def parse_hospital_lines(lines: DataFrame, tables: Tables) -> ParsedLines:
     """Types the lines, turns their codes into keys, and gives faulty ones a `reject_reason`."""
     categories = tables.diseases.where(F.col("tp_nivel") == CATEGORY)
     code_lists = (
@@ -134,13 +111,12 @@ def judge_hospital_lines(lines: DataFrame, tables: Tables) -> DataFrame:
         rows = rows.join(small(code_list.groupBy(code).agg(F.min(key).alias(key))), code, "left")
     rows = with_synced_death_flag(rows.withColumn("fl_obito", F.lit(False)), tables.outcomes)
 
-    too_long = [F.length(field.name) > field.max_length for field in RAW_ADMISSION_FIELDS if field.max_length]
     faults = {
         **_missing_essentials(),
         "patient": (F.col("nu_idade_anos") < 0) | ~F.col("ds_sexo").isin(*SEXES),
-        "length": F.greatest(*too_long),
+        "length": F.greatest(*length_breaches(EXTRACT).values()),
     }
-    return _judged(rows, faults, *LINE_VALUES)
+    return ParsedLines(rows.withColumn("reject_reason", first_that_applies(faults)), LINE_VALUES)
 
 
 def _stage_lines(load: Load, lines: DataFrame) -> None:
@@ -149,17 +125,12 @@ def _stage_lines(load: Load, lines: DataFrame) -> None:
     keyed = with_new_keys(load, lines, [LINE], ADMISSIONS, PATIENTS).withColumns(
         {PATIENTS.key: F.when(has_age, F.col(PATIENTS.key)), "dt_criacao": now, "dt_carga_etl": now}
     )
-    load.append(PATIENTS.name, as_stored(load, PATIENTS, _completed(keyed.where(has_age), PATIENTS)))
-    load.append(ADMISSIONS.name, as_stored(load, ADMISSIONS, _completed(keyed, ADMISSIONS)), admission_year())
+    patients = with_declared_columns(keyed.where(has_age), PATIENTS)
+    load.append(PATIENTS.name, as_stored(load, PATIENTS, patients))
+    append_admissions(load, with_declared_columns(keyed, ADMISSIONS))
     load.append(LOADED_LINES, keyed.select(LINE, ADMISSIONS.key))
 
 
-def _completed(rows: DataFrame, table: Table) -> DataFrame:
-    """Gives the columns that an extract doesn't have their declared default, or null."""
-    absent = (field for field in table.fields if field.name not in rows.columns)
-    return rows.withColumns({field.name: F.lit(field.default).cast(field.type) for field in absent})
-
-
 def ingest_integrated(
     spark: SparkSession, source: str, target: str | None = None, layout: FileLayout | None = None
 ) -> DataFrame:
@@ -170,21 +141,25 @@ def ingest_integrated(
     """
     feeds = SourceFolder(spark, source)
     parsed = _parsed(feeds.read(EXTRACT.name, layout), feeds.municipalities)
-    judged = _judged(parsed, _missing_essentials(), "ds_fonte", *ADMISSION_TRAITS, "nu_dias_permanencia")
-
-    # As fields of a struct, nulls equal each other.
-    usable = _sound(judged).withColumn("traits", F.struct(*ADMISSION_TRAITS))
-    first_reports = extracts.hospital_lines(usable).groupBy("traits").agg(F.min(LINE).alias("same_as_line"))
-    marked = lookup(usable.where(extracts.is_integrated()), first_reports, "traits", spread_by=LINE)
-    combined = usable.where(~extracts.is_integrated()).unionByName(marked, allowMissingColumns=True)
-
+    lines = ParsedLines(
+        parsed.withColumn("reject_reason", first_that_applies(_missing_essentials())),
+        ["ds_fonte", *ADMISSION_TRAITS, "nu_dias_permanencia"],
+    )
     warehouse = open_warehouse(spark, target)
     with warehouse.load() as load:
-        load.replace(COMBINED, combined.drop("traits"))
-        load.replace(UNUSABLE_LINES, _faulty(judged))
+        load.replace(COMBINED, _with_first_hospital_report(lines.sound))
+        load.replace(UNUSABLE_LINES, lines.faulty)
     return warehouse.read(COMBINED)
 
 
+def _with_first_hospital_report(lines: DataFrame) -> DataFrame:
+    # As fields of a struct, nulls equal each other.
+    keyed = lines.withColumn("traits", F.struct(*ADMISSION_TRAITS))
+    firsts = extracts.hospital_lines(keyed).groupBy("traits").agg(F.min(LINE).alias("same_as_line"))
+    marked = lookup(keyed.where(extracts.is_integrated()), firsts, "traits", spread_by=LINE)
+    return union_all([keyed.where(~extracts.is_integrated()), marked]).drop("traits")
+
+
 def reload_reissued_files(
     spark: SparkSession, source: str, target: str | None = None, steps: int = 2
 ) -> DataFrame:

@@ -15,11 +15,11 @@ from sanimart.operators.joins import small
 from sanimart.operators.numbering import number_rows
 from sanimart.operators.reshaping import first_per_key
 from sanimart.sources import snowflake
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.readers import FileLayout
 from sanimart.sources.scratch import materialize
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Load
+from sanimart.sources.warehouse import open_warehouse
 
 
 def ingest_geography(

@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
+from sanimart.functions.text import first_that_applies
 from sanimart.loading.dimensions import as_stored
+from sanimart.loading.validation import ParsedLines
 from sanimart.model import FIGURES, INVESTMENTS, SNAPSHOTS
 from sanimart.operators.numbering import highest_key, number_rows
 from sanimart.plans.figures import latest_revisions, read_figures, read_payments
 from sanimart.plans.snapshots import COVERAGE, INDICATORS, daily_snapshots, with_correct_band
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.readers import FileLayout
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
+from sanimart.sources.warehouse import open_warehouse
 
 REJECTED_FIGURES = "rejected_figures"
 REJECTED_PAYMENTS = "rejected_payments"
 
 SNAPSHOT_KEY = ["id_municipio", "dt_referencia"]
 BAND = "id_nivel_saneamento"
+STATED_YEAR = "ds_ano_referencia"
 
 
-def _unusable(lines: DataFrame) -> DataFrame:
-    faulty = lines.where(F.col("reject_reason").isNotNull())
-    return faulty.select(*FIGURES.columns, "reject_reason").distinct()
+def _parse_figures(lines: DataFrame, municipalities: DataFrame) -> ParsedLines:
+    values = [*SNAPSHOT_KEY, "dt_recebimento", *INDICATORS]
+    return ParsedLines(read_figures(lines, municipalities), values)
 
 
-def _published_snapshots(figures: DataFrame, bands: DataFrame) -> DataFrame:
-    """One banded row per municipality and date, with the latest revision of each figure."""
-    snapshots = with_correct_band(materialize(latest_revisions(figures)), bands, BAND)
-    return snapshots.withColumn("ds_ano_referencia", F.year("dt_referencia").cast("smallint"))
+def _with_year_and_band(revisions: DataFrame, bands: DataFrame) -> DataFrame:
+    banded = with_correct_band(revisions, bands, BAND)
+    return banded.withColumn(STATED_YEAR, F.year("dt_referencia").cast("smallint"))
 
 
 def ingest_indicators(
@@ -40,14 +42,16 @@ def ingest_indicators(
     Of several usable lines for one figure, the one received last wins.
     """
     feeds = SourceFolder(spark, source)
-    figures = read_figures(feeds.read(FIGURES.name, layout), feeds.municipalities)
-    snapshots = number_rows(_published_snapshots(figures, feeds.bands), SNAPSHOT_KEY, SNAPSHOTS.key).rows
+    figures = _parse_figures(feeds.read(FIGURES.name, layout), feeds.municipalities)
+    keyed = number_rows(latest_revisions(figures.sound), SNAPSHOT_KEY, SNAPSHOTS.key).rows
+    snapshots = _with_year_and_band(keyed, feeds.bands)
+
     warehouse = open_warehouse(spark, target)
     with warehouse.load() as load:
         stamped = snapshots.withColumn("dt_carga_etl", moment(load.started_at))
-        load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, stamped))
-        load.replace(REJECTED_FIGURES, _unusable(figures))
-    return warehouse.snapshots.select(*SNAPSHOT_KEY, *INDICATORS, "ds_ano_referencia", BAND)
+        load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, stamped.select(SNAPSHOTS.columns)))
+        load.replace(REJECTED_FIGURES, figures.faulty.distinct())
+    return warehouse.snapshots.select(*SNAPSHOT_KEY, *INDICATORS, STATED_YEAR, BAND)
 
 
 def upsert_indicators(
@@ -56,57 +60,62 @@ def upsert_indicators(
     """Merges published figures into the stored snapshots, and returns each with its `action`.
 
     A figure overwrites the stored value and leaves the others. A snapshot whose sewage coverage
-    changes is banded anew. Stored snapshots that share a date reduce to the one with the highest id.
+    changes is banded anew. Stored snapshots that share a date reduce to that with the highest id.
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    figures = read_figures(feeds.read(FIGURES.name, layout), warehouse.municipalities)
-    merged = materialize(merge_snapshots(warehouse.snapshots, _published_snapshots(figures, warehouse.bands)))
+    figures = _parse_figures(feeds.read(FIGURES.name, layout), warehouse.municipalities)
+    published = _with_year_and_band(latest_revisions(figures.sound), warehouse.bands)
+    merged = materialize(merge_snapshots(warehouse.snapshots, published))
 
     is_new = F.col("action") == "inserted"
     last_key = highest_key(warehouse.snapshots, SNAPSHOTS.key)
     new = number_rows(merged.where(is_new), SNAPSHOT_KEY, SNAPSHOTS.key, after=last_key).rows
+    newly_rejected = warehouse.unseen(REJECTED_FIGURES, figures.faulty.distinct(), FIGURES.key)
     with warehouse.load() as load:
-        snapshots = merged.where(~is_new).unionByName(new.withColumn("dt_carga_etl", moment(load.started_at)))
-        load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, snapshots))
-        load.append(REJECTED_FIGURES, warehouse.unseen(REJECTED_FIGURES, _unusable(figures), FIGURES.key))
-    return snapshots.select(*SNAPSHOT_KEY, SNAPSHOTS.key, *INDICATORS, "action")
+        stamped = new.withColumn("dt_carga_etl", moment(load.started_at))
+        rows = merged.where(~is_new).unionByName(stamped)
+        load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, rows.select(SNAPSHOTS.columns)))
+        load.append(REJECTED_FIGURES, newly_rejected)
+    return rows.select(*SNAPSHOT_KEY, SNAPSHOTS.key, *INDICATORS, "action")
 
 
 def merge_snapshots(stored: DataFrame, published: DataFrame) -> DataFrame:
     """Stored and published snapshots as one row per municipality and date; new ones lack a key."""
-    incoming = published.select(*SNAPSHOT_KEY, F.struct(*INDICATORS, BAND, "ds_ano_referencia").alias("new"))
+    incoming = published.select(*SNAPSHOT_KEY, F.struct(*INDICATORS, BAND, STATED_YEAR).alias("new"))
     new, is_new = F.col("new"), F.col(SNAPSHOTS.key).isNull()
     values = {name: F.coalesce(new[name], name) for name in INDICATORS}
-    same = {name: value.eqNullSafe(F.col(name)) for name, value in values.items()}
+    changed = {name: ~value.eqNullSafe(F.col(name)) for name, value in values.items()}
+    actions = {"inserted": is_new, "updated": F.greatest(*changed.values())}
     changes = {
         **values,
-        BAND: F.when(same[COVERAGE], F.col(BAND)).otherwise(new[BAND]),
-        "ds_ano_referencia": F.when(is_new, new.ds_ano_referencia).otherwise(F.col("ds_ano_referencia")),
-        "action": F.when(is_new, "inserted").when(F.least(*same.values()), "unchanged").otherwise("updated"),
+        BAND: F.when(changed[COVERAGE], new[BAND]).otherwise(F.col(BAND)),
+        STATED_YEAR: F.when(is_new, new[STATED_YEAR]).otherwise(F.col(STATED_YEAR)),
+        "action": first_that_applies(actions, otherwise="unchanged"),
     }
-    return daily_snapshots(stored).join(incoming, SNAPSHOT_KEY, "full").withColumns(changes).drop("new")
+    both = daily_snapshots(stored).join(incoming, SNAPSHOT_KEY, "full")
+    return both.withColumns(changes).drop("new")
 
 
 def ingest_investments(
     spark: SparkSession, source: str, target: str | None = None, layout: FileLayout | None = None
 ) -> DataFrame:
-    """Loads the investment table in full: payments totalled by municipality, date and kind of works.
+    """Loads the investment table in full: payments totalled by municipality, date and kind.
 
     A line that was delivered twice counts once; two lines that merely look alike are two payments.
     """
     feeds = SourceFolder(spark, source)
-    payments = read_payments(feeds.read(FIGURES.name, layout), feeds.municipalities)
-    key = list(INVESTMENTS.natural_keys[0])
+    key = [*SNAPSHOT_KEY, "ds_tipo_investimento"]
+    lines = read_payments(feeds.read(FIGURES.name, layout), feeds.municipalities)
+    payments = ParsedLines(lines, [*key, "amount"])
     totals = (
-        payments.where(F.col("reject_reason").isNull())
-        .select(FIGURES.key, "id_municipio", "dt_referencia", F.col("kind").alias(key[-1]), "amount")
-        .distinct()
+        payments.sound.distinct()
         .groupBy(key)
         .agg(F.sum("amount").alias("vl_investimento"), F.count("*").alias("payments"))
     )
     keyed = number_rows(totals, key, INVESTMENTS.key).rows
     with open_warehouse(spark, target).load() as load:
-        load.replace(INVESTMENTS.name, as_stored(load, INVESTMENTS, keyed))
-        load.replace(REJECTED_PAYMENTS, _unusable(payments))
+        stored = as_stored(load, INVESTMENTS, keyed.select(INVESTMENTS.columns))
+        load.replace(INVESTMENTS.name, stored)
+        load.replace(REJECTED_PAYMENTS, payments.faulty.distinct())
     return keyed.drop(INVESTMENTS.key)

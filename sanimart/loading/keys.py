@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sanimart.model import ADMISSIONS, Table
 from sanimart.operators.numbering import highest_key, number_rows
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Load
 
 
 def with_new_keys(load: Load, rows: DataFrame, order_by: Sequence[str], *tables: Table) -> DataFrame:
@@ -18,8 +18,7 @@ def with_new_keys(load: Load, rows: DataFrame, order_by: Sequence[str], *tables:
         counter = f"last_key:{table.name}"
         last = load.progress(counter)
         if last is None:
-            stored = load.warehouse
-            last = highest_key(stored.read(table.name), table.key) if stored.has(table.name) else 0
+            last = highest_key(load.read(table.name), table.key) if load.has(table.name) else 0
         numbered = numbered.withColumn(table.key, F.col("_position") + last)
         load.record(counter, last + count)
     return numbered.drop("_position")

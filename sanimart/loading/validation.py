@@ -1,6 +1,6 @@
 """Judges rows by their table's declared rules, and parts the sound ones from the rest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sanimart.functions.text import all_that_apply
 from sanimart.model import Table
 from sanimart.plans import rules
+from sanimart.sources.scratch import materialize
 
 BROKEN_RULES = "broken_rules"
 
@@ -48,3 +49,34 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col(BROKEN_RULES).isNotNull())
+
+
+class ParsedLines:
+    """Raw lines, parsed once and stored: typed `values` if they are sound, raw text if not.
+
+    The input has `id_linha`, a `reject_reason` that is null for sound lines, and the line as `raw`.
+    """
+
+    def __init__(self, lines: DataFrame, values: Sequence[str]):
+        self._is_sound = F.col("reject_reason").isNull()
+        self._lines = materialize(
+            lines.select(
+                "id_linha",
+                "reject_reason",
+                *(F.when(self._is_sound, F.col(name)).alias(name) for name in values),
+                F.when(~self._is_sound, F.col("raw")).alias("raw"),
+            )
+        )
+
+    @property
+    def verdicts(self) -> DataFrame:
+        """Every line with its `reject_reason` or its values."""
+        return self._lines.drop("raw")
+
+    @property
+    def sound(self) -> DataFrame:
+        return self.verdicts.where(self._is_sound).drop("reject_reason")
+
+    @property
+    def faulty(self) -> DataFrame:
+        return self._lines.where(~self._is_sound).select("raw.*", "reject_reason")

@@ -8,6 +8,8 @@ Prefixes: id_ key, co_ code, ds_ text, sg_ abbreviation, nu_ number, vl_ money,
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql.types import StructType
+
 
 @dataclass(frozen=True)
 class Field:
@@ -52,6 +54,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{each.name} {each.type}" for each in self.fields)
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.ddl)
+
 
 SEXES = ("M", "F", "I")
 

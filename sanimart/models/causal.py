@@ -12,9 +12,9 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.panel import health_totals, with_totals, yearly_investment
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, NEWEST_LAST, POPULATION
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables
 
 # The kinds of works, in lower case, that bring sewage to treatment.
 SEWAGE_WORKS = ("rede de esgoto", "estação de tratamento")

@@ -14,9 +14,16 @@ from sanimart.operators.numbering import number_rows
 from sanimart.operators.reshaping import overall
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.panel import with_totals
-from sanimart.plans.snapshots import COVERAGE, DEVELOPMENT, INCOME, POPULATION, WATER, latest_snapshots
-from sanimart.sources.catalog import open_tables
+from sanimart.plans.snapshots import (
+    COVERAGE,
+    DEVELOPMENT,
+    INCOME,
+    POPULATION,
+    WATER,
+    latest_snapshots,
+)
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 SOCIAL_FEATURES = [COVERAGE, WATER, INCOME, DEVELOPMENT]
 FEATURES = [*SOCIAL_FEATURES, "waterborne_rate"]

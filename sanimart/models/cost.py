@@ -12,9 +12,9 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.measures import admitted_before, or_zero
 from sanimart.plans.panel import with_totals
 from sanimart.reports.trends import state_monthly_cost
-from sanimart.sources.catalog import open_tables, open_warehouse
 from sanimart.sources.scratch import materialize
-from sanimart.sources.warehouse import Load, Warehouse
+from sanimart.sources.store import Load
+from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 
 COST_MODEL = "cost_model"
 # The tables of tariffs and what they are kept by, in the order in which they are tried.

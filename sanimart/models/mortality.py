@@ -25,9 +25,9 @@ from sanimart.plans.measures import (
 )
 from sanimart.plans.patients import with_patient
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, coverage_cohort, yearly_snapshots
-from sanimart.sources.catalog import open_tables, open_warehouse
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables, open_warehouse
 
 RISK_MODEL = "death_risk_model"
 LEAST_RISK = 1e-6

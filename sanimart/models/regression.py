@@ -17,8 +17,8 @@ from sanimart.plans.measures import admission_year
 from sanimart.plans.panel import health_totals, observations
 from sanimart.plans.patients import with_patient
 from sanimart.plans.snapshots import COVERAGE, INCOME, POPULATION, WATER, with_year_coverage
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 # Coverage counts as explained by the fixed effects if less than this share of its variation is left.
 UNEXPLAINED_SHARE = 1e-10
@@ -67,7 +67,7 @@ def waterborne_rate_model(spark: SparkSession, source: str, base_year: int = 202
         "year": F.col("year") - base_year,
     }
     cells = (
-        observations(tables, health_totals(tables))
+        observations(tables.snapshots, health_totals(tables))
         .dropna(subset=[COVERAGE, WATER])
         .where(F.col(INCOME) > 0)
         .select(
@@ -122,7 +122,7 @@ def coverage_fixed_effects(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = open_tables(spark, source)
     panel = materialize(
-        observations(tables, health_totals(tables))
+        observations(tables.snapshots, health_totals(tables))
         .where(F.col(COVERAGE).isNotNull())
         .select(
             "id_municipio",

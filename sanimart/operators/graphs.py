@@ -10,22 +10,17 @@ from sanimart.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Gives each `node` on an edge (`left`, `right`) a `component`: some node connected to it.
 
-    In each pass every node moves into the neighbour with the lowest hash, or stays if its own is
-    lower. That shrinks the graph by a constant share whatever its shape, and neighbourhoods are
-    only aggregated, never gathered (Bögeholz, Brand and Todor: In-database connected component
-    analysis, 2020).
+    In each pass every node takes the name of the lowest hash in its neighbourhood, and nodes of
+    one name merge. That shrinks the graph by a constant share whatever its shape, and
+    neighbourhoods are only aggregated, never gathered (Bögeholz, Brand and Todor: In-database
+    connected component analysis, 2020). Every second pass leaves a node out of its own
+    neighbourhood, which merges all the leaves of a hub at once.
     """
     left, right = F.col("left"), F.col("right")
     moves = []
     edges = materialize(edges.where(left != right).select(left, right).distinct())
     while not edges.isEmpty():
-        lot = F.xxhash64(F.lit(len(moves)), "neighbour")
-        move = materialize(
-            edges.withColumn("node", F.explode(F.array(left, right)))
-            .withColumn("neighbour", F.explode(F.array(left, right)))
-            .groupBy("node")
-            .agg(F.min_by("neighbour", lot).alias("component"))
-        )
+        move = materialize(_lowest_neighbours(edges, turn=len(moves)))
         moves.append(move)
         moved = _follow(_follow(edges, "left", move, "right"), "right", move, "left")
         edges = materialize(
@@ -42,6 +37,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.select("node", "component")
 
 
+def _lowest_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    ends = F.explode(F.array("left", "right"))
+    neighbours = edges.withColumn("node", ends).withColumn("neighbour", ends)
+    if turn % 2:
+        neighbours = neighbours.where(F.col("node") != F.col("neighbour"))
+    lot = F.xxhash64(F.lit(turn), "neighbour")
+    return neighbours.groupBy("node").agg(F.min_by("neighbour", lot).alias("component"))
+
+
 def _follow(rows: DataFrame, column: str, move: DataFrame, spread_by: str) -> DataFrame:
     """Replaces the nodes in `column` by where they moved; the others stay."""
     targets = move.select(F.col("node").alias(column), F.col("component").alias("_target"))

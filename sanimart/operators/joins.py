@@ -38,8 +38,12 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     on = keys.columns
     if is_small(keys) or not is_small(rows):
         return rows.join(small(keys), on, "left_anti")
-    matched = keys.join(F.broadcast(rows.select(on)), on, "left_semi").distinct()
-    return rows.join(F.broadcast(matched), on, "left_anti")
+    return rows.join(F.broadcast(_asked_for(keys, rows, on).distinct()), on, "left_anti")
+
+
+def _asked_for(table: DataFrame, small_rows: DataFrame, on: list[str]) -> DataFrame:
+    """The part of a large table with the keys of a few rows, which thereby bound its keys."""
+    return table.join(F.broadcast(small_rows.select(on).distinct()), on, "left_semi")
 
 
 def lookup(
@@ -55,8 +59,7 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if is_small(rows):
-        wanted = table.join(F.broadcast(rows.select(on)), on, "left_semi")
-        return rows.join(F.broadcast(wanted), on, how)
+        return rows.join(F.broadcast(_asked_for(table, rows, on)), on, how)
     return _salted_join(rows, table, on, spread_by, how)
 
 

@@ -1,6 +1,6 @@
 """Small changes of shape that many jobs share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +12,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """For each key, the row that sorts last.
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    """Unlike a ranking window, an aggregate reduces a hot key before the shuffle."""
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(choose(others).alias("_row")).select(*key, "_row.*")
 
-    Unlike a ranking window, an aggregate reduces a hot key before the shuffle.
-    """
-    others = [name for name in rows.columns if name not in key]
-    last = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_row")
-    return rows.groupBy(*key).agg(last).select(*key, "_row.*")
+
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column]
+) -> DataFrame:
+    """For each key, the row that sorts last."""
+    return _one_per_key(rows, key, lambda row: F.max_by(row, F.struct(*order_by)))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """For each key, the row with the lowest id."""
-    others = [name for name in rows.columns if name not in key]
-    first = F.min_by(F.struct(*others), row_id).alias("_row")
-    return rows.groupBy(*key).agg(first).select(*key, "_row.*")
+    return _one_per_key(rows, key, lambda row: F.min_by(row, row_id))
+
+
+def one_copy(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each row once, given that rows with the same id are copies of each other."""
+    return _one_per_key(rows, [row_id], F.first)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -1,11 +1,11 @@
 """What the raw lines of published figures and payments mean, and which of them can be used."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanimart.functions.parsing import comma_numeral, period_start
+from sanimart.functions.parsing import comma_numeral, period_start, rounded_to
 from sanimart.functions.text import first_that_applies, trimmed
 from sanimart.model import INVESTMENTS, SNAPSHOTS
 from sanimart.plans.geography import match_municipality
@@ -24,14 +24,16 @@ VARIABLES = {
 PAYMENT_VARIABLE = "investimento"
 
 
-def _located(lines: DataFrame, municipalities: DataFrame, variables: Iterable[str]) -> DataFrame:
-    wanted = lines.withColumn("variable", F.lower(F.trim("ds_variavel"))).where(
-        F.col("variable").isin(*variables)
+def _located(lines: DataFrame, municipalities: DataFrame, variables: Sequence[str]) -> DataFrame:
+    parsed = lines.withColumns(
+        {
+            "raw": F.struct(*lines.columns),
+            "variable": F.lower(F.trim("ds_variavel")),
+            "dt_referencia": period_start("ds_periodo"),
+            "numeral": comma_numeral("ds_valor"),
+        }
     )
-    parsed = wanted.withColumns(
-        {"dt_referencia": period_start("ds_periodo"), "numeral": comma_numeral("ds_valor")}
-    )
-    return match_municipality(parsed, municipalities).drop("matched_on")
+    return match_municipality(parsed.where(F.col("variable").isin(*variables)), municipalities)
 
 
 def _fails(condition: Column) -> Column:
@@ -39,7 +41,7 @@ def _fails(condition: Column) -> Column:
 
 
 def read_figures(
-    lines: DataFrame, municipalities: DataFrame, variables: Iterable[str] = tuple(VARIABLES)
+    lines: DataFrame, municipalities: DataFrame, variables: Sequence[str] = tuple(VARIABLES)
 ) -> DataFrame:
     """The lines of the variables, each with its value in the snapshot column that it fills.
 
@@ -48,7 +50,7 @@ def read_figures(
     values = {}
     for variable in variables:
         field = SNAPSHOTS[VARIABLES[variable]]
-        value = F.when(F.col("variable") == variable, F.col("numeral")).try_cast(field.type)
+        value = rounded_to(F.when(F.col("variable") == variable, F.col("numeral")), field.type)
         values[field.name] = F.when(is_allowed(field, value), value)
     faults = {
         "municipality": F.col("id_municipio").isNull(),
@@ -59,37 +61,31 @@ def read_figures(
         _located(lines, municipalities, variables)
         .withColumns(values)
         .withColumn("reject_reason", first_that_applies(faults))
-        .drop("variable", "numeral")
     )
 
 
-def latest_revisions(figures: DataFrame) -> DataFrame:
-    """One row per municipality and date, with each indicator from its last received usable line."""
+def latest_revisions(usable: DataFrame) -> DataFrame:
+    """One row per municipality and date, with each indicator from its last received line."""
     revision = F.struct("dt_recebimento", "id_linha")
     winners = [
         F.max_by(column, F.when(F.col(column).isNotNull(), revision)).alias(column)
         for column in VARIABLES.values()
     ]
-    usable = figures.where(F.col("reject_reason").isNull())
     return usable.groupBy("id_municipio", "dt_referencia").agg(*winners)
 
 
 def read_payments(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """The payment lines, with `id_municipio`, `dt_referencia`, `kind`, `amount`, `reject_reason`."""
-    amount = INVESTMENTS["vl_investimento"]
-    values = {
-        "kind": trimmed("ds_tipo_investimento"),
-        "amount": F.col("numeral").try_cast(amount.type),
-    }
+    """The payment lines, with `id_municipio`, `dt_referencia`, `amount` and `reject_reason`."""
+    kind, amount = INVESTMENTS["ds_tipo_investimento"], INVESTMENTS["vl_investimento"]
+    values = {kind.name: trimmed(kind.name), "amount": rounded_to(F.col("numeral"), amount.type)}
     faults = {
         "municipality": F.col("id_municipio").isNull(),
         "period": F.col("dt_referencia").isNull(),
-        "kind": _fails(F.length("kind") <= INVESTMENTS["ds_tipo_investimento"].max_length),
+        "kind": _fails(F.length(kind.name) <= kind.max_length),
         "value": _fails(is_allowed(amount, F.col("amount"))),
     }
     return (
         _located(lines, municipalities, [PAYMENT_VARIABLE])
         .withColumns(values)
         .withColumn("reject_reason", first_that_applies(faults))
-        .drop("variable", "numeral")
     )

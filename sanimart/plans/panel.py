@@ -1,6 +1,6 @@
 """Municipality-years as observations: social indicators beside that year's hospital totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanimart.plans.diseases import with_disease
@@ -33,16 +33,24 @@ def total_investment(investments: DataFrame) -> DataFrame:
 
 def with_totals(rows: DataFrame, measures: DataFrame, on: list[str]) -> DataFrame:
     """Every row with the measures of its key, which are 0 where the key has none."""
-    zeroed = {name: F.zeroifnull(name) for name in measures.columns if name not in on}
-    return rows.join(measures, on, "left").withColumns(zeroed)
+    return rows.join(measures, on, "left").withColumns(_zeroed(measures, on))
 
 
-def observations(tables: Tables, measures: DataFrame) -> DataFrame:
-    """Each municipality-year's snapshot with the given measures, for rates per head.
+def _zeroed(measures: DataFrame, key: list[str]) -> dict[str, Column]:
+    return {name: F.zeroifnull(name) for name in measures.columns if name not in key}
+
+
+def observations(snapshots: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each municipality-year's snapshot with the measures of all its admissions, for rates.
 
     Municipalities without admissions count, with zeros. Left out are those of unknown population,
     and years without any admission anywhere, for which hospital data is absent rather than zero.
     """
-    years = tables.admissions.select(admission_year()).distinct()
-    populated = yearly_snapshots(tables.snapshots).where(F.col(POPULATION) > 0)
-    return with_totals(populated.join(years, "year", "left_semi"), measures, MUNICIPALITY_YEAR)
+    return (
+        yearly_snapshots(snapshots)
+        .join(measures, MUNICIPALITY_YEAR, "full")
+        .withColumns(_zeroed(measures, MUNICIPALITY_YEAR))
+        .withColumn("_in_year", F.sum("admissions").over(Window.partitionBy("year")))
+        .where((F.col("_in_year") > 0) & (F.col(POPULATION) > 0))
+        .drop("_in_year")
+    )

@@ -10,7 +10,7 @@ from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import municipality_year_totals
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, with_correct_band
 from sanimart.quality.findings import findings
-from sanimart.sources.catalog import open_tables
+from sanimart.sources.warehouse import open_tables
 
 BILLING_MONTH = "[0-9]{4}(0[1-9]|1[0-2])"
 

@@ -19,8 +19,8 @@ from sanimart.operators.joins import lookup
 from sanimart.operators.reshaping import union_all
 from sanimart.plans import extracts, rules
 from sanimart.quality.findings import findings
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.tables import SourceFolder
+from sanimart.sources.warehouse import open_tables
 
 
 def check_types(spark: SparkSession, source: str) -> DataFrame:

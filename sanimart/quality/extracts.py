@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.text import (
     authorisation_number,
+    authorisation_text,
     category_code,
     clean_code,
     first_that_applies,
@@ -97,7 +98,7 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
             F.sum("billed").alias("extract_cost"),
             F.sum("vl_total_internacao").alias("warehouse_cost"),
         )
-        .withColumn("number", F.lpad(F.col("number").cast("string"), 13, "0"))
+        .withColumn("number", authorisation_text(F.col("number")))
         .withColumnRenamed("number", "co_aih")
         .withColumn("status", first_that_applies(status))
     )

@@ -18,8 +18,8 @@ from sanimart.plans.snapshots import (
     daily_snapshots,
     yearly_snapshots,
 )
-from sanimart.sources.catalog import open_tables, open_warehouse
 from sanimart.sources.readers import text_reader, write_text
+from sanimart.sources.warehouse import open_tables, open_warehouse
 
 STUDY_EXPORT = "study_export"
 

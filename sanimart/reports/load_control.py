@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.dates import month_number, month_start, year_month
 from sanimart.plans.measures import admission_count
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables
 
 
 def loads_by_month(admissions: DataFrame) -> DataFrame:

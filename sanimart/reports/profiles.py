@@ -10,8 +10,8 @@ from sanimart.operators.joins import small
 from sanimart.operators.reshaping import overall, union_all
 from sanimart.plans.diseases import FIRST_TARGET_CODE, LAST_TARGET_CODE, in_code_range
 from sanimart.plans.measures import admission_count, summed, totals
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
+from sanimart.sources.warehouse import open_tables
 
 OWN_ATTRIBUTES = ("co_procedimento", "co_tipo_leito", "fl_internacao_eletiva", "fl_gestante")
 FACILITY_ATTRIBUTES = ("id_estabelecimento", "ds_tipo_unidade", "ds_natureza_juridica")

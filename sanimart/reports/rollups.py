@@ -16,7 +16,7 @@ from sanimart.plans.snapshots import (
     yearly_band_labels,
     yearly_snapshots,
 )
-from sanimart.sources.catalog import open_tables, publish
+from sanimart.sources.warehouse import open_tables, publish
 
 PANEL = "municipality_year_panel"
 DASHBOARD = "dashboard_totals"

@@ -8,9 +8,9 @@ from sanimart.operators.reshaping import overall
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import MONEY_TOTAL, summed, total_cost, totals
 from sanimart.plans.panel import with_totals
-from sanimart.sources.catalog import open_tables
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import open_tables
 
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "semester": 6, "year": 12}
 

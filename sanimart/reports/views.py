@@ -11,9 +11,8 @@ from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import admission_year
 from sanimart.reports.load_control import monthly_load_control
 from sanimart.reports.mortality import chronic_deaths_by_sanitation
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse
+from sanimart.sources.warehouse import Warehouse, open_warehouse
 
 # Each view's name, with its report and the column that holds its counts.
 VIEWS = {
@@ -30,7 +29,7 @@ def register_views(warehouse: Warehouse) -> None:
 
     def register() -> None:
         for name in warehouse.table_names:
-            warehouse.read(name).createOrReplaceTempView(name)
+            warehouse.current(name).createOrReplaceTempView(name)
         for name, (report, _) in VIEWS.items():
             report(warehouse.spark, warehouse).createOrReplaceTempView(name)
 

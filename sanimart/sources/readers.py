@@ -74,16 +74,14 @@ def read_file(
     if lacking:
         raise ValueError(f"{path} lacks required columns: {', '.join(lacking)}")
 
-    schema = [f"`{name}` {declared[name].type if name in declared else 'string'}" for name in present]
-    return (
-        reader.schema(", ".join(schema))
-        .load(path)
-        .select(
-            *(
-                (F.col(f"`{name}`") if name in present else F.lit(each.default))
-                .cast(each.type)
-                .alias(each.name)
-                for name, each in declared.items()
-            )
-        )
-    )
+    types = {name: declared[name].type if name in declared else "string" for name in present}
+    rows = reader.schema(", ".join(f"`{name}` {types[name]}" for name in present)).load(path)
+    found = [F.col(f"`{name}`").alias(declared[name].name) for name in present if name in declared]
+    return with_declared_columns(rows.select(found), table)
+
+
+def with_declared_columns(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns; one that the rows lack altogether takes its default, or null."""
+    absent = (each for each in table.fields if each.name not in rows.columns)
+    defaults = {each.name: F.lit(each.default).cast(each.type) for each in absent}
+    return rows.withColumns(defaults).select(table.columns)

@@ -1,187 +1,80 @@
-"""Parquet tables that change all at once or not at all.
-
-Spark writes every change into new folders. A load then becomes visible through one small
-manifest, which lists the folders of each table and how far each job has come. A run that stops
-earlier leaves the previous manifest in force, so there is nothing to roll back, and no file is
-ever overwritten or removed. One writer at a time is expected; a second one fails on publishing.
-"""
-
-import json
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from copy import deepcopy
-from datetime import UTC, datetime
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from sanimart.operators.concurrency import side_by_side
-from sanimart.operators.joins import small, without
+"""The health warehouse, and opening what a job's `source` and `target` arguments name."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sanimart import model
+from sanimart.operators.joins import without
+from sanimart.sources import snowflake
 from sanimart.sources.files import Files
-from sanimart.sources.tables import Tables
-
-MANIFESTS = "_manifests"
-PARTITION = "part"
-EMPTY = {"tables": {}, "progress": {}}
-
-
-class Warehouse(Tables):
-    """The published tables under one root folder, as of the latest load."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.files = Files(spark)
-        self.root = self.files.qualified(root)
-        self._listeners: list[Callable[[], None]] = []
-        names = self.files.names(f"{self.root}/{MANIFESTS}", "*.json")
-        self._version = int(names[-1].removesuffix(".json")) if names else 0
-        self._manifest = self._newest_complete(names)
-
-    def _newest_complete(self, names: list[str]) -> dict:
-        for name in reversed(names):
-            text = self.files.read_text(f"{self.root}/{MANIFESTS}/{name}")
-            if text.endswith("\n"):
-                return json.loads(text)
-        return EMPTY
-
-    @property
-    def table_names(self) -> list[str]:
-        return sorted(self._manifest["tables"])
-
-    def has(self, name: str) -> bool:
-        return name in self._manifest["tables"]
-
-    def progress(self, job: str):
-        """What the job last recorded with `Load.record`, or None."""
-        return self._manifest["progress"].get(job)
-
-    def folders(self, name: str) -> list[str]:
-        """Where the table's current Parquet files are."""
-        return list(self._manifest["tables"][name]["folders"])
-
-    def read(self, name: str, folders: list[str] | None = None) -> DataFrame:
-        """The table, or the part of it in `folders`. Later loads don't change the result."""
-        if not self.has(name):
-            raise KeyError(f"{self.root} has no table {name}")
-        paths = self.folders(name) if folders is None else folders
-        return self.spark.read.schema(self._manifest["tables"][name]["schema"]).parquet(*paths)
-
-    def unseen(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
-        """The rows whose key the table doesn't hold yet."""
-        return without(rows, self.read(name).select(*key)) if self.has(name) else rows
-
-    def after_each_load(self, listener: Callable[[], None]) -> None:
-        self._listeners.append(listener)
-
-    @contextmanager
-    def load(self, afresh: bool = False) -> Iterator["Load"]:
-        """Collects changes and publishes them together, unless the block or a write fails.
-
-        With `afresh`, the warehouse then consists of nothing but what this load wrote.
-        """
-        load = Load(self, deepcopy(EMPTY if afresh else self._manifest))
-        yield load
-        manifest = load.write()
-        if manifest == self._manifest:
-            return
-        # The closing line break tells a complete manifest from one cut short by a stop.
-        path = f"{self.root}/{MANIFESTS}/{self._version + 1:010d}.json"
-        self.files.create_text(path, json.dumps(manifest) + "\n")
-        self._version, self._manifest = self._version + 1, manifest
-        for listener in self._listeners:
-            listener()
-
-
-class Load:
-    """Changes to any number of tables. `partition` splits written rows into folders by a value."""
-
-    def __init__(self, warehouse: Warehouse, manifest: dict):
-        self.warehouse = warehouse
-        self.started_at = datetime.now(UTC).replace(tzinfo=None)
-        self._manifest = manifest
-        self._tables = manifest["tables"]
-        self._writes: dict[str, list[tuple[DataFrame, Column | None]]] = {}
-
-    def has(self, name: str) -> bool:
-        """Whether the table will exist after this load, as things stand."""
-        return name in self._tables
-
-    def progress(self, job: str):
-        return self._manifest["progress"].get(job)
-
-    def record(self, job: str, progress) -> None:
-        """Keeps a small JSON value that is published with this load's rows."""
-        self._manifest["progress"][job] = progress
-
-    def new_folder(self, name: str) -> str:
-        return f"{self.warehouse.root}/{name}/{uuid.uuid4().hex}"
-
-    def attach(self, name: str, path: str, schema: str) -> None:
-        """Starts a table from existing Parquet files, which are neither copied nor ever changed."""
-        self._tables[name] = {"schema": schema, "folders": [path]}
-
-    def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
-        self._tables.pop(name, None)
-        self._writes.pop(name, None)
-        self.append(name, rows, partition)
-
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
-        """Adds rows, taking the table's columns from them by name; the first rows define these."""
-        if name in self._tables:
-            rows = rows.to(StructType.fromDDL(self._tables[name]["schema"]))
-        else:
-            self._tables[name] = {"schema": rows.schema.toNullable().toDDL(), "folders": []}
-        self._writes.setdefault(name, []).append((rows, partition))
-
-    def drop_rows(self, name: str, keys: DataFrame, partition: Column | None = None) -> None:
-        """Takes out the published rows that match `keys`, rewriting only the folders holding one."""
-        if not self.warehouse.has(name):
-            return
-        touched = self._folders_holding(name, keys)
-        if touched:
-            for folder in touched:
-                self._tables[name]["folders"].remove(folder)
-            self.append(name, without(self.warehouse.read(name, touched), keys), partition)
-
-    def upsert(
-        self, name: str, rows: DataFrame, key: list[str], partition: Column | None = None
-    ) -> None:
-        """Adds rows in place of the published ones with the same non-null key."""
-        self.drop_rows(name, rows.select(key), partition)
-        self.append(name, rows, partition)
-
-    def _folders_holding(self, name: str, keys: DataFrame) -> list[str]:
-        one_file_per_folder = (
-            self.warehouse.read(name)
-            .select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-            .join(small(keys), keys.columns, "left_semi")
-            .select("file")
-            .distinct()
-            .groupBy(F.regexp_replace("file", "/[^/]*$", ""))
-            .agg(F.min("file").alias("file"))
-        )
-        files = [f"{self.warehouse.files.from_uri(row.file)}/" for row in one_file_per_folder.collect()]
-        return [
-            folder
-            for folder in self.warehouse.folders(name)
-            if any(file.startswith(f"{folder}/") for file in files)
-        ]
-
-    def _write_folders(self, name: str, rows: DataFrame, partition: Column | None) -> list[str]:
-        folder = self.new_folder(name)
-        if partition is None:
-            rows.write.parquet(folder)
-            return [folder]
-        rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
-        return [f"{folder}/{part}" for part in self.warehouse.files.names(folder, f"{PARTITION}=*")]
-
-    def write(self) -> dict:
-        """Runs the collected writes and returns the manifest that would publish them."""
-        writes = [(name, *write) for name, of_table in self._writes.items() for write in of_table]
-        written = side_by_side(*(partial(self._write_folders, *write) for write in writes))
-        for (name, _, _), folders in zip(writes, written, strict=True):
-            self._tables[name]["folders"] += folders
-        return self._manifest
+from sanimart.sources.scratch import scratch_folder
+from sanimart.sources.store import MANIFESTS, TableStore
+from sanimart.sources.tables import SourceFolder, Tables
+
+# Corrected admissions wait here, so that not every small batch has to rewrite whole years.
+PENDING_CORRECTIONS = "corrected_admissions"
+
+
+class Warehouse(TableStore, Tables):
+    """A store whose tables can be read in their declared layout, however it keeps them.
+
+    Geography and diseases appear as flat lists even where each level has its own table, and
+    admissions appear with their pending corrections in place.
+    """
+
+    def _splits_diseases(self) -> bool:
+        return self.has(snowflake.DISEASE_TABLES[model.CATEGORY])
+
+    def holds(self, table: model.Table) -> bool:
+        return self.has(table.name) or (table is model.DISEASES and self._splits_diseases())
+
+    def current(self, name: str) -> DataFrame:
+        """The table with all its stored columns, as readers should see it."""
+        rows = self.read(name)
+        if name != model.ADMISSIONS.name or not self.has(PENDING_CORRECTIONS):
+            return rows
+        corrected = self.read(PENDING_CORRECTIONS).select(rows.columns)
+        return without(rows, corrected.select(model.ADMISSIONS.key)).unionByName(corrected)
+
+    def declared(self, table: model.Table) -> DataFrame:
+        if table is model.MUNICIPALITIES and self.has(snowflake.STATES):
+            return snowflake.flat_municipalities(self)
+        if table is model.DISEASES and self._splits_diseases():
+            return snowflake.flat_diseases(self)
+        return self.current(table.name).select(table.columns)
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The stored tables in `source`: a folder of source files, or a warehouse that a load wrote."""
+    if isinstance(source, Tables):
+        return source
+    if Files(spark).exists(f"{source}/{MANIFESTS}"):
+        return Warehouse(spark, source)
+    return SourceFolder(spark, source)
+
+
+def open_warehouse(
+    spark: SparkSession, target: str | None, start_from: SourceFolder | None = None
+) -> Warehouse:
+    """The warehouse in `target`; without a target, a trial one that lasts for this application.
+
+    Stored tables that it lacks are taken over from `start_from`. Parquet is used where it lies,
+    so starting costs the same at any size.
+    """
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    lacking = [table for table in model.STORED_TABLES if start_from and not warehouse.holds(table)]
+    with warehouse.load() as load:
+        for table in lacking:
+            path = start_from.find(table.name)
+            if path and path.endswith(".parquet"):
+                load.attach(table.name, [path], table.schema)
+            elif path:
+                load.replace(table.name, start_from.read(table.name))
+    return warehouse
+
+
+def publish(rows: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Stores the rows as a table and reads it back. A failed run leaves the earlier table."""
+    warehouse = open_warehouse(rows.sparkSession, target)
+    with warehouse.load() as load:
+        load.replace(name, rows)
+    return warehouse.read(name)

@@ -5,82 +5,73 @@ from pyspark.sql import functions as F
 
 from sanimart.loading import events
 from sanimart.model import ADMISSIONS, EVENTS
-from sanimart.operators.joins import lookup
+from sanimart.operators.joins import lookup, small
 from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import or_zero
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse
-from sanimart.streaming.feeds import DEFAULT_BATCHES, catch_up, file_stream
+from sanimart.sources.warehouse import Warehouse, open_warehouse
+from sanimart.streaming.feeds import DEFAULT_BATCHES, StreamJob
 
-CORRECTED = "corrected_admissions"
 SEEN_NUMBERS = "seen_authorisations"
 REPEAT_WARNINGS = "repeated_authorisations"
 
 
-def _follow_events(spark: SparkSession, source: str, target: str | None, batches: int, handle) -> Warehouse:
+def _job(spark: SparkSession, source: str, target: str | None, name: str) -> StreamJob:
     feeds = SourceFolder(spark, source)
-    warehouse = open_warehouse(spark, target, feeds)
-    catch_up(file_stream(warehouse, feeds, EVENTS, batches), warehouse, handle.__name__, handle)
-    return warehouse
+    return StreamJob(name, feeds, open_warehouse(spark, target, feeds))
 
 
 def stream_admissions(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Registers inserts as their files arrive, exactly once, and returns the admissions they made."""
-    return events.registered_admissions(_follow_events(spark, source, target, batches, events.register))
+    """Registers inserts as their files arrive, exactly once, and returns the rows they made."""
+    job = _job(spark, source, target, "inserts")
+    job.catch_up(events.inserts_of(job.arrivals(EVENTS, batches)), events.register_inserts)
+    return events.registered_admissions(job.warehouse)
 
 
 def stream_admission_updates(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keeps `corrected_admissions` at the state that all updates so far give, and returns it.
+    """Applies updates as their files arrive, late or twice, and returns the corrected admissions.
 
-    Updates may come late or twice. The admissions table itself is too large to rewrite for every
-    micro-batch; `fold_in_corrections` does that when it suits.
+    Each batch upserts into `corrected_admissions`, which readers of the warehouse see at once. The
+    years are rewritten by the next batch job, or by `facts.fold_in_corrections` when it suits.
     """
-    warehouse = _follow_events(spark, source, target, batches, correct)
-    return warehouse.read(CORRECTED).drop("dt_carga_etl")
-
-
-def correct(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Upserts the admissions that the batch's new updates concern, and sets faulty updates aside."""
-    judged = events.judge_new_events(warehouse, events.updates_of(batch), warehouse.admissions)
-    with warehouse.load() as load:
-        load.upsert(CORRECTED, events.stage_updates(load, judged), [ADMISSIONS.key])
-        events.stage_rejections(load, judged)
-
-
-def fold_in_corrections(warehouse: Warehouse) -> None:
-    """Writes the streamed corrections into the admissions table."""
-    with warehouse.load() as load:
-        events.stage_corrected(load, warehouse.read(CORRECTED))
+    job = _job(spark, source, target, "updates")
+    job.catch_up(events.updates_of(job.arrivals(EVENTS, batches)), events.apply_updates)
+    counts = events.update_counts(job.warehouse)
+    return job.warehouse.admissions.join(small(counts), ADMISSIONS.key).drop("dt_carga_etl")
 
 
 def stream_repeated_aih(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Warns of inserts whose authorisation number is already stored or came earlier in the feed."""
-    return _follow_events(spark, source, target, batches, warn_of_repeats).read(REPEAT_WARNINGS)
+    job = _job(spark, source, target, REPEAT_WARNINGS)
+    columns = [EVENTS.key, "tp_operacao", "co_aih", "vl_total_internacao"]
+    job.catch_up(events.inserts_of(job.arrivals(EVENTS, batches, columns)), warn_of_repeats)
+    return job.warehouse.read(REPEAT_WARNINGS)
 
 
-def warn_of_repeats(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Recounts the numbers that the batch's new inserts carry, and upserts their warnings.
+def warn_of_repeats(warehouse: Warehouse, inserts: DataFrame) -> None:
+    """Recounts the numbers that new inserts carry, and upserts their warnings.
 
     A redelivered event is no repeat. Empty and all-zero numbers are fillers and are ignored.
     """
     number = F.rtrim("co_aih").alias("co_aih")
-    numbered = events.inserts_of(batch).select(EVENTS.key, number, "vl_total_internacao")
+    numbered = inserts.select(EVENTS.key, number, "vl_total_internacao")
     proper = numbered.where(F.col("co_aih").rlike("[^0]")).distinct()
     new = materialize(warehouse.unseen(SEEN_NUMBERS, proper, EVENTS.key))
-    touched = new.select("co_aih").distinct()
+
+    def with_same_numbers(rows: DataFrame, row_id: str) -> DataFrame:
+        return lookup(rows, new.select("co_aih").distinct(), "co_aih", row_id, how="left_semi")
 
     stored = warehouse.admissions.select(ADMISSIONS.key, number)
-    holders = [new, lookup(stored, touched, "co_aih", ADMISSIONS.key, how="left_semi")]
+    holders = [new, with_same_numbers(stored, ADMISSIONS.key)]
     if warehouse.has(SEEN_NUMBERS):
-        holders.append(lookup(warehouse.read(SEEN_NUMBERS), touched, "co_aih", EVENTS.key, how="left_semi"))
+        holders.append(with_same_numbers(warehouse.read(SEEN_NUMBERS), EVENTS.key))
     warnings = materialize(
         union_all(holders)
         .groupBy("co_aih")

@@ -1,66 +1,85 @@
 """Reads a table as a stream of files, and runs a stream until it has caught up."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from sanimart.model import Table
+from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
+BatchHandler = Callable[[Warehouse, DataFrame], None]
 
-def file_stream(warehouse: Warehouse, feeds: SourceFolder, table: Table, batches: int) -> DataFrame:
-    """The table's files as a stream, in which those present now come in about `batches` batches.
-
-    A folder of Parquet files is followed where it lies, so a later run takes up the files that
-    arrived since. A feed delivered in one piece is first cut into files within the warehouse.
-    """
-    folder = feeds.path(table.name)
-    if not (folder.endswith(".parquet") and warehouse.files.is_folder(folder)):
-        folder = _cut_into_files(warehouse, feeds, table, batches)
-    spark = warehouse.spark
-    files = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    per_batch = max(1, math.ceil(files / batches))
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", per_batch).parquet(folder)
-
-
-def _cut_into_files(warehouse: Warehouse, feeds: SourceFolder, table: Table, pieces: int) -> str:
-    inbox = f"inbox_{table.name}"
-    if warehouse.progress(inbox) is None:
-        rows = feeds.read(table.name)
-        with warehouse.load() as load:
-            load.record(inbox, load.new_folder(inbox))
-            rows_per_file = math.ceil(rows.count() / pieces)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(load.progress(inbox))
-    return warehouse.progress(inbox)
-
-
-def catch_up(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    handle: Callable[[Warehouse, DataFrame], None],
-    mode: str = "append",
-) -> None:
-    """Hands each pending batch to `handle`, which must bear being given a batch twice.
-
-    Offsets and state are kept in the warehouse under the job's name. If no file has ever arrived,
-    an empty batch makes the job's tables.
-    """
-    checkpoint = f"{warehouse.root}/_streams/{job}"
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle(warehouse, batch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not warehouse.files.names(f"{checkpoint}/commits"):
-        handle(warehouse, warehouse.spark.createDataFrame([], stream.schema))
+
+class StreamJob:
+    """One streaming job, whose offsets and state are kept in its warehouse under its name."""
+
+    def __init__(self, name: str, feeds: SourceFolder, warehouse: Warehouse):
+        self.name = name
+        self.feeds = feeds
+        self.warehouse = warehouse
+        self._checkpoint = f"{warehouse.root}/_streams/{name}"
+
+    def arrivals(self, table: Table, batches: int, columns: Sequence[str] = ()) -> DataFrame:
+        """The table's files as a stream; those present now come in about `batches` batches.
+
+        A folder of Parquet files is followed where it lies, so a later run takes up the files that
+        arrived since. A feed delivered in one piece is cut into files once, within the warehouse.
+        """
+        spark = self.warehouse.spark
+        rows = self.feeds.read(table.name).select(*(columns or table.columns))
+        folder = self.feeds.path(table.name)
+        if not (folder.endswith(".parquet") and self.warehouse.files.is_folder(folder)):
+            folder = self._cut_into_files(rows, batches)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+        reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
+        return reader.schema(rows.schema).parquet(folder)
+
+    def _cut_into_files(self, rows: DataFrame, pieces: int) -> str:
+        inbox = f"{self.name}_inbox"
+        if self.warehouse.progress(inbox) is None:
+            with self.warehouse.load() as load:
+                folder = load.new_folder(inbox)
+                rows_per_file = math.ceil(rows.count() / pieces)
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+                load.record(inbox, folder)
+        return self.warehouse.progress(inbox)
+
+    def catch_up(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
+        """Hands each pending batch to `handle`, which must bear being given a batch twice.
+
+        If no file has ever arrived, it is given an empty batch, so that its tables exist.
+        """
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(lambda batch, _: handle(self.warehouse, batch))
+            .option("checkpointLocation", self._checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self.warehouse.files.names(f"{self._checkpoint}/commits"):
+            handle(self.warehouse, self.warehouse.spark.createDataFrame([], stream.schema))
+
+    def keep_current(self, aggregate: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Publishes an aggregate under the job's name after each batch, and returns its last state.
+
+        With a `key`, only the rows that a batch changed are upserted; otherwise all are replaced.
+        """
+
+        def publish_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+            with warehouse.load() as load:
+                if key and warehouse.has(self.name):
+                    load.upsert(self.name, materialize(batch), key)
+                else:
+                    load.replace(self.name, batch)
+
+        self.catch_up(aggregate, publish_batch, "update" if key else "complete")
+        return self.warehouse.read(self.name)

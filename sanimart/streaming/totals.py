@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import week_start
-from sanimart.model import ADMISSIONS, FIGURES, LOW_COVERAGE, Table
+from sanimart.model import ADMISSIONS, FIGURES, LOW_COVERAGE
 from sanimart.operators.joins import small
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.figures import SEWAGE_VARIABLE, read_figures
@@ -12,63 +12,43 @@ from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_year, death_count, totals
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, yearly_band_labels
 from sanimart.reports.load_control import loads_by_month
-from sanimart.sources.catalog import open_warehouse
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse
-from sanimart.streaming.feeds import DEFAULT_BATCHES, catch_up, file_stream
+from sanimart.sources.warehouse import open_warehouse
+from sanimart.streaming.feeds import DEFAULT_BATCHES, StreamJob
 
+CASE_COLUMNS = ("id_cid10_categoria", "id_municipio", "dt_internacao", "fl_obito")
 
-class LiveTable:
-    """A warehouse table that a streaming aggregate over one feed keeps current."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, feed: Table, batches: int):
-        self.tables = SourceFolder(spark, source)
-        self.warehouse = open_warehouse(spark, target)
-        self.arrivals = file_stream(self.warehouse, self.tables, feed, batches)
-
-    def maintain(self, name: str, aggregate: DataFrame, key: list[str] | None = None) -> DataFrame:
-        """Publishes the aggregate after each batch and returns it once the stream has caught up.
-
-        With a `key`, only the rows that a batch changed are upserted; otherwise all are replaced.
-        """
-
-        def publish_batch(warehouse: Warehouse, batch: DataFrame) -> None:
-            with warehouse.load() as load:
-                if key and warehouse.has(name):
-                    load.upsert(name, materialize(batch), key)
-                else:
-                    load.replace(name, batch)
-
-        catch_up(aggregate, self.warehouse, name, publish_batch, "update" if key else "complete")
-        return self.warehouse.read(name)
+def _job(spark: SparkSession, source: str, target: str | None, name: str) -> StreamJob:
+    return StreamJob(name, SourceFolder(spark, source), open_warehouse(spark, target))
 
 
 def stream_load_control(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keeps the count and the last load time of each month of loading current."""
-    live = LiveTable(spark, source, target, ADMISSIONS, batches)
-    return live.maintain("live_load_control", loads_by_month(live.arrivals))
+    job = _job(spark, source, target, "live_load_control")
+    return job.keep_current(loads_by_month(job.arrivals(ADMISSIONS, batches, ["dt_carga_etl"])))
 
 
 def stream_chronic_mortality(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keeps chronic-disease admissions, cost and deaths current by state, year and sanitation band."""
-    live = LiveTable(spark, source, target, ADMISSIONS, batches)
-    tables = live.tables
-    bands = yearly_band_labels(tables.snapshots, tables.bands)
-    places = materialize(with_municipality(bands, tables.municipalities, "co_uf"))
+    """Keeps chronic-disease admissions, cost and deaths current by state, year and band."""
+    job = _job(spark, source, target, "live_chronic_mortality")
+    bands = yearly_band_labels(job.feeds.snapshots, job.feeds.bands)
+    places = materialize(with_municipality(bands, job.feeds.municipalities, "co_uf"))
+    admissions = job.arrivals(ADMISSIONS, batches, [*CASE_COLUMNS, "vl_total_internacao"])
     by_band = (
-        of_kind(live.arrivals, tables.diseases, "chronic")
+        of_kind(admissions, job.feeds.diseases, "chronic")
         .withColumn("year", admission_year())
         .join(small(places), MUNICIPALITY_YEAR)
         .groupBy("co_uf", "year", "ds_nivel")
         .agg(*totals())
         .withColumn("death_rate", F.col("deaths") / F.col("admissions"))
     )
-    return live.maintain("live_chronic_mortality", by_band)
+    return job.keep_current(by_band)
 
 
 def stream_notifiable_windows(
@@ -83,11 +63,12 @@ def stream_notifiable_windows(
     Windows are reckoned in dates, which no time zone shifts. The exact number of municipalities
     comes from a set per window, which the state's municipalities bound.
     """
-    live = LiveTable(spark, source, target, ADMISSIONS, batches)
-    cases = of_kind(live.arrivals, live.tables.diseases, "notifiable")
+    job = _job(spark, source, target, "live_notifiable_windows")
+    admissions = job.arrivals(ADMISSIONS, batches, CASE_COLUMNS)
+    cases = of_kind(admissions, job.feeds.diseases, "notifiable")
     mondays = F.array(*(F.date_sub(week_start("dt_internacao"), 7 * back) for back in range(weeks)))
     windows = (
-        with_municipality(cases, live.tables.municipalities, "co_uf")
+        with_municipality(cases, job.feeds.municipalities, "co_uf")
         .withColumn("window_start", F.explode(mondays))
         .groupBy("co_uf", "window_start")
         .agg(
@@ -97,7 +78,7 @@ def stream_notifiable_windows(
             F.size(F.collect_set("id_municipio")).cast("bigint").alias("municipalities"),
         )
     )
-    return live.maintain("live_notifiable_windows", windows, key=["co_uf", "window_start"])
+    return job.keep_current(windows, key=["co_uf", "window_start"])
 
 
 def stream_latest_coverage(
@@ -107,10 +88,10 @@ def stream_latest_coverage(
 
     The latest period wins, then the latest receipt, so a late revision of an older period doesn't.
     """
-    live = LiveTable(spark, source, target, FIGURES, batches)
+    job = _job(spark, source, target, "live_coverage")
     newest = F.max(F.struct("dt_referencia", "dt_recebimento", "id_linha", COVERAGE))
     latest = (
-        read_figures(live.arrivals, live.tables.municipalities, [SEWAGE_VARIABLE])
+        read_figures(job.arrivals(FIGURES, batches), job.feeds.municipalities, [SEWAGE_VARIABLE])
         .where(F.col("reject_reason").isNull())
         .groupBy("id_municipio")
         .agg(
@@ -120,4 +101,4 @@ def stream_latest_coverage(
             (newest[COVERAGE] < LOW_COVERAGE).alias("low_coverage"),
         )
     )
-    return live.maintain("live_coverage", latest, key=["id_municipio"])
+    return job.keep_current(latest, key=["id_municipio"])
