@@ -19,8 +19,13 @@ COST = "vl_total_internacao"
 QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
 
 
-def cost_outliers(spark: SparkSession, source: str, min_admissions: int = 20, spreads: int = 3) -> DataFrame:
-    """Admissions billed over `spreads` interquartile ranges above their procedure's upper quartile."""
+def cost_outliers(
+    spark: SparkSession, source: str, min_admissions: int = 20, spreads: int = 3
+) -> DataFrame:
+    """Admissions billed far above the usual cost of their procedure.
+
+    The limit is `spreads` interquartile ranges above the upper quartile. The quartiles are exact.
+    """
     admissions = open_tables(spark, source).admissions
     quartiles = exact_quantiles(admissions, "co_procedimento", COST, QUARTILES, bucket_width=100)
     usual = materialize(quartiles.where(F.col("size") >= min_admissions))
@@ -56,7 +61,7 @@ def cost_concentration(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, source: str, size: int = 30, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of admissions per state and year, weighted to stand for them all."""
+    """A repeatable random sample of admissions per state and year, weighted to stand for all."""
     tables = open_tables(spark, source)
     placed = with_municipality(tables.admissions, tables.municipalities, "co_uf", how="left")
     frame = placed.select("id_internacao", "co_uf", admission_year(), COST)

@@ -32,15 +32,15 @@ def readmissions(spark: SparkSession, source: str, within_days: int = 30) -> Dat
     def block(day: str) -> Column:
         return F.floor(F.unix_date(day) / BLOCK_DAYS).cast("int")
 
-    def days_into_block(day: str) -> Column:
-        return F.unix_date(day) - F.col("block") * BLOCK_DAYS
+    def bits_from(day: str, pattern: int) -> Column:
+        days_into_block = F.unix_date(day) - F.col("block") * BLOCK_DAYS
+        return F.call_function("shiftleft", F.lit(pattern).cast("bigint"), days_into_block)
 
     own_and_previous = F.array(block("dt_internacao"), block("dt_internacao") - 1)
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_into_block("dt_internacao"))
     admission_days = (
         identified.withColumn("block", F.explode(own_and_previous))
         .groupBy("id_paciente", "block")
-        .agg(F.bit_or(day_bit).alias("days"))
+        .agg(F.bit_or(bits_from("dt_internacao", 1)).alias("days"))
     )
     left_alive = ~is_true("fl_obito") & (F.col("dt_alta") >= F.col("dt_internacao"))
     discharges = (
@@ -49,8 +49,8 @@ def readmissions(spark: SparkSession, source: str, within_days: int = 30) -> Dat
         .count()
         .withColumn("block", block("dt_alta"))
     )
-    days_after = F.call_function("shiftrightunsigned", F.col("days"), days_into_block("dt_alta") + 1)
-    returned = days_after.bitwiseAND(2**within_days - 1) != 0
+    following_days = (2**within_days - 1) << 1
+    returned = F.col("days").bitwiseAND(bits_from("dt_alta", following_days)) != 0
     return (
         discharges.join(admission_days, ["id_paciente", "block"], "left")
         .groupBy("id_municipio", F.year("dt_alta").alias("year"))
@@ -104,10 +104,10 @@ def _merged_stays(stays: DataFrame, gap_days: int) -> DataFrame:
     )
 
     # A day takes one row per facility, and only the first of them carries the day's totals.
-    carries_totals = F.zeroifnull("position") == 0
+    is_first = F.zeroifnull("position") == 0
     return (
         numbered.select("*", F.posexplode_outer("facilities_of_day").alias("position", "facility"))
-        .withColumns({name: F.when(carries_totals, F.col(name)) for name in ("admissions", "total_cost")})
+        .withColumns({name: F.when(is_first, F.col(name)) for name in ("admissions", "total_cost")})
         .groupBy("id_paciente", "episode")
         .agg(
             F.min("episode_id").alias("episode_id"),
@@ -129,19 +129,19 @@ def bed_occupancy(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = open_tables(spark, source)
     admitted, stay = F.col("dt_internacao"), F.col("nu_dias_permanencia")
-    arrival_and_leaving = F.stack(F.lit(2), admitted, F.lit(1), F.date_add(admitted, stay), F.lit(-1))
+    changes = F.stack(F.lit(2), admitted, F.lit(1), F.date_add(admitted, stay), F.lit(-1))
     by_day = Window.partitionBy("id_estabelecimento").orderBy("day")
     steady_spells = (
         tables.admissions.where(stay > 0)
-        .select("id_estabelecimento", arrival_and_leaving.alias("day", "change"))
+        .select("id_estabelecimento", changes.alias("day", "change"))
         .groupBy("id_estabelecimento", "day")
         .agg(F.sum("change").alias("change"))
-        .withColumns(
-            {"beds": F.sum("change").over(by_day), "last_day": F.date_sub(F.lead("day").over(by_day), 1)}
-        )
+        .withColumn("beds", F.sum("change").over(by_day))
+        .withColumn("last_day", F.date_sub(F.lead("day").over(by_day), 1))
         .where(F.col("beds") > 0)
     )
 
+    public_beds = tables.facilities.select("id_estabelecimento", "nu_leitos_sus")
     month_end = F.last_day("month")
     first, last = F.greatest("day", "month"), F.least("last_day", month_end)
     capacity = F.when(F.col("nu_leitos_sus") > 0, F.col("nu_leitos_sus") * F.dayofmonth(month_end))
@@ -153,7 +153,7 @@ def bed_occupancy(spark: SparkSession, source: str) -> DataFrame:
             F.max("beds").alias("peak_beds"),
             F.min_by(first, F.struct(-F.col("beds"), first)).alias("peak_day"),
         )
-        .join(small(tables.facilities.select("id_estabelecimento", "nu_leitos_sus")), "id_estabelecimento")
+        .join(small(public_beds), "id_estabelecimento")
         .withColumn("occupancy", F.col("bed_days") / capacity)
         .drop("nu_leitos_sus")
     )

@@ -1,4 +1,4 @@
-"""Sewage coverage itself: how far municipalities lag their state, and the years without a figure."""
+"""Sewage coverage itself: how far municipalities lag their state, and years without a figure."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from sanimart.sources.warehouse import open_tables
 
 
 def with_state_mean(snapshots: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Yearly snapshots of known coverage and population, with the `state_mean` and their `gap` to it.
+    """Yearly snapshots of known coverage and population, with the `state_mean` and the `gap` to it.
 
     The mean is weighted by population. The gap comes from exact sums, so a municipality that is at
     the mean has a gap of exactly 0; it is positive for those that lag.
     """
     coverage, population = F.col(COVERAGE), F.col(POPULATION)
     state_year = Window.partitionBy("co_uf", "year")
-    served, people = F.sum(coverage * population).over(state_year), F.sum(population).over(state_year)
+    served = F.sum(coverage * population).over(state_year)
+    people = F.sum(population).over(state_year)
     known = snapshots.where(coverage.isNotNull() & (population > 0))
     return with_municipality(known, municipalities, "co_uf").withColumns(
         {"state_mean": ratio(served, people), "gap": ratio(served - coverage * people, people)}
@@ -27,7 +28,7 @@ def with_state_mean(snapshots: DataFrame, municipalities: DataFrame) -> DataFram
 
 
 def state_mean_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Each municipality's yearly sewage coverage beside the population-weighted mean of its state."""
+    """Each municipality's yearly sewage coverage beside its state's population-weighted mean."""
     tables = open_tables(spark, source)
     return with_state_mean(yearly_snapshots(tables.snapshots), tables.municipalities).select(
         *MUNICIPALITY_YEAR,
@@ -62,7 +63,7 @@ def fill_indicator_gaps(spark: SparkSession, source: str) -> DataFrame:
         "interpolated": before.value + (after.value - before.value) * progress,
         "carried": F.coalesce(before.value, after.value),
     }
-    method = first_that_applies({name: value.isNotNull() for name, value in estimates.items()})
+    available = {name: value.isNotNull() for name, value in estimates.items()}
     return (
         municipality_year_totals(tables.admissions)
         .join(known, MUNICIPALITY_YEAR, "full")
@@ -72,6 +73,6 @@ def fill_indicator_gaps(spark: SparkSession, source: str) -> DataFrame:
             *MUNICIPALITY_YEAR,
             "admissions",
             F.coalesce(*estimates.values()).alias("coverage"),
-            F.coalesce(method, F.lit("none")).alias("method"),
+            first_that_applies(available, otherwise="none").alias("method"),
         )
     )

@@ -11,7 +11,7 @@ from sanimart.plans.diseases import of_kind
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import total_cost
 from sanimart.plans.panel import health_totals, total_investment, with_totals, yearly_investment
-from sanimart.plans.snapshots import COVERAGE, POPULATION, latest_snapshots
+from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, POPULATION, latest_snapshots
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
 from sanimart.sources.warehouse import open_tables
@@ -19,7 +19,8 @@ from sanimart.sources.warehouse import open_tables
 
 def _spend(tables: Tables, kind: str) -> DataFrame:
     """The `total_cost` per municipality of one kind of disease, over all years."""
-    return of_kind(tables.admissions, tables.diseases, kind).groupBy("id_municipio").agg(total_cost())
+    admissions = of_kind(tables.admissions, tables.diseases, kind)
+    return admissions.groupBy("id_municipio").agg(total_cost())
 
 
 def spend_vs_investment(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
@@ -61,16 +62,17 @@ def investment_before_after(spark: SparkSession, source: str, years: int = 2) ->
     Municipalities whose periods reach outside the years with admissions are left out.
     """
     tables = open_tables(spark, source)
-    yearly = materialize(health_totals(tables).select("id_municipio", "year", "waterborne_admissions"))
-    first_year, last_year = overall(yearly, F.min("year")), overall(yearly, F.max("year"))
+    year, peak_year = F.col("year"), F.col("peak_year")
+    yearly = materialize(health_totals(tables).select(*MUNICIPALITY_YEAR, "waterborne_admissions"))
     peaks = (
-        last_per_key(yearly_investment(tables.investments), ["id_municipio"], ["investment", -F.col("year")])
-        .where((F.col("investment") > 0) & F.col("year").between(first_year + years, last_year - years))
+        last_per_key(yearly_investment(tables.investments), ["id_municipio"], ["investment", -year])
+        .where(F.col("investment") > 0)
+        .where(year - years >= overall(yearly, F.min(year)))
+        .where(year + years <= overall(yearly, F.max(year)))
         .withColumnRenamed("year", "peak_year")
     )
 
     # A year's cases count towards every peak year that lies near enough.
-    year, peak_year = F.col("year"), F.col("peak_year")
     nearby = with_municipality(yearly, tables.municipalities, "co_uf").withColumn(
         "peak_year", F.explode(F.sequence(year - years, year + years))
     )
@@ -109,7 +111,8 @@ def investment_priorities(spark: SparkSession, source: str) -> DataFrame:
     tables = open_tables(spark, source)
     key, population = ["id_municipio"], F.col(POPULATION)
     measured = latest_snapshots(tables.snapshots.where(F.col(COVERAGE).isNotNull()))
-    rows = tables.municipalities.where(population > 0).join(small(measured.select(*key, COVERAGE)), key)
+    populated = tables.municipalities.where(population > 0)
+    rows = populated.join(small(measured.select(*key, COVERAGE)), key)
     rows = with_totals(rows, _spend(tables, "waterborne"), key)
     candidates = with_totals(rows, total_investment(tables.investments), key).select(
         *key,

@@ -35,7 +35,6 @@ def patient_flows(spark: SparkSession, source: str) -> DataFrame:
         "municipality": F.col("origin_id") == F.col("destination_id"),
         "health_region": same_state & (F.col("origin_region") == F.col("destination_region")),
         "state": same_state,
-        "country": F.lit(True),
     }
     return flows.select(
         "origin_id",
@@ -43,7 +42,7 @@ def patient_flows(spark: SparkSession, source: str) -> DataFrame:
         "admissions",
         "total_cost",
         *shares,
-        first_that_applies(reach).alias("reach"),
+        first_that_applies(reach, otherwise="country").alias("reach"),
     )
 
 
@@ -57,7 +56,9 @@ def referral_hub_rank(spark: SparkSession, source: str, damping: float = 0.85) -
     away = F.col("origin_id") != F.col("destination_id")
     journeys = materialize(care_flows(tables).where(away).drop("total_cost"))
     nodes = tables.municipalities.select(F.col("id_municipio").alias("node"))
-    edges = journeys.selectExpr("origin_id AS origin", "destination_id AS destination", "admissions AS weight")
+    edges = journeys.selectExpr(
+        "origin_id AS origin", "destination_id AS destination", "admissions AS weight"
+    )
 
     ranked = pagerank(nodes, edges, damping)
     ranked = with_totals(ranked, _admissions_at(journeys, "destination_id", "inflow"), ["node"])

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.numbers import correlation, per_100k, quotient, ratio
 from sanimart.model import HIGH_COVERAGE, LOW_COVERAGE
+from sanimart.operators.joins import small
 from sanimart.plans.diseases import of_kind
-from sanimart.plans.measures import admission_year, municipality_year_totals, summed
+from sanimart.plans.measures import admission_year, is_true, municipality_year_totals, summed
 from sanimart.plans.panel import health_totals, observations
-from sanimart.plans.patients import OLDEST_CHILD, of_children
+from sanimart.plans.patients import OLDEST_CHILD, is_child, with_patient
 from sanimart.plans.snapshots import (
     COVERAGE,
     DEVELOPMENT,
     INCOME,
     POPULATION,
     WATER,
-    coverage_cohort,
+    with_cohort,
     with_year_coverage,
 )
 from sanimart.sources.tables import Tables
@@ -36,14 +37,16 @@ def waterborne_cost(spark: SparkSession, source: str, below: float = LOW_COVERAG
     return poorly_served.agg(*summed("admissions", "total_cost"))
 
 
-def pediatric_stay_correlation(spark: SparkSession, source: str, oldest: int = OLDEST_CHILD) -> DataFrame:
+def pediatric_stay_correlation(
+    spark: SparkSession, source: str, oldest: int = OLDEST_CHILD
+) -> DataFrame:
     """One row: the correlation of lack of treated sewage with children's mean length of stay.
 
     The question is about mean stay, so each municipality-year is one unweighted observation.
     """
     tables = open_tables(spark, source)
     stays = (
-        of_children(tables.admissions, tables.patients, oldest)
+        with_patient(tables.admissions, tables.patients.where(is_child(oldest)), how="left_semi")
         .groupBy("id_municipio", admission_year())
         .agg(F.avg("nu_dias_permanencia").alias("mean_stay"))
     )
@@ -54,10 +57,9 @@ def pediatric_stay_correlation(spark: SparkSession, source: str, oldest: int = O
 
 
 def chronic_cohorts(tables: Tables, below: float, above: float) -> DataFrame:
-    """Chronic-disease totals of the municipality-years in the 'low' and 'high' coverage `cohort`."""
+    """Chronic-disease totals of the municipality-years in the 'low' and 'high' `cohort`."""
     chronic = municipality_year_totals(of_kind(tables.admissions, tables.diseases, "chronic"))
-    covered = with_year_coverage(chronic, tables.snapshots)
-    return covered.withColumn("cohort", coverage_cohort(below, above)).dropna(subset=["cohort"])
+    return with_cohort(chronic, tables.snapshots, below, above)
 
 
 def chronic_mortality_rate(
@@ -73,10 +75,10 @@ def chronic_mortality_rate(
 
 
 def determinant_correlations(spark: SparkSession, source: str) -> DataFrame:
-    """Correlates sewage, water, income and development with admissions, cost and deaths per head."""
+    """Correlates each social determinant with admissions, cost and deaths per head."""
     tables = open_tables(spark, source)
     rates = {name: ratio(F.col(column), F.col(POPULATION)) for name, column in MEASURES.items()}
-    panel = observations(tables.snapshots, municipality_year_totals(tables.admissions)).withColumns(rates)
+    panel = observations(tables.snapshots, municipality_year_totals(tables.admissions))
     cells = [
         F.struct(
             F.lit(determinant).alias("determinant"),
@@ -87,7 +89,7 @@ def determinant_correlations(spark: SparkSession, source: str) -> DataFrame:
         for determinant, column in DETERMINANTS.items()
         for measure in MEASURES
     ]
-    return panel.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    return panel.withColumns(rates).agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 def income_gradient(spark: SparkSession, source: str) -> DataFrame:
@@ -116,3 +118,59 @@ def income_gradient(spark: SparkSession, source: str) -> DataFrame:
             }
         )
     )
+
+
+def waterborne_concentration_index(spark: SparkSession, source: str) -> DataFrame:
+    """The income gradient of waterborne admissions as one number per year, to follow over time.
+
+    People are ranked by their municipality's income. The concentration index is 0 if admissions
+    are spread evenly over the ranks, and nears -1 as they gather among the poorest.
+    """
+    tables = open_tables(spark, source)
+    year, people = Window.partitionBy("year"), F.sum(POPULATION)
+    no_richer, no_poorer = (people.over(year.orderBy(way(INCOME))) for way in (F.asc, F.desc))
+    cases = F.col("waterborne_admissions")
+    return (
+        observations(tables.snapshots, health_totals(tables))
+        .where(F.col(INCOME).isNotNull())
+        .withColumn("centred_rank", (no_richer - no_poorer) / people.over(year))
+        .groupBy("year")
+        .agg(
+            people.alias("population"),
+            *summed("waterborne_admissions"),
+            ratio(F.sum(cases * F.col("centred_rank")), F.sum(cases)).alias("concentration_index"),
+        )
+    )
+
+
+def stay_outcome_curves(spark: SparkSession, source: str) -> DataFrame:
+    """The chance of being dead, discharged or still in hospital by each day of a chronic stay.
+
+    These are Aalen-Johansen curves for the low and high coverage cohorts. A stay that ends in
+    neither death nor discharge, such as a transfer, counts as far as it was observed; a plain death
+    rate takes it for a survival, which flatters places that send their gravest patients on.
+    """
+    tables = open_tables(spark, source)
+    stay, died = F.col("nu_dias_permanencia"), is_true("fl_obito")
+    chronic = of_kind(tables.admissions.where(stay >= 0), tables.diseases, "chronic")
+    endings = (
+        with_cohort(chronic.withColumn("year", admission_year()), tables.snapshots)
+        .join(small(tables.outcomes.select("id_desfecho", "fl_alta")), "id_desfecho", "left")
+        .groupBy("cohort", stay.alias("day"))
+        .agg(
+            F.count("*").alias("at_risk"),
+            F.count_if(died).alias("deaths"),
+            F.count_if(~died & F.col("fl_alta")).alias("discharges"),
+        )
+    )
+    cohort = Window.partitionBy("cohort")
+    days = cohort.orderBy("day")
+    at_risk, deaths, discharges = F.col("at_risk"), F.col("deaths"), F.col("discharges")
+    return (
+        endings.withColumn("at_risk", F.sum(at_risk).over(cohort.orderBy(F.desc("day"))))
+        .withColumn("in_hospital", F.product(1 - (deaths + discharges) / at_risk).over(days))
+        .withColumn("each", F.lag("in_hospital", default=1.0).over(days) / at_risk)
+        .withColumn("dead", F.sum(F.col("each") * deaths).over(days))
+        .withColumn("discharged", F.sum(F.col("each") * discharges).over(days))
+        .drop("each")
+    )

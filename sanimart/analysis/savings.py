@@ -12,6 +12,7 @@ from sanimart.plans.measures import admission_count, municipality_year_totals, o
 from sanimart.plans.panel import observations
 from sanimart.plans.snapshots import COVERAGE, POPULATION, with_year_coverage
 from sanimart.sources.scratch import materialize
+from sanimart.sources.tables import Tables
 from sanimart.sources.warehouse import open_tables
 
 # The sentence that announces the baseline to its readers.
@@ -22,7 +23,13 @@ def _mean_cost() -> Column:
     return mean_to_cents(F.sum("total_cost"), F.sum("admissions")).alias("ideal_mean_cost")
 
 
-def ideal_cost_baseline(spark: SparkSession, source: str, above: float = HIGH_COVERAGE) -> DataFrame:
+def _spend_with_coverage(tables: Tables) -> DataFrame:
+    return with_year_coverage(municipality_year_totals(tables.admissions), tables.snapshots)
+
+
+def ideal_cost_baseline(
+    spark: SparkSession, source: str, above: float = HIGH_COVERAGE
+) -> DataFrame:
     """One row: the mean cost of an admission in well served municipalities, and its announcement.
 
     An admission weighs once for every snapshot of its municipality with coverage over `above`,
@@ -42,17 +49,15 @@ def ideal_cost_baseline(spark: SparkSession, source: str, above: float = HIGH_CO
 
 def ideal_cost_aligned(spark: SparkSession, source: str, above: float = HIGH_COVERAGE) -> DataFrame:
     """One row: the mean cost of admissions whose municipality was well served in their own year."""
-    tables = open_tables(spark, source)
-    spend = with_year_coverage(municipality_year_totals(tables.admissions), tables.snapshots)
+    spend = _spend_with_coverage(open_tables(spark, source))
     return spend.where(F.col(COVERAGE) > above).agg(_mean_cost())
 
 
 def savings_at_ideal_cost(
     spark: SparkSession, source: str, below: float = LOW_COVERAGE, above: float = HIGH_COVERAGE
 ) -> DataFrame:
-    """One row: what poorly served municipality-years spend above the well served ones' mean cost."""
-    tables = open_tables(spark, source)
-    spend = materialize(with_year_coverage(municipality_year_totals(tables.admissions), tables.snapshots))
+    """One row: what poorly served municipality-years spend above the well served ones' mean."""
+    spend = materialize(_spend_with_coverage(open_tables(spark, source)))
     ideal = overall(spend.where(F.col(COVERAGE) > above), _mean_cost())
     excess = F.greatest(F.col("total_cost") - F.col("admissions") * ideal, F.lit(0))
     return (
@@ -67,17 +72,20 @@ def savings_at_ideal_cost(
     )
 
 
-def savings_at_state_mean(spark: SparkSession, source: str, below: float = LOW_COVERAGE) -> DataFrame:
+def savings_at_state_mean(
+    spark: SparkSession, source: str, below: float = LOW_COVERAGE
+) -> DataFrame:
     """One row: the spend avoided if poorly served municipalities reached their state's coverage.
 
-    Spend per head is regressed on coverage over all municipality-years. Each one that is both poorly
+    Spend per head is regressed on coverage over all municipality-years. Each that is both poorly
     served and behind its state saves the slope times its gap, up to its whole spend. This is an
     association; `investment_causal_effect` estimates an effect.
     """
     tables = open_tables(spark, source)
     spend, coverage, population = F.col("total_cost"), F.col(COVERAGE), F.col(POPULATION)
     panel = observations(tables.snapshots, municipality_year_totals(tables.admissions))
-    panel = materialize(with_state_mean(panel, tables.municipalities).select(spend, coverage, population, "gap"))
+    compared = with_state_mean(panel, tables.municipalities)
+    panel = materialize(compared.select(spend, coverage, population, "gap"))
 
     fitted = overall(panel, slope(per_head(spend, population), coverage))
     saved_per_point = F.greatest(-fitted, F.lit(0.0))

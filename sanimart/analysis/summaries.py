@@ -12,20 +12,23 @@ from sanimart.sources.warehouse import open_tables, publish
 
 PATIENT_SKETCHES = "patient_sketches"
 
-# 2^14 registers give a standard error of 0.8% in 16 KiB.
-SKETCH_REGISTER_BITS = 14
+# 2^13 registers give a standard error of about 1% in 8 KiB.
+SKETCH_REGISTER_BITS = 13
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2500
 
 
-def approx_distinct_patients(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stores a HyperLogLog sketch of patients per state and year, and estimates all their totals."""
+def approx_distinct_patients(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Stores a HyperLogLog sketch of patients per state and year, and estimates their totals."""
     tables = open_tables(spark, source)
     identified = tables.admissions.where(F.col("id_paciente").isNotNull())
+    sketch = F.hll_sketch_agg("id_paciente", SKETCH_REGISTER_BITS).alias("sketch")
     sketches = (
         with_municipality(identified, tables.municipalities, "co_uf")
         .groupBy("co_uf", admission_year())
-        .agg(admission_count(), F.hll_sketch_agg("id_paciente", SKETCH_REGISTER_BITS).alias("sketch"))
+        .agg(admission_count(), sketch)
     )
     return patients_from_sketches(publish(sketches, PATIENT_SKETCHES, target))
 
@@ -50,7 +53,8 @@ def approx_cost_quantiles(spark: SparkSession, source: str) -> DataFrame:
     }
     estimates = []
     for name, (column, percents) in wanted.items():
-        values = F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+        shares = [percent / 100 for percent in percents]
+        values = F.percentile_approx(column, shares, QUANTILE_ACCURACY)
         estimates += [values[i].alias(f"{name}_p{percent}") for i, percent in enumerate(percents)]
     classified = with_disease(tables.admissions, tables.diseases, "id_capitulo")
     return classified.groupBy("id_capitulo", admission_year()).agg(admission_count(), *estimates)

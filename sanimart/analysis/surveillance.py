@@ -18,23 +18,24 @@ def waterborne_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = open_tables(spark, source)
     admitted = F.col("dt_internacao")
-    span = overall(tables.admissions, F.struct(F.min(admitted).alias("first"), F.max(admitted).alias("last")))
+    span = tables.admissions.agg(F.min(admitted).alias("first"), F.max(admitted).alias("last"))
+    days = span.select(each_day("first", "last").alias("dt_internacao"))
+    month = F.month(admitted).alias("month")
+
+    # Spreading each count over all twelve months gives a region its months without cases too.
     cases = of_kind(tables.admissions, tables.diseases, "waterborne")
-    regions = (
-        with_municipality(cases, tables.municipalities, "co_regiao")
-        .groupBy("co_regiao", F.month(admitted).alias("month"))
-        .count()
-        .groupBy("co_regiao")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"))
-    )
+    in_own_month = F.when(F.col("month") == F.col("admitted_in"), F.col("count")).otherwise(0)
     region = Window.partitionBy("co_regiao")
     usual_per_day = F.sum("cases").over(region) / F.sum("days").over(region)
     return (
-        regions.withColumn("span", span)
-        .withColumn("day", each_day("span.first", "span.last"))
-        .withColumn("month", F.month("day"))
-        .groupBy("co_regiao", "month", F.zeroifnull(F.try_element_at("by_month", "month")).alias("cases"))
-        .agg(F.count("*").alias("days"))
+        with_municipality(cases, tables.municipalities, "co_regiao")
+        .groupBy("co_regiao", month.alias("admitted_in"))
+        .count()
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .groupBy("co_regiao", "month")
+        .agg(F.sum(in_own_month).alias("cases"))
+        .join(days.groupBy(month).agg(F.count("*").alias("days")), "month")
+        .select("co_regiao", "month", "cases", "days")
         .withColumn("seasonal_index", F.col("cases") / F.col("days") / usual_per_day)
     )
 
@@ -42,7 +43,7 @@ def waterborne_seasonality(spark: SparkSession, source: str) -> DataFrame:
 def outbreak_weeks(
     spark: SparkSession, source: str, baseline_weeks: int = 8, factor: float = 3, min_cases: int = 3
 ) -> DataFrame:
-    """Weeks in which a notifiable disease exceeds `factor` times its recent level in a municipality.
+    """Weeks in which a notifiable disease exceeds `factor` times its recent level in a place.
 
     The baseline is the mean of the calendar weeks just before, empty ones counting as 0. Weeks too
     near the start of the data to have a whole baseline are not judged.
@@ -50,7 +51,8 @@ def outbreak_weeks(
     tables = open_tables(spark, source)
     series = ["id_municipio", "id_cid10_categoria"]
     baseline_days = 7 * baseline_weeks
-    recent = Window.partitionBy(*series).orderBy(F.unix_date("week_start")).rangeBetween(-baseline_days, -1)
+    by_week = Window.partitionBy(*series).orderBy(F.unix_date("week_start"))
+    recent = by_week.rangeBetween(-baseline_days, -1)
     first_judged = overall(tables.admissions, F.date_add(F.min("dt_internacao"), baseline_days))
     cases = F.col("cases")
     return (

@@ -18,7 +18,11 @@ def has_definition(job: Callable) -> bool:
     return _file_of(job).is_file()
 
 
-def sql_definition(job: Callable) -> str:
-    """One statement over the source tables: the job's SQL under the terms that all of them share."""
+def with_shared_terms(sql: str) -> str:
+    """One statement over the source tables, from SQL that may use the terms in `plans`."""
     terms = (files("sanimart.plans") / "terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{_file_of(job).read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{sql})"
+
+
+def sql_definition(job: Callable) -> str:
+    return with_shared_terms(_file_of(job).read_text(encoding="utf-8"))

@@ -15,12 +15,12 @@ from sanimart.loading.validation import BROKEN_RULES, accepted, judge, quarantin
 from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.reshaping import union_all
 from sanimart.plans import rules
-from sanimart.plans.measures import admission_year
+from sanimart.plans.measures import admission_year, summed
 from sanimart.sources import snowflake
 from sanimart.sources.scratch import materialize
 from sanimart.sources.store import Load
-from sanimart.sources.tables import SourceFolder, Tables
-from sanimart.sources.warehouse import Warehouse, open_warehouse
+from sanimart.sources.tables import Tables
+from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 
 CREATED_AT = "created_at"
 
@@ -42,13 +42,14 @@ DERIVED_TABLES = (
 
 
 class SoundRows(Tables):
-    """The accepted rows of each source table. Links are held against these, so rejections cascade."""
+    """The accepted rows of each source table. Links must find these, so rejections cascade."""
 
     def __init__(self, sources: Tables):
         self.judged: dict[str, DataFrame] = {}
         for tables in GENERATIONS:
-            verdicts = side_by_side(*(partial(self._judge, sources.declared(table), table) for table in tables))
-            self.judged.update(zip((table.name for table in tables), verdicts, strict=True))
+            judging = (partial(self._judge, sources.declared(table), table) for table in tables)
+            for table, judged in zip(tables, side_by_side(*judging), strict=True):
+                self.judged[table.name] = judged
 
     def _judge(self, rows: DataFrame, table: model.Table) -> DataFrame:
         if table is model.DISEASES:
@@ -68,7 +69,7 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
     to a row that wasn't loaded. It goes to `rejected_<table>` with the rules it breaks. The build
     takes the place of whatever the target held.
     """
-    sound = SoundRows(SourceFolder(spark, source))
+    sound = SoundRows(open_tables(spark, source))
     warehouse = open_warehouse(spark, target)
     with warehouse.load(afresh=True) as load:
         created_at = warehouse.progress(CREATED_AT) or load.started_at.isoformat()
@@ -119,17 +120,19 @@ def _write_admissions(load: Load, judged: DataFrame, digest: DataFrame) -> None:
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
-    """`rows_loaded` and `rows_rejected` of each of the 18 tables, counted in the published files."""
-
-    def counted(name: str, rows: DataFrame, column: str) -> DataFrame:
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
-
+    """`rows_loaded` and `rows_rejected` of the 18 tables, counted in the published files."""
     set_aside = {table.name: warehouse.read(quarantine_of(table)) for table in model.STORED_TABLES}
     diseases = set_aside.pop(model.DISEASES.name)
     for level, name in snowflake.DISEASE_TABLES.items():
         set_aside[name] = diseases.where(F.col("tp_nivel") == level)
+    names = [*set_aside, *DERIVED_TABLES]
+
+    def tally(name: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.lit(1).alias(column))
 
-    counts = [counted(name, warehouse.read(name), "rows_loaded") for name in (*set_aside, *DERIVED_TABLES)]
-    counts += [counted(name, rows, "rows_rejected") for name, rows in set_aside.items()]
-    totals = (F.zeroifnull(F.sum(column)).alias(column) for column in ("rows_loaded", "rows_rejected"))
-    return union_all(counts).groupBy("table_name").agg(*totals)
+    tallies = [
+        warehouse.spark.tvf.explode(F.lit(names)).toDF("table_name"),
+        *(tally(name, warehouse.read(name), "rows_loaded") for name in names),
+        *(tally(name, rows, "rows_rejected") for name, rows in set_aside.items()),
+    ]
+    return union_all(tallies).groupBy("table_name").agg(*summed("rows_loaded", "rows_rejected"))

@@ -10,5 +10,4 @@ FROM (
            nullif(rtrim(ds_escolaridade, ' '), '') AS ds_escolaridade
     FROM dim_paciente
 )
-LEFT JOIN (VALUES (0, 4), (5, 12), (13, 17), (18, 39), (40, 59), (60, 130)) bands (youngest, oldest)
-  ON nu_idade_anos BETWEEN youngest AND oldest
+LEFT JOIN age_band ON nu_idade_anos BETWEEN youngest AND oldest

@@ -67,7 +67,7 @@ def apply_in_order(admissions: DataFrame, updates: DataFrame, outcomes: DataFram
 
 
 def _cleared_outcomes(updates: DataFrame) -> DataFrame:
-    """For admissions whose outcome ends up cleared: since which event, and what it was last set to."""
+    """For admissions whose outcome ends up cleared: since when, and what it was last set to."""
     event = F.col("id_evento")
     last_outcomes = (
         updates.where(F.col("id_desfecho").isNotNull())

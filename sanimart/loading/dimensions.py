@@ -70,7 +70,9 @@ def build_calendar(spark: SparkSession, source: str, target: str | None = None)
 
 def date_span(facts: Iterable[tuple[str, DataFrame]]) -> list[date]:
     """The earliest and the latest date in the rows of the named facts; nothing without rows."""
-    days = union_all(rows.select(F.explode(F.array(*DATE_KEYS[name])).alias("day")) for name, rows in facts)
+    days = union_all(
+        rows.select(F.explode(F.array(*DATE_KEYS[name])).alias("day")) for name, rows in facts
+    )
     return [day for day in days.agg(F.min("day"), F.max("day")).first() if day]
 
 
@@ -82,6 +84,7 @@ def calendar(spark: SparkSession, days: list[date], origin: date | None) -> Data
     """Every day from the earliest to the latest of `days`, keyed so that `origin` is day 1."""
     length = (max(days) - min(days)).days + 1 if days else 0
     day = F.date_add(F.lit(min(days, default=None)), F.col("id").cast("int"))
+    days_in_year = F.dayofyear(F.make_date(F.year(day), F.lit(12), F.lit(31)))
     return spark.range(length, numPartitions=1).select(
         _calendar_key(day, origin).alias("id_tempo"),
         day.alias("dt_referencia"),
@@ -90,12 +93,12 @@ def calendar(spark: SparkSession, days: list[date], origin: date | None) -> Data
         F.quarter(day).cast("smallint").alias("nu_trimestre"),
         F.ceil(F.month(day) / 6).cast("smallint").alias("nu_semestre"),
         F.element_at(F.lit(MONTH_NAMES), F.month(day)).alias("ds_mes"),
-        (F.dayofyear(F.make_date(F.year(day), F.lit(12), F.lit(31))) == 366).alias("fl_ano_bissexto"),
+        (days_in_year == 366).alias("fl_ano_bissexto"),
     )
 
 
 def extend_calendar(load: Load, days: list[date]) -> None:
-    """Makes the stored calendar reach the days. Keys never change, so earlier days get lower ones."""
+    """Makes the stored calendar reach the days. Keys never change; earlier days get lower ones."""
     recorded = [date.fromisoformat(day) for day in load.progress(snowflake.CALENDAR) or []]
     known = recorded + days
     origin = recorded[0] if recorded else min(days, default=None)
@@ -109,7 +112,8 @@ def with_calendar_keys(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     """The rows with the calendar key of each date. Keys count days, so this needs no join."""
     recorded = load.progress(snowflake.CALENDAR)
     origin = date.fromisoformat(recorded[0]) if recorded else None
-    return rows.withColumns({key: _calendar_key(day, origin) for day, key in DATE_KEYS[table.name].items()})
+    keys = {key: _calendar_key(day, origin) for day, key in DATE_KEYS[table.name].items()}
+    return rows.withColumns(keys)
 
 
 def digest(admissions: DataFrame) -> DataFrame:
@@ -176,7 +180,9 @@ def age_bands(spark: SparkSession) -> DataFrame:
     return spark.tvf.inline(F.array(*rows))
 
 
-def build_patient_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_patient_profiles(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Publishes the distinct demographic profiles, and returns each patient record with its own.
 
     Texts lose trailing spaces, empty ones become null, and null equals null. Invalid values stay.
@@ -193,8 +199,10 @@ def build_patient_profiles(spark: SparkSession, source: str, target: str | None
     distinct = records.groupBy(traits).agg(F.count("*").alias("profile_size"))
     band = age_band_label(F.col("nu_idade_anos")).alias("age_band")
     numbered = number_rows(distinct, traits, "profile_id").rows
-    profiles = publish(numbered.select("profile_id", *traits, band, "profile_size"), PATIENT_PROFILES, target)
+    described = numbered.select("profile_id", *traits, band, "profile_size")
+    profiles = publish(described, PATIENT_PROFILES, target)
 
+    # As fields of a struct, nulls equal each other.
     profile = F.struct(*traits).alias("profile")
-    mapped = lookup(records.select("id_paciente", profile), profiles.select("*", profile), "profile", "id_paciente")
-    return mapped.drop("profile")
+    keyed = records.select(PATIENTS.key, profile)
+    return lookup(keyed, profiles.select("*", profile), "profile", PATIENTS.key).drop("profile")

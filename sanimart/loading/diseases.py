@@ -28,7 +28,8 @@ def ingest_icd(
     Codes are cleaned and repeated ones set aside. A missing parent is found by code range.
     """
     listed = SourceFolder(spark, source).read(DISEASES.name, layout)
-    cleaned = listed.withColumns({code: clean_code(code) for code in ("co_cid", "co_cid_inicio", "co_cid_fim")})
+    codes = ("co_cid", "co_cid_inicio", "co_cid_fim")
+    cleaned = listed.withColumns({code: clean_code(code) for code in codes})
     checked, repeats = rules.check_natural_keys(cleaned, DISEASES)
     broken = all_that_apply(rules.named(unique=repeats, level=_unknown_level()))
     judged = materialize(checked.select(*DISEASES.columns, broken.alias(BROKEN_RULES)))
@@ -87,10 +88,11 @@ def judge_disease_list(diseases: DataFrame) -> DataFrame:
     """Judges the list as it stands, and rejects the descendants of rejected rows with them."""
     listed = {"id_pai": diseases.select(DISEASES.key)}
     judged = materialize(judge(diseases, DISEASES, listed, level=_unknown_level()))
+    orphaned = all_that_apply(rules.named(link={"id_pai": F.col("orphan")}))
     while True:
-        fallen = rejected(judged).select(F.col(DISEASES.key).alias("id_pai"), F.lit(True).alias("orphan"))
+        fallen = rejected(judged).selectExpr("id_cid AS id_pai", "true AS orphan")
         marked = judged.join(small(fallen), "id_pai", "left")
         if accepted(marked).where("orphan").isEmpty():
             return judged
-        broken = F.coalesce(BROKEN_RULES, all_that_apply(rules.named(link={"id_pai": F.col("orphan")})))
+        broken = F.coalesce(BROKEN_RULES, orphaned)
         judged = materialize(marked.select(*DISEASES.columns, broken.alias(BROKEN_RULES)))

@@ -19,7 +19,7 @@ from sanimart.operators.joins import lookup, small
 from sanimart.operators.numbering import highest_key
 from sanimart.operators.reshaping import one_copy, overall
 from sanimart.plans import rules
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import discarding_scratch, materialize
 from sanimart.sources.store import Load
 from sanimart.sources.warehouse import Warehouse
 
@@ -43,6 +43,7 @@ def updates_of(events: DataFrame) -> DataFrame:
     return events.where(F.col("tp_operacao") == UPDATE)
 
 
+@discarding_scratch()
 def register_inserts(warehouse: Warehouse, events: DataFrame) -> None:
     """Appends the batch's new, sound inserts and sets the faulty ones aside."""
     judged = judge_new_events(warehouse, inserts_of(events))
@@ -53,6 +54,7 @@ def register_inserts(warehouse: Warehouse, events: DataFrame) -> None:
         _set_aside(load, judged)
 
 
+@discarding_scratch()
 def apply_updates(warehouse: Warehouse, events: DataFrame) -> None:
     """Corrects the admissions that the batch's new updates concern, and sets faulty ones aside."""
     judged = judge_new_events(warehouse, updates_of(events), warehouse.read(ADMISSIONS.name))
@@ -63,6 +65,7 @@ def apply_updates(warehouse: Warehouse, events: DataFrame) -> None:
         _set_aside(load, judged)
 
 
+@discarding_scratch()
 def merge_increment(warehouse: Warehouse, events: DataFrame, until: str) -> None:
     """Takes inserts and updates in a single load, which also records the time that it reached.
 

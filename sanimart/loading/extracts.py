@@ -1,4 +1,4 @@
-"""Loads raw hospital extract files: as admissions, as one combined table, and as a landing table."""
+"""Loads raw hospital extract files: as admissions, as a combined table and as a landing table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +163,7 @@ def _with_first_hospital_report(lines: DataFrame) -> DataFrame:
 def reload_reissued_files(
     spark: SparkSession, source: str, target: str | None = None, steps: int = 2
 ) -> DataFrame:
-    """Keeps the landing table at each file's newest delivery, and returns the history of every file."""
+    """Keeps the landing table at each file's newest delivery, and returns every file's history."""
     lines = SourceFolder(spark, source).extract
     warehouse = open_warehouse(spark, target)
     for increment, until in increments(lines, steps, warehouse.progress(LANDING)):
@@ -187,7 +187,7 @@ def reload_reissued_files(
     )
 
 
-def land_deliveries(warehouse: Warehouse, lines: DataFrame, until: str | None = None) -> None:
+def land_deliveries(warehouse: Warehouse, lines: DataFrame, until: str) -> None:
     """Lands whole deliveries, in any order: a file's newest one replaces its earlier lines.
 
     An older delivery is only entered in the list of deliveries, and a repeated one is ignored.
@@ -196,8 +196,7 @@ def land_deliveries(warehouse: Warehouse, lines: DataFrame, until: str | None =
     offered = lines.groupBy(DELIVERY).agg(F.count("*").alias("lines"), cost.alias("cost"))
     new = materialize(warehouse.unseen(DELIVERIES, offered, *DELIVERY))
     known = new.unionByName(warehouse.read(DELIVERIES)) if warehouse.has(DELIVERIES) else new
-    newest = known.groupBy("ds_arquivo").agg(F.max("dt_recebimento").alias("dt_recebimento"))
-    replacing = newest.join(small(new), DELIVERY, "left_semi")
+    replacing = extracts.newest_deliveries(known).join(small(new), DELIVERY, "left_semi")
 
     year = F.year("dt_recebimento")
     with warehouse.load() as load:

@@ -8,6 +8,8 @@ from sanimart.plans.measures import admission_year
 from sanimart.sources.store import Load
 from sanimart.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
+EVER_FOLDED = "corrections_folded"
+
 
 def append_admissions(load: Load, rows: DataFrame) -> None:
     stored = as_stored(load, ADMISSIONS, rows.select(ADMISSIONS.columns))
@@ -30,3 +32,11 @@ def fold_in_corrections(warehouse: Warehouse) -> None:
         corrected = warehouse.read(PENDING_CORRECTIONS)
         load.upsert(ADMISSIONS.name, corrected, [ADMISSIONS.key], admission_year())
         load.drop(PENDING_CORRECTIONS)
+        load.record(EVER_FOLDED, True)
+
+
+def corrected_among(warehouse: Warehouse) -> DataFrame:
+    """The fewest admissions that are sure to include every corrected one."""
+    if warehouse.progress(EVER_FOLDED) or not warehouse.has(PENDING_CORRECTIONS):
+        return warehouse.admissions
+    return warehouse.read(PENDING_CORRECTIONS).select(ADMISSIONS.columns)

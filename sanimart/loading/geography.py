@@ -1,4 +1,4 @@
-"""Loads the flat municipality list into the region, state, health region and municipality tables."""
+"""Loads the flat municipality list into tables of regions, states, health regions and towns."""
 
 from datetime import datetime
 from functools import partial
@@ -64,7 +64,9 @@ def stage_geography(load: Load, municipalities: DataFrame, created_at: datetime)
     state_keys = small(states.select("co_uf", "id_estado"))
     health_keys = small(health_regions.select(*health_codes, "id_regiao_saude"))
 
-    load.replace(snowflake.REGIONS, regions.select("id_regiao", "co_regiao", "ds_regiao", "sg_regiao"))
+    load.replace(
+        snowflake.REGIONS, regions.select("id_regiao", "co_regiao", "ds_regiao", "sg_regiao")
+    )
     load.replace(
         snowflake.STATES,
         states.join(region_keys, "co_regiao").select(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sanimart.functions.dates import moment
 
 
-def increments(feed: DataFrame, count: int, done_until: str | None) -> Iterator[tuple[DataFrame, str]]:
+def increments(
+    feed: DataFrame, count: int, done_until: str | None
+) -> Iterator[tuple[DataFrame, str]]:
     """Up to `count` equally long stretches of the feed, each with the time at which it ends.
 
     Stretches that end by `done_until` are passed over, except the last. The first one given reaches
@@ -17,7 +19,8 @@ def increments(feed: DataFrame, count: int, done_until: str | None) -> Iterator[
     caller's ledger tells them from those already loaded.
     """
     received = F.col("dt_recebimento")
-    first, last = (time or datetime.min for time in feed.agg(F.min(received), F.max(received)).first())
+    span = feed.agg(F.min(received), F.max(received)).first()
+    first, last = (time or datetime.min for time in span)
     ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
     if done_until:
         ends = [end for end in ends if end > datetime.fromisoformat(done_until)] or [last]

@@ -82,7 +82,8 @@ def upsert_indicators(
 
 def merge_snapshots(stored: DataFrame, published: DataFrame) -> DataFrame:
     """Stored and published snapshots as one row per municipality and date; new ones lack a key."""
-    incoming = published.select(*SNAPSHOT_KEY, F.struct(*INDICATORS, BAND, STATED_YEAR).alias("new"))
+    figures = F.struct(*INDICATORS, BAND, STATED_YEAR)
+    incoming = published.select(*SNAPSHOT_KEY, figures.alias("new"))
     new, is_new = F.col("new"), F.col(SNAPSHOTS.key).isNull()
     values = {name: F.coalesce(new[name], name) for name in INDICATORS}
     changed = {name: ~value.eqNullSafe(F.col(name)) for name, value in values.items()}

@@ -11,8 +11,10 @@ from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
 
 
-def with_new_keys(load: Load, rows: DataFrame, order_by: Sequence[str], *tables: Table) -> DataFrame:
-    """The rows with the next keys of each table. The load records the last, to spare later scans."""
+def with_new_keys(
+    load: Load, rows: DataFrame, order_by: Sequence[str], *tables: Table
+) -> DataFrame:
+    """The rows with each table's next keys. The load records the last, to spare later scans."""
     numbered, count = number_rows(rows, order_by, "_position")
     for table in tables:
         counter = f"last_key:{table.name}"

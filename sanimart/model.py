@@ -66,7 +66,7 @@ CHAPTER, GROUP, CATEGORY = "capitulo", "grupo", "categoria"
 INSERT, UPDATE = "I", "U"
 HOSPITAL_SOURCE, INTEGRATED_SOURCE = "hospitalar", "integrado"
 
-# Percent of people with treated sewage: poorly served below the first, well served above the second.
+# Percent of people with treated sewage: poorly served below one, and well served above the other.
 LOW_COVERAGE, HIGH_COVERAGE = 50, 90
 
 MUNICIPALITIES = Table(

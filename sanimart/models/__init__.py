@@ -1 +1 @@
-"""Statistical models. Admissions are reduced to cells or sums in one pass, and fitted from those."""
+"""Statistical models. One pass reduces admissions to cells or sums, and the fit works on those."""

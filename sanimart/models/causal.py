@@ -10,6 +10,7 @@ from sanimart.model import LOW_COVERAGE
 from sanimart.operators.joins import small
 from sanimart.operators.reshaping import overall
 from sanimart.plans.geography import with_municipality
+from sanimart.plans.measures import MONEY_TOTAL
 from sanimart.plans.panel import health_totals, with_totals, yearly_investment
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, NEWEST_LAST, POPULATION
 from sanimart.sources.scratch import materialize
@@ -19,6 +20,7 @@ from sanimart.sources.warehouse import open_tables
 # The kinds of works, in lower case, that bring sewage to treatment.
 SEWAGE_WORKS = ("rede de esgoto", "estação de tratamento")
 OUTCOMES = {"admissions": "waterborne_admissions", "cost": "waterborne_cost"}
+STRATUM = ("co_regiao", "started_low")
 JACKKNIFE_GROUPS = 40
 FULL_SAMPLE = -1
 
@@ -44,11 +46,12 @@ def investment_causal_effect(
     tables = open_tables(spark, source)
     yearly = materialize(health_totals(tables).select(*MUNICIPALITY_YEAR, *OUTCOMES.values()))
     effects = effects_by_year(_study_groups(tables, min_per_head, kinds), yearly)
-    return effects.where(F.col("years_since_works") >= -placebo_years)
+    shown = effects.where(F.col("years_since_works") >= -placebo_years)
+    return shown.withColumn("observed_cost", F.col("observed_cost").cast(MONEY_TOTAL))
 
 
 def _study_groups(tables: Tables, min_per_head: float, kinds: Sequence[str]) -> DataFrame:
-    """Each municipality of known population, with its `stratum` and its `works_year`, if any."""
+    """Each municipality of known population, with its stratum and its `works_year`, if any."""
     populated = tables.municipalities.where(F.col(POPULATION) > 0)
     sewage = tables.investments.where(F.lower(F.trim("ds_tipo_investimento")).isin(*kinds))
     works = (
@@ -65,7 +68,7 @@ def _study_groups(tables: Tables, min_per_head: float, kinds: Sequence[str]) ->
     return (
         populated.join(small(works), "id_municipio", "left")
         .join(small(starts), "id_municipio", "left")
-        .select("id_municipio", F.struct("co_regiao", "started_low").alias("stratum"), "works_year")
+        .select("id_municipio", *STRATUM, "works_year")
     )
 
 
@@ -97,14 +100,14 @@ def effects_by_year(groups: DataFrame, yearly: DataFrame) -> DataFrame:
 
 
 def _replicated_cells(groups: DataFrame, yearly: DataFrame) -> DataFrame:
-    """Outcomes per stratum, works year and year: in full, and with each jackknife group left out."""
+    """Outcomes per stratum, works year and year: in full, and without each jackknife group."""
     years = overall(yearly, F.sequence(F.min("year"), F.max("year")))
     grid = groups.withColumn("years", years).withColumn("year", F.explode("years"))
     return (
         with_totals(grid, yearly, MUNICIPALITY_YEAR)
-        .withColumn("left_out", F.explode(F.sequence(F.lit(FULL_SAMPLE), F.lit(JACKKNIFE_GROUPS - 1))))
+        .withColumn("left_out", F.explode(F.lit([FULL_SAMPLE, *range(JACKKNIFE_GROUPS)])))
         .where(F.pmod(F.xxhash64("id_municipio"), F.lit(JACKKNIFE_GROUPS)) != F.col("left_out"))
-        .groupBy("left_out", "stratum", "works_year", "year")
+        .groupBy("left_out", *STRATUM, "works_year", "year")
         .agg(
             F.count("*").alias("municipalities"),
             *(F.sum(column).alias(name) for name, column in OUTCOMES.items()),
@@ -113,19 +116,20 @@ def _replicated_cells(groups: DataFrame, yearly: DataFrame) -> DataFrame:
 
 
 def _compared_with_peers(cells: DataFrame) -> DataFrame:
-    """Observed and expected outcomes of the municipalities with works, per replicate and year since."""
+    """Observed and expected outcomes of those with works, per replicate and year since."""
     year, works_year = F.col("year"), F.col("works_year")
-    stratum = Window.partitionBy("left_out", "stratum").orderBy(year)
-    this_year, earlier_years = stratum.rangeBetween(0, 0), stratum.rangeBetween(Window.unboundedPreceding, -1)
-    cohort = Window.partitionBy("left_out", "stratum", works_year)
+    stratum = Window.partitionBy("left_out", *STRATUM).orderBy(year)
+    cohort = Window.partitionBy("left_out", *STRATUM, works_year)
 
     peers, expected = {}, {}
     for name in OUTCOMES:
         of_peers = F.sum(F.when(works_year.isNull(), F.col(name)))
-        peers |= {f"peers_{name}": of_peers.over(this_year), f"peers_earlier_{name}": of_peers.over(earlier_years)}
+        now, earlier = f"peer_{name}", f"earlier_peer_{name}"
+        peers[now] = of_peers.over(stratum.rangeBetween(0, 0))
+        peers[earlier] = of_peers.over(stratum.rangeBetween(Window.unboundedPreceding, -1))
         own_before = F.sum(F.when(year < works_year, F.col(name))).over(cohort)
-        peers_before = F.max(F.when(year == works_year, F.col(f"peers_earlier_{name}"))).over(cohort)
-        expected[f"expected_{name}"] = ratio(own_before, peers_before) * F.col(f"peers_{name}")
+        peers_before = F.max(F.when(year == works_year, F.col(earlier))).over(cohort)
+        expected[f"expected_{name}"] = ratio(own_before, peers_before) * F.col(now)
     return (
         cells.withColumns(peers)
         .withColumns(expected)

@@ -1,11 +1,8 @@
 """Groups municipalities into profiles of sanitation, income and waterborne disease."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.numbers import per_100k, varies
@@ -30,7 +27,7 @@ FEATURES = [*SOCIAL_FEATURES, "waterborne_rate"]
 
 # k-means draws its first centres partition by partition, so a fixed layout makes reruns agree.
 FIT_PARTITIONS = 4
-MAX_RESTARTS = 20
+MAX_STARTS = 20
 
 
 def municipality_clusters(spark: SparkSession, source: str, clusters: int = 5) -> DataFrame:
@@ -41,22 +38,23 @@ def municipality_clusters(spark: SparkSession, source: str, clusters: int = 5) -
     """
     tables = open_tables(spark, source)
     complete = tables.snapshots.dropna(subset=SOCIAL_FEATURES).where(F.col(POPULATION) > 0)
-    cases = of_kind(tables.admissions, tables.diseases, "waterborne").groupBy("id_municipio").count()
+    cases = of_kind(tables.admissions, tables.diseases, "waterborne").groupBy("id_municipio")
     described = materialize(
-        with_totals(latest_snapshots(complete), cases, ["id_municipio"]).select(
+        with_totals(latest_snapshots(complete), cases.count(), ["id_municipio"]).select(
             "id_municipio",
             *(F.col(name).cast("double") for name in SOCIAL_FEATURES),
             per_100k("count", POPULATION).alias("waterborne_rate"),
         )
     )
-    grouped = k_means(_standardised(described), clusters)
+    grouped = _k_means(_with_point(described), clusters)
 
     point, axes = F.col("point"), range(len(FEATURES))
     means = grouped.groupBy("group").agg(
-        F.avg(COVERAGE).alias("mean_coverage"), F.array(*(F.avg(point[i]) for i in axes)).alias("mean")
+        F.avg(COVERAGE).alias("mean_coverage"),
+        F.array(*(F.avg(point[axis]) for axis in axes)).alias("mean"),
     )
     numbered = number_rows(means, ["mean_coverage", "group"], "cluster_id").rows
-    distance = F.sqrt(reduce(add, ((point[i] - F.col("mean")[i]) ** 2 for i in axes)))
+    distance = F.sqrt(sum((point[axis] - F.col("mean")[axis]) ** 2 for axis in axes))
     return grouped.join(small(numbered), "group").select(
         "id_municipio",
         "waterborne_rate",
@@ -65,32 +63,39 @@ def municipality_clusters(spark: SparkSession, source: str, clusters: int = 5) -
     )
 
 
-def _standardised(rows: DataFrame) -> DataFrame:
-    """Adds `point`: the features with mean 0 and standard deviation 1, or 0 where they are constant."""
-    moments = F.struct(
-        *(
-            F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))).alias(name)
-            for name in FEATURES
-        )
+def _with_point(rows: DataFrame) -> DataFrame:
+    """Adds `point`: the features with mean 0 and standard deviation 1; constant ones become 0."""
+
+    def moments(name: str) -> Column:
+        spread = F.when(varies(F.col(name)), F.stddev_pop(name))
+        return F.struct(F.avg(name).alias("centre"), spread.alias("spread")).alias(name)
+
+    def standardised(name: str) -> Column:
+        own = F.col("moments")[name]
+        return F.zeroifnull((F.col(name) - own.centre) / own.spread)
+
+    return (
+        rows.withColumn("moments", overall(rows, F.struct(*map(moments, FEATURES))))
+        .withColumn("point", F.array(*map(standardised, FEATURES)))
+        .drop("moments")
     )
-    scores = [(F.col(name) - F.col("moments")[name][0]) / F.col("moments")[name][1] for name in FEATURES]
-    point = F.array(*(F.zeroifnull(score) for score in scores))
-    return rows.withColumn("moments", overall(rows, moments)).withColumn("point", point).drop("moments")
 
 
-def k_means(rows: DataFrame, clusters: int) -> DataFrame:
+def _k_means(rows: DataFrame, clusters: int) -> DataFrame:
     """Adds the `group` of each `point`. No group stays empty unless distinct points are too few."""
     distinct = materialize(
-        rows.groupBy("point").agg(F.min("id_municipio").alias("first"), F.count("*").alias("weight"))
+        rows.groupBy(*FEATURES, "point").agg(
+            F.min("id_municipio").alias("first"), F.count("*").alias("weight")
+        )
     )
     if distinct.count() <= clusters:
-        return rows.join(small(distinct.selectExpr("point", "first AS group")), "point")
+        return rows.join(small(distinct.selectExpr(*FEATURES, "first AS group")), FEATURES)
 
     features = array_to_vector(F.col("point"))
     training = distinct.repartition(FIT_PARTITIONS, "first").sortWithinPartitions("first")
-    for seed in range(MAX_RESTARTS):
-        estimator = KMeans(k=clusters, weightCol="weight", predictionCol="group", maxIter=300, tol=1e-9, seed=seed)
-        model = estimator.fit(training.withColumn("features", features))
+    estimator = KMeans(k=clusters, weightCol="weight", predictionCol="group", maxIter=300, tol=1e-9)
+    for seed in range(MAX_STARTS):
+        model = estimator.setSeed(seed).fit(training.withColumn("features", features))
         if all(model.summary.clusterSizes):
             break
     return materialize(model.transform(rows.withColumn("features", features)).drop("features"))

@@ -1,17 +1,16 @@
-"""Predicts what an admission costs and what a state will spend."""
+"""Predicts what an admission costs, following the way hospitals bill:
 
-from datetime import date
+    cost = tariff * (1 + daily growth * stay) + ICU rate * ICU days
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+The tariff is that of the procedure, failing that of the diagnosis, and failing that a general one.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanimart.functions.dates import each_month, month_number
 from sanimart.functions.numbers import ratio
 from sanimart.operators.joins import small
-from sanimart.operators.reshaping import overall
-from sanimart.plans.measures import admitted_before, or_zero
-from sanimart.plans.panel import with_totals
-from sanimart.reports.trends import state_monthly_cost
+from sanimart.plans.measures import admitted_before
 from sanimart.sources.scratch import materialize
 from sanimart.sources.store import Load
 from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -19,8 +18,8 @@ from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 COST_MODEL = "cost_model"
 # The tables of tariffs and what they are kept by, in the order in which they are tried.
 TARIFFS = {"cost_model_procedures": "co_procedimento", "cost_model_diagnoses": "id_cid10_categoria"}
-
-TREND_MONTHS = 48
+# Rounding the rates makes reruns agree exactly, in whatever order tasks finish.
+RATE_DIGITS = 6
 
 
 def admission_cost_model(
@@ -28,9 +27,7 @@ def admission_cost_model(
 ) -> DataFrame:
     """Learns the cost of an admission from the years before `from_year`, and predicts those since.
 
-    The model follows the way hospitals bill:
-    cost = the procedure's tariff * (1 + daily growth * stay) + ICU rate * ICU days.
-    An unknown procedure takes the tariff of the diagnosis, and failing that the general one.
+    The model is stored in the target, and the predictions come from the stored copy.
     """
     admissions = open_tables(spark, source).admissions
     earlier = admitted_before(from_year)
@@ -57,96 +54,52 @@ def _with_tariff(rows: DataFrame, tariffs: dict[str, DataFrame], general: float)
 
 def _rate(rows: DataFrame, amount: Column, units: Column) -> float:
     """Summed amounts per summed unit; 0 where that is undefined or negative."""
-    return max(round(rows.agg(ratio(F.sum(amount), F.sum(units))).first()[0] or 0.0, 8), 0.0)
+    rate = rows.agg(ratio(F.sum(amount), F.sum(units))).first()[0] or 0.0
+    return max(round(rate, RATE_DIGITS), 0.0)
 
 
 def fit_cost_model(load: Load, admissions: DataFrame) -> None:
-    """Stores the model. One pass sums moments per procedure and diagnosis; the rest is closed form."""
-    cost, stay = F.col("vl_total_internacao"), _stay()
-    terms = {"n": F.lit(1), "cost": cost, "stay": stay, "stay2": stay * stay, "both": cost * stay, "icu": _icu_days()}
-    moments = materialize(
-        admissions.groupBy(*TARIFFS.values(), (_icu_days() > 0).alias("in_icu")).agg(
-            *(F.sum(term).alias(name) for name, term in terms.items())
-        )
-    )
-    n, cost, stay, stay2, both, icu = (F.col(name).cast("double") for name in terms)
+    """Stores the model. One pass sums moments per procedure and diagnosis; the rest is algebra."""
+    terms = {
+        "n": F.lit(1),
+        "cost": F.col("vl_total_internacao"),
+        "stay": _stay(),
+        "stay_squared": _stay() * _stay(),
+        "cost_by_stay": F.col("vl_total_internacao") * _stay(),
+        "icu_days": _icu_days(),
+    }
+    sums = [F.sum(name).alias(name) for name in terms]
+    cells = [*TARIFFS.values(), (F.col("icu_days") > 0).alias("in_icu")]
+    moments = materialize(admissions.withColumns(terms).groupBy(*cells).agg(*sums))
+    on_wards = moments.where(~F.col("in_icu"))
+    n, cost, stay, stay_squared, cost_by_stay, icu_days = (F.col(t).cast("double") for t in terms)
 
-    def on_wards(key: str) -> DataFrame:
-        rows = moments.where(~F.col("in_icu")).groupBy(key)
-        return rows.agg(*(F.sum(name).alias(name) for name in terms))
+    # Within a procedure, cost is a line in the stay. Growth is its slope over its intercept.
+    covariation, variation = cost_by_stay - cost * stay / n, stay_squared - stay * stay / n
+    by_procedure = on_wards.groupBy("co_procedimento").agg(*sums)
+    growth = _rate(by_procedure, covariation, (variation * cost - covariation * stay) / n)
 
-    # Within a procedure, cost is a line in the stay. Growth is the slope over the intercept, pooled.
-    covariation, variation = both - cost * stay / n, stay2 - stay * stay / n
-    growth = _rate(on_wards("co_procedimento"), covariation, (variation * cost - covariation * stay) / n)
     units = n + growth * stay
-    general = _rate(moments.where(~F.col("in_icu")), cost, units)
+    general = _rate(on_wards, cost, units)
     tariffs = {
-        name: on_wards(key).select(key, (cost / units).alias("tariff")).dropna()
+        name: on_wards.groupBy(key).agg(*sums).select(key, (cost / units).alias("tariff")).dropna()
         for name, key in TARIFFS.items()
     }
     in_icu = _with_tariff(moments.where("in_icu"), tariffs, general)
-    icu_rate = _rate(in_icu, cost - F.col("tariff") * units, icu)
+    icu_rate = _rate(in_icu, cost - F.col("tariff") * units, icu_days)
 
     for name, rows in tariffs.items():
         load.replace(name, rows)
-    load.record(COST_MODEL, {"general_tariff": general, "daily_growth": growth, "icu_rate": icu_rate})
+    load.record(COST_MODEL, {"tariff": general, "daily_growth": growth, "icu_rate": icu_rate})
 
 
 def predict_cost(warehouse: Warehouse, admissions: DataFrame) -> DataFrame:
     """Each admission's actual cost beside the one that the stored model expects."""
     rates = warehouse.progress(COST_MODEL)
     tariffs = {name: warehouse.read(name) for name in TARIFFS}
-    expected = F.col("tariff") * (1 + rates["daily_growth"] * _stay()) + rates["icu_rate"] * _icu_days()
-    return _with_tariff(admissions, tariffs, rates["general_tariff"]).select(
+    on_ward = F.col("tariff") * (1 + rates["daily_growth"] * _stay())
+    return _with_tariff(admissions, tariffs, rates["tariff"]).select(
         "id_internacao",
         F.col("vl_total_internacao").alias("actual_cost"),
-        expected.alias("predicted_cost"),
-    )
-
-
-def forecast_state_cost(spark: SparkSession, source: str, year: int = 2025) -> DataFrame:
-    """Forecasts each state's monthly spending in `year` from the months before, beside the outcome.
-
-    A single state's months are noisy, so season and trend are taken from its whole region. The
-    state then gets its usual share of the region: a median, which one epidemic doesn't move.
-    """
-    tables = open_tables(spark, source)
-    costs = materialize(state_monthly_cost(tables))
-    january, december = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 1))
-    grid = (
-        tables.municipalities.groupBy("co_uf")
-        .agg(F.min("co_regiao").alias("co_regiao"))
-        .withColumn("first", F.least(overall(costs, F.min("month")), january))
-        .withColumn("month", each_month(F.col("first"), december))
-        .withColumn("t", month_number("month") - month_number(january))
-    )
-    series = with_totals(grid, costs, ["co_uf", "month"])
-    history = F.when(F.col("t") < 0, F.col("total_cost"))
-    return (
-        _forecast(series.withColumn("history", history))
-        .where(F.col("t") >= 0)
-        .select("co_uf", "month", or_zero("total_cost").alias("actual_cost"), "forecast_cost")
-    )
-
-
-def _forecast(series: DataFrame) -> DataFrame:
-    """Adds `forecast_cost` from the column `history`, which is null from month `t` = 0 on."""
-    t, regional, season = F.col("t"), F.col("regional"), F.col("season")
-    state = Window.partitionBy("co_uf").orderBy(t)
-    whole_state = state.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    around = state.rowsBetween(-6, 5)
-    yearly_level = F.when(F.count(regional).over(around) == 12, F.avg(regional).over(around))
-    same_month = Window.partitionBy("co_uf", F.month("month"))
-
-    recent_t = F.when(t.between(-TREND_MONTHS, -1), t)
-    recent_level = F.when(recent_t.isNotNull(), regional / season)
-    growth = F.zeroifnull(F.regr_slope(recent_level, recent_t).over(whole_state))
-    level = F.avg(recent_level).over(whole_state) + growth * (t - F.avg(recent_t).over(whole_state))
-    share = F.median(F.when(recent_t.isNotNull(), ratio(F.col("history"), regional)))
-    forecast = level * season * share.over(Window.partitionBy("co_uf"))
-    return (
-        series.withColumn("regional", F.sum("history").over(Window.partitionBy("co_regiao", t)).cast("double"))
-        .withColumn("relative", ratio(regional, yearly_level))
-        .withColumn("season", F.coalesce(F.nullifzero(F.median("relative").over(same_month)), F.lit(1.0)))
-        .withColumn("forecast_cost", F.greatest(forecast, F.lit(0.0)))
+        (on_ward + rates["icu_rate"] * _icu_days()).alias("predicted_cost"),
     )

@@ -1,79 +1,95 @@
 """Hospital deaths set against what chance and the mix of patients would bring."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanimart.analysis.sanitation import chronic_cohorts
-from sanimart.functions.demographics import age_band_id, clean_sex, is_plausible_age
+from sanimart.functions.demographics import age_band_id, age_band_label
 from sanimart.functions.numbers import ratio
+from sanimart.functions.text import first_that_applies
 from sanimart.model import HIGH_COVERAGE, LOW_COVERAGE
 from sanimart.operators.joins import small
 from sanimart.operators.numbering import number_rows
 from sanimart.operators.reshaping import overall
-from sanimart.plans.diseases import with_disease
-from sanimart.plans.measures import (
-    admission_count,
-    admission_year,
-    admitted_before,
-    death_count,
-    is_true,
-    summed,
-)
+from sanimart.plans.diseases import of_kind, with_disease
+from sanimart.plans.measures import admission_count, admission_year, death_count, summed
 from sanimart.plans.patients import with_patient
-from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, coverage_cohort, yearly_snapshots
+from sanimart.plans.snapshots import with_cohort
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
-from sanimart.sources.warehouse import open_tables, open_warehouse
+from sanimart.sources.warehouse import open_tables
 
-RISK_MODEL = "death_risk_model"
-LEAST_RISK = 1e-6
 
+def _against_expected(tables: Tables, unit: str) -> DataFrame:
+    """Observed and expected deaths per value of `unit`, with the `variance` that chance explains.
 
-def standardized_mortality(spark: SparkSession, source: str) -> DataFrame:
-    """Each municipality's hospital deaths against those expected from its patients' ages and diseases.
-
-    Indirect standardisation: every admission is expected to die at the nationwide rate of its
-    disease group and age band.
+    This is indirect standardisation: every admission is expected to end in death at the nationwide
+    rate of its disease group and age band.
     """
-    tables = open_tables(spark, source)
     age_band = age_band_id(F.col("nu_idade_anos")).alias("age_band")
-    rows = with_disease(with_patient(tables.admissions, tables.patients, age_band), tables.diseases, "id_grupo")
+    aged = with_patient(tables.admissions, tables.patients, age_band)
     stratum = Window.partitionBy("id_grupo", "age_band")
-    rate = F.sum("deaths").over(stratum) / F.sum("admissions").over(stratum)
+    rate, admissions = F.col("rate"), F.col("admissions")
     return (
-        rows.groupBy("id_municipio", "id_grupo", "age_band")
+        with_disease(aged, tables.diseases, "id_grupo")
+        .groupBy(unit, "id_grupo", "age_band")
         .agg(admission_count(), death_count())
-        .withColumn("expected", F.col("admissions") * rate)
-        .groupBy("id_municipio")
+        .withColumn("rate", F.sum("deaths").over(stratum) / F.sum(admissions).over(stratum))
+        .groupBy(unit)
         .agg(
             *summed("admissions"),
             F.sum("deaths").alias("observed_deaths"),
-            F.sum("expected").alias("expected_deaths"),
+            F.sum(admissions * rate).alias("expected_deaths"),
+            F.sum(admissions * rate * (1 - rate)).alias("variance"),
         )
         .withColumn("mortality_ratio", ratio(F.col("observed_deaths"), F.col("expected_deaths")))
     )
 
 
+def standardized_mortality(spark: SparkSession, source: str) -> DataFrame:
+    """Each municipality's deaths against those expected from its patients' ages and diseases."""
+    return _against_expected(open_tables(spark, source), "id_municipio").drop("variance")
+
+
+def facility_mortality_signals(spark: SparkSession, source: str, limit: float = 3.0) -> DataFrame:
+    """Each facility's deaths against those expected, with a `signal` beyond the control limits.
+
+    A municipality's excess deaths may come from its hospital rather than its sanitation. The
+    `z_score` is the excess in standard deviations; beyond `limit` the signal is 'high' or 'low'.
+    """
+    tables = open_tables(spark, source)
+    names = tables.facilities.select("id_estabelecimento", "ds_estabelecimento")
+    excess = F.col("observed_deaths") - F.col("expected_deaths")
+    signal = {"high": F.col("z_score") > limit, "low": F.col("z_score") < -limit}
+    return (
+        small(names)
+        .join(_against_expected(tables, "id_estabelecimento"), "id_estabelecimento")
+        .withColumn("z_score", ratio(excess, F.sqrt("variance")))
+        .withColumn("signal", first_that_applies(signal))
+        .drop("variance")
+    )
+
+
+def _cohort_counts() -> list[Column]:
+    """Aggregates: `low_admissions`, `low_deaths`, `high_admissions` and `high_deaths`."""
+
+    def count(cohort: str, measure: str) -> Column:
+        own = F.when(F.col("cohort") == cohort, F.col(measure)).otherwise(0)
+        return F.sum(own).alias(f"{cohort}_{measure}")
+
+    return [count(cohort, name) for cohort in ("low", "high") for name in ("admissions", "deaths")]
+
+
 def bootstrap_mortality_gap(
     spark: SparkSession, source: str, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """One row: the chronic death rate under low coverage minus that under high, with a 95% interval.
+    """One row: the chronic death rate under low coverage minus that under high, with 95% bounds.
 
     Admissions of one municipality are not independent, so whole municipalities are resampled. Each
-    is four counts by then, and every draw is a hash, so the interval is the same on every run.
+    is four counts by then, and every draw is a hash, so the bounds are the same on every run.
     """
     cohorts = chronic_cohorts(open_tables(spark, source), LOW_COVERAGE, HIGH_COVERAGE)
-    counts = cohorts.groupBy("id_municipio").agg(
-        *(
-            F.sum(F.when(F.col("cohort") == cohort, F.col(measure))).alias(f"{cohort}_{measure}")
-            for cohort in ("low", "high")
-            for measure in ("admissions", "deaths")
-        )
-    )
+    counts = cohorts.groupBy("id_municipio").agg(*_cohort_counts())
     units, size = number_rows(counts, ["id_municipio"], "unit")
 
     def death_rate(cohort: str) -> Column:
@@ -93,79 +109,36 @@ def bootstrap_mortality_gap(
     )
 
 
-def death_risk_model(
-    spark: SparkSession, source: str, target: str | None = None, from_year: int = 2025
-) -> DataFrame:
-    """Learns the risk of death from the years before `from_year`, and scores admissions since.
+def mortality_gap_by_age(spark: SparkSession, source: str) -> DataFrame:
+    """Splits the gap in chronic death rates between low and high coverage, by age band.
 
-    The model is stored in the target, in the folder that `progress("death_risk_model")` names,
-    and the scores come from the stored copy.
+    `mix_effect` is the part owed to the cohorts' patients differing in age, and `rate_effect` the
+    part owed to patients of one age dying more often (Kitagawa, 1955). Together, over all rows,
+    they are the whole gap. A band that only one cohort has counts as mix.
     """
     tables = open_tables(spark, source)
-    earlier = admitted_before(from_year)
-    model = fit_risk_model(risk_factors(tables.admissions.where(earlier), tables))
-    with open_warehouse(spark, target).load() as load:
-        folder = load.new_folder(RISK_MODEL)
-        model.save(folder)
-        load.record(RISK_MODEL, folder)
-    return score_risk(PipelineModel.load(folder), risk_factors(tables.admissions.where(~earlier), tables))
-
-
-def _factors() -> dict[str, Column]:
-    age = F.when(is_plausible_age(F.col("nu_idade_anos")), F.col("nu_idade_anos"))
-    categories = {
-        "age_band": age_band_id(age),
-        "sex": clean_sex("ds_sexo"),
-        "disease_group": F.col("id_grupo"),
-        "chronic_disease": F.col("chronic"),
-        "bed_type": F.col("co_tipo_leito"),
-        "icu_doublings": F.floor(F.log2("nu_dias_uti")),
-        "elective": F.col("fl_internacao_eletiva"),
-        "pregnant": F.col("fl_gestante"),
-        "coverage": coverage_cohort(LOW_COVERAGE, HIGH_COVERAGE),
-    }
-    decades_past_40 = F.zeroifnull(F.floor(age / 5) / 2 - 4)
-    return {"age": decades_past_40} | {name: value.cast("string") for name, value in categories.items()}
-
-
-def risk_factors(admissions: DataFrame, tables: Tables) -> DataFrame:
-    """Each admission's id, whether the patient `died`, and factors that say nothing of the outcome."""
-    coverage = yearly_snapshots(tables.snapshots).select(*MUNICIPALITY_YEAR, COVERAGE)
-    rows = with_patient(admissions, tables.patients, "nu_idade_anos", "ds_sexo")
-    return (
-        with_disease(rows, tables.diseases, "id_grupo", "chronic")
-        .withColumn("year", admission_year())
-        .join(small(coverage), MUNICIPALITY_YEAR, "left")
-        .select(
-            "id_internacao",
-            is_true("fl_obito").alias("died"),
-            *(value.alias(name) for name, value in _factors().items()),
-        )
+    chronic = of_kind(tables.admissions, tables.diseases, "chronic")
+    placed = with_cohort(chronic.withColumn("year", admission_year()), tables.snapshots)
+    age_band = age_band_label(F.col("nu_idade_anos")).alias("age_band")
+    bands = materialize(
+        with_patient(placed, tables.patients, "nu_idade_anos")
+        .withColumns({"admissions": F.lit(1), "deaths": F.when(F.col("fl_obito"), 1).otherwise(0)})
+        .groupBy(age_band)
+        .agg(*_cohort_counts())
     )
 
+    def share(cohort: str) -> Column:
+        admissions = F.col(f"{cohort}_admissions")
+        return ratio(admissions, overall(bands, F.sum(admissions)))
 
-def fit_risk_model(admissions: DataFrame) -> PipelineModel:
-    """A ridge logistic regression, fitted on the distinct combinations of factors with their counts.
+    def rate(*cohorts: str) -> Column:
+        rates = (ratio(F.col(f"{name}_deaths"), F.col(f"{name}_admissions")) for name in cohorts)
+        return F.coalesce(*rates)
 
-    Factors are hashed, so null and unseen values need no care. Half a death and half a survivor
-    without any factor are added, which keeps the fit finite when one outcome never occurs.
-    """
-    factors = list(_factors())
-    cells = admissions.groupBy(*factors, F.col("died").cast("double").alias("label")).count()
-    halves = admissions.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
-    cells = materialize(cells.sortWithinPartitions(*factors, "label").unionByName(halves, allowMissingColumns=True))
-
-    # The penalty equals a normal prior with standard deviation 0.25 on every coefficient.
-    penalty = 16 / cells.agg(F.sum("count")).first()[0]
-    stages = [
-        FeatureHasher(inputCols=factors, outputCol="features", numFeatures=2**13),
-        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(cells)
-
-
-def score_risk(model: PipelineModel, admissions: DataFrame) -> DataFrame:
-    """The `risk` of each row of `risk_factors`, strictly between 0 and 1."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], 9)
-    risk = F.least(F.greatest(probability, F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK))
-    return model.transform(admissions).select("id_internacao", "died", risk.alias("risk"))
+    low_rate, high_rate = rate("low", "high"), rate("high", "low")
+    return bands.withColumns(
+        {
+            "mix_effect": (share("low") - share("high")) * (low_rate + high_rate) / 2,
+            "rate_effect": (low_rate - high_rate) * (share("low") + share("high")) / 2,
+        }
+    )

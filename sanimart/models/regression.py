@@ -1,17 +1,13 @@
 """Regressions of deaths and waterborne admissions on sanitation, net of other influences."""
 
-import math
-from collections.abc import Mapping
-
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanimart.functions.demographics import clean_sex, is_plausible_age
-from sanimart.functions.numbers import per_100k, slope, varies
+from sanimart.functions.numbers import per_100k, slope
 from sanimart.model import LOW_COVERAGE
+from sanimart.models.glm import INTERCEPT, Fit, fit_glm
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.measures import admission_year
 from sanimart.plans.panel import health_totals, observations
@@ -20,7 +16,7 @@ from sanimart.plans.snapshots import COVERAGE, INCOME, POPULATION, WATER, with_y
 from sanimart.sources.scratch import materialize
 from sanimart.sources.warehouse import open_tables
 
-# Coverage counts as explained by the fixed effects if less than this share of its variation is left.
+# The fixed effects count as explaining coverage if less than this share of its variation is left.
 UNEXPLAINED_SHARE = 1e-10
 
 
@@ -29,15 +25,16 @@ def _indicator(condition: Column) -> Column:
 
 
 def adjusted_death_odds(spark: SparkSession, source: str, below: float = LOW_COVERAGE) -> DataFrame:
-    """Odds ratios of death in chronic-disease admissions, for low sewage coverage and its confounders.
+    """Odds ratios of death in chronic-disease admissions, for low coverage and its confounders.
 
     Admissions that agree in every term become one weighted row, which leaves the likelihood of the
     logistic regression as it is and the fit with a few thousand rows.
     """
     tables = open_tables(spark, source)
     aged = tables.patients.where(is_plausible_age(F.col("nu_idade_anos")))
-    chronic = of_kind(tables.admissions, tables.diseases, "chronic").withColumn("year", admission_year())
-    rows = with_patient(with_year_coverage(chronic, tables.snapshots), aged, "nu_idade_anos", "ds_sexo", how="inner")
+    chronic = of_kind(tables.admissions, tables.diseases, "chronic")
+    covered = with_year_coverage(chronic.withColumn("year", admission_year()), tables.snapshots)
+    rows = with_patient(covered, aged, "nu_idade_anos", "ds_sexo", how="inner")
     terms = {
         "low_coverage": _indicator(F.col(COVERAGE) < below),
         "age_decades": F.col("nu_idade_anos") / 10,
@@ -50,7 +47,7 @@ def adjusted_death_odds(spark: SparkSession, source: str, below: float = LOW_COV
         .groupBy(*terms, "label")
         .agg(F.count("*").alias("weight"))
     )
-    return _ratios(cells, list(terms), GeneralizedLinearRegression(family="binomial"), "odds_ratio")
+    return _ratios(spark, fit_glm(cells, list(terms), "binomial"), list(terms), "odds_ratio")
 
 
 def waterborne_rate_model(spark: SparkSession, source: str, base_year: int = 2022) -> DataFrame:
@@ -77,39 +74,19 @@ def waterborne_rate_model(spark: SparkSession, source: str, base_year: int = 202
             F.lit(1).alias("weight"),
         )
     )
-    poisson = GeneralizedLinearRegression(family="poisson", offsetCol="exposure")
-    return _ratios(cells, list(terms), poisson, "rate_ratio")
-
+    fit = fit_glm(cells, list(terms), "poisson", offset="exposure")
+    return _ratios(spark, fit, list(terms), "rate_ratio")
 
-def _ratios(cells: DataFrame, terms: list[str], model: GeneralizedLinearRegression, name: str) -> DataFrame:
-    """Fits `label` by maximum likelihood, and gives e to the power of each term's coefficient.
 
-    The ratio is null for a term that never varies, and for all terms if the label doesn't.
-    """
-    cells = materialize(cells)
-    count, label_varies, *term_varies = cells.agg(
-        F.sum("weight"), *(varies(F.col(column)) for column in ("label", *terms))
-    ).first()
-    fitted_terms = [term for term, does_vary in zip(terms, term_varies, strict=True) if does_vary]
-    coefficients = {}
-    if label_varies and fitted_terms:
-        features = VectorAssembler(inputCols=fitted_terms, outputCol="features").transform(cells)
-        fit = model.setWeightCol("weight").setTol(1e-10).setMaxIter(50).fit(features)
-        coefficients = {"intercept": fit.intercept, **dict(zip(fitted_terms, fit.coefficients, strict=True))}
-    return _term_rows(cells.sparkSession, ["intercept", *terms], coefficients, name, count or 0)
-
-
-def _term_rows(
-    spark: SparkSession, terms: list[str], coefficients: Mapping[str, float], name: str, count: int
-) -> DataFrame:
-    finite = {term: float(value) for term, value in coefficients.items() if math.isfinite(value)}
+def _ratios(spark: SparkSession, fit: Fit, terms: list[str], name: str) -> DataFrame:
+    """One row per term, with e to the power of its coefficient; null if it has none."""
     rows = [
         F.struct(
             F.lit(term).alias("term"),
-            F.exp(F.lit(finite.get(term))).alias(name),
-            F.lit(count).cast("bigint").alias("observations"),
+            F.exp(F.lit(fit.coefficients.get(term))).alias(name),
+            F.lit(fit.observations).cast("bigint").alias("observations"),
         )
-        for term in terms
+        for term in (INTERCEPT, *terms)
     ]
     return spark.tvf.inline(F.array(*rows))
 

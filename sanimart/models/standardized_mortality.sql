@@ -4,7 +4,6 @@ FROM (
     SELECT id_municipio, died, avg(died::INTEGER) OVER (PARTITION BY id_grupo, youngest) AS rate
     FROM classified
     LEFT JOIN dim_paciente USING (id_paciente)
-    LEFT JOIN (VALUES (0, 4), (5, 12), (13, 17), (18, 39), (40, 59), (60, 130)) bands (youngest, oldest)
-      ON nu_idade_anos BETWEEN youngest AND oldest
+    LEFT JOIN age_band ON nu_idade_anos BETWEEN youngest AND oldest
 )
 GROUP BY id_municipio

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ def side_by_side(*actions: Callable) -> list:
     """The actions' results, in order. They run in the caller's job group and scheduler pool."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    spark = SparkSession.active()
+    as_caller = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, as_caller(action)) for action in actions]
         return [future.result() for future in futures]

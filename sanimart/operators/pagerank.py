@@ -11,7 +11,9 @@ from sanimart.sources.scratch import materialize
 STEPS_PER_PASS = 8
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9
+) -> DataFrame:
     """The `score` of each `node`, given distinct edges with `origin`, `destination` and `weight`.
 
     Iterates x = 1 + damping * (what a node receives) until no x changes by more than `tolerance`

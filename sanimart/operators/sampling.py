@@ -18,9 +18,10 @@ def sample_per_stratum(
     by order of magnitude, which gives each stratum the magnitude that is certain to hold its
     winners. Only those few rows are ranked. Null is a stratum value like any other.
     """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
     lots = rows.withColumns(
-        {"_stratum": F.struct(*strata), "_lot": F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)}
-    ).withColumn("_magnitude", F.floor(F.log2(F.col("_lot") + 1.0)))
+        {"_stratum": F.struct(*strata), "_lot": lot, "_magnitude": F.floor(F.log2(lot + 1.0))}
+    )
 
     by_magnitude = Window.partitionBy("_stratum").orderBy("_magnitude")
     still_short = F.sum("count").over(by_magnitude) - F.col("count") < size

@@ -30,18 +30,27 @@ def hospital_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("ds_fonte") == HOSPITAL_SOURCE)
 
 
+def newest_deliveries(lines: DataFrame) -> DataFrame:
+    """Each file with the time of its latest delivery, which replaces the earlier ones whole."""
+    return lines.groupBy("ds_arquivo").agg(F.max("dt_recebimento").alias("dt_recebimento"))
+
+
+def _by_source(integrated: Column, hospital: Column) -> Column:
+    return F.when(is_integrated(), integrated).otherwise(hospital)
+
+
 def numeral(field: str) -> Column:
     """A number field as plain digits, or null if it lacks its source's form."""
     if field != "vl_total":
         return parsing.whole_numeral(field)
-    return F.when(is_integrated(), parsing.point_numeral(field)).otherwise(parsing.comma_numeral(field))
+    return _by_source(parsing.point_numeral(field), parsing.comma_numeral(field))
 
 
 def typed(field: str) -> Column:
     """A date or number field in its type; null if it is missing or unreadable."""
     if field in NUMBER_FIELDS:
         return numeral(field).try_cast(NUMBER_FIELDS[field])
-    return F.when(is_integrated(), parsing.dashed_date(field)).otherwise(parsing.compact_date(field))
+    return _by_source(parsing.dashed_date(field), parsing.compact_date(field))
 
 
 def admission_values() -> dict[str, Column]:

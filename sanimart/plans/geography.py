@@ -25,12 +25,9 @@ def match_municipality(lines: DataFrame, municipalities: DataFrame) -> DataFrame
     The three forms are merged into one index first, so the lines are joined once and never
     multiply. A repeated code gives the lowest id; both columns are null without a match.
     """
-    forms = [
-        F.struct(F.col(form).alias("_code"), F.lit(rank).alias("rank"), F.lit(form).alias("matched_on"))
-        for rank, form in enumerate(CODE_FORMS)
-    ]
     index = (
-        municipalities.select("id_municipio", F.inline(F.array(*forms)))
+        municipalities.unpivot("id_municipio", list(CODE_FORMS), "matched_on", "_code")
+        .withColumn("rank", F.array_position(F.lit(list(CODE_FORMS)), F.col("matched_on")))
         .groupBy("_code")
         .agg(F.min(F.struct("rank", "id_municipio", "matched_on")).alias("best"))
         .select("_code", "best.id_municipio", "best.matched_on")
@@ -40,7 +37,7 @@ def match_municipality(lines: DataFrame, municipalities: DataFrame) -> DataFrame
 
 
 def care_flows(tables: Tables) -> DataFrame:
-    """Admissions and cost from each known `origin_id` of residence to each `destination_id` of care."""
+    """Admissions and cost between known places: `origin_id` (home) and `destination_id` (care)."""
     known = small(tables.municipalities.select("id_municipio"))
     places_of_care = tables.facilities.join(known, "id_municipio", "left_semi").select(
         "id_estabelecimento", F.col("id_municipio").alias("destination_id")

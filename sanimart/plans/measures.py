@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(22,2)"
+LAST_STUDY_YEAR, STUDY_YEARS = 2025, 5
 
 
 def admission_year() -> Column:
@@ -17,8 +18,9 @@ def admitted_before(year: int) -> Column:
     return F.col("dt_internacao") < date(year, 1, 1)
 
 
-def admitted_in(first_year: int, last_year: int) -> Column:
-    return ~admitted_before(first_year) & admitted_before(last_year + 1)
+def in_study_period(last_year: int = LAST_STUDY_YEAR, years: int = STUDY_YEARS) -> Column:
+    """Whether the admission lies in the calendar years that end with `last_year`."""
+    return ~admitted_before(last_year - years + 1) & admitted_before(last_year + 1)
 
 
 def is_true(flag: str) -> Column:

@@ -19,7 +19,5 @@ def with_patient(
     return lookup(admissions, records, "id_paciente", spread_by="id_internacao", how=how)
 
 
-def of_children(admissions: DataFrame, patients: DataFrame, oldest: int = OLDEST_CHILD) -> DataFrame:
-    """The admissions of patients aged 0 to `oldest`."""
-    children = patients.where(F.col("nu_idade_anos").between(0, oldest))
-    return with_patient(admissions, children, how="left_semi")
+def is_child(oldest: int = OLDEST_CHILD) -> Column:
+    return F.col("nu_idade_anos").between(0, oldest)

@@ -1,4 +1,4 @@
-"""Turns the rules declared in `sanimart.model` into conditions that are true where one is broken."""
+"""Turns the rules of `sanimart.model` into conditions that are true where a row breaks one."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -76,7 +76,9 @@ def event_null_breaches(fields: Iterable[Field]) -> Breaches:
 def named(**kinds: Breaches) -> Breaches:
     """The breaches of several kinds, under names such as `length:co_aih`."""
     return {
-        f"{kind}:{name}": breach for kind, breaches in kinds.items() for name, breach in breaches.items()
+        f"{kind}:{name}": breach
+        for kind, breaches in kinds.items()
+        for name, breach in breaches.items()
     }
 
 
@@ -124,7 +126,8 @@ def check_natural_keys(rows: DataFrame, table: Table) -> tuple[DataFrame, Breach
     checked, breaches = rows, {}
     for number, key in enumerate(table.natural_keys):
         mark = f"_first_holder_{number}"
-        holders = repeated_values(rows, key, table.key).select(*key, F.col("first_row_key").alias(mark))
+        repeated = repeated_values(rows, key, table.key)
+        holders = repeated.select(*key, F.col("first_row_key").alias(mark))
         checked = lookup(checked, holders, key, spread_by=table.key)
         breaches[",".join(key)] = F.col(table.key) > F.col(mark)
     return checked, breaches

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sanimart.model import HIGH_COVERAGE, LOW_COVERAGE
 from sanimart.operators.joins import small
 from sanimart.operators.ranges import best_range
 from sanimart.operators.reshaping import last_per_key
@@ -42,10 +43,10 @@ def daily_snapshots(snapshots: DataFrame) -> DataFrame:
     return last_per_key(snapshots, ["id_municipio", "dt_referencia"], ["id_indicador"])
 
 
-def with_year_coverage(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows whose municipality and `year` have a known sewage coverage, with that coverage."""
+def with_year_coverage(rows: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
+    """Adds the coverage of each row's municipality and `year`; an inner join needs it known."""
     known = yearly_snapshots(snapshots).select(*MUNICIPALITY_YEAR, COVERAGE).dropna()
-    return rows.join(small(known), MUNICIPALITY_YEAR)
+    return rows.join(small(known), MUNICIPALITY_YEAR, how)
 
 
 def with_band_label(snapshots: DataFrame, bands: DataFrame) -> DataFrame:
@@ -60,12 +61,20 @@ def yearly_band_labels(snapshots: DataFrame, bands: DataFrame) -> DataFrame:
     return labelled.select(*MUNICIPALITY_YEAR, "ds_nivel")
 
 
-def coverage_cohort(below: float, above: float) -> Column:
+def coverage_cohort(below: float = LOW_COVERAGE, above: float = HIGH_COVERAGE) -> Column:
     """'low' or 'high' by sewage coverage; null in between and where it is unknown."""
     coverage = F.col(COVERAGE)
     return F.when(coverage < below, "low").when(coverage > above, "high")
 
 
+def with_cohort(
+    rows: DataFrame, snapshots: DataFrame, below: float = LOW_COVERAGE, above: float = HIGH_COVERAGE
+) -> DataFrame:
+    """The rows whose municipality was poorly or well served in their `year`, with that `cohort`."""
+    placed = with_year_coverage(rows, snapshots).withColumn("cohort", coverage_cohort(below, above))
+    return placed.dropna(subset=["cohort"])
+
+
 def with_correct_band(snapshots: DataFrame, bands: DataFrame, name: str) -> DataFrame:
     """Adds the id of the band that holds the sewage coverage, or null, as the column `name`.
 

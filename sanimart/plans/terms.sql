@@ -11,6 +11,7 @@ classified AS (
     LEFT JOIN dim_cid10 g ON g.id_cid = c.id_pai
     LEFT JOIN dim_cid10 h ON h.id_cid = g.id_pai
 ),
+age_band (youngest, oldest) AS (VALUES (0, 4), (5, 12), (13, 17), (18, 39), (40, 59), (60, 130)),
 -- The latest snapshot of each municipality and year.
 year_snapshot AS (
     SELECT * EXCLUDE (dt_carga_etl), year(dt_referencia)::INTEGER AS year,

@@ -31,13 +31,13 @@ def _admission_warnings(admissions: DataFrame) -> DataFrame:
     admitted, discharged = F.col("dt_internacao"), F.col("dt_alta")
     stay = F.col("nu_dias_permanencia")
     is_first_death = F.col("id_internacao") == F.col("first_death_id")
-    died_elsewhere_on = F.when(is_first_death, F.col("second_death")).otherwise(F.col("first_death"))
+    other_death = F.when(is_first_death, F.col("second_death")).otherwise(F.col("first_death"))
     warnings = {
         "discharge_before_admission": discharged < admitted,
         "stay_differs_from_dates": stay != F.datediff(discharged, admitted),
         "icu_above_stay": F.col("nu_dias_uti") > stay,
         "malformed_billing_month": ~matches(F.rtrim("ds_competencia"), BILLING_MONTH),
-        "admitted_after_death": admitted > died_elsewhere_on,
+        "admitted_after_death": admitted > other_death,
     }
     rows = lookup(admissions, _first_two_deaths(admissions), "id_paciente", "id_internacao")
     return findings(rows, ADMISSIONS, warnings)
@@ -48,8 +48,9 @@ def _first_two_deaths(admissions: DataFrame) -> DataFrame:
 
     Deaths are counted per day first, so even the shared unidentified record has few rows to sort.
     """
-    by_day = Window.partitionBy("id_paciente").orderBy("first_death")
-    second = F.when(F.col("deaths") > 1, F.col("first_death")).otherwise(F.lead("first_death").over(by_day))
+    day = F.col("first_death")
+    by_day = Window.partitionBy("id_paciente").orderBy(day)
+    second = F.when(F.col("deaths") > 1, day).otherwise(F.lead(day).over(by_day))
     return (
         admissions.where("fl_obito")
         .dropna(subset=["id_paciente", "dt_alta"])
@@ -78,7 +79,8 @@ def _band_warnings(bands: DataFrame) -> DataFrame:
     rising = Window.partitionBy("span").orderBy(low, BANDS.key)
     earlier = rising.rowsBetween(Window.unboundedPreceding, -1)
     overlaps = (F.max(high).over(earlier) > low) | (F.lead(low).over(rising) < high)
-    marked = bands.where(low < high).withColumn("span", F.explode(spans)).withColumn("overlaps", overlaps)
+    in_spans = bands.where(low < high).withColumn("span", F.explode(spans))
+    marked = in_spans.withColumn("overlaps", overlaps)
     return findings(marked, BANDS, {"overlapping_band": F.col("overlaps")}).distinct()
 
 
@@ -88,7 +90,7 @@ def join_coverage_band(spark: SparkSession, source: str) -> DataFrame:
     `admissions` tells how much each mistake matters: those of its municipality in its year.
     """
     tables = open_tables(spark, source)
-    labels = tables.bands.selectExpr("id_nivel_saneamento AS correct_band", "ds_nivel AS correct_label")
+    labels = tables.bands.select(BANDS.key, "ds_nivel").toDF("correct_band", "correct_label")
     return (
         with_correct_band(tables.snapshots, tables.bands, "correct_band")
         .where(~F.col("id_nivel_saneamento").eqNullSafe(F.col("correct_band")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanimart.functions.text import all_that_apply, first_that_applies, trimmed
+from sanimart.functions.text import all_that_apply, trimmed
 from sanimart.model import (
     ADMISSION_FIELDS,
     ADMISSIONS,
@@ -28,40 +28,29 @@ def check_types(spark: SparkSession, source: str) -> DataFrame:
 
     `problem` is 'format', 'overflow' or 'length'. Missing fields pass.
     """
-    problems = {
-        **{name: {"format": extracts.typed(name).isNull()} for name in extracts.DATE_FIELDS},
-        **{
-            name: {
-                "format": extracts.numeral(name).isNull(),
-                "overflow": extracts.typed(name).isNull(),
-            }
-            for name in extracts.NUMBER_FIELDS
-        },
-        **{
-            field.name: {"length": F.length(F.trim(field.name)) > field.max_length}
-            for field in RAW_ADMISSION_FIELDS
-            if field.max_length
-        },
-    }
-    # The last problem of a field is true whenever any is, so sound fields are parsed only once.
-    failing = {
-        name: trimmed(name).isNotNull() & list(kinds.values())[-1] for name, kinds in problems.items()
-    }
-    problem = {name: first_that_applies(kinds) for name, kinds in problems.items()}
-    return (
-        SourceFolder(spark, source)
-        .extract.withColumn("column_name", F.explode(all_that_apply(failing)))
-        .select(
-            "id_linha",
-            "column_name",
-            _for_named_column(problem).alias("problem"),
-            _for_named_column({name: F.col(name) for name in problems}).alias("raw_value"),
-        )
+    fails, problem = {}, {}
+    for name in (*extracts.DATE_FIELDS, *extracts.NUMBER_FIELDS):
+        fails[name] = trimmed(name).isNotNull() & extracts.typed(name).isNull()
+        problem[name] = F.lit("format")
+    for name in extracts.NUMBER_FIELDS:
+        problem[name] = F.when(extracts.numeral(name).isNull(), "format").otherwise("overflow")
+    for field in RAW_ADMISSION_FIELDS:
+        if field.max_length:
+            fails[field.name] = F.length(F.trim(field.name)) > field.max_length
+            problem[field.name] = F.lit("length")
+
+    lines = SourceFolder(spark, source).extract
+    return lines.withColumn("column_name", F.explode(all_that_apply(fails))).select(
+        "id_linha",
+        "column_name",
+        _for_named_column(problem).alias("problem"),
+        _for_named_column({name: F.col(name) for name in fails}).alias("raw_value"),
     )
 
 
 def _for_named_column(values: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("column_name") == name, value) for name, value in values.items()))
+    named = F.col("column_name")
+    return F.coalesce(*(F.when(named == name, value) for name, value in values.items()))
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -69,7 +58,8 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     feeds = SourceFolder(spark, source)
     in_events = rules.event_null_breaches(ADMISSION_FIELDS)
     in_events["id_internacao"] = (F.col("tp_operacao") == UPDATE) & F.col("id_internacao").isNull()
-    in_lines = {field.name: trimmed(field.name).isNull() for field in RAW_ADMISSION_FIELDS if field.required}
+    required = (field.name for field in RAW_ADMISSION_FIELDS if field.required)
+    in_lines = {name: trimmed(name).isNull() for name in required}
     return (
         findings(feeds.events, EVENTS, in_events, "column_name")
         .distinct()
@@ -80,12 +70,12 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
     """Null or repeated keys in the feeds, and admissions that several updates aim at."""
     feeds = SourceFolder(spark, source)
-    updates = feeds.events.where(F.col("tp_operacao") == UPDATE)
+    updates = feeds.events.where(F.col("tp_operacao") == UPDATE).select(EVENTS.key, ADMISSIONS.key)
     return union_all(
         [
             _faulty_keys(feeds.events, EVENTS, EVENTS.key),
             _faulty_keys(feeds.figures, FIGURES, FIGURES.key),
-            _faulty_keys(updates.select(EVENTS.key, ADMISSIONS.key).distinct(), EVENTS, ADMISSIONS.key),
+            _faulty_keys(updates.distinct(), EVENTS, ADMISSIONS.key),
         ]
     )
 

@@ -48,7 +48,8 @@ def join_icd_range(spark: SparkSession, source: str) -> DataFrame:
     tables = SourceFolder(spark, source)
     letter = F.char(ord("A") + F.floor(F.col("id") / 100))
     digits = F.lpad((F.col("id") % 100).cast("string"), 2, "0")
-    all_codes = spark.range(26 * 100, numPartitions=1).select(F.concat(letter, digits).alias("co_categoria"))
+    numbers = spark.range(26 * 100, numPartitions=1)
+    all_codes = numbers.select(F.concat(letter, digits).alias("co_categoria"))
 
     def placed(level: str, name: str) -> DataFrame:
         containers = tables.diseases.where(F.col("tp_nivel") == level)
@@ -73,7 +74,7 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = SourceFolder(spark, source)
     lines = extracts.hospital_lines(tables.extract)
-    newest = materialize(lines.groupBy("ds_arquivo").agg(F.max("dt_recebimento").alias("dt_recebimento")))
+    newest = materialize(extracts.newest_deliveries(lines))
     current = lookup(lines, newest, newest.columns, spread_by="id_linha", how="left_semi")
 
     number = authorisation_number("co_aih").alias("number")
@@ -86,7 +87,6 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
         "only_extract": F.col("warehouse_rows") == 0,
         "only_warehouse": F.col("extract_rows") == 0,
         "equal": same_count & F.col("extract_cost").eqNullSafe(F.col("warehouse_cost")),
-        "different": F.lit(True),
     }
     return (
         union_all(sides)
@@ -100,7 +100,7 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
         )
         .withColumn("number", authorisation_text(F.col("number")))
         .withColumnRenamed("number", "co_aih")
-        .withColumn("status", first_that_applies(status))
+        .withColumn("status", first_that_applies(status, otherwise="different"))
     )
 
 
@@ -120,7 +120,8 @@ def link_duplicate_records(spark: SparkSession, source: str) -> DataFrame:
     )
     anchored = materialize(lookup(lines, anchors, "traits", spread_by="id_linha").drop("traits"))
 
-    components = connected_components(anchored.selectExpr("number AS left", "anchor_number AS right"))
+    edges = anchored.selectExpr("number AS left", "anchor_number AS right")
+    components = connected_components(edges)
     on_nodes = anchored.withColumn("node", F.coalesce("number", "anchor_number"))
     clustered = lookup(on_nodes, components, "node", spread_by="id_linha").select(
         "id_linha",

@@ -8,7 +8,7 @@ from sanimart.operators.joins import small
 from sanimart.operators.ranges import as_of_join
 from sanimart.plans.diseases import FIRST_TARGET_CODE, LAST_TARGET_CODE, in_code_range, with_disease
 from sanimart.plans.geography import with_municipality
-from sanimart.plans.measures import admission_year, admitted_in
+from sanimart.plans.measures import LAST_STUDY_YEAR, STUDY_YEARS, admission_year, in_study_period
 from sanimart.plans.patients import with_patient
 from sanimart.plans.snapshots import (
     COVERAGE,
@@ -40,7 +40,9 @@ def join_as_of(spark: SparkSession, source: str) -> DataFrame:
     tables = open_tables(spark, source)
     columns = ["id_indicador", "dt_referencia", COVERAGE, INCOME]
     versions = daily_snapshots(tables.snapshots.select("id_municipio", *columns))
-    joined = as_of_join(tables.admissions, versions, ["id_municipio"], "dt_internacao", "dt_referencia")
+    joined = as_of_join(
+        tables.admissions, versions, ["id_municipio"], "dt_internacao", valid_from="dt_referencia"
+    )
     age = F.datediff("dt_internacao", "dt_referencia").alias("snapshot_age_days")
     return joined.select("id_internacao", *columns, age)
 
@@ -54,8 +56,8 @@ def join_admission_details(spark: SparkSession, source: str) -> DataFrame:
     patient = ["nu_idade_anos", "ds_sexo", "ds_raca_cor"]
     residence = ["ds_municipio", "ds_regiao_saude", "sg_uf", "ds_regiao"]
     disease = ["co_categoria", "co_grupo", "co_capitulo"]
-    place_of_care = F.col("ds_municipio").alias("care_municipality")
-    facilities = with_municipality(tables.facilities, tables.municipalities, place_of_care, how="left")
+    cared_in = F.col("ds_municipio").alias("care_municipality")
+    facilities = with_municipality(tables.facilities, tables.municipalities, cared_in, how="left")
 
     rows = with_patient(tables.admissions, tables.patients, *patient)
     rows = with_municipality(rows, tables.municipalities, *residence, how="left")
@@ -83,7 +85,11 @@ def join_admission_details(spark: SparkSession, source: str) -> DataFrame:
 
 
 def export_study_period(
-    spark: SparkSession, source: str, target: str | None = None, last_year: int = 2025, years: int = 5
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    last_year: int = LAST_STUDY_YEAR,
+    years: int = STUDY_YEARS,
 ) -> DataFrame:
     """Exports the study years' target-disease admissions as text files, and reads them back.
 
@@ -91,10 +97,11 @@ def export_study_period(
     once it is complete: `Warehouse.progress("study_export")` names the current folder.
     """
     tables = open_tables(spark, source)
-    rows = tables.admissions.where(admitted_in(last_year - years + 1, last_year))
+    rows = tables.admissions.where(in_study_period(last_year, years))
     rows = in_code_range(rows, tables.diseases, FIRST_TARGET_CODE, LAST_TARGET_CODE)
     rows = with_patient(rows, tables.patients, "nu_idade_anos", "ds_sexo")
-    rows = with_municipality(rows, tables.municipalities, "co_ibge_7", "ds_municipio", "sg_uf", how="left")
+    residence = ("co_ibge_7", "ds_municipio", "sg_uf")
+    rows = with_municipality(rows, tables.municipalities, *residence, how="left")
     export = rows.selectExpr(
         "id_internacao",
         "co_categoria AS icd_code",

@@ -22,7 +22,7 @@ def loads_by_month(admissions: DataFrame) -> DataFrame:
 
 
 def monthly_load_control(spark: SparkSession, source: str | Tables) -> DataFrame:
-    """How many admissions were loaded in each month; those without a load time form a null month."""
+    """How many admissions were loaded in each month; a null month has those of unknown time."""
     return loads_by_month(open_tables(spark, source).admissions).drop("last_loaded_at")
 
 
@@ -31,9 +31,10 @@ def load_delay(spark: SparkSession, source: str) -> DataFrame:
     month = Window.partitionBy("admission_month")
     so_far = F.sum("admissions").over(month.orderBy(F.asc_nulls_last("delay_months")))
     delay = month_number("dt_carga_etl") - month_number("dt_internacao")
+    admitted = month_start("dt_internacao")
+    admissions = open_tables(spark, source).admissions
     return (
-        open_tables(spark, source)
-        .admissions.groupBy(month_start("dt_internacao").alias("admission_month"), delay.alias("delay_months"))
+        admissions.groupBy(admitted.alias("admission_month"), delay.alias("delay_months"))
         .agg(admission_count())
         .withColumn("loaded_so_far", so_far)
         .withColumn("completeness", F.col("loaded_so_far") / F.sum("admissions").over(month))

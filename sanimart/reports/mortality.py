@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
+from sanimart.model import ADMISSIONS
 from sanimart.operators.joins import small
+from sanimart.operators.numbering import highest_key
+from sanimart.operators.reshaping import union_all
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_year
@@ -18,6 +21,7 @@ from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 REPORT = "mortality_report"
 COUNTED_DEATHS = "mortality_report_deaths"
 REPORT_KEY = ["ds_municipio", "ds_nivel"]
+KEY = ADMISSIONS.key
 
 
 def chronic_deaths(tables: Tables) -> DataFrame:
@@ -72,7 +76,7 @@ def refresh_mortality_report(
     tables = open_tables(spark, source)
     warehouse = open_warehouse(spark, target)
     if not warehouse.has(REPORT):
-        refresh_stored_report(warehouse, tables, first_cutoff)
+        refresh_stored_report(warehouse, tables, first_cutoff.isoformat())
     before = warehouse.read(REPORT).withColumnRenamed("total_obitos", "total_before")
     refresh_stored_report(warehouse, tables)
 
@@ -89,28 +93,31 @@ def refresh_mortality_report(
     )
 
 
-def refresh_stored_report(warehouse: Warehouse, tables: Tables, cutoff: datetime | None = None) -> None:
-    """Adds the rows loaded since the last refresh, and before `cutoff`, to the stored report.
+def _loaded_before(cutoff: str | None) -> Column:
+    """Rows without a load time count as always having been there."""
+    if cutoff is None:
+        return F.lit(True)
+    loaded_at = F.col("dt_carga_etl")
+    return loaded_at.isNull() | (loaded_at < moment(datetime.fromisoformat(cutoff)))
+
+
+def refresh_stored_report(warehouse: Warehouse, tables: Tables, cutoff: str | None = None) -> None:
+    """Adds what was loaded before `cutoff`, and isn't counted yet, to the stored report.
 
-    Deaths per municipality are stored beside the report. So only new admissions are read, and a
-    new snapshot still pairs with old deaths. Rows without a load time count in the first build.
-    Corrections to admissions that were already counted need a new build.
+    Deaths per municipality are stored beside the report, so only new admissions are counted and a
+    new snapshot still pairs with old deaths. An admission is new if its key is above those seen so
+    far or the last cutoff held it back. Corrections to counted admissions need a new build.
     """
-    loaded_at = F.col("dt_carga_etl")
-    in_time: Column = loaded_at.isNull() | (loaded_at < moment(cutoff)) if cutoff else F.lit(True)
-    new_deaths = chronic_deaths(tables).where(in_time)
-    deaths = new_deaths.select("id_municipio", F.lit(1).alias("deaths"), loaded_at)
-    if warehouse.has(COUNTED_DEATHS):
-        counted_until = datetime.fromisoformat(warehouse.progress(REPORT))
-        deaths = deaths.where(loaded_at > moment(counted_until))
-        deaths = deaths.unionByName(warehouse.read(COUNTED_DEATHS))
+    done = warehouse.progress(REPORT)
+    new = chronic_deaths(tables).where(_loaded_before(cutoff)).withColumn("deaths", F.lit(1))
+    if done:
+        new = new.where((F.col(KEY) > done["last_key"]) | ~_loaded_before(done["cutoff"]))
+        new = union_all([new, warehouse.read(COUNTED_DEATHS)])
     counted = materialize(
-        deaths.groupBy("id_municipio").agg(
-            F.sum("deaths").alias("deaths"), F.max(loaded_at).alias("dt_carga_etl")
-        )
+        new.groupBy("id_municipio").agg(F.sum("deaths").alias("deaths"), F.max(KEY).alias(KEY))
     )
-    newest = counted.agg(F.max(loaded_at)).first()[0] or datetime.min
+    snapshots = tables.snapshots.where(_loaded_before(cutoff))
     with warehouse.load() as load:
         load.replace(COUNTED_DEATHS, counted)
-        load.replace(REPORT, _deaths_times_snapshots(counted, tables.snapshots.where(in_time), tables))
-        load.record(REPORT, newest.isoformat())
+        load.replace(REPORT, _deaths_times_snapshots(counted, snapshots, tables))
+        load.record(REPORT, {"last_key": highest_key(counted, KEY), "cutoff": cutoff})

@@ -22,7 +22,9 @@ def profile_volume_coverage(spark: SparkSession, source: str) -> DataFrame:
     """One row: how many admissions there are, over what span, in what share of municipalities."""
     tables = open_tables(spark, source)
     by_municipality = tables.admissions.groupBy("id_municipio").agg(
-        admission_count(), F.min("dt_internacao").alias("first"), F.max("dt_internacao").alias("last")
+        admission_count(),
+        F.min("dt_internacao").alias("first"),
+        F.max("dt_internacao").alias("last"),
     )
     listed = tables.municipalities.select("id_municipio", F.lit(True).alias("listed"))
     covered = F.count_if(F.col("listed") & F.col("admissions").isNotNull())

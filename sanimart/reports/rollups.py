@@ -42,17 +42,18 @@ def rollup_geography(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rollup_icd(spark: SparkSession, source: str) -> DataFrame:
-    """Admissions, cost and deaths per disease category, group and chapter, unclassified included."""
+    """Admissions, cost and deaths per disease category, group and chapter, and the unclassified."""
     tables = open_tables(spark, source)
     path = ["id_capitulo", "id_grupo", "id_categoria"]
     codes = {"category": "co_categoria", "group": "co_grupo", "chapter": "co_capitulo"}
-    own_code = F.coalesce(*(F.when(F.col("level") == level, F.col(code)) for level, code in codes.items()))
+    level = _level(*codes, "total")
+    own_code = F.coalesce(*(F.when(level == name, F.min(code)) for name, code in codes.items()))
     by_category = tables.admissions.groupBy("id_cid10_categoria").agg(*totals())
     return (
         with_disease(by_category, tables.diseases, *path, *codes.values())
         .rollup(*path)
-        .agg(_level(*codes, "total"), *summed(), *(F.min(code).alias(code) for code in codes.values()))
-        .select("level", *path, own_code.alias("code"), "admissions", "total_cost", "deaths")
+        .agg(level, own_code.alias("code"), *summed())
+        .select("level", *path, "code", "admissions", "total_cost", "deaths")
     )
 
 
@@ -79,13 +80,16 @@ def top_municipalities(spark: SparkSession, source: str, top: int = 10) -> DataF
     )
 
 
-def municipality_year_panel(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def municipality_year_panel(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Publishes health totals, social indicators and investment per municipality and year.
 
     Each fact is totalled to that grain before the joins, so none multiplies another.
     """
     tables = open_tables(spark, source)
-    snapshots = yearly_snapshots(tables.snapshots).select(*MUNICIPALITY_YEAR, "id_indicador", *INDICATORS)
+    columns = [*MUNICIPALITY_YEAR, "id_indicador", *INDICATORS]
+    snapshots = yearly_snapshots(tables.snapshots).select(columns)
     health = health_totals(tables).drop("waterborne_cost", "chronic_deaths")
     panel = with_totals(snapshots, health, MUNICIPALITY_YEAR)
     panel = with_totals(panel, yearly_investment(tables.investments), MUNICIPALITY_YEAR)
@@ -93,16 +97,19 @@ def municipality_year_panel(spark: SparkSession, source: str, target: str | None
     return publish(panel.withColumn("cost_per_head", cost_per_head), PANEL, target)
 
 
-def publish_dashboard_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def publish_dashboard_cube(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
     """Publishes totals and exact patient counts for every subset of state, year, band and chapter.
 
     `totalled` has a bit for each attribute that is totalled over: 8, 4, 2 and 1 in that order.
     """
     tables = open_tables(spark, source)
     bands = small(yearly_band_labels(tables.snapshots, tables.bands))
-    described = with_municipality(tables.admissions, tables.municipalities, "co_uf", how="left")
-    described = with_disease(described, tables.diseases, "id_capitulo")
-    described = described.withColumn("year", admission_year()).join(bands, MUNICIPALITY_YEAR, "left")
+    dated = tables.admissions.withColumn("year", admission_year())
+    placed = with_municipality(dated, tables.municipalities, "co_uf", how="left")
+    banded = placed.join(bands, MUNICIPALITY_YEAR, "left")
+    described = with_disease(banded, tables.diseases, "id_capitulo")
 
     additive = (
         described.groupBy(*DASHBOARD_ATTRIBUTES)

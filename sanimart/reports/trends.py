@@ -39,13 +39,13 @@ def trend_cost_deaths(spark: SparkSession, source: str) -> DataFrame:
 
 
 def state_monthly_cost(tables: Tables) -> DataFrame:
-    """The `total_cost` of each `co_uf` and `month` with admissions; unknown places have no state."""
+    """The `total_cost` per `co_uf` and `month` with admissions; unknown places have no state."""
     placed = with_municipality(tables.admissions, tables.municipalities, "co_uf", how="left")
     return placed.groupBy("co_uf", month_start("dt_internacao").alias("month")).agg(total_cost())
 
 
 def trend_change_and_cumulative(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly cost per state, its change on the month and the year before, and its running total."""
+    """Monthly cost per state, its change on the month and year before, and its running total."""
     tables = open_tables(spark, source)
     costs = materialize(state_monthly_cost(tables).where(F.col("co_uf").isNotNull()))
     span = overall(costs, F.struct(F.min("month").alias("first"), F.max("month").alias("last")))

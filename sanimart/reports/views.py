@@ -37,7 +37,9 @@ def register_views(warehouse: Warehouse) -> None:
     warehouse.after_each_load(register)
 
 
-def named_views(spark: SparkSession, source: str, cutoff: datetime = datetime(2025, 1, 1)) -> DataFrame:
+def named_views(
+    spark: SparkSession, source: str, cutoff: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
     """What SQL users see in each view before and after the loads since `cutoff`.
 
     Stores the admissions loaded before it in a trial warehouse, registers the views, appends the

@@ -1,8 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    path: str
+    discard: Callable[[], object]
+
+
 class Files:
     """Folder listings and small text files, reached with the session's Hadoop settings."""
 
@@ -59,10 +68,10 @@ class Files:
         finally:
             stream.close()
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Makes a new folder that goes away when the Spark application ends."""
+    def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
+        """Makes a new folder that goes away when it is discarded or the application ends."""
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        return TemporaryFolder(path, discard=lambda: system.delete(location, True))

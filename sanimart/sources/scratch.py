@@ -1,11 +1,15 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sanimart.sources.files import Files
+from sanimart.sources.files import Files, TemporaryFolder
+
+_to_discard: ContextVar[list[TemporaryFolder]] = ContextVar("to_discard")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,11 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty folder within the shared one, kept until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/sanimart-{purpose}-{uuid.uuid4().hex}"
-    Files(spark).create_temporary_folder(folder)
-    return folder
+    return Files(spark).temporary_folder(shared_folder(spark), f"sanimart-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,6 +35,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage, lets each reader prune columns, and tells later joins their true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    _to_discard.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Frees what the block materialized when it ends, so that a long run's batches don't pile up.
+
+    Nothing that the block returns may still read those rows.
+    """
+    folders: list[TemporaryFolder] = []
+    token = _to_discard.set(folders)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in folders:
+            folder.discard()

@@ -63,7 +63,8 @@ def flat_diseases(tables: Tables) -> DataFrame:
     """Chapters, groups and categories as one list again."""
     levels = [
         tables.read(DISEASE_TABLES[level]).select(
-            F.lit(level).alias("tp_nivel"), *(F.col(own).alias(flat) for flat, own in columns.items())
+            F.lit(level).alias("tp_nivel"),
+            *(F.col(own).alias(flat) for flat, own in columns.items()),
         )
         for level, columns in DISEASE_COLUMNS.items()
     ]

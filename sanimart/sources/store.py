@@ -37,16 +37,19 @@ class TableStore:
         self.files = Files(spark)
         self.root = self.files.qualified(root)
         self._listeners: list[Callable[[], None]] = []
-        names = self.files.names(f"{self.root}/{MANIFESTS}", "*.json")
+        names = self._manifest_names()
         self._version = int(names[-1].removesuffix(".json")) if names else 0
-        self._manifest = self._newest_complete(names)
+        self._manifest = next(self._manifests(names), EMPTY)
 
-    def _newest_complete(self, names: list[str]) -> dict:
+    def _manifest_names(self) -> list[str]:
+        return self.files.names(f"{self.root}/{MANIFESTS}", "*.json")
+
+    def _manifests(self, names: list[str]) -> Iterator[dict]:
+        """The complete manifests among those named, newest first."""
         for name in reversed(names):
             text = self.files.read_text(f"{self.root}/{MANIFESTS}/{name}")
             if text.endswith("\n"):
-                return json.loads(text)
-        return EMPTY
+                yield json.loads(text)
 
     @property
     def table_names(self) -> list[str]:
@@ -90,6 +93,20 @@ class TableStore:
             if any(file.startswith(f"{folder}/") for file in files)
         ]
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of this store that earlier loads published and no table uses any more.
+
+        They are only listed. Clearing them is up to the owner, once no reader is left on them.
+        """
+        published = {
+            folder
+            for manifest in self._manifests(self._manifest_names())
+            for table in manifest["tables"].values()
+            for folder in table["folders"]
+            if folder.startswith(f"{self.root}/")
+        }
+        return sorted(published.difference(*map(self.folders, self.table_names)))
+
     def after_each_load(self, listener: Callable[[], None]) -> None:
         self._listeners.append(listener)
 

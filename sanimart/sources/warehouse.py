@@ -60,7 +60,7 @@ def open_warehouse(
     Stored tables that it lacks are taken over from `start_from`. Parquet is used where it lies,
     so starting costs the same at any size.
     """
-    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse").path)
     lacking = [table for table in model.STORED_TABLES if start_from and not warehouse.holds(table)]
     with warehouse.load() as load:
         for table in lacking:

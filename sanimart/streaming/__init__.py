@@ -1,4 +1,4 @@
-"""Structured Streaming jobs. Each works off the files that have arrived and resumes where it stopped.
+"""Structured Streaming jobs. Each works off the files that have arrived, and can resume later.
 
 No row is ever too late, so there are no watermarks. Spark's state store holds only totals whose
 number the dimensions bound; what grows with the feed is kept in warehouse tables.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.loading import events
+from sanimart.loading.facts import corrected_among
 from sanimart.model import ADMISSIONS, EVENTS
 from sanimart.operators.joins import lookup, small
 from sanimart.operators.reshaping import union_all
@@ -42,7 +43,7 @@ def stream_admission_updates(
     job = _job(spark, source, target, "updates")
     job.catch_up(events.updates_of(job.arrivals(EVENTS, batches)), events.apply_updates)
     counts = events.update_counts(job.warehouse)
-    return job.warehouse.admissions.join(small(counts), ADMISSIONS.key).drop("dt_carga_etl")
+    return corrected_among(job.warehouse).join(small(counts), ADMISSIONS.key).drop("dt_carga_etl")
 
 
 def stream_repeated_aih(

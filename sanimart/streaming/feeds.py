@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from sanimart.model import Table
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import discarding_scratch, materialize
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse
 
@@ -54,9 +54,14 @@ class StreamJob:
 
         If no file has ever arrived, it is given an empty batch, so that its tables exist.
         """
+
+        @discarding_scratch()
+        def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+            handle(self.warehouse, batch)
+
         query = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: handle(self.warehouse, batch))
+            .foreachBatch(handle_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(availableNow=True)
             .start()

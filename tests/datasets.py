@@ -1,7 +1,6 @@
-"""Builds small source folders. Every row is made up for the tests, corrupted text included."""
+"""Builds small source folders. Every row is made up for the tests."""
 
-import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -35,18 +34,48 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 FILLERS = {"string": "x", "date": "2020-01-01", "timestamp_ntz": "2026-01-01", "array<string>": []}
+PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
+
+# The least that hand-built cases need, with the ids of its categories and outcomes.
+WATERBORNE, CHRONIC = 4, 5
+DISCHARGED, DIED, UNDECIDED = 1, 2, 3
+WORLD = {
+    "municipalities": [{}],
+    "diseases": [
+        {"tp_nivel": model.CHAPTER, "co_cid": "I", "fl_infectocontagioso": True},
+        {"tp_nivel": model.GROUP, "co_cid": "A00-A09", "id_pai": 1, "fl_veiculacao_hidrica": True},
+        {"tp_nivel": model.GROUP, "co_cid": "I10-I15", "fl_doenca_cronica": True},
+        {"tp_nivel": model.CATEGORY, "co_cid": "A09", "id_pai": 2},
+        {"tp_nivel": model.CATEGORY, "co_cid": "I10", "id_pai": 3},
+    ],
+    "bands": [
+        {"ds_nivel": "baixo", "nu_perc_min": 0, "nu_perc_max": 50},
+        {"ds_nivel": "alto", "nu_perc_min": 50, "nu_perc_max": 100},
+    ],
+    "outcomes": [{"fl_obito": False, "fl_alta": True}, {"fl_obito": True}, {"fl_obito": None}],
+}
+
+
+def insert(**columns) -> dict:
+    return {"tp_operacao": model.INSERT, **columns}
+
+
+def update(admission: int, **columns) -> dict:
+    return {"tp_operacao": model.UPDATE, "id_internacao": admission, **columns}
 
 
 def _column(field: model.Field, values: list) -> pa.Array:
     if field.type.startswith("decimal"):
         precision, scale = map(int, field.type.strip("decimal()").split(","))
-        return pa.array([v if v is None else Decimal(str(v)) for v in values], pa.decimal128(precision, scale))
-    parse = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}.get(field.type, str)
-    return pa.array([parse(v) if isinstance(v, str) else v for v in values], ARROW_TYPES[field.type])
+        numbers = [None if value is None else Decimal(value) for value in values]
+        return pa.array(numbers, pa.decimal128(precision, scale))
+    parse = PARSERS.get(field.type, str)
+    parsed = [parse(value) if isinstance(value, str) else value for value in values]
+    return pa.array(parsed, ARROW_TYPES[field.type])
 
 
 def arrow_table(table: model.Table, rows: list[dict]) -> pa.Table:
-    """The rows in the table's types. A key left out counts from 1; other required columns get a filler."""
+    """The rows in the table's types. Required numbers left out count from 1; links point to 1."""
 
     def value(row: dict, number: int, field: model.Field):
         if field.name in row:
@@ -59,12 +88,11 @@ def arrow_table(table: model.Table, rows: list[dict]) -> pa.Table:
         return FILLERS.get(field.type, 1 if field.parent else number)
 
     assert all(set(row) <= set(table.columns) for row in rows), f"unknown column for {table.name}"
-    return pa.table(
-        {
-            field.name: _column(field, [value(row, number, field) for number, row in enumerate(rows, 1)])
-            for field in table.fields
-        }
-    )
+    columns = [
+        _column(field, [value(row, number, field) for number, row in enumerate(rows, 1)])
+        for field in table.fields
+    ]
+    return pa.table(columns, names=table.columns)
 
 
 def write_source(folder: Path, **rows: list[dict]) -> str:
@@ -74,260 +102,3 @@ def write_source(folder: Path, **rows: list[dict]) -> str:
     for name, table in SHORT_NAMES.items():
         pq.write_table(arrow_table(table, rows.get(name, [])), folder / f"{table.name}.parquet")
     return str(folder)
-
-
-class MessyRows:
-    """Random tables over few keys, so that ties, repeats, nulls, orphans and edge values are common.
-
-    The first municipality, patient, facility, procedure and updated admission are hot.
-    """
-
-    def __init__(self, seed: int):
-        self.random = random.Random(seed)
-
-    def tables(self) -> dict[str, list[dict]]:
-        tables = {name: getattr(self, name)() for name in SHORT_NAMES}
-        for name, rows in tables.items():
-            for number, row in enumerate(rows, 1):
-                row.setdefault(SHORT_NAMES[name].key, number)
-            if name in ("events", "figures"):
-                rows += self.random.choices(rows, k=len(rows) // 8)
-            self.random.shuffle(rows)
-        return tables
-
-    def pick(self, *values):
-        return self.random.choice(values)
-
-    def mostly(self, usual, *odd, share=0.12):
-        return self.pick(*odd) if self.random.random() < share else usual
-
-    def key(self, count: int) -> int:
-        return self.mostly(self.random.randint(1, count), 1, share=1 / 3)
-
-    def link(self, count: int, share=0.12) -> int | None:
-        return self.mostly(self.key(count), None, None, 9_000_000_000, share=share)
-
-    def flag(self) -> bool | None:
-        return self.pick(True, True, False, False, None)
-
-    def day(self) -> date:
-        around = self.pick(*(date(year, 1, 1) for year in range(2020, 2026)), date(2024, 2, 29))
-        return around + timedelta(self.pick(self.random.randint(-3, 3), self.random.randint(-70, 70)))
-
-    def time(self) -> datetime:
-        return datetime(self.pick(2023, 2024, 2025), self.pick(1, 3), 1) - timedelta(0, 0, self.pick(0, 1))
-
-    def code(self) -> str:
-        return self.pick("A", "B", "C") + self.pick("00", "09", "10", "49", "50", "99")
-
-    def padded(self, text: str) -> str:
-        return self.mostly(text, f" {text}  ", text.lower(), text.upper(), f"{text} ")
-
-    def raw(self, usual: str, *odd: str) -> str | None:
-        garbage = (None, "", "  ", "...", f"{usual}\n", f"\t{usual}", f"{usual} ", "٣")
-        return self.mostly(self.padded(usual), *garbage, *odd, *odd, share=0.2)
-
-    def municipalities(self) -> list[dict]:
-        return [
-            {
-                "co_ibge_7": self.mostly(7000 + n, 7000 + max(n - 1, 1), share=0.06),
-                "co_ibge_6": 600 + n,
-                "co_mun_res": self.mostly(600 + n, 500 + n, 601 + n),
-                "ds_municipio": self.mostly(self.padded(f"São Tomé {n // 2}"), 'a;"b"\r\n', "", "n" * (99 + n)),
-                "nu_populacao": self.mostly(self.pick(1000, 2000, 2_000_000_000), None, 0) if n > 1 else 500,
-                "nu_area_km2": self.mostly(4, None, "0.0001", min(n - 1, 1) ^ 1),
-                "co_regiao_saude": self.pick(1, 2, None),
-                "ds_regiao_saude": self.pick("Polo A", "Polo B", None),
-                "co_uf": self.pick(11, 11, 12, 13),
-                "sg_uf": self.padded(self.pick("AA", "BB")),
-                "ds_estado": self.pick("Alfa", "Beta"),
-                "co_regiao": self.pick(1, 2),
-                "ds_regiao": self.pick("Norte", "Sul"),
-            }
-            for n in range(1, 31)
-        ]
-
-    def diseases(self) -> list[dict]:
-        levels = [(model.CHAPTER, [None])] * 4 + [(model.GROUP, range(1, 5))] * 10
-        levels += [(model.CATEGORY, range(5, 15))] * 16
-        rows = []
-        for level, parents in levels:
-            low, high = sorted([self.code(), self.code()])
-            rows.append(
-                {
-                    "id_pai": self.mostly(self.pick(*parents), None, 999, share=0.2),
-                    "tp_nivel": level,
-                    "co_cid": self.padded(self.mostly(self.code(), "B991", "É10")),
-                    "ds_cid": self.mostly("doença", "d" * 401, share=0.05),
-                    "co_cid_inicio": self.mostly(self.padded(low), None),
-                    "co_cid_fim": self.mostly(self.padded(high), None, "A00"),
-                    **{flag: self.flag() for flag in model.DISEASES.columns if flag.startswith("fl_")},
-                }
-            )
-        return rows
-
-    def bands(self) -> list[dict]:
-        limits = [(0, 25), (25, 50), (50, 75), (75, 100), (90, None), (90, 95), (30, 30), (-5, 0), (60, 10)]
-        return [
-            {"ds_nivel": f"nível {min(n, 6)}", "nu_perc_min": low, "nu_perc_max": high}
-            for n, (low, high) in enumerate(limits)
-        ]
-
-    def outcomes(self) -> list[dict]:
-        flags = [(False, True, False), (True, False, False), (None, True, True), (True, True, False)] * 2
-        return [
-            {"co_desfecho": min(n, 6), "fl_obito": died, "fl_alta": left, "fl_transferencia": moved}
-            for n, (died, left, moved) in enumerate(flags)
-        ]
-
-    def facilities(self) -> list[dict]:
-        return [
-            {
-                "id_municipio": self.link(30),
-                "co_cnes": min(n, 18),
-                "ds_estabelecimento": f"Hospital {n}",
-                "ds_natureza_juridica": self.pick("Pública", "", None),
-                "ds_tipo_unidade": self.mostly("Geral", None, "t" * 81),
-                "nu_leitos_sus": self.pick(10, 32767, 0, -1, None),
-            }
-            for n in range(1, 21)
-        ]
-
-    def patients(self) -> list[dict]:
-        return [
-            {
-                "nu_idade_anos": self.pick(-1, 0, 4, 5, 12, 13, 17, 18, 39, 40, 59, 60, 130, 131, 999),
-                "ds_sexo": self.mostly(self.padded(self.pick("M", "F", "I")), None, "", " ", "X"),
-                "ds_raca_cor": self.mostly(self.padded("Parda"), None, "", "r" * 31, "r" * 30 + " "),
-                "ds_escolaridade": self.pick("Médio", None, " "),
-            }
-            for _ in range(250)
-        ]
-
-    def snapshots(self) -> list[dict]:
-        edges = (0, "24.99", 25, "49.99", 50, 90, "90.01", 95, 100, "100.01", "-0.01", "999.99")
-        return [
-            {
-                "id_municipio": self.random.randint(1, 32),
-                "dt_referencia": date(self.random.randint(2017, 2026), self.pick(1, 7), 1),
-                "id_nivel_saneamento": self.link(9),
-                "nu_perc_esgoto_tratado": self.mostly(self.pick(*edges), None),
-                "nu_perc_agua_tratada": self.mostly(self.random.randint(30, 101), None),
-                "vl_renda_media_per_capita": self.mostly(self.pick(500, 900, "1500.50"), None, 0, -1),
-                "nu_idhm": self.mostly(self.pick("0.5", "0.7", 1), None, "1.0001"),
-                "nu_populacao": self.mostly(self.pick(1000, 2000, 5000), None, 0, 2_000_000_000),
-                "ds_ano_referencia": self.mostly(self.pick(2000, 2020, 2021, 2030), None, 1999, 2031),
-                "dt_carga_etl": self.mostly(self.time(), None),
-            }
-            for _ in range(400)
-        ]
-
-    def investments(self) -> list[dict]:
-        return [
-            {
-                "id_municipio": self.random.randint(3, 32),
-                "dt_referencia": date(self.random.randint(2020, 2024), self.pick(1, 7), 1),
-                "ds_tipo_investimento": self.mostly("Rede de esgoto", "Drenagem", "rede de esgoto", "k" * 81),
-                "vl_investimento": self.pick(0, 1000, 1000, 500_000, -1000),
-            }
-            for _ in range(70)
-        ]
-
-    def admission(self, odd: float) -> dict:
-        admitted, stay = self.day(), self.mostly(self.pick(0, 1, 2, 5, 30), -1, 400, share=odd)
-        number = f"{self.random.randint(0, 400):013d}"
-        return {
-            "id_cid10_categoria": self.mostly(14 + self.key(16), None, 999, 6, share=odd),
-            "id_municipio": self.mostly(self.key(29), 31, 999, share=odd),
-            "dt_internacao": admitted,
-            "dt_alta": self.mostly(admitted + timedelta(stay), None, admitted - timedelta(40), admitted),
-            "id_paciente": self.link(250, odd),
-            "id_estabelecimento": self.link(20, odd),
-            "co_procedimento": self.mostly(f"0{self.key(25)}", None, "01 ", ""),
-            "id_desfecho": self.mostly(self.link(8, odd), None, share=0.3),
-            "co_tipo_leito": self.pick("UTI", "CLINICO", None),
-            "vl_total_internacao": self.mostly(
-                self.random.randint(0, 40) * Decimal("12.50"), "-0.01", "9999999999.99", "2500.01", share=odd
-            ),
-            "nu_dias_permanencia": stay,
-            "nu_dias_uti": self.mostly(self.pick(0, 1, None), -1, 32767, share=odd),
-            "fl_obito": self.flag(),
-            "fl_internacao_eletiva": self.flag(),
-            "fl_gestante": self.flag(),
-            "co_aih": self.mostly(number, None, "", "000", "0" * 13, f"{number}  ", f" {number}", "\\N"),
-            "ds_competencia": self.mostly("202012", None, "202013", "202000", "202001 ", "202001\n", ""),
-        }
-
-    def admissions(self) -> list[dict]:
-        return [
-            {"id_internacao": n + n // 200, "dt_carga_etl": self.mostly(self.time(), None), **self.admission(0.1)}
-            for n in range(1, 1501)
-        ]
-
-    def event(self) -> dict:
-        values = self.admission(0.02)
-        nulled = [name for name in values if self.random.random() < 0.015]
-        nulled += [name for name in ("id_desfecho", "fl_obito") if self.random.random() < 0.3]
-        operation = self.pick(model.INSERT, model.UPDATE, model.UPDATE)
-        given = 0.97 if operation == model.INSERT else 0.25
-        return {
-            "id_lote": self.random.randint(1, 100),
-            "tp_operacao": operation,
-            "dt_recebimento": datetime(2026, 4, self.random.randint(1, 30)),
-            "id_internacao": self.mostly(self.key(205), None, 1510, 99_999, share=0.05),
-            "ls_nulas": nulled,
-            **{name: value if self.random.random() < given else None for name, value in values.items()},
-        }
-
-    def events(self) -> list[dict]:
-        return [self.event() for _ in range(1200)]
-
-    def municipality_code(self) -> str | None:
-        code = self.pick(7000, 600, 600, 500) + self.key(4)
-        return self.raw(str(code), f"000{code}", f"+{code}", f"{code}.0", "-601", "2147483648", "620")
-
-    def line(self) -> dict:
-        source = self.pick(model.HOSPITAL_SOURCE, model.INTEGRATED_SOURCE)
-        day, cost = ("20240229", "1.000,50") if source == model.HOSPITAL_SOURCE else ("2024-02-29", "1000.5")
-        days = ("20230229", "2023-02-29", "2024-2-9", "2024-03-01", "20240301", "00000000", "15821010")
-        costs = ("1,005", "1.005", "-0,004", "-0.005", "12.34,5", "9999999999,995", "9999999999.994", "1e3", ",5")
-        return {
-            "ds_fonte": source,
-            "ds_arquivo": self.pick("a.csv", "a.csv", "A.csv", "é.csv", "￿.csv", "😀.csv", "z.csv"),
-            "dt_recebimento": self.time(),
-            "co_aih": self.raw(f"{self.random.randint(1, 500):013d}", "0" * 13, "1" * 14, "1" * 12),
-            "co_cid": self.raw(self.pick("A09", self.code()) + self.pick("", "1", ".1"), "A0", "é10", "Z99"),
-            "co_municipio": self.municipality_code(),
-            "sg_uf": self.raw("AA", "BB"),
-            "dt_internacao": self.raw(day, *days),
-            "dt_alta": self.raw(day, *days),
-            "nu_idade": self.raw(self.pick("7", "007", "40"), "-1", "32768", "-32768", "7,0"),
-            "ds_sexo": self.raw(self.pick("M", "Masculino", "F"), "X", "ignorado"),
-            "vl_total": self.raw(cost, *costs),
-            "nu_dias_permanencia": self.raw("3", "-1", "-0", "32767", "9" * 50),
-            "co_procedimento": self.raw("0301010072", "0" * 11),
-            "co_desfecho": self.raw(str(self.random.randint(0, 7)), "40000"),
-            "co_cnes": self.raw(str(self.random.randint(15, 19)), "2147483647", "2147483648"),
-            "ds_observacao": self.mostly(None, 'linha;"com"\nquebra ' * 1000),
-        }
-
-    def extract(self) -> list[dict]:
-        return [self.line() for _ in range(1200)]
-
-    def figures(self) -> list[dict]:
-        variables = ("esgoto_tratado", "agua_tratada", "renda_per_capita", "idhm", "populacao", "lixo")
-        values = ("0", "0,4", "0,5", "0,99995", "1,00005", "49,995", "90", "100,004", "100,005", "1.234", "-0,004")
-        return [
-            {
-                "dt_recebimento": self.time(),
-                "co_municipio": self.municipality_code(),
-                "ds_periodo": self.raw(
-                    str(self.random.randint(2017, 2028)) + self.pick("", "-01-01", "-07-01"),
-                    *("1999", "2000", "2030-12-31", "2031", "2021-02-30", "2021-07", "0000"),
-                ),
-                "ds_variavel": self.raw(self.pick(*variables, "investimento", "investimento")),
-                "ds_tipo_investimento": self.raw("Drenagem", "k" * 80, "k" * 81),
-                "ds_valor": self.raw(self.pick(*values), "-5", "1.5", "100.000.000", "2.147.483.648", "9" * 14),
-            }
-            for _ in range(1500)
-        ]

@@ -1,31 +1,71 @@
-"""Runs SQL definitions and compares results."""
+"""Runs SQL definitions, compares results and simulates stops."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from sanimart.definitions import with_shared_terms
 from sanimart.model import TABLES
+from sanimart.operators.joins import BROADCAST_LIMIT_SETTING
+from sanimart.sources.files import Files
+
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+Result = DataFrame | pa.Table
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, so that the settings reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """The rows as a frame that is held in the JVM, and needs no Python workers to be read."""
+    names = [column.split()[0] for column in columns.split(",")]
+    table = pa.table(dict(zip(names, zip(*rows, strict=True), strict=True)))
+    return spark.createDataFrame(table, columns)
+
+
+def plan_of(rows: DataFrame) -> str:
+    queries = rows.sparkSession._jvm.PythonSQLUtils
+    return queries.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """The statement's result in DuckDB, with each table of the source folder as a view."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(Path(source) / f"{name}.parquet")).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, sorted by their exact values; floats only break ties."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    inexact_last = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+def query(sql: str, source: str) -> pd.DataFrame:
+    """The result of SQL that may use the terms that the definitions share."""
+    return run_sql(with_shared_terms(sql), source).to_pandas()
+
+
+def _as_table(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: Result) -> list[tuple]:
+    """The rows as tuples, sorted by their exact values with nulls first; floats only break ties."""
+    table = _as_table(result)
+    is_inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    order = sorted(range(table.num_columns), key=is_inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in inexact_last])
+    return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
 
 def _agree(actual, expected) -> bool:
@@ -34,11 +74,28 @@ def _agree(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """Same columns, types and rows, in any order of rows. Doubles may differ by rounding alone."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    columns, wanted_columns = ([(f.name, str(f.type)) for f in side.schema] for side in (actual, expected))
-    assert columns == wanted_columns, f"columns {columns}, expected {wanted_columns}"
-    for row, wanted in zip(rows_of(actual), rows_of(expected)):
-        assert row == wanted or all(map(_agree, row, wanted)), f"got {row}, expected {wanted}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
+    actual, expected = _as_table(actual), _as_table(expected)
+    found, wanted = ([(f.name, str(f.type)) for f in side.schema] for side in (actual, expected))
+    assert found == wanted, f"columns {found}, expected {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
+        assert found == wanted or all(map(_agree, found, wanted)), f"{found}, expected {wanted}"
+
+
+@contextmanager
+def stop_at_load(nth: int, after_publishing: bool = False) -> Iterator[None]:
+    """Expects the block to fail at its `nth` load, once all of that load's rows are written."""
+    loads, create_text = count(1), Files.create_text
+
+    def publish(files: Files, path: str, text: str) -> None:
+        stopping = next(loads) == nth
+        if after_publishing or not stopping:
+            create_text(files, path, text)
+        if stopping:
+            raise RuntimeError("simulated stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+        patch.setattr(Files, "create_text", publish)
+        yield
