@@ -20,6 +20,7 @@ from sanimart.sources.warehouse import open_tables, publish
 
 PATIENT_PROFILES = "patient_profiles"
 
+# The Portuguese names of the months, which the calendar shows in any locale.
 MONTH_NAMES = [
     "Janeiro",
     "Fevereiro",

@@ -1,18 +1,39 @@
-"""Generalised linear models over weighted cells, fitted with Spark ML."""
+"""Logistic and Poisson regression over weighted cells, by Newton's method on Spark aggregates.
+
+Spark ML's solver takes full steps only, and fails on sparse data in which a coefficient runs off.
+Here a step that lowers the likelihood is halved, so the fit always ends with finite coefficients.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanimart.functions.numbers import varies
 from sanimart.sources.scratch import materialize
 
 INTERCEPT = "intercept"
+MAX_STEPS = 60
+# The fit ends with the first step that promises less than this gain in log-likelihood.
+LEAST_GAIN = 1e-9
+
+
+class Family(NamedTuple):
+    """A distribution in terms of its natural parameter, the linear score."""
+
+    cumulant: Callable[[Column], Column]
+    mean: Callable[[Column], Column]
+    variance_at_mean: Callable[[Column], Column]
+
+
+BINOMIAL = Family(
+    cumulant=lambda score: F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))),
+    mean=lambda score: 1 / (1 + F.exp(-score)),
+    variance_at_mean=lambda mean: mean * (1 - mean),
+)
+POISSON = Family(cumulant=F.exp, mean=F.exp, variance_at_mean=lambda mean: mean)
 
 
 class Fit(NamedTuple):
@@ -20,22 +41,52 @@ class Fit(NamedTuple):
     observations: int
 
 
-def fit_glm(cells: DataFrame, terms: Sequence[str], family: str, offset: str | None = None) -> Fit:
+def fit_glm(
+    cells: DataFrame, terms: Sequence[str], family: Family, exposure: str | None = None
+) -> Fit:
     """The maximum-likelihood fit of `label` on the terms, each cell counting `weight` times.
 
-    A term that never varies gets no coefficient, and none does if the label never varies.
+    The log of `exposure` is added to the score. Without any event there are no coefficients.
     """
+    weight, label, score, mean = (F.col(name) for name in ("weight", "label", "_score", "_mean"))
+    offset = F.log(exposure) if exposure else F.lit(0.0)
     cells = materialize(cells)
-    weight, label_varies, *spreads = cells.agg(
-        F.sum("weight"), *(varies(F.col(column)) for column in ("label", *terms))
-    ).first()
-    varying = [term for term, has_spread in zip(terms, spreads, strict=True) if has_spread]
-    if not (label_varies and varying):
-        return Fit({}, weight or 0)
-
-    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-8, maxIter=50)
-    if offset:
-        estimator.setOffsetCol(offset)
-    model = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(cells))
-    estimates = zip([INTERCEPT, *varying], [model.intercept, *model.coefficients], strict=True)
-    return Fit({term: float(value) for term, value in estimates if math.isfinite(value)}, weight)
+    totals = cells.agg(F.sum(weight), F.sum(weight * label), F.sum(weight * F.exp(offset)))
+    observations, events, exposed = totals.first()
+    if not events:
+        return Fit({}, observations or 0)
+
+    x = [F.lit(1.0), *(F.col(term) for term in terms)]
+    upper = np.triu_indices(len(x))
+    curvature = weight * family.variance_at_mean(mean)
+    sums = [
+        F.sum(weight * (label * score - family.cumulant(score))),
+        *(F.sum(weight * (label - mean) * value) for value in x),
+        *(F.sum(curvature * x[i] * x[j]) for i, j in zip(*upper, strict=True)),
+    ]
+
+    def evaluate(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        linear = sum((float(b) * value for b, value in zip(beta, x, strict=True)), offset)
+        scored = cells.withColumn("_score", linear).withColumn("_mean", family.mean(score))
+        likelihood, *derivatives = scored.agg(*sums).first()
+        information = np.zeros((len(x), len(x)))
+        information[upper] = information.T[upper] = derivatives[len(x) :]
+        return likelihood, np.array(derivatives[: len(x)]), information
+
+    start = np.array([math.log(events / exposed), *(0.0 for _ in terms)])
+    estimates = _climb(evaluate, start).tolist()
+    return Fit(dict(zip([INTERCEPT, *terms], estimates, strict=True)), observations)
+
+
+def _climb(evaluate: Callable, beta: np.ndarray) -> np.ndarray:
+    best, step = -math.inf, np.zeros_like(beta)
+    for _ in range(MAX_STEPS):
+        likelihood, gradient, information = evaluate(beta + step)
+        if not (likelihood > best or math.isclose(likelihood, best, rel_tol=1e-12)):
+            step /= 2
+            continue
+        best, beta = likelihood, beta + step
+        step = np.linalg.lstsq(information, gradient, rcond=1e-13)[0]
+        if gradient @ step < LEAST_GAIN:
+            return beta + step
+    return beta

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sanimart.functions.demographics import clean_sex, is_plausible_age
 from sanimart.functions.numbers import per_100k, slope
 from sanimart.model import LOW_COVERAGE
-from sanimart.models.glm import INTERCEPT, Fit, fit_glm
+from sanimart.models.glm import BINOMIAL, INTERCEPT, POISSON, Fit, fit_glm
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.measures import admission_year
 from sanimart.plans.panel import health_totals, observations
@@ -47,7 +47,7 @@ def adjusted_death_odds(spark: SparkSession, source: str, below: float = LOW_COV
         .groupBy(*terms, "label")
         .agg(F.count("*").alias("weight"))
     )
-    return _ratios(spark, fit_glm(cells, list(terms), "binomial"), list(terms), "odds_ratio")
+    return _ratios(spark, fit_glm(cells, list(terms), BINOMIAL), list(terms), "odds_ratio")
 
 
 def waterborne_rate_model(spark: SparkSession, source: str, base_year: int = 2022) -> DataFrame:
@@ -70,11 +70,11 @@ def waterborne_rate_model(spark: SparkSession, source: str, base_year: int = 202
         .select(
             *(term.alias(name) for name, term in terms.items()),
             F.col("waterborne_admissions").alias("label"),
-            F.log(POPULATION).alias("exposure"),
+            POPULATION,
             F.lit(1).alias("weight"),
         )
     )
-    fit = fit_glm(cells, list(terms), "poisson", offset="exposure")
+    fit = fit_glm(cells, list(terms), POISSON, exposure=POPULATION)
     return _ratios(spark, fit, list(terms), "rate_ratio")
 
 

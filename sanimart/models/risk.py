@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.demographics import clean_sex, is_plausible_age
-from sanimart.models.glm import INTERCEPT, fit_glm
+from sanimart.models.glm import BINOMIAL, INTERCEPT, fit_glm
 from sanimart.operators.joins import small
 from sanimart.plans.diseases import with_disease
 from sanimart.plans.measures import (
@@ -107,7 +107,7 @@ def fit_scorecard(load: Load, admissions: DataFrame) -> None:
         .agg((F.log(rate / (1 - rate)) - usual_log_odds).alias("points"))
     )
     weighed = _in_points(cells, evidence).withColumns({"label": deaths / count, "weight": count})
-    fitted = fit_glm(weighed, factors, "binomial").coefficients
+    fitted = fit_glm(weighed, factors, BINOMIAL).coefficients
 
     def coefficient(term: str, default: float = 0.0) -> float:
         return round(fitted.get(term, default), COEFFICIENT_DIGITS)

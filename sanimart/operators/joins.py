@@ -75,8 +75,11 @@ def _salted_join(
     hot = _hot_key_hashes(rows, on)
     if not hot:
         return rows.join(table, on, how)
+    # Equal keys hash alike only if they have the same type on both sides.
+    types = dict(rows.dtypes)
+    is_hot = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on)).isin(hot)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(hot), partitions * SALTS_PER_SHUFFLE_PARTITION).otherwise(1)
+    salts = F.when(is_hot, partitions * SALTS_PER_SHUFFLE_PARTITION).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -105,7 +105,8 @@ def check_links(
         if is_small(keys):
             breaches[column] = F.col(column).isNotNull() & F.col(mark).isNull()
         else:
-            keys = materialize(without(rows.select(column).dropna().distinct(), keys))
+            # Keys compress so well that Spark would take millions of them for a small table.
+            keys = materialize(without(rows.select(column).dropna().distinct(), keys.hint("merge")))
             breaches[column] = F.col(mark).isNotNull()
         checked = lookup(checked, keys.withColumn(mark, F.lit(True)), column, spread_by=row_id)
     return checked, breaches

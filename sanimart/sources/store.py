@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from copy import deepcopy
 from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,10 @@ class TableStore:
 
 
 class Load:
-    """Changes to any number of tables. `partition` splits written rows into folders by a value."""
+    """Changes to any number of tables, which several threads may prepare at once.
+
+    Where a method takes `partition`, the rows that it writes are split into folders by that value.
+    """
 
     def __init__(self, store: TableStore, manifest: dict):
         self.store = store
@@ -138,6 +142,7 @@ class Load:
         self._manifest = manifest
         self._tables = manifest["tables"]
         self._unwritten: dict[str, tuple[DataFrame, Column | None]] = {}
+        self._appending = Lock()
 
     def has(self, name: str) -> bool:
         """Whether the table will exist after this load, as things stand."""
@@ -171,13 +176,14 @@ class Load:
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Adds rows, taking the table's columns from them by name; the first rows define these."""
-        if self.has(name):
-            rows = rows.to(StructType.fromDDL(self._tables[name]["schema"]))
-        else:
-            self.attach(name, [], rows.schema)
-        if name in self._unwritten:
-            rows = self._unwritten[name][0].union(rows)
-        self._unwritten[name] = rows, partition
+        with self._appending:
+            if self.has(name):
+                rows = rows.to(StructType.fromDDL(self._tables[name]["schema"]))
+            else:
+                self.attach(name, [], rows.schema)
+            if name in self._unwritten:
+                rows = self._unwritten[name][0].union(rows)
+            self._unwritten[name] = rows, partition
 
     def rewrite(
         self, name: str, affected: Transform, change: Transform, partition: Column | None = None

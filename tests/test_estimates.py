@@ -169,6 +169,22 @@ def test_a_regression_without_a_finite_optimum_still_answers(spark, source):
     assert [row.observations for row in adjusted_death_odds(spark, folder).collect()] == [2] * 6
 
 
+def test_a_rate_model_of_a_single_case_still_answers(spark, source):
+    snapshots = [
+        {
+            "id_municipio": place,
+            "nu_perc_esgoto_tratado": 10 * place,
+            "nu_perc_agua_tratada": 100 - place**2,
+            "vl_renda_media_per_capita": 500,
+            "nu_populacao": 10**place,
+        }
+        for place in range(1, 10)
+    ]
+    folder = source(**WORLD, admissions=[{"id_cid10_categoria": WATERBORNE}], snapshots=snapshots)
+    fitted = waterborne_rate_model(spark, folder).toPandas()
+    assert np.isfinite(fitted.rate_ratio).sum() == 5
+
+
 def test_fixed_effects_equal_least_squares_with_all_dummies(spark, messy):
     rows = query(
         """SELECT id_municipio, year, coverage::DOUBLE AS x,

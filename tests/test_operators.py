@@ -42,10 +42,20 @@ def test_lookup_spreads_a_hot_key_and_nulls_over_all_tasks(cluster):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(cluster, how):
     rows = with_hot_key(cluster, 30_000)
-    table = cluster.range(0, 30_000, 2).select(F.col("id").alias("key"), F.lit(1).alias("found"))
+    table = cluster.range(0, 30_000, 2).selectExpr("int(id) AS key", "1 AS found")
     assert rows_of(lookup(rows, table, "key", "id", how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_salted_lookup_matches_nulls_within_a_struct(cluster):
+    rows = with_hot_key(cluster, 90_000).withColumn("key", F.struct("key"))
+    joined = lookup(rows, rows.groupBy("key").count(), "key", spread_by="id", how="inner")
+    assert rows_of(joined.groupBy("count").count()) == [
+        (1, 48_000),
+        (12_000, 12_000),
+        (30_000, 30_000),
+    ]
+
+
 def test_few_rows_do_not_make_a_large_table_shuffle(spark):
     session = session_with(spark, NO_BROADCAST | {BROADCAST_LIMIT_SETTING: "1000"})
     few, many = session.range(-2, 2), session.range(10_000)

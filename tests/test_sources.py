@@ -1,11 +1,13 @@
 """Reading files, scratch space and the all-or-nothing publishing of tables."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from sanimart.model import FACILITIES
+from sanimart.operators.concurrency import side_by_side
 from sanimart.sources.readers import FileLayout, read_file, text_reader, write_text
 from sanimart.sources.scratch import discarding_scratch, materialize
 from sanimart.sources.store import MANIFESTS, TableStore
@@ -71,6 +73,12 @@ def test_a_failed_load_publishes_nothing(spark, store, target):
         assert reader.read("numbers").count() == 6
 
 
+def test_threads_may_append_to_one_table(spark, store):
+    with store.load() as load:
+        side_by_side(*(partial(load.append, "ids", spark.range(n, n + 1)) for n in range(8)))
+    assert rows_of(store.read("ids")) == [(n,) for n in range(8)]
+
+
 def test_a_manifest_cut_short_is_passed_over(spark, store, target):
     (Path(target) / MANIFESTS / "0000000002.json").write_text('{"tables": {"numb')
     reopened = TableStore(spark, target)
