@@ -18,7 +18,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     summary = description.splitlines()[0].replace("%", "%%")
     parser = commands.add_parser(name, help=summary, description=description)
-    parser.add_argument("source", help="folder of source files, or a warehouse")
+    parser.add_argument("source", help="folder of source files; a warehouse if no feed is read")
     parser.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "target":
@@ -52,7 +52,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["layout"] = FileLayout(
             dict(options.pop("column")), options.pop("separator"), options.pop("encoding")
         )
-    result = job(spark or create_session(), **options)
+    try:
+        result = job(spark or create_session(), **options)
+    except (FileNotFoundError, ValueError) as mistake:
+        parser.error(str(mistake))
     if output:
         result.write.parquet(output)
     else:

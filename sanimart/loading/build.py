@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from sanimart import model
 from sanimart.functions.demographics import clean_sex
-from sanimart.loading import dimensions
+from sanimart.loading.code_lists import with_code_keys
+from sanimart.loading.dates import date_span, extend_calendar, with_calendar_keys
 from sanimart.loading.diseases import judge_disease_list, stage_disease_level
+from sanimart.loading.facts import digest
 from sanimart.loading.geography import stage_geography
+from sanimart.loading.patients import age_bands, with_age_band
 from sanimart.loading.validation import BROKEN_RULES, accepted, judge, quarantine_of, rejected
 from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.reshaping import union_all
@@ -55,7 +58,7 @@ class SoundRows(Tables):
         if table is model.DISEASES:
             return judge_disease_list(rows)
         judged = judge(rows, table, rules.parent_keys(table, self))
-        # Judging the two large tables takes no shuffle, and repeating it is cheaper than a copy.
+        # For the two large tables, judging a few columns again is cheaper than copying them all.
         return judged if table in (model.PATIENTS, model.ADMISSIONS) else materialize(judged)
 
     def read(self, name: str) -> DataFrame:
@@ -90,27 +93,24 @@ def _stage_dimensions(load: Load, sound: Tables, created_at: datetime) -> None:
         stage_disease_level(load, sound.diseases, level, created_at)
     for table in (model.BANDS, model.OUTCOMES, model.FACILITIES):
         load.replace(table.name, sound.declared(table))
-    load.replace(snowflake.AGE_BANDS, dimensions.age_bands(load.store.spark))
+    load.replace(snowflake.AGE_BANDS, age_bands(load.store.spark))
     patients = sound.patients.withColumn("ds_sexo", clean_sex("ds_sexo"))
-    load.replace(model.PATIENTS.name, dimensions.with_age_band(patients))
+    load.replace(model.PATIENTS.name, with_age_band(patients))
 
 
 def _stage_facts(load: Load, sound: SoundRows) -> None:
-    digest = dimensions.digest(sound.admissions)
-    small_facts = (model.SNAPSHOTS, model.INVESTMENTS)
-    dated = [(table.name, sound.declared(table)) for table in small_facts]
-    days = dimensions.date_span([(model.ADMISSIONS.name, digest), *dated])
-    dimensions.extend_calendar(load, days)
-    for table in small_facts:
-        load.replace(table.name, dimensions.with_calendar_keys(load, table, sound.declared(table)))
-    _write_admissions(load, sound.judged[model.ADMISSIONS.name], digest)
+    codes_and_dates = digest(sound.admissions)
+    small_facts = [(table, sound.declared(table)) for table in (model.SNAPSHOTS, model.INVESTMENTS)]
+    extend_calendar(load, date_span([(model.ADMISSIONS, codes_and_dates), *small_facts]))
+    for table, rows in small_facts:
+        load.replace(table.name, with_calendar_keys(load, table, rows))
+    _write_admissions(load, sound.judged[model.ADMISSIONS.name], codes_and_dates)
 
 
-def _write_admissions(load: Load, judged: DataFrame, digest: DataFrame) -> None:
+def _write_admissions(load: Load, judged: DataFrame, codes: DataFrame) -> None:
     """Writes sound admissions by year and rejected ones to a folder beside them, in one pass."""
     table = model.ADMISSIONS
-    linked = dimensions.with_code_keys(load, judged, digest)
-    linked = dimensions.with_calendar_keys(load, table, linked)
+    linked = with_calendar_keys(load, table, with_code_keys(load, judged, codes))
     year = F.when(F.col(BROKEN_RULES).isNull(), admission_year().cast("string"))
     folders = load.write_folders(table.name, linked, year.otherwise("rejected"))
     faulty = [folder for folder in folders if folder.endswith("rejected")]

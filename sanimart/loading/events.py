@@ -15,7 +15,7 @@ from sanimart.loading.keys import with_new_keys
 from sanimart.loading.validation import accepted, judge, quarantine_of, rejected
 from sanimart.model import ADMISSION_COLUMNS, ADMISSION_FIELDS, ADMISSIONS, EVENTS, INSERT, UPDATE
 from sanimart.operators.concurrency import side_by_side
-from sanimart.operators.joins import lookup, small
+from sanimart.operators.joins import lookup, small, without
 from sanimart.operators.numbering import highest_key
 from sanimart.operators.reshaping import one_copy, overall
 from sanimart.plans import rules
@@ -106,8 +106,12 @@ def judge_new_events(
         parents[KEY] = targets.select(KEY)
         required[KEY] = (operation == UPDATE) & F.col(KEY).isNull()
     unknown = {"tp_operacao": ~operation.isin(INSERT, UPDATE)}
-    judged = judge(events, EVENTS, parents, required, operation=unknown)
-    return materialize(warehouse.unseen(LEDGER, one_copy(judged, EVENTS.key), EVENTS.key))
+    judged = one_copy(judge(events, EVENTS, parents, required, operation=unknown), EVENTS.key)
+    if warehouse.has(LEDGER):
+        # Event ids rise with time, so this bound lets Parquet skip all of the ledger but its end.
+        recent = F.col(EVENTS.key) >= overall(events, F.min(EVENTS.key))
+        judged = without(judged, warehouse.read(LEDGER).where(recent).select(EVENTS.key))
+    return materialize(judged)
 
 
 def _changes_nothing(warehouse: Warehouse, judged: DataFrame) -> bool:

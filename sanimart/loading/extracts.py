@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from sanimart.functions.dates import moment
 from sanimart.functions.text import first_that_applies
 from sanimart.loading.corrections import with_synced_death_flag
-from sanimart.loading.dimensions import as_stored
-from sanimart.loading.facts import append_admissions
+from sanimart.loading.facts import append_admissions, as_stored
 from sanimart.loading.increments import increments
 from sanimart.loading.keys import with_new_keys
 from sanimart.loading.validation import ParsedLines

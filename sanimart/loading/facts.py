@@ -1,16 +1,48 @@
-"""How new and corrected rows get into the admissions table, which is kept in folders by year."""
+"""How new and corrected rows get into the stored tables. Admissions are kept in folders by year."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sanimart.loading.dimensions import as_stored
-from sanimart.model import ADMISSIONS
+from sanimart.loading.code_lists import CODE_LISTS, with_code_keys
+from sanimart.loading.dates import date_span, extend_calendar, with_calendar_keys
+from sanimart.loading.patients import with_age_band
+from sanimart.model import ADMISSIONS, PATIENTS, Table
 from sanimart.plans.measures import admission_year
+from sanimart.sources import snowflake
+from sanimart.sources.scratch import materialize
 from sanimart.sources.store import Load
 from sanimart.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
 EVER_FOLDED = "corrections_folded"
 
 
+def digest(admissions: DataFrame) -> DataFrame:
+    """A few rows with the same codes and the same span of dates as the admissions, in one pass."""
+    return materialize(
+        admissions.groupBy(*(code_list.code for code_list in CODE_LISTS)).agg(
+            F.min(F.least("dt_internacao", "dt_alta")).alias("dt_internacao"),
+            F.max(F.greatest("dt_internacao", "dt_alta")).alias("dt_alta"),
+        )
+    )
+
+
+def as_stored(load: Load, table: Table, rows: DataFrame) -> DataFrame:
+    """New rows of a table as this warehouse keeps them.
+
+    In the 18-table layout they get their links to the derived dimensions, which grow as needed.
+    """
+    if not load.has(snowflake.AGE_BANDS):
+        return rows
+    if table is PATIENTS:
+        return with_age_band(rows)
+    dated = rows
+    if table is ADMISSIONS:
+        dated = digest(rows)
+        rows = with_code_keys(load, rows, dated)
+    extend_calendar(load, date_span([(table, dated)]))
+    return with_calendar_keys(load, table, rows)
+
+
 def append_admissions(load: Load, rows: DataFrame) -> None:
     stored = as_stored(load, ADMISSIONS, rows.select(ADMISSIONS.columns))
     load.append(ADMISSIONS.name, stored, admission_year())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
 from sanimart.functions.text import first_that_applies
-from sanimart.loading.dimensions import as_stored
+from sanimart.loading.facts import as_stored
 from sanimart.loading.validation import ParsedLines
 from sanimart.model import FIGURES, INVESTMENTS, SNAPSHOTS
 from sanimart.operators.numbering import highest_key, number_rows

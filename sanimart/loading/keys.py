@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanimart.loading.validation import quarantine_of
 from sanimart.model import ADMISSIONS, Table
 from sanimart.operators.numbering import highest_key, number_rows
 from sanimart.sources.store import Load
@@ -18,14 +19,18 @@ def with_new_keys(
     numbered, count = number_rows(rows, order_by, "_position")
     for table in tables:
         counter = f"last_key:{table.name}"
-        last = load.progress(counter)
-        if last is None:
-            last = highest_key(load.read(table.name), table.key) if load.has(table.name) else 0
+        last = load.progress(counter) or _highest_key_in_use(load, table)
         numbered = numbered.withColumn(table.key, F.col("_position") + last)
         load.record(counter, last + count)
     return numbered.drop("_position")
 
 
+def _highest_key_in_use(load: Load, table: Table) -> int:
+    """Rejected rows keep their keys, since they may be mended and loaded later."""
+    holders = filter(load.has, (table.name, quarantine_of(table)))
+    return max((highest_key(load.read(name), table.key) for name in holders), default=0)
+
+
 def assign_keys(spark: SparkSession, source: str) -> DataFrame:
     """The admission key that each extract line would get, in order of file, delivery and line."""
     tables = SourceFolder(spark, source)

@@ -69,15 +69,18 @@ def _factors() -> dict[str, Column]:
 
 
 def risk_factors(admissions: DataFrame, tables: Tables) -> DataFrame:
-    """Each admission's id, whether the patient `died`, and the level of each factor as text."""
+    """Each admission's id, whether the patient `died`, and the value of each factor."""
     rows = with_patient(admissions, tables.patients, "nu_idade_anos", "ds_sexo")
     rows = with_disease(rows, tables.diseases, "id_grupo", "chronic")
     rows = with_year_coverage(rows.withColumn("year", admission_year()), tables.snapshots, "left")
-    levels = [
-        F.coalesce(value.cast("string"), F.lit("none")).alias(name)
-        for name, value in _factors().items()
-    ]
-    return rows.select("id_internacao", is_true("fl_obito").alias("died"), *levels)
+    values = (value.alias(name) for name, value in _factors().items())
+    return rows.select("id_internacao", is_true("fl_obito").alias("died"), *values)
+
+
+def _as_levels(rows: DataFrame) -> DataFrame:
+    """Turns the factors into text, as the card lists them; having no value is a level too."""
+    levels = {name: F.coalesce(F.col(name).cast("string"), F.lit("none")) for name in _factors()}
+    return rows.withColumns(levels)
 
 
 def _in_points(rows: DataFrame, card: DataFrame) -> DataFrame:
@@ -93,9 +96,8 @@ def fit_scorecard(load: Load, admissions: DataFrame) -> None:
     """Stores the points of every level, and records the log odds to which they are added."""
     factors = list(_factors())
     deaths, count = F.col("deaths"), F.col("admissions")
-    cells = materialize(
-        admissions.groupBy(factors).agg(admission_count(), F.count_if("died").alias("deaths"))
-    )
+    counted = admissions.groupBy(factors).agg(admission_count(), F.count_if("died").alias("deaths"))
+    cells = materialize(_as_levels(counted))
     total = cells.agg(*summed("admissions", "deaths")).first()
     usual_rate = (total.deaths + 0.5) / (total.admissions + 1)
     usual_log_odds = math.log(usual_rate / (1 - usual_rate))
@@ -122,4 +124,5 @@ def score_risk(warehouse: Warehouse, admissions: DataFrame) -> DataFrame:
     log_odds = sum(map(F.col, _factors()), F.lit(warehouse.progress(SCORECARD)))
     bounded = F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
     risk = (1 / (1 + F.exp(-bounded))).alias("risk")
-    return _in_points(admissions, warehouse.read(SCORECARD)).select("id_internacao", "died", risk)
+    scored = _in_points(_as_levels(admissions), warehouse.read(SCORECARD))
+    return scored.select("id_internacao", "died", risk)

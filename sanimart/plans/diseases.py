@@ -10,46 +10,50 @@ from sanimart.operators.ranges import best_range
 # The infectious and parasitic diseases that the study targets.
 FIRST_TARGET_CODE, LAST_TARGET_CODE = "A00", "B99"
 
+# From category up to chapter: what each level contributes, and from which column of the list.
+LEVELS = (
+    {
+        "id_categoria": "id_cid",
+        "co_categoria": "co_cid",
+        "notifiable": "fl_notificacao_compulsoria",
+    },
+    {
+        "id_grupo": "id_cid",
+        "co_grupo": "co_cid",
+        "waterborne": "fl_veiculacao_hidrica",
+        "chronic": "fl_doenca_cronica",
+    },
+    {"id_capitulo": "id_cid", "co_capitulo": "co_cid", "infectious": "fl_infectocontagioso"},
+)
+
+
+def disease_hierarchy(diseases: DataFrame, *columns: str) -> DataFrame:
+    """One row per `id_cid10_categoria` with the named columns of `LEVELS`.
+
+    Links are followed by id alone, and only as far as needed. A level not found gives nulls.
+    """
+    rows = diseases.selectExpr("id_cid AS id_cid10_categoria", "id_pai", *_renamed(LEVELS[0]))
+    for level in LEVELS[1:]:
+        if not set(columns) <= set(rows.columns):
+            parents = diseases.selectExpr("id_cid AS link", "id_pai", *_renamed(level))
+            linking = rows.withColumnRenamed("id_pai", "link")
+            rows = linking.join(small(parents), "link", "left").drop("link")
+    return rows.select("id_cid10_categoria", *columns)
 
-def disease_hierarchy(diseases: DataFrame) -> DataFrame:
-    """One row per `id_cid10_categoria`, with the ids and codes of its three levels and their flags.
 
-    The flags are `notifiable`, `waterborne`, `chronic` and `infectious`. Links are followed by id
-    alone; a level that isn't found gives nulls.
-    """
-    categories = diseases.selectExpr(
-        "id_cid AS id_cid10_categoria",
-        "id_cid AS id_categoria",
-        "co_cid AS co_categoria",
-        "fl_notificacao_compulsoria AS notifiable",
-        "id_pai AS group_link",
-    )
-    groups = diseases.selectExpr(
-        "id_cid AS id_grupo",
-        "co_cid AS co_grupo",
-        "fl_veiculacao_hidrica AS waterborne",
-        "fl_doenca_cronica AS chronic",
-        "id_pai AS chapter_link",
-    )
-    chapters = diseases.selectExpr(
-        "id_cid AS id_capitulo", "co_cid AS co_capitulo", "fl_infectocontagioso AS infectious"
-    )
-    return (
-        categories.join(small(groups), F.col("group_link") == F.col("id_grupo"), "left")
-        .join(small(chapters), F.col("chapter_link") == F.col("id_capitulo"), "left")
-        .drop("group_link", "chapter_link")
-    )
+def _renamed(level: dict[str, str]) -> list[str]:
+    return [f"{column} AS {name}" for name, column in level.items()]
 
 
 def with_disease(admissions: DataFrame, diseases: DataFrame, *columns: str) -> DataFrame:
-    """Every admission, with the named columns of `disease_hierarchy`."""
-    hierarchy = disease_hierarchy(diseases).select("id_cid10_categoria", *columns)
+    """Every admission, with the named columns of `LEVELS`."""
+    hierarchy = disease_hierarchy(diseases, *columns)
     return admissions.join(small(hierarchy), "id_cid10_categoria", "left")
 
 
 def of_kind(admissions: DataFrame, diseases: DataFrame, flag: str) -> DataFrame:
-    """The admissions for which the named flag of `disease_hierarchy` is true."""
-    categories = disease_hierarchy(diseases).where(flag).select("id_cid10_categoria")
+    """The admissions that are `notifiable`, `waterborne`, `chronic` or `infectious`."""
+    categories = disease_hierarchy(diseases, flag).where(flag)
     return admissions.join(small(categories), "id_cid10_categoria", "left_semi")
 
 

@@ -96,8 +96,8 @@ def check_links(
 ) -> tuple[DataFrame, Breaches]:
     """The rows with helper columns, and per link column whether it points at no parent key.
 
-    A small parent is broadcast. For a large one only the distinct link values are shuffled, and
-    the few that are missing are brought back to the rows, which stay where they are.
+    A small parent is broadcast. A large one meets only the distinct link values, and those that it
+    lacks are brought back to the rows. The rows themselves move only if these are many.
     """
     checked, breaches = rows, {}
     for column, parent in parents.items():

@@ -21,6 +21,7 @@ def audit_consistency(spark: SparkSession, source: str) -> DataFrame:
     return union_all(
         [
             _admission_warnings(tables.admissions),
+            _admissions_after_death(tables.admissions),
             _snapshot_warnings(tables.snapshots),
             _band_warnings(tables.bands),
         ]
@@ -30,17 +31,22 @@ def audit_consistency(spark: SparkSession, source: str) -> DataFrame:
 def _admission_warnings(admissions: DataFrame) -> DataFrame:
     admitted, discharged = F.col("dt_internacao"), F.col("dt_alta")
     stay = F.col("nu_dias_permanencia")
-    is_first_death = F.col("id_internacao") == F.col("first_death_id")
-    other_death = F.when(is_first_death, F.col("second_death")).otherwise(F.col("first_death"))
     warnings = {
         "discharge_before_admission": discharged < admitted,
         "stay_differs_from_dates": stay != F.datediff(discharged, admitted),
         "icu_above_stay": F.col("nu_dias_uti") > stay,
         "malformed_billing_month": ~matches(F.rtrim("ds_competencia"), BILLING_MONTH),
-        "admitted_after_death": admitted > other_death,
     }
-    rows = lookup(admissions, _first_two_deaths(admissions), "id_paciente", "id_internacao")
-    return findings(rows, ADMISSIONS, warnings)
+    return findings(admissions, ADMISSIONS, warnings)
+
+
+def _admissions_after_death(admissions: DataFrame) -> DataFrame:
+    deaths = _first_two_deaths(admissions)
+    rows = lookup(admissions, deaths, "id_paciente", spread_by=ADMISSIONS.key, how="inner")
+    is_first_death = F.col(ADMISSIONS.key) == F.col("first_death_id")
+    other_death = F.when(is_first_death, F.col("second_death")).otherwise(F.col("first_death"))
+    too_late = F.col("dt_internacao") > other_death
+    return findings(rows, ADMISSIONS, {"admitted_after_death": too_late})
 
 
 def _first_two_deaths(admissions: DataFrame) -> DataFrame:

@@ -123,13 +123,16 @@ def link_duplicate_records(spark: SparkSession, source: str) -> DataFrame:
     edges = anchored.selectExpr("number AS left", "anchor_number AS right")
     components = connected_components(edges)
     on_nodes = anchored.withColumn("node", F.coalesce("number", "anchor_number"))
-    clustered = lookup(on_nodes, components, "node", spread_by="id_linha").select(
-        "id_linha",
-        "ds_fonte",
-        F.col("node").isNotNull().alias("numbered"),
-        F.coalesce("component", "node", "anchor_line", "id_linha").alias("label"),
+    clustered = materialize(
+        lookup(on_nodes, components, "node", spread_by="id_linha").select(
+            "id_linha",
+            "ds_fonte",
+            F.col("node").isNotNull().alias("numbered"),
+            F.coalesce("component", "node", "anchor_line", "id_linha").alias("label"),
+        )
     )
 
+    # A label is an authorisation number, or a line's id where the cluster has no number.
     cluster = ["numbered", "label"]
     clusters = clustered.groupBy(cluster).agg(
         F.min("id_linha").alias("cluster_id"),

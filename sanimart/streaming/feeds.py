@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sanimart.model import Table
 from sanimart.sources.scratch import discarding_scratch, materialize
@@ -11,9 +13,29 @@ from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
+MAX_STATE_PARTITIONS = 200
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BatchHandler = Callable[[Warehouse, DataFrame], None]
 
+_starting = Lock()
+
+
+def _start_with_small_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Starts a query whose state has a few thousand rows, however large its input is.
+
+    A query keeps one state store per shuffle partition, as set at its start, and adaptive execution
+    cannot merge them. A setting that suits large tables would checkpoint thousands of empty ones.
+    """
+    with _starting:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), cores, MAX_STATE_PARTITIONS))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
 
 class StreamJob:
     """One streaming job, whose offsets and state are kept in its warehouse under its name."""
@@ -59,19 +81,20 @@ class StreamJob:
         def handle_batch(batch: DataFrame, _batch_id: int) -> None:
             handle(self.warehouse, batch)
 
-        query = (
+        spark = self.warehouse.spark
+        writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle_batch)
             .option("checkpointLocation", self._checkpoint)
             .trigger(availableNow=True)
-            .start()
         )
+        query = writer.start() if mode == "append" else _start_with_small_state(writer, spark)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         if not self.warehouse.files.names(f"{self._checkpoint}/commits"):
-            handle(self.warehouse, self.warehouse.spark.createDataFrame([], stream.schema))
+            handle(self.warehouse, spark.createDataFrame([], stream.schema))
 
     def keep_current(self, aggregate: DataFrame, key: list[str] | None = None) -> DataFrame:
         """Publishes an aggregate under the job's name after each batch, and returns its last state.

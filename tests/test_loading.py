@@ -19,9 +19,11 @@ from sanimart.loading.admissions import (
     validated_load,
 )
 from sanimart.loading.build import build_warehouse
+from sanimart.loading.dates import build_calendar
 from sanimart.loading.diseases import ingest_icd
 from sanimart.loading.validation import BROKEN_RULES, quarantine_of
 from sanimart.reports.mortality import chronic_deaths_by_sanitation
+from sanimart.reports.views import register_views
 from sanimart.sources import snowflake
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse
@@ -187,6 +189,33 @@ def test_delimited_text_loads_like_parquet(spark, messy, tmp_path):
     assert_same_rows(ingest_icd(spark, str(tmp_path)), run_sql(sql_definition(ingest_icd), messy))
 
 
+def test_a_build_after_a_stop_is_whole_and_linked_and_a_rebuild_is_the_same(spark, messy, target):
+    def contents() -> dict[str, list[tuple]]:
+        warehouse = Warehouse(spark, target)
+        return {name: rows_of(warehouse.read(name)) for name in warehouse.table_names}
+
+    with stop_at_load(nth=1):
+        build_warehouse(spark, messy, target)
+    assert contents() == {}
+    build_warehouse(spark, messy, target)
+    built = contents()
+    build_warehouse(spark, messy, target)
+    assert contents() == built
+
+    session = spark.newSession()
+    register_views(Warehouse(session, target))
+    linked = session.sql(
+        """SELECT count(*) FROM fato_internacoes a
+           JOIN dim_municipio USING (id_municipio) JOIN dim_estado USING (id_estado)
+           JOIN dim_regiao_geografica USING (id_regiao)
+           JOIN dim_tempo ON id_tempo = id_tempo_internacao AND dt_referencia = dt_internacao
+           LEFT JOIN dim_procedimento p USING (id_procedimento)
+           LEFT JOIN dim_tipo_leito b USING (id_tipo_leito)
+           WHERE p.co_procedimento <=> a.co_procedimento AND b.co_tipo_leito <=> a.co_tipo_leito"""
+    )
+    assert linked.first()[0] == len(built[ADMISSIONS]) > 0
+
+
 def test_a_built_warehouse_cascades_rejections_takes_loads_and_answers(spark, source, target):
     death = {"id_cid10_categoria": CHRONIC, "id_desfecho": DIED, "fl_obito": True}
     folder = source(
@@ -210,12 +239,14 @@ def test_a_built_warehouse_cascades_rejections_takes_loads_and_answers(spark, so
     assert warehouse.read(model.MUNICIPALITIES.name).first().ds_municipio_upper == "AÇAÍ"
 
     merge_admission_changes(spark, folder, target)
+    build_calendar(spark, target, target)
     warehouse = Warehouse(spark, target)
     procedures = warehouse.read(snowflake.PROCEDURES)["id_procedimento", "co_procedimento"]
     days = warehouse.read(snowflake.CALENDAR)["id_tempo", "dt_referencia"]
     stored = warehouse.read(ADMISSIONS)
     assert rows_of(procedures) == [(1, "B"), (2, "A"), (3, "C")]
     assert rows_of(stored["id_procedimento", "co_procedimento"]) == [(2, "A"), (3, "C")]
+    assert rows_of(stored.select("id_internacao")) == [(1,), (3,)]
     assert len(rows_of(days)) == 5
     assert set(rows_of(stored["id_tempo_internacao", "dt_internacao"])) < set(rows_of(days))
     assert rows_of(stored["id_tempo_alta", "dt_alta"].dropna()) == [(3, date(2020, 1, 3))]

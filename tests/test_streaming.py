@@ -11,9 +11,10 @@ from sanimart.loading.facts import fold_in_corrections
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse, open_warehouse
 from sanimart.streaming.admissions import stream_admission_updates, stream_admissions
+from sanimart.streaming.feeds import SHUFFLE_PARTITIONS
 from sanimart.streaming.totals import stream_load_control, stream_notifiable_windows
 from tests.datasets import DIED, WORLD, arrow_table, update
-from tests.support import assert_same_rows, rows_of, run_sql, stop_at_load
+from tests.support import assert_same_rows, rows_of, run_sql, session_with, stop_at_load
 
 
 def deliver(folder: Path, table: model.Table, rows: list[dict]) -> None:
@@ -43,6 +44,14 @@ def test_a_batch_replayed_after_it_was_published_counts_once(spark, messy, targe
     assert_same_rows(stream_notifiable_windows(spark, messy, target), expected)
 
 
+def test_state_is_kept_in_few_partitions_and_the_session_is_left_as_it_was(spark, messy, target):
+    session = session_with(spark, {SHUFFLE_PARTITIONS: "5000"})
+    stream_load_control(session, messy, target, batches=1)
+    stores = list(Path(target).glob("_streams/*/state/0/[0-9]*"))
+    assert 0 < len(stores) <= spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 def test_a_later_run_takes_up_only_new_files(spark, tmp_path, target):
     def counts() -> list[tuple]:
         return rows_of(stream_load_control(spark, str(tmp_path), target).drop("last_loaded_at"))
