@@ -30,15 +30,14 @@ def initial(word: Column | str) -> Column:
     return F.upper(F.substring(trimmed(word), 1, 1))
 
 
-def authorisation_number(aih: Column | str) -> Column:
-    """A proper authorisation number as bigint: 13 digits, not the all-zero filler. Else null."""
-    digits = F.trim(aih)
-    number = F.when(F.octet_length(digits) == 13, digits).try_cast("bigint")
-    return F.when((number > 0) & (authorisation_text(number) == digits), number)
+def is_authorisation(aih: Column | str) -> Column:
+    """Whether the text is a proper authorisation number: 13 digits, not the all-zero filler."""
+    return matches(F.trim(aih), "(?!0{13})[0-9]{13}")
 
 
-def authorisation_text(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 13, "0")
+def authorisation_number(aih: Column | str) -> Column:
+    """A proper authorisation number as bigint; else null."""
+    return F.when(is_authorisation(aih), F.trim(aih)).cast("bigint")
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:

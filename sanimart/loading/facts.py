@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanimart.loading.code_lists import CODE_LISTS, with_code_keys
-from sanimart.loading.dates import date_span, extend_calendar, with_calendar_keys
+from sanimart.loading.dates import DATE_KEYS, date_span, extend_calendar, with_calendar_keys
 from sanimart.loading.patients import with_age_band
 from sanimart.model import ADMISSIONS, PATIENTS, Table
 from sanimart.plans.measures import admission_year
@@ -33,8 +33,8 @@ def as_stored(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     """
     if not load.has(snowflake.AGE_BANDS):
         return rows
-    if table is PATIENTS:
-        return with_age_band(rows)
+    if table.name not in DATE_KEYS:
+        return with_age_band(rows) if table is PATIENTS else rows
     dated = rows
     if table is ADMISSIONS:
         dated = digest(rows)
@@ -67,6 +67,17 @@ def fold_in_corrections(warehouse: Warehouse) -> None:
         load.record(EVER_FOLDED, True)
 
 
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrites a table that many small loads have scattered into files of a good size."""
+    rows = warehouse.read(name)
+    with warehouse.load() as load:
+        if name == ADMISSIONS.name:
+            by_year = rows.withColumn("year", admission_year()).hint("rebalance", "year")
+            load.replace(name, by_year.drop("year"), admission_year())
+        else:
+            load.replace(name, rows.hint("rebalance"))
+
+
 def corrected_among(warehouse: Warehouse) -> DataFrame:
     """The fewest admissions that are sure to include every corrected one."""
     if warehouse.progress(EVER_FOLDED) or not warehouse.has(PENDING_CORRECTIONS):

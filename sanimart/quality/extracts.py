@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.text import (
     authorisation_number,
-    authorisation_text,
     category_code,
     clean_code,
     first_that_applies,
+    is_authorisation,
     matches,
     trimmed,
 )
@@ -77,10 +77,9 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
     newest = materialize(extracts.newest_deliveries(lines))
     current = lookup(lines, newest, newest.columns, spread_by="id_linha", how="left_semi")
 
-    number = authorisation_number("co_aih").alias("number")
     sides = [
-        current.select(number, F.lit(1).alias("line"), extracts.typed("vl_total").alias("billed")),
-        tables.admissions.select(number, F.lit(1).alias("stored"), "vl_total_internacao"),
+        current.select("co_aih", F.lit(1).alias("line"), extracts.typed("vl_total").alias("cost")),
+        tables.admissions.select("co_aih", F.lit(1).alias("stored"), "vl_total_internacao"),
     ]
     same_count = F.col("extract_rows") == F.col("warehouse_rows")
     status = {
@@ -90,16 +89,15 @@ def reconcile_extract(spark: SparkSession, source: str) -> DataFrame:
     }
     return (
         union_all(sides)
-        .where(F.col("number").isNotNull())
-        .groupBy("number")
+        .where(is_authorisation("co_aih"))
+        .groupBy(F.col("co_aih").try_cast("bigint").alias("co_aih"))
         .agg(
             F.count("line").alias("extract_rows"),
             F.count("stored").alias("warehouse_rows"),
-            F.sum("billed").alias("extract_cost"),
+            F.sum("cost").alias("extract_cost"),
             F.sum("vl_total_internacao").alias("warehouse_cost"),
         )
-        .withColumn("number", authorisation_text(F.col("number")))
-        .withColumnRenamed("number", "co_aih")
+        .withColumn("co_aih", F.lpad(F.col("co_aih").cast("string"), 13, "0"))
         .withColumn("status", first_that_applies(status, otherwise="different"))
     )
 

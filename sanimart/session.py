@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per state or chapter and year: a few hundred groups in each task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Every batch of a load generates the same classes, more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -13,6 +13,8 @@ from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
 MAX_STATE_PARTITIONS = 200
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -58,7 +60,8 @@ class StreamJob:
         if not (folder.endswith(".parquet") and self.warehouse.files.is_folder(folder)):
             folder = self._cut_into_files(rows, batches)
         files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
+        per_batch = max(1, math.ceil(files / batches))
+        reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
         return reader.schema(rows.schema).parquet(folder)
 
     def _cut_into_files(self, rows: DataFrame, pieces: int) -> str:

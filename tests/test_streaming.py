@@ -1,5 +1,7 @@
 """Streams across stops, late files and redelivered events."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,11 +19,13 @@ from tests.datasets import DIED, WORLD, arrow_table, update
 from tests.support import assert_same_rows, rows_of, run_sql, session_with, stop_at_load
 
 
-def deliver(folder: Path, table: model.Table, rows: list[dict]) -> None:
+def deliver(folder: Path, table: model.Table, rows: list[dict]) -> Path:
     """Adds one file to a feed that is kept as a folder."""
     feed = folder / f"{table.name}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), feed / f"{len(list(feed.iterdir()))}.parquet")
+    file = feed / f"{len(list(feed.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
 
 
 def test_streamed_inserts_equal_the_batch_load_after_a_stop(spark, messy, target):
@@ -52,7 +56,7 @@ def test_state_is_kept_in_few_partitions_and_the_session_is_left_as_it_was(spark
     assert session.conf.get(SHUFFLE_PARTITIONS) == "5000"
 
 
-def test_a_later_run_takes_up_only_new_files(spark, tmp_path, target):
+def test_a_later_run_takes_up_the_new_files_whatever_their_date(spark, tmp_path, target):
     def counts() -> list[tuple]:
         return rows_of(stream_load_control(spark, str(tmp_path), target).drop("last_loaded_at"))
 
@@ -60,7 +64,9 @@ def test_a_later_run_takes_up_only_new_files(spark, tmp_path, target):
     assert counts() == []
     deliver(tmp_path, model.ADMISSIONS, [{"dt_carga_etl": "2025-01-31T23:59:59"}, {}])
     assert counts() == [(None, 1), ("2025-01", 1)]
-    deliver(tmp_path, model.ADMISSIONS, [{"dt_carga_etl": "2025-01-01"}])
+    restored = deliver(tmp_path, model.ADMISSIONS, [{"dt_carga_etl": "2025-01-01"}])
+    years_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(restored, (years_ago, years_ago))
     assert counts() == [(None, 1), ("2025-01", 2)]
 
 
