@@ -84,25 +84,25 @@ def stage_geography(load: Load, municipalities: DataFrame, created_at: datetime)
             "id_regiao_saude", "id_estado", "co_regiao_saude", "ds_regiao_saude", "ds_tipo_regiao"
         ),
     )
+    linked = municipalities.join(state_keys, "co_uf").join(health_keys, health_codes, "left")
+    load.replace(MUNICIPALITIES.name, _municipality_table(linked, created_at))
+
+
+def _municipality_table(linked: DataFrame, created_at: datetime) -> DataFrame:
     name = F.rtrim("ds_municipio")
-    load.replace(
-        MUNICIPALITIES.name,
-        municipalities.join(state_keys, "co_uf")
-        .join(health_keys, health_codes, "left")
-        .select(
-            "id_municipio",
-            "id_estado",
-            "id_regiao_saude",
-            "co_ibge_7",
-            "co_ibge_6",
-            "co_mun_res",
-            name.alias("ds_municipio"),
-            F.upper(name).alias("ds_municipio_upper"),
-            "nu_populacao",
-            "nu_area_km2",
-            ratio(F.col("nu_populacao"), F.col("nu_area_km2")).alias("nu_densidade_demo"),
-            "fl_capital",
-            moment(created_at).alias("dt_criacao"),
-            moment(created_at).alias("dt_atualizacao"),
-        ),
+    return linked.select(
+        "id_municipio",
+        "id_estado",
+        "id_regiao_saude",
+        "co_ibge_7",
+        "co_ibge_6",
+        "co_mun_res",
+        name.alias("ds_municipio"),
+        F.upper(name).alias("ds_municipio_upper"),
+        "nu_populacao",
+        "nu_area_km2",
+        ratio(F.col("nu_populacao"), F.col("nu_area_km2")).alias("nu_densidade_demo"),
+        "fl_capital",
+        moment(created_at).alias("dt_criacao"),
+        moment(created_at).alias("dt_atualizacao"),
     )

@@ -106,7 +106,7 @@ def refresh_stored_report(warehouse: Warehouse, tables: Tables, cutoff: str | No
 
     Deaths per municipality are stored beside the report, so only new admissions are counted and a
     new snapshot still pairs with old deaths. An admission is new if its key is above those seen so
-    far or the last cutoff held it back. Corrections to counted admissions need a new build.
+    far or the last cutoff held it back. Corrections to counted admissions need a new target.
     """
     done = warehouse.progress(REPORT)
     new = chronic_deaths(tables).where(_loaded_before(cutoff)).withColumn("deaths", F.lit(1))

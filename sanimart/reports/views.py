@@ -42,8 +42,9 @@ def named_views(
 ) -> DataFrame:
     """What SQL users see in each view before and after the loads since `cutoff`.
 
-    Stores the admissions loaded before it in a trial warehouse, registers the views, appends the
-    other admissions, and asks each view for its rows and total at both stages.
+    From a folder of source files, it stores the admissions loaded before the cutoff in a trial
+    warehouse, registers the views, appends the other admissions, and asks each view for its rows
+    and total at both stages.
     """
     tables = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, None, tables)
