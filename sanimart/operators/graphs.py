@@ -22,7 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         move = materialize(_lowest_neighbours(edges, turn=len(moves)))
         moves.append(move)
-        moved = _follow(_follow(edges, "left", move, "right"), "right", move, "left")
+        # Once one end has moved, both can be hot, so edges are spread by what they were before.
+        moved = edges.withColumn("edge", F.xxhash64(left, right))
+        for end in ("left", "right"):
+            moved = _follow(moved, end, move, spread_by="edge")
         edges = materialize(
             moved.where(left != right)
             .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))

@@ -41,6 +41,25 @@ def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(_asked_for(keys, rows, on).distinct()), on, "left_anti")
 
 
+def unlisted_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct non-null keys of the rows that `keys` lacks.
+
+    Both sides are stacked and aggregated, which reduces a hot key before the shuffle. Distinct
+    values with an anti join would not be sure to, since Spark may move the join ahead.
+    """
+    on = keys.columns
+    listed = _asked_for(keys, rows, on) if is_small(rows) else keys
+    return (
+        rows.select(*on, F.lit(False).alias("_listed"))
+        .dropna()
+        .unionByName(listed.withColumn("_listed", F.lit(True)))
+        .groupBy(on)
+        .agg(F.bool_or("_listed").alias("_listed"))
+        .where(~F.col("_listed"))
+        .select(on)
+    )
+
+
 def _asked_for(table: DataFrame, small_rows: DataFrame, on: list[str]) -> DataFrame:
     """The part of a large table with the keys of a few rows, which thereby bound its keys."""
     return table.join(F.broadcast(small_rows.select(on).distinct()), on, "left_semi")

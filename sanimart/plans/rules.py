@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanimart.model import INSERT, TABLES, UPDATE, Field, Table
-from sanimart.operators.joins import is_small, lookup, without
+from sanimart.operators.joins import is_small, lookup, unlisted_keys
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
 
@@ -105,8 +105,7 @@ def check_links(
         if is_small(keys):
             breaches[column] = F.col(column).isNotNull() & F.col(mark).isNull()
         else:
-            # Keys compress so well that Spark would take millions of them for a small table.
-            keys = materialize(without(rows.select(column).dropna().distinct(), keys.hint("merge")))
+            keys = materialize(unlisted_keys(rows, keys))
             breaches[column] = F.col(mark).isNotNull()
         checked = lookup(checked, keys.withColumn(mark, F.lit(True)), column, spread_by=row_id)
     return checked, breaches

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from sanimart.operators.dominance import count_dominating
 from sanimart.operators.graphs import connected_components, tree_roots
-from sanimart.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup, without
+from sanimart.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    is_small,
+    lookup,
+    unlisted_keys,
+    without,
+)
 from sanimart.operators.numbering import number_rows
 from sanimart.operators.pagerank import pagerank
 from sanimart.operators.quantiles import exact_quantiles
@@ -56,6 +62,12 @@ def test_salted_lookup_matches_nulls_within_a_struct(cluster):
     ]
 
 
+def test_unlisted_keys_are_found_without_joining_the_hot_key(cluster):
+    unlisted = unlisted_keys(with_hot_key(cluster, 3000), cluster.range(3, 3000).toDF("key"))
+    assert rows_of(unlisted) == [(0,), (1,), (2,)]
+    assert "Join" not in plan_of(unlisted)
+
+
 def test_few_rows_do_not_make_a_large_table_shuffle(spark):
     session = session_with(spark, NO_BROADCAST | {BROADCAST_LIMIT_SETTING: "1000"})
     few, many = session.range(-2, 2), session.range(10_000)
@@ -64,6 +76,7 @@ def test_few_rows_do_not_make_a_large_table_shuffle(spark):
     found, lacking = lookup(few, many, "id", "id", how="inner"), without(few, many)
     assert (rows_of(found), rows_of(lacking)) == ([(0,), (1,)], [(-2,), (-1,)])
     assert "SortMergeJoin" not in plan_of(found) + plan_of(lacking)
+    assert rows_of(unlisted_keys(few, many)) == rows_of(lacking)
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
