@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanimart.operators.joins import lookup
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import Passes, materialize, materialized
 
+# A shrinking graph is written by ever fewer tasks, so that late passes don't make tiny files.
+EDGES_PER_TASK = 250_000
 
+
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Gives each `node` on an edge (`left`, `right`) a `component`: some node connected to it.
 
@@ -17,26 +21,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood, which merges all the leaves of a hub at once.
     """
     left, right = F.col("left"), F.col("right")
-    moves = []
-    edges = materialize(edges.where(left != right).select(left, right).distinct())
-    while not edges.isEmpty():
-        move = materialize(_lowest_neighbours(edges, turn=len(moves)))
+    moves, graphs, labels = [], Passes(), Passes()
+    edges = graphs.advance(edges.where(left != right).select(left, right).distinct())
+    while remaining := edges.count():
+        tasks = remaining // EDGES_PER_TASK + 1
+        move = materialize(_lowest_neighbours(edges, turn=len(moves)).coalesce(tasks))
         moves.append(move)
         # Once one end has moved, both can be hot, so edges are spread by what they were before.
         moved = edges.withColumn("edge", F.xxhash64(left, right))
         for end in ("left", "right"):
             moved = _follow(moved, end, move, spread_by="edge")
-        edges = materialize(
+        edges = graphs.advance(
             moved.where(left != right)
             .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
             .distinct()
+            .coalesce(tasks)
         )
 
     if not moves:
         return edges.select(left.alias("node"), right.alias("component"))
     components = moves.pop()
     for move in reversed(moves):
-        components = materialize(_follow(move, "component", components, "node"))
+        components = labels.advance(_follow(move, "component", components, "node"))
     return components.select("node", "component")
 
 
@@ -61,8 +67,8 @@ def tree_roots(forest: DataFrame) -> DataFrame:
 
     Each pass lets every unfinished node jump to where its ancestor points, doubling its reach.
     """
-    is_root = F.col("parent").isNull()
-    reach = materialize(
+    is_root, passes = F.col("parent").isNull(), Passes()
+    reach = passes.advance(
         forest.select(
             "node",
             F.coalesce("parent", "node").alias("root"),
@@ -77,7 +83,7 @@ def tree_roots(forest: DataFrame) -> DataFrame:
             F.col("depth").alias("further"),
             "arrived",
         )
-        reach = materialize(
+        reach = passes.advance(
             lookup(reach.drop("arrived"), onward, "root", spread_by="node", how="inner").select(
                 "node",
                 F.col("next_root").alias("root"),

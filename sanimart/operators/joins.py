@@ -1,8 +1,9 @@
 """Joins that broadcast only after checking a size, and spread hot keys when they cannot."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a frame may be broadcast if all its inputs together have at most this many bytes.
@@ -11,9 +12,11 @@ DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
 # Hot keys are looked for in a sample, which decides where rows are joined but never which ones.
 PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 50
-MAX_SALTED_KEYS = 200
-SALTS_PER_SHUFFLE_PARTITION = 8
+MIN_PROBE_HITS = 20
+# A key is hot if it would fill more than this share of an average shuffle partition.
+HOT_SHARE = 0.25
+
+_probed: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -66,39 +69,56 @@ def _asked_for(table: DataFrame, small_rows: DataFrame, on: list[str]) -> DataFr
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins rows to a table that has one row per key, when both may be huge and a key may be hot.
 
     A small table is broadcast. So is the part of a large one that small rows ask for. Otherwise
     both are shuffled, with the rows of hot keys spread over many tasks by the column `spread_by`,
     usually their id. `how` is "left", "inner", "left_semi" or "left_anti".
+
+    Hot keys are looked for in `keys_like`, the stored table that the rows come from, if it is
+    given. That spares computing the rows twice, and all joins on that table share the answer.
     """
     on = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), on, how)
     if is_small(rows):
         return rows.join(F.broadcast(_asked_for(table, rows, on)), on, how)
-    return _salted_join(rows, table, on, spread_by, how)
-
-
-def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
-    hits = rows.select(F.xxhash64(*on).alias("hash")).sample(PROBE_FRACTION, seed=0)
-    frequent = hits.groupBy("hash").count().where(F.col("count") >= MIN_PROBE_HITS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], spread_by: str, how: str
-) -> DataFrame:
-    hot = _hot_key_hashes(rows, on)
+    hot = salts_by_key(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, on, how)
+
     # Equal keys hash alike only if they have the same type on both sides.
     types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on)).isin(hot)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions * SALTS_PER_SHUFFLE_PARTITION).otherwise(1)
+    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    salts_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    salts = F.when(key.isin(list(hot)), salts_of[key]).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def salts_by_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hot keys, each with the number of parts that makes it no longer hot.
+
+    Shares sum to one, so there are at most 1 / HOT_SHARE such keys per shuffle partition. The
+    session remembers the answer; a stale one can cost time, but not rows.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE
+    hashes = rows.select(F.xxhash64(*on).alias("hash"))
+    known, question = _probed.setdefault(spark, {}), (hashes.semanticHash(), parts)
+    if question not in known:
+        hits = hashes.sample(PROBE_FRACTION, seed=0).groupBy("hash").count()
+        share = F.col("count") / hits.agg(F.sum("count")).scalar()
+        salts = hits.where(F.col("count") >= MIN_PROBE_HITS).select(
+            "hash", F.ceil(share * parts).alias("salts")
+        )
+        known[question] = dict(salts.where(F.col("salts") > 1).collect())
+    return known[question]

@@ -1,9 +1,11 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +15,14 @@ _to_discard: ContextVar[list[TemporaryFolder]] = ContextVar("to_discard")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a one-process session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sanimart-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -29,16 +30,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return Files(spark).temporary_folder(shared_folder(spark), f"sanimart-{purpose}")
 
 
+def _written(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows"), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once and reads them back from Parquet.
 
     This cuts their lineage, lets each reader prune columns, and tells later joins their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    rows, folder = _written(rows)
     _to_discard.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return rows
+
+
+class Passes:
+    """The state of an iteration. Only the table of the latest pass is kept."""
+
+    def __init__(self):
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materializes the next state and frees the one before, which nothing may read again."""
+        rows, folder = _written(rows)
+        _to_discard.get([]).append(folder)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return rows
 
 
 @contextmanager
@@ -55,3 +77,16 @@ def discarding_scratch() -> Iterator[None]:
         _to_discard.reset(token)
         for folder in folders:
             folder.discard()
+
+
+def materialized(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a function to materialize its result and free the tables it made on the way."""
+
+    @wraps(function)
+    def keeping_only_the_result(*arguments, **options) -> DataFrame:
+        with discarding_scratch():
+            rows, folder = _written(function(*arguments, **options))
+        _to_discard.get([]).append(folder)
+        return rows
+
+    return keeping_only_the_result
