@@ -6,6 +6,7 @@ references are learned from the corpus: the mean over all sound documents, taken
 those that lie too far from it. Texts are never shuffled; only word counts and histograms are.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +29,8 @@ class Rules(NamedTuple):
     min_words: int = 50
     max_repeat_percent: int = 50
     common_words: int = 16
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.25
+    max_word_distance: float = 0.28
     # A language with fewer sound documents has no reference of its own.
     min_reference_documents: int = 10
 
@@ -41,8 +42,8 @@ def judge_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     `word_chars` counts the code points in words and `n_symbols` those among SYMBOLS. `n_dup_lines`
     counts lines with a word that equal an earlier line, and `n_repeat_words` the words in
     three-word windows that the text has twice or more. A text that is too short or too repetitive
-    has `base_failed`; so has a null or empty one. Any other is kept unless a distance exceeds its
-    limit by more than the sampling noise of a text of that length.
+    has `base_failed`; so has a null or empty one. Any other is kept if its two distances, less the
+    sampling noise of a text of that length, lie within the ellipse that their two limits span.
 
     Where `lang` is null or has no reference, characters are held against all languages together
     and words aren't compared. Texts of any length count whole. Each repeated row gets a verdict,
@@ -188,11 +189,13 @@ def _compared(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFra
     pooled = F.lit(references.agg(F.when(is_enough, pooled)).first()[0]).cast("array<double>")
     references = references.where(F.col("examples") >= rules.min_reference_documents)
 
-    def is_near(name: str, distance: str, limit: float) -> Column:
+    def strain(name: str, distance: str, limit: float) -> Column:
         # By chance alone, the squared distance of n draws over b bins is near b / (8 n ln 2).
-        noise = F.try_divide(F.size(name) * 0.18, _total(name))
-        return F.coalesce(F.col(distance) <= F.sqrt(limit**2 + 2 * noise), F.lit(True))
+        noise = F.try_divide(F.size(name), 8 * math.log(2) * _total(name))
+        return F.greatest(F.col(distance) ** 2 - noise, F.lit(0.0)) / limit**2
 
+    characters = strain("characters", "character_distance", rules.max_character_distance)
+    words = strain("common_words", "word_distance", rules.max_word_distance)
     distances = {
         "character_distance": jensen_shannon(
             F.col("characters"), F.coalesce("usual_characters", pooled)
@@ -202,9 +205,5 @@ def _compared(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFra
     return (
         lookup(profiles, references, "lang", spread_by="characters")
         .withColumns(distances)
-        .withColumn(
-            "conforms",
-            is_near("characters", "character_distance", rules.max_character_distance)
-            & is_near("common_words", "word_distance", rules.max_word_distance),
-        )
+        .withColumn("conforms", characters + words <= 1)
     )

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import unicodedata
 from itertools import product
 
 import numpy as np
@@ -35,8 +36,9 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_back(codec, packed_ids, tex
     assert ids.tobytes() == packed_ids(text) and codec.decode(ids) == text.encode()
 
 
-def test_every_character_is_split_as_in_tiktoken(codec, packed_ids):
-    characters = (chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000)
+def test_every_assigned_character_is_split_as_in_tiktoken(codec, packed_ids):
+    # The two libraries may know different versions of Unicode, and so differ on its newest letters.
+    characters = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cs", "Cn"))
     texts = (f"a{character}'s {character}{character} 1" for character in characters)
     assert [text for text in texts if codec.encode(text).tobytes() != packed_ids(text)] == []
 
