@@ -26,6 +26,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
         elif parameter.name == "layout":
             parser.add_argument("--separator", default=FileLayout.separator)
             parser.add_argument("--encoding", default=FileLayout.encoding)
+            parser.add_argument("--single-line", action="store_true", help="no quoted line breaks")
             parser.add_argument(
                 "--column", nargs=2, action="append", default=[], metavar=("DECLARED", "IN_FILE")
             )
@@ -49,9 +50,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(parser.parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
     if "column" in options:
-        options["layout"] = FileLayout(
-            dict(options.pop("column")), options.pop("separator"), options.pop("encoding")
-        )
+        text_options = map(options.pop, ("separator", "encoding", "single_line"))
+        options["layout"] = FileLayout(dict(options.pop("column")), *text_options)
     try:
         result = job(spark or create_session(), **options)
     except (FileNotFoundError, ValueError) as mistake:

@@ -1,23 +1,29 @@
 """Batch jobs that insert into, correct and repair the admissions table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanimart.functions.dates import moment
+from sanimart.functions.text import first_that_applies
 from sanimart.loading import events
 from sanimart.loading.corrections import with_synced_death_flag
-from sanimart.loading.facts import append_admissions, fold_in_corrections
+from sanimart.loading.facts import add_missing_rows, append_admissions, fold_in_corrections
 from sanimart.loading.increments import increments
 from sanimart.loading.validation import BROKEN_RULES, rejected
-from sanimart.model import ADMISSIONS, EVENTS
+from sanimart.model import ADMISSIONS, EVENTS, PATIENTS
 from sanimart.operators.joins import lookup, small
+from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import admission_count, admission_year, or_zero, total_cost
 from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import open_warehouse
+from sanimart.sources.warehouse import Warehouse, open_warehouse
 
 KEY = ADMISSIONS.key
 BATCH_VERDICTS = "batch_verdicts"
 BATCH_VIOLATIONS = "batch_violations"
+UNWRITTEN_ROWS = "unwritten_batch_rows"
 
 
 def register_admissions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -35,35 +41,100 @@ def register_admissions(spark: SparkSession, source: str, target: str | None = N
 def validated_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Loads each batch of inserts all or nothing, and returns the verdict on every batch.
 
-    The faulty rows of refused batches are listed in `batch_violations`. A refused batch is judged
-    again on the next run, so it loads once the fault, such as a missing facility, is mended.
+    The faulty rows of refused batches are listed in `batch_violations`. A refused batch is kept and
+    judged again on the next run, so it loads once the fault, such as a missing facility, is mended.
+    A committed batch is closed: a row of it that comes later counts as offered, but is listed as
+    `late:id_lote` instead of being written.
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    judged = events.judge_new_events(warehouse, events.inserts_of(feeds.events))
-
-    is_bad = F.col(BROKEN_RULES).isNotNull()
-    committed = F.count_if(is_bad) == 0
-    verdicts = materialize(
-        judged.groupBy("id_lote").agg(
-            F.count("*").alias("rows_offered"),
-            F.count_if(is_bad).alias("bad_rows"),
-            F.min(F.when(is_bad, F.col(EVENTS.key))).alias("first_bad_event"),
-            committed.alias("committed"),
-            F.when(committed, F.count("*")).otherwise(0).alias("rows_written"),
-            or_zero(F.when(committed, F.sum("vl_total_internacao"))).alias("cost_written"),
-        )
-    )
-    sound_batches = verdicts.where("committed").select("id_lote")
-    sound = lookup(judged, sound_batches, "id_lote", spread_by=EVENTS.key, how="left_semi")
+    offered = events.inserts_of(feeds.events)
+    if warehouse.has(UNWRITTEN_ROWS):
+        offered = offered.unionByName(warehouse.read(UNWRITTEN_ROWS))
+    judged = events.judge_new_events(warehouse, offered)
+
+    verdicts = materialize(_verdicts(warehouse, judged))
+    fates = verdicts.select("id_lote", "closed", "loads")
+    placed = lookup(judged, fates, "id_lote", spread_by=EVENTS.key)
+    late = F.array_append(F.coalesce(BROKEN_RULES, F.array()), "late:id_lote")
+    reasons = F.when(F.col("closed"), late).otherwise(F.col(BROKEN_RULES)).alias(BROKEN_RULES)
     with warehouse.load() as load:
-        append_admissions(load, events.take_inserts(load, sound, warehouse.outcomes))
-        load.upsert(BATCH_VERDICTS, verdicts, ["id_lote"])
-        load.drop_rows(BATCH_VIOLATIONS, verdicts.select("id_lote"))
-        load.append(BATCH_VIOLATIONS, rejected(judged))
+        append_admissions(load, events.take_inserts(load, placed.where("loads"), warehouse.outcomes))
+        load.upsert(BATCH_VERDICTS, verdicts.drop("closed", "loads"), ["id_lote"])
+        load.replace(UNWRITTEN_ROWS, placed.where(~F.col("loads")).select(EVENTS.columns))
+        load.replace(BATCH_VIOLATIONS, rejected(placed.select(*EVENTS.columns, reasons)))
     return warehouse.read(BATCH_VERDICTS)
 
 
+def _verdicts(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """The verdict on each batch with new rows, over these and all its rows in the ledger.
+
+    A batch is `closed` if some of it is written already, and `loads` if it is to be written now.
+    """
+    bad, written = F.col("bad"), F.col("written")
+    rows = judged.withColumns({"bad": F.col(BROKEN_RULES).isNotNull(), "written": F.lit(False)})
+    if warehouse.has(events.LEDGER):
+        batches = materialize(judged.select("id_lote").distinct())
+        entries = events.inserts_of(warehouse.read(events.LEDGER))
+        earlier = (
+            lookup(entries, batches, "id_lote", spread_by=EVENTS.key, how="left_semi")
+            .groupBy(EVENTS.key, "id_lote", "vl_total_internacao")
+            .agg(F.bool_or(F.col("action") == events.INSERTED).alias("written"))
+        )
+        rows = union_all([rows, earlier.withColumn("bad", ~written)])
+
+    closed, cost = F.bool_or(written), F.col("vl_total_internacao")
+    loads = ~closed & ~F.bool_or(bad)
+    cost_written = F.when(loads, F.sum(cost)).otherwise(F.sum(F.when(written, cost)))
+    return rows.groupBy("id_lote").agg(
+        F.count("*").alias("rows_offered"),
+        F.count_if(bad).alias("bad_rows"),
+        F.min(F.when(bad, F.col(EVENTS.key))).alias("first_bad_event"),
+        (closed | loads).alias("committed"),
+        F.when(loads, F.count("*")).otherwise(F.count_if(written)).alias("rows_written"),
+        or_zero(cost_written).alias("cost_written"),
+        closed.alias("closed"),
+        loads.alias("loads"),
+    )
+
+
+def retry_rejected_admissions(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_cutoff: datetime = datetime(2025, 1, 1),
+) -> DataFrame:
+    """Registers inserts, takes in late patient records, and offers the refused inserts again.
+
+    A target that has no patients yet starts with those created before `first_cutoff`. Returns each
+    insert's `status`, its faulty columns at the first and the last attempt, and the key it got.
+    """
+    feeds, warehouse = SourceFolder(spark, source), open_warehouse(spark, target)
+    if not warehouse.holds(PATIENTS):
+        created = F.col("dt_criacao")
+        with warehouse.load() as load:
+            early = feeds.patients.where(created.isNull() | (created < moment(first_cutoff)))
+            load.replace(PATIENTS.name, early)
+    warehouse = open_warehouse(spark, warehouse.root, feeds)
+    events.register_inserts(warehouse, feeds.events)
+    add_missing_rows(warehouse, PATIENTS, feeds.patients)
+    events.retry_inserts(warehouse)
+
+    def faults(table: str, name: str) -> DataFrame:
+        columns = F.transform(BROKEN_RULES, lambda rule: F.substring_index(rule, ":", -1))
+        listed = F.array_join(F.array_sort(F.array_distinct(columns)), ",")
+        return warehouse.read(table).withColumn(name, listed)
+
+    refused = events.inserts_of(faults(events.REJECTED_EVENTS, "open_faults")).drop(KEY)
+    status = {"refused": F.col(KEY).isNull(), "loaded": F.col("first_faults").isNull()}
+    return (
+        union_all([events.ledger_entries(warehouse, events.INSERTED), refused])
+        .join(small(faults(events.FIRST_REJECTIONS, "first_faults")), EVENTS.key, "left")
+        .withColumn("status", first_that_applies(status, otherwise="loaded_on_retry"))
+        .select(EVENTS.key, "status", "first_faults", "open_faults", KEY)
+    )
+
+
 def update_admissions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Applies the feed's updates in event order, and returns every admission with its update count.
 
@@ -89,19 +160,9 @@ def merge_admission_changes(
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
-    resume_at = warehouse.progress(events.MERGED_UNTIL)
-    for increment, until in increments(feeds.events, steps, resume_at):
-        events.merge_increment(warehouse, increment, until)
-    fold_in_corrections(warehouse)
-
-    action = F.col("action")
-    changes = (
-        warehouse.read(events.LEDGER)
-        .groupBy(KEY)
-        .agg(*(F.bool_or(action == name).alias(name) for name in (events.INSERTED, events.UPDATED)))
-    )
+    merge_feed(warehouse, feeds.events, steps)
     return (
-        warehouse.admissions.join(small(changes), KEY, "left")
+        with_change_marks(warehouse)
         .groupBy("id_municipio", admission_year())
         .agg(
             admission_count(),
@@ -113,6 +174,23 @@ def merge_admission_changes(
     )
 
 
+def merge_feed(warehouse: Warehouse, feed: DataFrame, steps: int) -> None:
+    for increment, until in increments(feed, steps, warehouse.progress(events.MERGED_UNTIL)):
+        events.merge_increment(warehouse, increment, until)
+    fold_in_corrections(warehouse)
+
+
+def with_change_marks(warehouse: Warehouse) -> DataFrame:
+    """Every admission, with whether an event `inserted` it and whether one `updated` it."""
+    actions = (events.INSERTED, events.UPDATED)
+    changes = (
+        warehouse.read(events.LEDGER)
+        .groupBy(KEY)
+        .agg(*(F.bool_or(F.col("action") == name).alias(name) for name in actions))
+    )
+    return warehouse.admissions.join(small(changes), KEY, "left")
+
+
 def sync_death_flag(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Repairs every stored death flag from its outcome, and returns each flag before and after.
 

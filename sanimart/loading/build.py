@@ -20,7 +20,7 @@ from sanimart.operators.reshaping import union_all
 from sanimart.plans import rules
 from sanimart.plans.measures import admission_year, summed
 from sanimart.sources import snowflake
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import discarding_scratch, materialize
 from sanimart.sources.store import Load
 from sanimart.sources.tables import Tables
 from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -72,8 +72,14 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
     to a row that wasn't loaded. It goes to `rejected_<table>` with the rules it breaks. The build
     takes the place of whatever the target held.
     """
-    sound = SoundRows(open_tables(spark, source))
     warehouse = open_warehouse(spark, target)
+    build(warehouse, open_tables(spark, source))
+    return row_counts(warehouse)
+
+
+@discarding_scratch()
+def build(warehouse: Warehouse, sources: Tables) -> None:
+    sound = SoundRows(sources)
     with warehouse.load(afresh=True) as load:
         created_at = warehouse.progress(CREATED_AT) or load.started_at.isoformat()
         load.record(CREATED_AT, created_at)
@@ -84,7 +90,6 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
         for table in model.STORED_TABLES:
             if not load.has(quarantine_of(table)):
                 load.replace(quarantine_of(table), rejected(sound.judged[table.name]))
-    return row_counts(warehouse)
 
 
 def _stage_dimensions(load: Load, sound: Tables, created_at: datetime) -> None:

@@ -1,102 +1,30 @@
-WITH RECURSIVE municipality AS (
-    SELECT * FROM dim_municipio m
-    WHERE (nu_populacao > 0 AND nu_area_km2 > 0 AND length(rtrim(ds_municipio, ' ')) <= 100) IS NOT false
-      AND NOT EXISTS (
-          SELECT 1 FROM dim_municipio o
-          WHERE o.id_municipio < m.id_municipio
-            AND (o.co_ibge_7 = m.co_ibge_7 OR o.co_ibge_6 = m.co_ibge_6 OR o.co_mun_res = m.co_mun_res)
-      )
-),
-sound_disease AS (
-    SELECT * FROM dim_cid10
-    QUALIFY id_cid = min(id_cid) OVER (PARTITION BY tp_nivel, co_cid)
-        AND (length(rtrim(co_cid, ' ')) <= 8 AND length(rtrim(ds_cid, ' ')) <= 400
-             AND length(rtrim(ds_abreviada, ' ')) <= 100 AND length(rtrim(co_cid_inicio, ' ')) <= 3
-             AND length(rtrim(co_cid_fim, ' ')) <= 3) IS NOT false
-),
-disease AS (
-    SELECT * FROM sound_disease WHERE id_pai IS NULL
-    UNION ALL
-    SELECT child.* FROM sound_disease child JOIN disease ON child.id_pai = disease.id_cid
-),
-band AS (
-    SELECT * FROM dim_nivel_saneamento
-    QUALIFY id_nivel_saneamento = min(id_nivel_saneamento) OVER (PARTITION BY ds_nivel)
-        AND (nu_perc_min >= 0 AND nu_perc_max <= 100 AND length(rtrim(ds_nivel, ' ')) <= 30
-             AND length(rtrim(co_cor_hex, ' ')) <= 7) IS NOT false
-),
-outcome AS (
-    SELECT * FROM dim_desfecho_internacao
-    QUALIFY id_desfecho = min(id_desfecho) OVER (PARTITION BY co_desfecho)
-        AND (fl_obito::INTEGER + fl_alta::INTEGER + fl_transferencia::INTEGER <= 1
-             AND length(rtrim(ds_desfecho, ' ')) <= 60) IS NOT false
-),
-patient AS (
-    SELECT * FROM dim_paciente
-    WHERE (nu_idade_anos >= 0 AND upper(rtrim(ds_sexo, ' ')) IN ('M', 'F', 'I')
-           AND length(rtrim(ds_raca_cor, ' ')) <= 30
-           AND length(rtrim(ds_escolaridade, ' ')) <= 50) IS NOT false
-),
-facility AS (
-    SELECT * FROM dim_estabelecimento_saude
-    QUALIFY id_estabelecimento = min(id_estabelecimento) OVER (PARTITION BY co_cnes)
-        AND (id_municipio IS NULL OR id_municipio IN (SELECT id_municipio FROM municipality))
-        AND (length(rtrim(ds_estabelecimento, ' ')) <= 200 AND length(rtrim(ds_natureza_juridica, ' ')) <= 80
-             AND length(rtrim(ds_tipo_unidade, ' ')) <= 80) IS NOT false
-),
-snapshot AS (
-    SELECT * FROM fato_indicadores_sociais
-    QUALIFY id_indicador = min(id_indicador) OVER (PARTITION BY id_municipio, dt_referencia)
-        AND id_municipio IN (SELECT id_municipio FROM municipality)
-        AND (id_nivel_saneamento IS NULL OR id_nivel_saneamento IN (SELECT id_nivel_saneamento FROM band))
-        AND (nu_perc_esgoto_tratado BETWEEN 0 AND 100 AND nu_perc_agua_tratada BETWEEN 0 AND 100
-             AND nu_idhm BETWEEN 0 AND 1 AND nu_populacao > 0
-             AND ds_ano_referencia BETWEEN 2000 AND 2030) IS NOT false
-),
-investment AS (
-    SELECT * FROM dim_investimento_infraestrutura
-    QUALIFY id_investimento
-            = min(id_investimento) OVER (PARTITION BY id_municipio, dt_referencia, ds_tipo_investimento)
-        AND id_municipio IN (SELECT id_municipio FROM municipality)
-        AND vl_investimento >= 0 AND length(rtrim(ds_tipo_investimento, ' ')) <= 80
-),
-admission AS (
-    SELECT * FROM fato_internacoes
-    WHERE id_municipio IN (SELECT id_municipio FROM municipality)
-      AND (id_cid10_categoria IS NULL OR id_cid10_categoria IN (SELECT id_cid FROM disease))
-      AND (id_paciente IS NULL OR id_paciente IN (SELECT id_paciente FROM patient))
-      AND (id_estabelecimento IS NULL OR id_estabelecimento IN (SELECT id_estabelecimento FROM facility))
-      AND (id_desfecho IS NULL OR id_desfecho IN (SELECT id_desfecho FROM outcome))
-      AND (vl_total_internacao >= 0 AND nu_dias_permanencia >= 0 AND nu_dias_uti >= 0
-           AND length(rtrim(co_aih, ' ')) <= 13 AND length(rtrim(ds_competencia, ' ')) <= 6) IS NOT false
-),
-loaded_day AS (
-    SELECT dt_internacao AS day FROM admission UNION ALL SELECT dt_alta FROM admission
-    UNION ALL SELECT dt_referencia FROM snapshot UNION ALL SELECT dt_referencia FROM investment
+WITH loaded_day AS (
+    SELECT dt_internacao AS day FROM loaded_admission UNION ALL SELECT dt_alta FROM loaded_admission
+    UNION ALL SELECT dt_referencia FROM loaded_snapshot UNION ALL SELECT dt_referencia FROM loaded_investment
 ),
 counted (table_name, loaded, offered) AS (
-    SELECT 'dim_municipio', count(*), (SELECT count(*) FROM dim_municipio) FROM municipality
-    UNION ALL SELECT 'dim_nivel_saneamento', count(*), (SELECT count(*) FROM dim_nivel_saneamento) FROM band
+    SELECT 'dim_municipio', count(*), (SELECT count(*) FROM dim_municipio) FROM loaded_municipality
+    UNION ALL SELECT 'dim_nivel_saneamento', count(*), (SELECT count(*) FROM dim_nivel_saneamento) FROM loaded_band
     UNION ALL SELECT 'dim_desfecho_internacao', count(*), (SELECT count(*) FROM dim_desfecho_internacao)
-    FROM outcome
-    UNION ALL SELECT 'dim_paciente', count(*), (SELECT count(*) FROM dim_paciente) FROM patient
+    FROM loaded_outcome
+    UNION ALL SELECT 'dim_paciente', count(*), (SELECT count(*) FROM dim_paciente) FROM loaded_patient
     UNION ALL SELECT 'dim_estabelecimento_saude', count(*), (SELECT count(*) FROM dim_estabelecimento_saude)
-    FROM facility
+    FROM loaded_facility
     UNION ALL SELECT 'fato_indicadores_sociais', count(*), (SELECT count(*) FROM fato_indicadores_sociais)
-    FROM snapshot
+    FROM loaded_snapshot
     UNION ALL SELECT 'dim_investimento_infraestrutura', count(*),
                      (SELECT count(*) FROM dim_investimento_infraestrutura)
-    FROM investment
-    UNION ALL SELECT 'fato_internacoes', count(*), (SELECT count(*) FROM fato_internacoes) FROM admission
-    UNION ALL SELECT 'dim_cid10_' || level, (SELECT count(*) FROM disease WHERE tp_nivel = level),
+    FROM loaded_investment
+    UNION ALL SELECT 'fato_internacoes', count(*), (SELECT count(*) FROM fato_internacoes) FROM loaded_admission
+    UNION ALL SELECT 'dim_cid10_' || level, (SELECT count(*) FROM loaded_disease WHERE tp_nivel = level),
                      (SELECT count(*) FROM dim_cid10 WHERE tp_nivel = level)
     FROM (VALUES ('capitulo'), ('grupo'), ('categoria')) levels (level)
-    UNION ALL SELECT 'dim_regiao_geografica', count(DISTINCT co_regiao), NULL FROM municipality
-    UNION ALL SELECT 'dim_estado', count(DISTINCT co_uf), NULL FROM municipality
+    UNION ALL SELECT 'dim_regiao_geografica', count(DISTINCT co_regiao), NULL FROM loaded_municipality
+    UNION ALL SELECT 'dim_estado', count(DISTINCT co_uf), NULL FROM loaded_municipality
     UNION ALL SELECT 'dim_regiao_saude', count(DISTINCT (co_uf, co_regiao_saude)), NULL
-    FROM municipality WHERE co_regiao_saude IS NOT NULL
-    UNION ALL SELECT 'dim_procedimento', count(DISTINCT co_procedimento), NULL FROM admission
-    UNION ALL SELECT 'dim_tipo_leito', count(DISTINCT co_tipo_leito), NULL FROM admission
+    FROM loaded_municipality WHERE co_regiao_saude IS NOT NULL
+    UNION ALL SELECT 'dim_procedimento', count(DISTINCT co_procedimento), NULL FROM loaded_admission
+    UNION ALL SELECT 'dim_tipo_leito', count(DISTINCT co_tipo_leito), NULL FROM loaded_admission
     UNION ALL SELECT 'dim_tempo', coalesce(max(day) - min(day) + 1, 0), NULL FROM loaded_day
     UNION ALL SELECT 'dim_faixa_etaria', 6, NULL
 )

@@ -45,7 +45,8 @@ def with_code_keys(load: Load, admissions: DataFrame, codes: DataFrame) -> DataF
     """The admissions with keys for their procedure and bed type. New `codes` join their lists."""
     side_by_side(*(partial(_extend, load, each, codes) for each in CODE_LISTS))
     for table, key, code, _ in CODE_LISTS:
-        admissions = admissions.join(small(load.read(table).select(code, key)), code, "left")
+        keys = small(load.read(table).select(code, key))
+        admissions = admissions.join(keys, code, "left").select(*admissions.columns, key)
     return admissions
 
 

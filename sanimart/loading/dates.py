@@ -42,7 +42,8 @@ DATE_KEYS = {
 def build_calendar(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publishes the date dimension: every day from the earliest to the latest date of any fact.
 
-    A calendar that the target already has is extended, and keeps its keys.
+    A calendar that the target already has is extended. Its keys count from 1, unless stored facts
+    use them already: then they stay, and days before the first get 0 and below.
     """
     tables = open_tables(spark, source)
     days = date_span((TABLES[name], tables.declared(TABLES[name])) for name in DATE_KEYS)
@@ -62,13 +63,19 @@ def date_span(facts: Iterable[tuple[Table, DataFrame]]) -> list[date]:
 
 
 def extend_calendar(load: Load, days: list[date]) -> None:
-    """Makes the stored calendar reach the days. Keys never change; earlier days get lower ones."""
+    """Makes the stored calendar reach the days. A key that a fact may use never changes."""
     known = sorted([*(load.progress(SPAN) or []), *(day.isoformat() for day in days)])
     span = known[:1] + known[-1:]
     if span == load.progress(SPAN):
         return
     load.record(SPAN, span)
-    load.record(ORIGIN, load.progress(ORIGIN) or min(span, default=None))
+    is_linked = any(
+        set(keys.values()) <= set(load.read(name).columns)
+        for name, keys in DATE_KEYS.items()
+        if load.has(name)
+    )
+    origin = load.progress(ORIGIN) if is_linked else None
+    load.record(ORIGIN, origin or min(span, default=None))
     load.replace(CALENDAR, _calendar(load, [date.fromisoformat(day) for day in span]))
 
 

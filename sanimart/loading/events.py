@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from sanimart.loading.corrections import apply_in_order, with_defaults, with_synced_death_flag
 from sanimart.loading.facts import append_admissions, correct_admissions
-from sanimart.loading.keys import with_new_keys
-from sanimart.loading.validation import accepted, judge, quarantine_of, rejected
+from sanimart.loading.keys import last_key, with_new_keys
+from sanimart.loading.validation import BROKEN_RULES, accepted, judge, quarantine_of, rejected
 from sanimart.model import ADMISSION_COLUMNS, ADMISSION_FIELDS, ADMISSIONS, EVENTS, INSERT, UPDATE
 from sanimart.operators.concurrency import side_by_side
 from sanimart.operators.joins import lookup, small, without
-from sanimart.operators.numbering import highest_key
 from sanimart.operators.reshaping import one_copy, overall
 from sanimart.plans import rules
 from sanimart.sources.scratch import discarding_scratch, materialize
@@ -25,6 +24,7 @@ from sanimart.sources.warehouse import Warehouse
 
 LEDGER = "event_ledger"
 REJECTED_EVENTS = quarantine_of(EVENTS)
+FIRST_REJECTIONS = "first_rejections"
 APPLIED_UPDATES = "applied_updates"
 ORIGINAL_OUTCOMES = "outcomes_before_updates"
 
@@ -57,11 +57,12 @@ def register_inserts(warehouse: Warehouse, events: DataFrame) -> None:
 @discarding_scratch()
 def apply_updates(warehouse: Warehouse, events: DataFrame) -> None:
     """Corrects the admissions that the batch's new updates concern, and sets faulty ones aside."""
-    judged = judge_new_events(warehouse, updates_of(events), warehouse.read(ADMISSIONS.name))
+    targets = _targets(warehouse, events)
+    judged = judge_new_events(warehouse, updates_of(events), targets)
     if _changes_nothing(warehouse, judged):
         return
     with warehouse.load() as load:
-        correct_admissions(load, take_updates(load, judged, warehouse.outcomes))
+        correct_admissions(load, *take_updates(load, judged, targets, warehouse.outcomes))
         _set_aside(load, judged)
 
 
@@ -72,25 +73,56 @@ def merge_increment(warehouse: Warehouse, events: DataFrame, until: str) -> None
     Updates may aim only at admissions stored before the first merge. The sender cannot know the
     keys given here, so an update that happens to name one of them means another admission.
     """
-    stored = warehouse.read(ADMISSIONS.name)
-    last_original = warehouse.progress(LAST_ORIGINAL_KEY)
-    if last_original is None:
-        last_original = highest_key(stored, KEY)
-    judged = judge_new_events(warehouse, events, stored.where(F.col(KEY) <= last_original))
-    if _changes_nothing(warehouse, judged):
-        return
     with warehouse.load() as load:
-        inserted, corrected = side_by_side(
+        if load.progress(LAST_ORIGINAL_KEY) is None:
+            load.record(LAST_ORIGINAL_KEY, last_key(load, ADMISSIONS))
+        targets = _targets(warehouse, events.where(F.col(KEY) <= load.progress(LAST_ORIGINAL_KEY)))
+        judged = judge_new_events(warehouse, events, targets)
+        if _changes_nothing(warehouse, judged):
+            return
+        inserted, corrections = side_by_side(
             partial(take_inserts, load, judged, warehouse.outcomes),
-            partial(take_updates, load, judged, warehouse.outcomes),
+            partial(take_updates, load, judged, targets, warehouse.outcomes),
         )
         append_admissions(load, inserted)
-        correct_admissions(load, corrected)
+        correct_admissions(load, *corrections)
         _set_aside(load, judged)
-        load.record(LAST_ORIGINAL_KEY, last_original)
         load.record(MERGED_UNTIL, until)
 
 
+@discarding_scratch()
+def retry_inserts(warehouse: Warehouse) -> None:
+    """Judges the quarantined inserts again. Those that pass now load, and leave the quarantine.
+
+    The others stay with the rules they break now. `first_rejections` keeps those of the first try.
+    """
+    quarantine = warehouse.read(REJECTED_EVENTS)
+    waiting = inserts_of(quarantine)
+    judged = materialize(_judged(warehouse, waiting.drop(BROKEN_RULES)))
+    verdicts = waiting.select(EVENTS.key, BROKEN_RULES)
+    first_tries = materialize(warehouse.unseen(FIRST_REJECTIONS, verdicts, EVENTS.key))
+    news = first_tries.union(judged.select(verdicts.columns).subtract(verdicts))
+    if warehouse.has(FIRST_REJECTIONS) and news.isEmpty():
+        return
+    with warehouse.load() as load:
+        append_admissions(load, take_inserts(load, judged, warehouse.outcomes))
+        others = quarantine.where(~F.col("tp_operacao").eqNullSafe(INSERT))
+        load.replace(REJECTED_EVENTS, others.unionByName(rejected(judged)))
+        load.append(FIRST_REJECTIONS, first_tries)
+
+
+def _targets(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The stored admissions that a batch's updates aim at, each with its file.
+
+    This is the batch's only pass over the table. Unknown targets, the rows to correct and the
+    folders to rewrite all follow from it.
+    """
+    keys = materialize(updates_of(events).select(KEY).dropna().distinct())
+    in_reach = F.col(KEY).between(*keys.agg(F.min(KEY), F.max(KEY)).first())
+    stored = warehouse.located(ADMISSIONS.name).where(in_reach)
+    return materialize(stored.join(small(keys), KEY, "left_semi"))
+
+
 def judge_new_events(
     warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None
 ) -> DataFrame:
@@ -98,6 +130,15 @@ def judge_new_events(
 
     `targets` are the admissions that updates may aim at; a batch of inserts needs none.
     """
+    judged = one_copy(_judged(warehouse, events, targets), EVENTS.key)
+    if warehouse.has(LEDGER):
+        # Event ids rise with time, so this bound lets Parquet skip all of the ledger but its end.
+        recent = F.col(EVENTS.key) >= overall(events, F.min(EVENTS.key))
+        judged = without(judged, warehouse.read(LEDGER).where(recent).select(EVENTS.key))
+    return materialize(judged)
+
+
+def _judged(warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     operation = F.col("tp_operacao")
     parents = rules.parent_keys(EVENTS, warehouse)
     required = rules.event_null_breaches(ADMISSION_FIELDS)
@@ -106,12 +147,7 @@ def judge_new_events(
         parents[KEY] = targets.select(KEY)
         required[KEY] = (operation == UPDATE) & F.col(KEY).isNull()
     unknown = {"tp_operacao": ~operation.isin(INSERT, UPDATE)}
-    judged = one_copy(judge(events, EVENTS, parents, required, operation=unknown), EVENTS.key)
-    if warehouse.has(LEDGER):
-        # Event ids rise with time, so this bound lets Parquet skip all of the ledger but its end.
-        recent = F.col(EVENTS.key) >= overall(events, F.min(EVENTS.key))
-        judged = without(judged, warehouse.read(LEDGER).where(recent).select(EVENTS.key))
-    return materialize(judged)
+    return judge(events, EVENTS, parents, required, operation=unknown)
 
 
 def _changes_nothing(warehouse: Warehouse, judged: DataFrame) -> bool:
@@ -119,7 +155,8 @@ def _changes_nothing(warehouse: Warehouse, judged: DataFrame) -> bool:
 
 
 def _enter(load: Load, events: DataFrame, action: str) -> None:
-    load.append(LEDGER, events.select(EVENTS.key, KEY, F.lit(action).alias("action")))
+    entry = [EVENTS.key, KEY, "tp_operacao", "id_lote", "vl_total_internacao"]
+    load.append(LEDGER, events.select(*entry, F.lit(action).alias("action")))
 
 
 def _set_aside(load: Load, judged: DataFrame) -> None:
@@ -134,14 +171,16 @@ def take_inserts(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFram
     """
     completed = with_synced_death_flag(with_defaults(inserts_of(accepted(judged))), outcomes)
     loaded_at = F.col("dt_recebimento").alias("dt_carga_etl")
-    rows = completed.select(EVENTS.key, *ADMISSION_COLUMNS, loaded_at)
+    rows = completed.select(EVENTS.key, "tp_operacao", "id_lote", *ADMISSION_COLUMNS, loaded_at)
     keyed = with_new_keys(load, rows, [EVENTS.key], ADMISSIONS)
     _enter(load, keyed, INSERTED)
     return keyed
 
 
-def take_updates(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Enters the sound updates in the ledger and returns the admissions they concern, corrected.
+def take_updates(
+    load: Load, judged: DataFrame, targets: DataFrame, outcomes: DataFrame
+) -> tuple[DataFrame, list[str]]:
+    """Enters the sound updates in the ledger. Returns their targets, corrected, and their folders.
 
     All updates of an admission so far are applied again, so a late one takes its place in the
     order. That is harmless for every column but the death flag, which can depend on the outcome
@@ -150,30 +189,32 @@ def take_updates(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFram
     updates = updates_of(accepted(judged)).select(EVENTS.key, KEY, *ADMISSION_COLUMNS, "ls_nulas")
     concerned = updates.select(KEY).distinct()
 
-    def of_concerned(name: str) -> DataFrame:
-        return load.read(name).join(small(concerned), KEY, "left_semi")
+    def of_concerned(rows: DataFrame) -> DataFrame:
+        return rows.join(small(concerned), KEY, "left_semi")
 
-    history, stored, kept = updates, of_concerned(ADMISSIONS.name), F.lit(None)
+    history, stored, kept = updates, of_concerned(targets), F.lit(None)
     if load.has(APPLIED_UPDATES):
         earlier = lookup(load.read(APPLIED_UPDATES), concerned, KEY, EVENTS.key, how="left_semi")
         history = history.unionByName(earlier)
-        stored, kept = stored.join(of_concerned(ORIGINAL_OUTCOMES), KEY, "left"), F.col("original")
+        stored = stored.join(of_concerned(load.read(ORIGINAL_OUTCOMES)), KEY, "left")
+        kept = F.col("original")
     original = F.coalesce(kept, F.struct("id_desfecho", "fl_obito"))
     restored = stored.select(
-        *ADMISSIONS.columns, original.alias("original"), kept.isNull().alias("first_time")
+        *ADMISSIONS.columns, "_file", original.alias("original"), kept.isNull().alias("first_time")
     ).withColumns({name: F.col("original")[name] for name in ("id_desfecho", "fl_obito")})
     corrected = materialize(apply_in_order(restored, history, outcomes))
 
     load.append(APPLIED_UPDATES, updates)
     load.append(ORIGINAL_OUTCOMES, corrected.where("first_time").select(KEY, "original"))
-    _enter(load, updates, UPDATED)
-    return corrected.select(ADMISSIONS.columns)
+    _enter(load, updates_of(accepted(judged)), UPDATED)
+    folders = load.store.folders_holding(ADMISSIONS.name, corrected)
+    return corrected.select(ADMISSIONS.columns), folders
 
 
 def update_counts(warehouse: Warehouse) -> DataFrame:
     """Per updated admission: its number of `updates_applied` and the `last_event` among them."""
     return (
-        _entries(warehouse, UPDATED)
+        ledger_entries(warehouse, UPDATED)
         .groupBy(KEY)
         .agg(F.count("*").alias("updates_applied"), F.max(EVENTS.key).alias("last_event"))
     )
@@ -181,10 +222,10 @@ def update_counts(warehouse: Warehouse) -> DataFrame:
 
 def registered_admissions(warehouse: Warehouse) -> DataFrame:
     """The stored admissions that came from inserts, each with its `id_evento`."""
-    entries = _entries(warehouse, INSERTED)
+    entries = ledger_entries(warehouse, INSERTED)
     recent = warehouse.admissions.where(F.col(KEY) >= overall(entries, F.min(KEY)))
     return recent.join(small(entries), KEY).select(EVENTS.key, *ADMISSIONS.columns)
 
 
-def _entries(warehouse: Warehouse, action: str) -> DataFrame:
-    return warehouse.read(LEDGER).where(F.col("action") == action).drop("action")
+def ledger_entries(warehouse: Warehouse, action: str) -> DataFrame:
+    return warehouse.read(LEDGER).where(F.col("action") == action).select(EVENTS.key, KEY)

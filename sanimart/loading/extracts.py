@@ -30,6 +30,9 @@ UNUSABLE_LINES = "rejected_combined_extract"
 LANDING = "landed_extract"
 DELIVERIES = "extract_deliveries"
 
+# Files land in folders by a hash of their name, so that a reissue rewrites few lines but its own.
+BUCKET_LINES, FEWEST_BUCKETS = 2_000_000, 16
+
 LINE = EXTRACT.key
 DELIVERY = ["ds_arquivo", "dt_recebimento"]
 
@@ -195,12 +198,13 @@ def land_deliveries(warehouse: Warehouse, lines: DataFrame, until: str) -> None:
     offered = lines.groupBy(DELIVERY).agg(F.count("*").alias("lines"), cost.alias("cost"))
     new = materialize(warehouse.unseen(DELIVERIES, offered, *DELIVERY))
     known = new.unionByName(warehouse.read(DELIVERIES)) if warehouse.has(DELIVERIES) else new
-    replacing = extracts.newest_deliveries(known).join(small(new), DELIVERY, "left_semi")
+    replacing = materialize(extracts.newest_deliveries(known).join(small(new), DELIVERY))
 
-    year = F.year("dt_recebimento")
+    landed = replacing.agg(F.sum("lines")).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("ds_arquivo"), F.lit(max(landed // BUCKET_LINES, FEWEST_BUCKETS)))
     with warehouse.load() as load:
-        load.drop_rows(LANDING, replacing.select("ds_arquivo"), year)
+        load.drop_rows(LANDING, replacing.select("ds_arquivo"), bucket)
         landing = lookup(lines, replacing, DELIVERY, spread_by=LINE, how="left_semi")
-        load.append(LANDING, landing.select(EXTRACT.columns), year)
+        load.append(LANDING, landing.select(EXTRACT.columns), bucket)
         load.append(DELIVERIES, new)
         load.record(LANDING, until)

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from sanimart.loading.code_lists import CODE_LISTS, with_code_keys
 from sanimart.loading.dates import DATE_KEYS, date_span, extend_calendar, with_calendar_keys
+from sanimart.loading.keys import keys_in_use
 from sanimart.loading.patients import with_age_band
 from sanimart.model import ADMISSIONS, PATIENTS, Table
+from sanimart.operators.joins import without
 from sanimart.plans.measures import admission_year
 from sanimart.sources import snowflake
-from sanimart.sources.scratch import materialize
-from sanimart.sources.store import Load
+from sanimart.sources.scratch import discarding_scratch, materialize
+from sanimart.sources.store import Load, key_counter
 from sanimart.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
 EVER_FOLDED = "corrections_folded"
+OUTDATED_FOLDERS = "folders_with_corrected_admissions"
 
 
 def digest(admissions: DataFrame) -> DataFrame:
@@ -48,9 +51,21 @@ def append_admissions(load: Load, rows: DataFrame) -> None:
     load.append(ADMISSIONS.name, stored, admission_year())
 
 
-def correct_admissions(load: Load, corrected: DataFrame) -> None:
-    """Lets readers see these rows in place of the stored ones, without rewriting any year yet."""
+@discarding_scratch()
+def add_missing_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Appends rows that bring their own keys, except those stored, rejected or archived before."""
+    with warehouse.load() as load:
+        missing = materialize(without(rows, keys_in_use(load, table)))
+        if not missing.isEmpty():
+            partition = admission_year() if table is ADMISSIONS else None
+            load.append(table.name, as_stored(load, table, missing), partition)
+            load.record(key_counter(table.name), None)
+
+
+def correct_admissions(load: Load, corrected: DataFrame, folders: list[str]) -> None:
+    """Lets readers see these rows in place of those in `folders`, without rewriting any yet."""
     load.upsert(PENDING_CORRECTIONS, as_stored(load, ADMISSIONS, corrected), [ADMISSIONS.key])
+    load.record(OUTDATED_FOLDERS, sorted({*(load.progress(OUTDATED_FOLDERS) or ()), *folders}))
 
 
 def fold_in_corrections(warehouse: Warehouse) -> None:
@@ -60,10 +75,18 @@ def fold_in_corrections(warehouse: Warehouse) -> None:
     """
     if not warehouse.has(PENDING_CORRECTIONS):
         return
+    corrected = warehouse.read(PENDING_CORRECTIONS)
+    name, keys, year = ADMISSIONS.name, corrected.select(ADMISSIONS.key), admission_year()
+    outdated = warehouse.progress(OUTDATED_FOLDERS)
     with warehouse.load() as load:
-        corrected = warehouse.read(PENDING_CORRECTIONS)
-        load.upsert(ADMISSIONS.name, corrected, [ADMISSIONS.key], admission_year())
+        if outdated is not None and set(outdated) <= set(warehouse.folders(name)):
+            load.rewrite_folders(name, outdated, lambda rows: without(rows, keys), year)
+        else:
+            # The table was compacted in the meantime, so the rows have to be looked for.
+            load.drop_rows(name, keys, year)
+        load.append(name, corrected, year)
         load.drop(PENDING_CORRECTIONS)
+        load.record(OUTDATED_FOLDERS, None)
         load.record(EVER_FOLDED, True)
 
 
@@ -72,8 +95,7 @@ def compact(warehouse: Warehouse, name: str) -> None:
     rows = warehouse.read(name)
     with warehouse.load() as load:
         if name == ADMISSIONS.name:
-            by_year = rows.withColumn("year", admission_year()).hint("rebalance", "year")
-            load.replace(name, by_year.drop("year"), admission_year())
+            load.replace(name, rows, admission_year())
         else:
             load.replace(name, rows.hint("rebalance"))
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
@@ -54,15 +54,13 @@ def _level(municipalities: DataFrame, codes: list[str], key: str) -> DataFrame:
 
 def stage_geography(load: Load, municipalities: DataFrame, created_at: datetime) -> None:
     """Splits sound rows of the flat list into the four tables. Municipalities keep their ids."""
-    health_codes = ["co_uf", "co_regiao_saude"]
     regions, states, health_regions = side_by_side(
         partial(_level, municipalities, ["co_regiao"], "id_regiao"),
         partial(_level, municipalities, ["co_uf"], "id_estado"),
-        partial(_level, municipalities, health_codes, "id_regiao_saude"),
+        partial(_level, municipalities, ["co_uf", "co_regiao_saude"], "id_regiao_saude"),
     )
     region_keys = small(regions.select("co_regiao", "id_regiao"))
     state_keys = small(states.select("co_uf", "id_estado"))
-    health_keys = small(health_regions.select(*health_codes, "id_regiao_saude"))
 
     load.replace(
         snowflake.REGIONS, regions.select("id_regiao", "co_regiao", "ds_regiao", "sg_regiao")
@@ -84,24 +82,41 @@ def stage_geography(load: Load, municipalities: DataFrame, created_at: datetime)
             "id_regiao_saude", "id_estado", "co_regiao_saude", "ds_regiao_saude", "ds_tipo_regiao"
         ),
     )
-    linked = municipalities.join(state_keys, "co_uf").join(health_keys, health_codes, "left")
-    load.replace(MUNICIPALITIES.name, _municipality_table(linked, created_at))
+    load.replace(MUNICIPALITIES.name, municipality_rows(load, municipalities, created_at))
 
 
-def _municipality_table(linked: DataFrame, created_at: datetime) -> DataFrame:
-    name = F.rtrim("ds_municipio")
-    return linked.select(
+def computed_columns() -> dict[str, Column]:
+    """What a stored municipality derives from its other columns."""
+    return {
+        "ds_municipio_upper": F.upper(F.rtrim("ds_municipio")),
+        "nu_densidade_demo": ratio(F.col("nu_populacao"), F.col("nu_area_km2")),
+    }
+
+
+def with_level_keys(load: Load, municipalities: DataFrame) -> DataFrame:
+    """Rows of the flat list with the keys of their state and health region, null if unknown."""
+    states = load.read(snowflake.STATES).select("co_uf", "id_estado")
+    within_state = ["id_estado", "co_regiao_saude"]
+    health_regions = load.read(snowflake.HEALTH_REGIONS).select(*within_state, "id_regiao_saude")
+    placed = municipalities.join(small(states), "co_uf", "left")
+    return placed.join(small(health_regions), within_state, "left")
+
+
+def municipality_rows(load: Load, municipalities: DataFrame, created_at: datetime) -> DataFrame:
+    """Rows of the flat list in the layout of the lowest of the four tables."""
+    rows = with_level_keys(load, municipalities).withColumns(computed_columns())
+    return rows.select(
         "id_municipio",
         "id_estado",
         "id_regiao_saude",
         "co_ibge_7",
         "co_ibge_6",
         "co_mun_res",
-        name.alias("ds_municipio"),
-        F.upper(name).alias("ds_municipio_upper"),
+        F.rtrim("ds_municipio").alias("ds_municipio"),
+        "ds_municipio_upper",
         "nu_populacao",
         "nu_area_km2",
-        ratio(F.col("nu_populacao"), F.col("nu_area_km2")).alias("nu_densidade_demo"),
+        "nu_densidade_demo",
         "fl_capital",
         moment(created_at).alias("dt_criacao"),
         moment(created_at).alias("dt_atualizacao"),

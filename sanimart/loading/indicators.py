@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from sanimart.functions.dates import moment
 from sanimart.functions.text import first_that_applies
 from sanimart.loading.facts import as_stored
+from sanimart.loading.keys import with_new_keys
 from sanimart.loading.validation import ParsedLines
-from sanimart.model import FIGURES, INVESTMENTS, SNAPSHOTS
-from sanimart.operators.numbering import highest_key, number_rows
+from sanimart.model import BANDS, FIGURES, INVESTMENTS, SNAPSHOTS, Table
 from sanimart.plans.figures import latest_revisions, read_figures, read_payments
 from sanimart.plans.snapshots import COVERAGE, INDICATORS, daily_snapshots, with_correct_band
 from sanimart.sources.readers import FileLayout
 from sanimart.sources.scratch import materialize
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import open_warehouse
 
 REJECTED_FIGURES = "rejected_figures"
 REJECTED_PAYMENTS = "rejected_payments"
+REJECTED_TOTALS = "rejected_investment_totals"
 
 SNAPSHOT_KEY = ["id_municipio", "dt_referencia"]
 BAND = "id_nivel_saneamento"
@@ -29,9 +31,16 @@ def _parse_figures(lines: DataFrame, municipalities: DataFrame) -> ParsedLines:
     return ParsedLines(read_figures(lines, municipalities), values)
 
 
-def _with_year_and_band(revisions: DataFrame, bands: DataFrame) -> DataFrame:
-    banded = with_correct_band(revisions, bands, BAND)
-    return banded.withColumn(STATED_YEAR, F.year("dt_referencia").cast("smallint"))
+def _published_snapshots(figures: ParsedLines) -> DataFrame:
+    revisions = latest_revisions(figures.sound)
+    return revisions.withColumn(STATED_YEAR, F.year("dt_referencia").cast("smallint"))
+
+
+def _load_in_full(load: Load, table: Table, rows: DataFrame) -> None:
+    """Replaces the table by the rows, which get new keys in the order of their natural key."""
+    load.drop(table.name)
+    keyed = with_new_keys(load, rows, table.natural_keys[0], table)
+    load.append(table.name, as_stored(load, table, keyed.to(table.schema)))
 
 
 def ingest_indicators(
@@ -43,13 +52,11 @@ def ingest_indicators(
     """
     feeds = SourceFolder(spark, source)
     figures = _parse_figures(feeds.read(FIGURES.name, layout), feeds.municipalities)
-    keyed = number_rows(latest_revisions(figures.sound), SNAPSHOT_KEY, SNAPSHOTS.key).rows
-    snapshots = _with_year_and_band(keyed, feeds.bands)
+    snapshots = with_correct_band(materialize(_published_snapshots(figures)), feeds.bands, BAND)
 
     warehouse = open_warehouse(spark, target)
     with warehouse.load() as load:
-        stamped = snapshots.withColumn("dt_carga_etl", moment(load.started_at))
-        load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, stamped.select(SNAPSHOTS.columns)))
+        _load_in_full(load, SNAPSHOTS, snapshots.withColumn("dt_carga_etl", moment(load.started_at)))
         load.replace(REJECTED_FIGURES, figures.faulty.distinct())
     return warehouse.snapshots.select(*SNAPSHOT_KEY, *INDICATORS, STATED_YEAR, BAND)
 
@@ -59,20 +66,22 @@ def upsert_indicators(
 ) -> DataFrame:
     """Merges published figures into the stored snapshots, and returns each with its `action`.
 
-    A figure overwrites the stored value and leaves the others. A snapshot whose sewage coverage
-    changes is banded anew. Stored snapshots that share a date reduce to that with the highest id.
+    A figure overwrites the stored value and leaves the others. Where there is a table of bands, a
+    snapshot whose sewage coverage changes is banded anew. Stored snapshots that share a date reduce
+    to that with the highest id.
     """
     feeds = SourceFolder(spark, source)
     warehouse = open_warehouse(spark, target, feeds)
     figures = _parse_figures(feeds.read(FIGURES.name, layout), warehouse.municipalities)
-    published = _with_year_and_band(latest_revisions(figures.sound), warehouse.bands)
+    published = _published_snapshots(figures)
+    if warehouse.holds(BANDS):
+        published = with_correct_band(published, warehouse.bands, BAND)
     merged = materialize(merge_snapshots(warehouse.snapshots, published))
 
     is_new = F.col("action") == "inserted"
-    last_key = highest_key(warehouse.snapshots, SNAPSHOTS.key)
-    new = number_rows(merged.where(is_new), SNAPSHOT_KEY, SNAPSHOTS.key, after=last_key).rows
     newly_rejected = warehouse.unseen(REJECTED_FIGURES, figures.faulty.distinct(), FIGURES.key)
     with warehouse.load() as load:
+        new = with_new_keys(load, merged.where(is_new), SNAPSHOT_KEY, SNAPSHOTS)
         stamped = new.withColumn("dt_carga_etl", moment(load.started_at))
         rows = merged.where(~is_new).unionByName(stamped)
         load.replace(SNAPSHOTS.name, as_stored(load, SNAPSHOTS, rows.select(SNAPSHOTS.columns)))
@@ -82,18 +91,18 @@ def upsert_indicators(
 
 def merge_snapshots(stored: DataFrame, published: DataFrame) -> DataFrame:
     """Stored and published snapshots as one row per municipality and date; new ones lack a key."""
-    figures = F.struct(*INDICATORS, BAND, STATED_YEAR)
-    incoming = published.select(*SNAPSHOT_KEY, figures.alias("new"))
+    incoming = published.select(*SNAPSHOT_KEY, F.struct("*").alias("new"))
     new, is_new = F.col("new"), F.col(SNAPSHOTS.key).isNull()
     values = {name: F.coalesce(new[name], name) for name in INDICATORS}
     changed = {name: ~value.eqNullSafe(F.col(name)) for name, value in values.items()}
     actions = {"inserted": is_new, "updated": F.greatest(*changed.values())}
     changes = {
         **values,
-        BAND: F.when(changed[COVERAGE], new[BAND]).otherwise(F.col(BAND)),
         STATED_YEAR: F.when(is_new, new[STATED_YEAR]).otherwise(F.col(STATED_YEAR)),
         "action": first_that_applies(actions, otherwise="unchanged"),
     }
+    if BAND in published.columns:
+        changes[BAND] = F.when(changed[COVERAGE], new[BAND]).otherwise(F.col(BAND))
     both = daily_snapshots(stored).join(incoming, SNAPSHOT_KEY, "full")
     return both.withColumns(changes).drop("new")
 
@@ -104,19 +113,20 @@ def ingest_investments(
     """Loads the investment table in full: payments totalled by municipality, date and kind.
 
     A line that was delivered twice counts once; two lines that merely look alike are two payments.
+    A total too large for the stored column is returned, but goes to `rejected_investment_totals`.
     """
     feeds = SourceFolder(spark, source)
     key = [*SNAPSHOT_KEY, "ds_tipo_investimento"]
     lines = read_payments(feeds.read(FIGURES.name, layout), feeds.municipalities)
     payments = ParsedLines(lines, [*key, "amount"])
-    totals = (
+    totals = materialize(
         payments.sound.distinct()
         .groupBy(key)
         .agg(F.sum("amount").alias("vl_investimento"), F.count("*").alias("payments"))
     )
-    keyed = number_rows(totals, key, INVESTMENTS.key).rows
+    fits = F.col("vl_investimento").try_cast(INVESTMENTS["vl_investimento"].type).isNotNull()
     with open_warehouse(spark, target).load() as load:
-        stored = as_stored(load, INVESTMENTS, keyed.select(INVESTMENTS.columns))
-        load.replace(INVESTMENTS.name, stored)
+        _load_in_full(load, INVESTMENTS, totals.where(fits))
         load.replace(REJECTED_PAYMENTS, payments.faulty.distinct())
-    return keyed.drop(INVESTMENTS.key)
+        load.replace(REJECTED_TOTALS, totals.where(~fits))
+    return totals

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sanimart.functions.dates import moment
 from sanimart.loading.corrections import with_synced_death_flag
 from sanimart.loading.facts import append_admissions, as_stored
+from sanimart.loading.geography import computed_columns, municipality_rows, with_level_keys
 from sanimart.loading.keys import with_new_keys
 from sanimart.loading.validation import BROKEN_RULES, accepted, judge, quarantine_of, rejected
 from sanimart.model import ADMISSIONS, DISEASES, MUNICIPALITIES, Table
@@ -15,6 +16,8 @@ from sanimart.operators.joins import lookup
 from sanimart.plans import rules
 from sanimart.sources.readers import with_declared_columns
 from sanimart.sources.scratch import discarding_scratch, materialize
+from sanimart.sources.snowflake import DISEASE_TABLES, disease_level
+from sanimart.sources.store import Load
 from sanimart.sources.warehouse import Warehouse
 
 
@@ -34,12 +37,11 @@ def insert_rows(
 
     If any row breaks a rule, nothing is written and `BrokenRules` is raised. With `set_aside`, such
     rows go to `rejected_<table>` and the others load. Unlike events, these rows have no identity,
-    so inserting them again adds them again, unless a natural key forbids it.
+    so inserting them again adds them again, unless a natural key forbids it. In a built warehouse,
+    a new municipality must lie in a known state and health region.
     """
-    if table in (MUNICIPALITIES, DISEASES):
-        raise ValueError(f"{table.name} is a hierarchy, and is loaded whole by its ingest job")
     with warehouse.load() as load:
-        judged = materialize(_judge_new(warehouse, table, _completed(rows, table, load.started_at)))
+        judged = materialize(_judge_new(load, table, _completed(rows, table, load.started_at)))
         if set_aside:
             unkeyed = rejected(judged).withColumn(table.key, F.lit(None).cast("bigint"))
             load.append(quarantine_of(table), unkeyed)
@@ -52,7 +54,20 @@ def insert_rows(
         if table is ADMISSIONS:
             append_admissions(load, with_synced_death_flag(keyed, warehouse.outcomes))
         else:
-            load.append(table.name, as_stored(load, table, keyed))
+            append_rows(load, table, keyed)
+
+
+def append_rows(load: Load, table: Table, rows: DataFrame) -> None:
+    """Appends sound, keyed rows in their declared layout, however the warehouse keeps the table."""
+    if table is DISEASES and load.store.splits(table):
+        for level, name in DISEASE_TABLES.items():
+            stamped = disease_level(rows, level).withColumn("dt_criacao", moment(load.started_at))
+            load.append(name, stamped)
+    elif load.store.splits(table):
+        load.append(table.name, municipality_rows(load, rows, load.started_at))
+    else:
+        computed = computed_columns() if table is MUNICIPALITIES else {}
+        load.append(table.name, as_stored(load, table, rows.withColumns(computed)))
 
 
 def _completed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
@@ -63,8 +78,9 @@ def _completed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     return materialize(with_declared_columns(ordered, table))
 
 
-def _judge_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+def _judge_new(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     """Judges rows by their types and the natural keys already stored, besides the usual rules."""
+    warehouse = load.store
     typed = {each.name: F.col(each.name).try_cast(each.type) for each in table.fields}
     unfit = {f"_unfit_{name}": F.col(name).isNotNull() & typed[name].isNull() for name in typed}
     marked = rows.withColumns(typed | unfit)
@@ -77,5 +93,11 @@ def _judge_new(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame
         taken[",".join(key)] = F.col(mark)
 
     mistyped = dict(zip(typed, map(F.col, unfit), strict=True))
-    judged = judge(marked, table, rules.parent_keys(table, warehouse), type=mistyped, taken=taken)
+    levels = {"tp_nivel": ~F.col("tp_nivel").isin(*DISEASE_TABLES)} if table is DISEASES else {}
+    if table is MUNICIPALITIES and warehouse.splits(table):
+        marked = with_level_keys(load, marked)
+        for code, key in (("co_uf", "id_estado"), ("co_regiao_saude", "id_regiao_saude")):
+            levels[code] = F.col(code).isNotNull() & F.col(key).isNull()
+    parents = rules.parent_keys(table, warehouse)
+    judged = judge(marked, table, parents, type=mistyped, taken=taken, level=levels)
     return judged.select(*table.columns, BROKEN_RULES)

@@ -6,29 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.loading.validation import quarantine_of
-from sanimart.model import ADMISSIONS, Table
+from sanimart.model import ADMISSIONS, DISEASES, Table
 from sanimart.operators.numbering import highest_key, number_rows
-from sanimart.sources.store import Load
+from sanimart.operators.reshaping import union_all
+from sanimart.sources.snowflake import DISEASE_COLUMNS, DISEASE_TABLES
+from sanimart.sources.store import Load, key_counter
 from sanimart.sources.tables import SourceFolder
 
 
 def with_new_keys(
     load: Load, rows: DataFrame, order_by: Sequence[str], *tables: Table
 ) -> DataFrame:
-    """The rows with each table's next keys. The load records the last, to spare later scans."""
+    """The rows with each table's next keys. Every load that gives out keys takes them here."""
     numbered, count = number_rows(rows, order_by, "_position")
     for table in tables:
-        counter = f"last_key:{table.name}"
-        last = load.progress(counter) or _highest_key_in_use(load, table)
+        last = last_key(load, table)
         numbered = numbered.withColumn(table.key, F.col("_position") + last)
-        load.record(counter, last + count)
+        load.record(key_counter(table.name), last + count)
     return numbered.drop("_position")
 
 
-def _highest_key_in_use(load: Load, table: Table) -> int:
-    """Rejected rows keep their keys, since they may be mended and loaded later."""
-    holders = filter(load.has, (table.name, quarantine_of(table)))
-    return max((highest_key(load.read(name), table.key) for name in holders), default=0)
+def last_key(load: Load, table: Table) -> int:
+    """The highest key in use. It is looked up once, and recorded to spare later scans.
+
+    Rejected and archived rows keep their keys, since they may come back.
+    """
+    counter = key_counter(table.name)
+    if load.progress(counter) is None:
+        keys = keys_in_use(load, table)
+        load.record(counter, highest_key(keys, table.key) if keys else 0)
+    return load.progress(counter)
+
+
+def keys_in_use(load: Load, table: Table) -> DataFrame | None:
+    """The keys of the table's live, rejected and archived rows; None if there is no such table."""
+    columns = dict.fromkeys((table.name, quarantine_of(table), archive_of(table)), table.key)
+    if table is DISEASES:
+        columns |= {name: DISEASE_COLUMNS[level][table.key] for level, name in DISEASE_TABLES.items()}
+    holders = [
+        load.read(name).select(F.col(column).alias(table.key))
+        for name, column in columns.items()
+        if load.has(name)
+    ]
+    return union_all(holders) if holders else None
+
+
+def archive_of(table: Table) -> str:
+    """The name of the table that keeps what has left a live one."""
+    return f"archived_{table.name}"
 
 
 def assign_keys(spark: SparkSession, source: str) -> DataFrame:

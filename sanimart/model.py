@@ -285,6 +285,20 @@ FIGURES = Table(
     ),
 )
 
+# Residents by age band. It stands outside the warehouse, and gives the denominators of rates.
+AGE_POPULATIONS = Table(
+    "populacao_etaria",
+    (
+        Field("id_populacao", "bigint", required=True),
+        Field("id_municipio", "bigint", required=True, parent=MUNICIPALITIES.name),
+        Field("nu_ano", "smallint", required=True),
+        Field("nu_idade_min", "smallint", required=True),
+        Field("nu_idade_max", "smallint", required=True),
+        Field("nu_populacao", "int", positive=True),
+    ),
+    natural_keys=(("id_municipio", "nu_ano", "nu_idade_min", "nu_idade_max"),),
+)
+
 # Parents come before their children.
 STORED_TABLES = (
     MUNICIPALITIES,
@@ -297,4 +311,5 @@ STORED_TABLES = (
     INVESTMENTS,
     ADMISSIONS,
 )
-TABLES = {table.name: table for table in (*STORED_TABLES, EVENTS, EXTRACT, FIGURES)}
+FEEDS = (EVENTS, EXTRACT, FIGURES)
+TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS, AGE_POPULATIONS)}

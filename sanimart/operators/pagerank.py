@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sanimart.operators.joins import lookup, small
 from sanimart.operators.reshaping import overall
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import Passes, materialize
 
 STEPS_PER_PASS = 8
 
@@ -28,11 +28,11 @@ def pagerank(
     links = small(materialize(_links(nodes, edges, damping)))
     scores = nodes.select("node", F.lit(1.0).alias("x0"))
     change_without_mixing = float("inf")
-    mixing = True
+    mixing, passes = True, Passes()
     while True:
         for step in range(STEPS_PER_PASS):
             scores = _step(scores, links, step)
-        scores = materialize(scores)
+        scores = passes.advance(scores)
         products, total_change, largest_change = _changes(scores)
         latest = F.col(f"x{STEPS_PER_PASS}")
         if largest_change <= tolerance:

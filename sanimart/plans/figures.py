@@ -14,12 +14,13 @@ from sanimart.plans.snapshots import COVERAGE, DEVELOPMENT, INCOME, POPULATION,
 
 # Published variable names and the snapshot columns they fill.
 SEWAGE_VARIABLE = "esgoto_tratado"
+POPULATION_VARIABLE = "populacao"
 VARIABLES = {
     SEWAGE_VARIABLE: COVERAGE,
     "agua_tratada": WATER,
     "renda_per_capita": INCOME,
     "idhm": DEVELOPMENT,
-    "populacao": POPULATION,
+    POPULATION_VARIABLE: POPULATION,
 }
 PAYMENT_VARIABLE = "investimento"
 

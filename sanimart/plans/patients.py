@@ -12,11 +12,18 @@ OLDEST_CHILD = 12
 
 
 def with_patient(
-    admissions: DataFrame, patients: DataFrame, *columns: str | Column, how: str = "left"
+    admissions: DataFrame,
+    patients: DataFrame,
+    *columns: str | Column,
+    how: str = "left",
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """The admissions with columns of their patient."""
+    """The admissions with columns of their patient.
+
+    If they are derived from a stored table, pass that as `among`: its hot keys are found only once.
+    """
     records = patients.select("id_paciente", *columns)
-    return lookup(admissions, records, "id_paciente", spread_by="id_internacao", how=how)
+    return lookup(admissions, records, "id_paciente", "id_internacao", how, keys_like=among)
 
 
 def is_child(oldest: int = OLDEST_CHILD) -> Column:

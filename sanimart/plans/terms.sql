@@ -217,4 +217,80 @@ updated_admission AS (
     )
     SELECT * FROM replay
     QUALIFY updates_applied = max(updates_applied) OVER (PARTITION BY id_internacao)
+),
+-- The rows of each table that a build loads.
+loaded_municipality AS (
+    SELECT * FROM dim_municipio m
+    WHERE (nu_populacao > 0 AND nu_area_km2 > 0 AND length(rtrim(ds_municipio, ' ')) <= 100) IS NOT false
+      AND NOT EXISTS (
+          SELECT 1 FROM dim_municipio o
+          WHERE o.id_municipio < m.id_municipio
+            AND (o.co_ibge_7 = m.co_ibge_7 OR o.co_ibge_6 = m.co_ibge_6 OR o.co_mun_res = m.co_mun_res)
+      )
+),
+sound_disease AS (
+    SELECT * FROM dim_cid10
+    QUALIFY id_cid = min(id_cid) OVER (PARTITION BY tp_nivel, co_cid)
+        AND (length(rtrim(co_cid, ' ')) <= 8 AND length(rtrim(ds_cid, ' ')) <= 400
+             AND length(rtrim(ds_abreviada, ' ')) <= 100 AND length(rtrim(co_cid_inicio, ' ')) <= 3
+             AND length(rtrim(co_cid_fim, ' ')) <= 3) IS NOT false
+),
+loaded_disease AS (
+    WITH RECURSIVE rooted AS (
+        SELECT * FROM sound_disease WHERE id_pai IS NULL
+        UNION ALL
+        SELECT child.* FROM sound_disease child JOIN rooted ON child.id_pai = rooted.id_cid
+    )
+    SELECT * FROM rooted
+),
+loaded_band AS (
+    SELECT * FROM dim_nivel_saneamento
+    QUALIFY id_nivel_saneamento = min(id_nivel_saneamento) OVER (PARTITION BY ds_nivel)
+        AND (nu_perc_min >= 0 AND nu_perc_max <= 100 AND length(rtrim(ds_nivel, ' ')) <= 30
+             AND length(rtrim(co_cor_hex, ' ')) <= 7) IS NOT false
+),
+loaded_outcome AS (
+    SELECT * FROM dim_desfecho_internacao
+    QUALIFY id_desfecho = min(id_desfecho) OVER (PARTITION BY co_desfecho)
+        AND (fl_obito::INTEGER + fl_alta::INTEGER + fl_transferencia::INTEGER <= 1
+             AND length(rtrim(ds_desfecho, ' ')) <= 60) IS NOT false
+),
+loaded_patient AS (
+    SELECT * FROM dim_paciente
+    WHERE (nu_idade_anos >= 0 AND upper(rtrim(ds_sexo, ' ')) IN ('M', 'F', 'I')
+           AND length(rtrim(ds_raca_cor, ' ')) <= 30
+           AND length(rtrim(ds_escolaridade, ' ')) <= 50) IS NOT false
+),
+loaded_facility AS (
+    SELECT * FROM dim_estabelecimento_saude
+    QUALIFY id_estabelecimento = min(id_estabelecimento) OVER (PARTITION BY co_cnes)
+        AND (id_municipio IS NULL OR id_municipio IN (SELECT id_municipio FROM loaded_municipality))
+        AND (length(rtrim(ds_estabelecimento, ' ')) <= 200 AND length(rtrim(ds_natureza_juridica, ' ')) <= 80
+             AND length(rtrim(ds_tipo_unidade, ' ')) <= 80) IS NOT false
+),
+loaded_snapshot AS (
+    SELECT * FROM fato_indicadores_sociais
+    QUALIFY id_indicador = min(id_indicador) OVER (PARTITION BY id_municipio, dt_referencia)
+        AND id_municipio IN (SELECT id_municipio FROM loaded_municipality)
+        AND (id_nivel_saneamento IS NULL OR id_nivel_saneamento IN (SELECT id_nivel_saneamento FROM loaded_band))
+        AND (nu_perc_esgoto_tratado BETWEEN 0 AND 100 AND nu_perc_agua_tratada BETWEEN 0 AND 100
+             AND nu_idhm BETWEEN 0 AND 1 AND nu_populacao > 0
+             AND ds_ano_referencia BETWEEN 2000 AND 2030) IS NOT false
+),
+loaded_investment AS (
+    SELECT * FROM dim_investimento_infraestrutura
+    QUALIFY id_investimento
+            = min(id_investimento) OVER (PARTITION BY id_municipio, dt_referencia, ds_tipo_investimento)
+        AND id_municipio IN (SELECT id_municipio FROM loaded_municipality)
+        AND vl_investimento >= 0 AND length(rtrim(ds_tipo_investimento, ' ')) <= 80
+),
+loaded_admission AS (
+    SELECT * FROM fato_internacoes
+    WHERE id_municipio IN (SELECT id_municipio FROM loaded_municipality)
+      AND (id_cid10_categoria IS NULL OR id_cid10_categoria IN (SELECT id_cid FROM loaded_disease))
+      AND (id_paciente IS NULL OR id_paciente IN (SELECT id_paciente FROM loaded_patient))
+      AND (id_estabelecimento IS NULL OR id_estabelecimento IN (SELECT id_estabelecimento FROM loaded_facility))
+      AND (id_desfecho IS NULL OR id_desfecho IN (SELECT id_desfecho FROM loaded_outcome))
+      AND (vl_total_internacao >= 0 AND nu_dias_permanencia >= 0 AND nu_dias_uti >= 0
+           AND length(rtrim(co_aih, ' ')) <= 13 AND length(rtrim(ds_competencia, ' ')) <= 6) IS NOT false
 )

@@ -10,6 +10,7 @@ from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import municipality_year_totals
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, with_correct_band
 from sanimart.quality.findings import findings
+from sanimart.sources.scratch import materialize
 from sanimart.sources.warehouse import open_tables
 
 BILLING_MONTH = "[0-9]{4}(0[1-9]|1[0-2])"
@@ -41,7 +42,7 @@ def _admission_warnings(admissions: DataFrame) -> DataFrame:
 
 
 def _admissions_after_death(admissions: DataFrame) -> DataFrame:
-    deaths = _first_two_deaths(admissions)
+    deaths = materialize(_first_two_deaths(admissions))
     rows = lookup(admissions, deaths, "id_paciente", spread_by=ADMISSIONS.key, how="inner")
     is_first_death = F.col(ADMISSIONS.key) == F.col("first_death_id")
     other_death = F.when(is_first_death, F.col("second_death")).otherwise(F.col("first_death"))

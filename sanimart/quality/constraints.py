@@ -3,24 +3,48 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanimart.functions.numbers import varies
 from sanimart.functions.text import all_that_apply, trimmed
 from sanimart.model import (
     ADMISSION_FIELDS,
     ADMISSIONS,
+    CATEGORY,
+    CHAPTER,
+    DISEASES,
     EVENTS,
     EXTRACT,
     FIGURES,
+    GROUP,
+    MUNICIPALITIES,
     RAW_ADMISSION_FIELDS,
     STORED_TABLES,
+    TABLES,
     UPDATE,
     Table,
 )
-from sanimart.operators.joins import lookup
+from sanimart.operators.joins import is_small, lookup, small
 from sanimart.operators.reshaping import union_all
 from sanimart.plans import extracts, rules
 from sanimart.quality.findings import findings
+from sanimart.sources import snowflake
+from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import open_tables
+from sanimart.sources.warehouse import Warehouse, open_tables
+
+# The longest texts that the published layout takes, where loads apply no limit or a wider one.
+CODE_LENGTHS = {"co_procedimento": 10, "co_tipo_leito": 10}
+PLACE_LENGTHS = {
+    "ds_regiao_saude": 150,
+    "ds_tipo_regiao": 50,
+    "ds_estado": 50,
+    "ds_regiao": 20,
+    "sg_uf": 2,
+    "sg_regiao": 2,
+}
+DISEASE_LENGTHS = {
+    "co_cid": {CHAPTER: 4, GROUP: 8, CATEGORY: 3},
+    "ds_cid": {CHAPTER: 200, GROUP: 300, CATEGORY: 400},
+}
 
 
 def check_types(spark: SparkSession, source: str) -> DataFrame:
@@ -103,6 +127,8 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def _rows_sharing(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFrame:
     repeated = rules.repeated_values(rows, key, table.key)
+    if not is_small(rows):
+        repeated = materialize(repeated)
     return lookup(rows, repeated, key, spread_by=table.key, how="inner").select(
         F.lit(table.name).alias("table_name"),
         F.lit(",".join(key)).alias("rule"),
@@ -112,26 +138,36 @@ def _rows_sharing(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFr
     )
 
 
-def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Links in the stored tables and the event feed that point at no row. Null links pass."""
-    tables = SourceFolder(spark, source)
-    stored = [
-        _orphans(tables.declared(table), table, parents)
-        for table in STORED_TABLES
-        if (parents := rules.parent_keys(table, tables))
-    ]
-    target = F.when(F.col("tp_operacao") == UPDATE, F.col(ADMISSIONS.key))
-    event_parents = rules.parent_keys(EVENTS, tables)
-    event_parents[ADMISSIONS.key] = tables.admissions.select(ADMISSIONS.key)
-    incoming = _orphans(tables.events.withColumn(ADMISSIONS.key, target), EVENTS, event_parents)
-    return union_all([*stored, incoming.distinct()])
+def check_foreign_keys(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """Links in the stored tables, and in the event feed if there is one, that point at no row.
 
-
-def _orphans(rows: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
-    checked, breaches = rules.check_links(rows, table.key, parents)
+    Null links pass. In a built warehouse the links to the derived tables are checked as well.
+    """
+    tables = open_tables(spark, source)
+    is_built = isinstance(tables, Warehouse) and tables.has(snowflake.AGE_BANDS)
+    links = {table.name: rules.parent_keys(table, tables) for table in STORED_TABLES}
+    rows = {table.name: tables.declared(table) for table in STORED_TABLES}
+    for name, derived in snowflake.LINKS.items() if is_built else ():
+        rows[name] = tables.current(name)
+        for column, parent in zip(derived, map(tables.read, derived.values()), strict=True):
+            links.setdefault(name, {})[column] = parent.select(parent.columns[0])
+    found = [_orphans(rows[name], name, parents) for name, parents in links.items() if parents]
+
+    if tables.holds(EVENTS):
+        target = F.when(F.col("tp_operacao") == UPDATE, F.col(ADMISSIONS.key))
+        parents = rules.parent_keys(EVENTS, tables)
+        parents[ADMISSIONS.key] = tables.admissions.select(ADMISSIONS.key)
+        events = tables.events.withColumn(ADMISSIONS.key, target)
+        found.append(_orphans(events, EVENTS.name, parents).distinct())
+    return union_all(found)
+
+
+def _orphans(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    key = TABLES[table].key if table in TABLES else rows.columns[0]
+    checked, breaches = rules.check_links(rows, key, parents)
     return checked.withColumn("column_name", F.explode(all_that_apply(breaches))).select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_key"),
+        F.lit(table).alias("table_name"),
+        F.col(key).alias("row_key"),
         "column_name",
         _for_named_column({name: F.col(name) for name in parents}).alias("missing_id"),
     )
@@ -145,3 +181,47 @@ def check_value_rules(spark: SparkSession, source: str) -> DataFrame:
         for table in STORED_TABLES
         if (breaches := rules.value_breaches(table))
     )
+
+
+def check_lengths_and_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Warns of overlong texts, incomplete disease rows, and abbreviations that places share.
+
+    `problem` is 'length', 'missing' or 'shared'. Trailing spaces don't count, and nothing is
+    rejected: loads apply only the limits in `sanimart.model`.
+    """
+    tables = open_tables(spark, source)
+    level = F.col("tp_nivel")
+    by_level = {
+        name: F.coalesce(*(F.when(level == each, limit) for each, limit in limits.items()))
+        for name, limits in DISEASE_LENGTHS.items()
+    }
+    needed = dict.fromkeys(("co_cid_inicio", "co_cid_fim"), level.isin(CHAPTER, GROUP))
+    needed["ds_abreviada"] = level == CATEGORY
+    missing = {name: applies & F.col(name).isNull() for name, applies in needed.items()}
+
+    places, shared = tables.municipalities, {}
+    for name, code in (("sg_uf", "co_uf"), ("sg_regiao", "co_regiao")):
+        uses = tables.municipalities.groupBy(name).agg(varies(F.col(code)).alias(f"_shared_{name}"))
+        places, shared[name] = places.join(small(uses), name, "left"), F.col(f"_shared_{name}")
+
+    found = [
+        _warnings(tables.admissions, ADMISSIONS, CODE_LENGTHS),
+        _warnings(places, MUNICIPALITIES, PLACE_LENGTHS, shared=shared),
+        _warnings(tables.diseases, DISEASES, by_level, missing=missing),
+    ]
+    if tables.holds(EVENTS):
+        found.append(_warnings(tables.events, EVENTS, CODE_LENGTHS).distinct())
+    return union_all(found)
+
+
+def _warnings(
+    rows: DataFrame, table: Table, limits: dict[str, int | Column], **others: rules.Breaches
+) -> DataFrame:
+    too_long = {name: F.length(F.rtrim(name)) > limit for name, limit in limits.items()}
+    breaches = rules.named(length=rules.length_breaches(table) | too_long, **others)
+    return findings(rows, table, breaches).select(
+        "table_name",
+        "row_key",
+        F.substring_index("rule", ":", -1).alias("column_name"),
+        F.substring_index("rule", ":", 1).alias("problem"),
+    )

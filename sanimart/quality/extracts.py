@@ -19,7 +19,7 @@ from sanimart.operators.reshaping import union_all
 from sanimart.plans import extracts
 from sanimart.plans.diseases import place_codes
 from sanimart.plans.geography import match_municipality, with_municipality
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import Passes, materialize
 from sanimart.sources.tables import SourceFolder
 
 # Lines without an authorisation number describe the same case if they agree in all of these.
@@ -109,19 +109,20 @@ def link_duplicate_records(spark: SparkSession, source: str) -> DataFrame:
     any length. Lines are never paired: each attaches to a number, and only numbers that share
     traits form a graph, which is far smaller than the extract.
     """
-    lines = materialize(_linking_keys(SourceFolder(spark, source).extract))
+    passes = Passes()
+    lines = passes.advance(_linking_keys(SourceFolder(spark, source).extract))
     has_traits = F.col("traits").isNotNull()
     anchors = (
         lines.where(has_traits)
         .groupBy("traits")
         .agg(F.min("number").alias("anchor_number"), F.min("id_linha").alias("anchor_line"))
     )
-    anchored = materialize(lookup(lines, anchors, "traits", spread_by="id_linha").drop("traits"))
+    anchored = passes.advance(lookup(lines, anchors, "traits", spread_by="id_linha").drop("traits"))
 
     edges = anchored.selectExpr("number AS left", "anchor_number AS right")
     components = connected_components(edges)
     on_nodes = anchored.withColumn("node", F.coalesce("number", "anchor_number"))
-    clustered = materialize(
+    clustered = passes.advance(
         lookup(on_nodes, components, "node", spread_by="id_linha").select(
             "id_linha",
             "ds_fonte",

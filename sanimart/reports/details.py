@@ -94,12 +94,13 @@ def export_study_period(
     """Exports the study years' target-disease admissions as text files, and reads them back.
 
     Each run writes a new folder with a subfolder per year. It takes the place of the earlier export
-    once it is complete: `Warehouse.progress("study_export")` names the current folder.
+    once it is complete: `Warehouse.export("study_export")` names the current folder, and
+    `Warehouse.superseded_folders()` the earlier ones.
     """
     tables = open_tables(spark, source)
     rows = tables.admissions.where(in_study_period(last_year, years))
     rows = in_code_range(rows, tables.diseases, FIRST_TARGET_CODE, LAST_TARGET_CODE)
-    rows = with_patient(rows, tables.patients, "nu_idade_anos", "ds_sexo")
+    rows = with_patient(rows, tables.patients, "nu_idade_anos", "ds_sexo", among=tables.admissions)
     residence = ("co_ibge_7", "ds_municipio", "sg_uf")
     rows = with_municipality(rows, tables.municipalities, *residence, how="left")
     export = rows.selectExpr(
@@ -118,7 +119,6 @@ def export_study_period(
     )
 
     with open_warehouse(spark, target).load() as load:
-        folder = load.new_folder(STUDY_EXPORT)
+        folder = load.export_folder(STUDY_EXPORT)
         write_text(export.withColumn("year", F.year("admitted_on")), folder, "year")
-        load.record(STUDY_EXPORT, folder)
     return text_reader(spark).schema(export.schema).csv(folder, lineSep="\n").drop("year")

@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
-from sanimart.model import ADMISSIONS
 from sanimart.operators.joins import small
-from sanimart.operators.numbering import highest_key
-from sanimart.operators.reshaping import union_all
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_year
@@ -19,9 +16,7 @@ from sanimart.sources.tables import Tables
 from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 
 REPORT = "mortality_report"
-COUNTED_DEATHS = "mortality_report_deaths"
 REPORT_KEY = ["ds_municipio", "ds_nivel"]
-KEY = ADMISSIONS.key
 
 
 def chronic_deaths(tables: Tables) -> DataFrame:
@@ -36,16 +31,15 @@ def chronic_deaths_by_sanitation(spark: SparkSession, source: str | Tables) -> D
     municipalities that share a name share rows. `chronic_deaths_aligned` counts each death once.
     """
     tables = open_tables(spark, source)
-    deaths = chronic_deaths(tables).groupBy("id_municipio").agg(F.count("*").alias("deaths"))
-    return _deaths_times_snapshots(deaths, tables.snapshots, tables)
+    return _deaths_times_snapshots(chronic_deaths(tables), tables.snapshots, tables)
 
 
 def _deaths_times_snapshots(deaths: DataFrame, snapshots: DataFrame, tables: Tables) -> DataFrame:
     """Counts the pairs of a death and a snapshot from deaths per municipality, forming none."""
     banded = with_band_label(snapshots.select("id_municipio", "id_nivel_saneamento"), tables.bands)
     named = with_municipality(banded, tables.municipalities, "ds_municipio")
-    paired = deaths.join(small(named), "id_municipio")
-    return paired.groupBy(REPORT_KEY).agg(F.sum("deaths").alias("total_obitos"))
+    paired = deaths.groupBy("id_municipio").count().join(small(named), "id_municipio")
+    return paired.groupBy(REPORT_KEY).agg(F.sum("count").alias("total_obitos"))
 
 
 def chronic_deaths_aligned(spark: SparkSession, source: str) -> DataFrame:
@@ -102,22 +96,12 @@ def _loaded_before(cutoff: str | None) -> Column:
 
 
 def refresh_stored_report(warehouse: Warehouse, tables: Tables, cutoff: str | None = None) -> None:
-    """Adds what was loaded before `cutoff`, and isn't counted yet, to the stored report.
+    """Stores the report over all that was loaded before `cutoff`.
 
-    Deaths per municipality are stored beside the report, so only new admissions are counted and a
-    new snapshot still pairs with old deaths. An admission is new if its key is above those seen so
-    far or the last cutoff held it back. Corrections to counted admissions need a new target.
+    Deaths are counted afresh, in one scan of a few columns with the flag pushed down. So late
+    admissions count whatever their keys, and so do corrections to those counted before.
     """
-    done = warehouse.progress(REPORT)
-    new = chronic_deaths(tables).where(_loaded_before(cutoff)).withColumn("deaths", F.lit(1))
-    if done:
-        new = new.where((F.col(KEY) > done["last_key"]) | ~_loaded_before(done["cutoff"]))
-        new = union_all([new, warehouse.read(COUNTED_DEATHS)])
-    counted = materialize(
-        new.groupBy("id_municipio").agg(F.sum("deaths").alias("deaths"), F.max(KEY).alias(KEY))
-    )
-    snapshots = tables.snapshots.where(_loaded_before(cutoff))
+    loaded = _loaded_before(cutoff)
+    deaths = chronic_deaths(tables).where(loaded)
     with warehouse.load() as load:
-        load.replace(COUNTED_DEATHS, counted)
-        load.replace(REPORT, _deaths_times_snapshots(counted, snapshots, tables))
-        load.record(REPORT, {"last_key": highest_key(counted, KEY), "cutoff": cutoff})
+        load.replace(REPORT, _deaths_times_snapshots(deaths, tables.snapshots.where(loaded), tables))

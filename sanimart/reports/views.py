@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import moment
+from sanimart.loading.facts import add_missing_rows, append_admissions
 from sanimart.model import ADMISSIONS
 from sanimart.operators.reshaping import union_all
-from sanimart.plans.measures import admission_year
 from sanimart.reports.load_control import monthly_load_control
 from sanimart.reports.mortality import chronic_deaths_by_sanitation
-from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse, open_warehouse
+from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 
 # Each view's name, with its report and the column that holds its counts.
 VIEWS = {
@@ -38,26 +37,30 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def named_views(
-    spark: SparkSession, source: str, cutoff: datetime = datetime(2025, 1, 1)
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
-    """What SQL users see in each view before and after the loads since `cutoff`.
+    """Names the target's views, loads the admissions it lacks, and sizes each view before and after.
 
-    From a folder of source files, it stores the admissions loaded before the cutoff in a trial
-    warehouse, registers the views, appends the other admissions, and asks each view for its rows
-    and total at both stages.
+    A target that has no admissions yet starts with those that the source loaded before `cutoff`.
     """
-    tables = SourceFolder(spark, source)
-    warehouse = open_warehouse(spark, None, tables)
-    is_early = F.col("dt_carga_etl") < moment(cutoff)
-
-    with warehouse.load() as load:
-        load.replace(ADMISSIONS.name, tables.admissions.where(is_early), admission_year())
+    tables, warehouse = open_tables(spark, source), open_warehouse(spark, target)
+    is_early = (F.col("dt_carga_etl") < moment(cutoff)).eqNullSafe(True)
+    is_new = not warehouse.holds(ADMISSIONS)
+    if is_new:
+        with warehouse.load() as load:
+            append_admissions(load, tables.admissions.where(is_early))
+    warehouse = open_warehouse(spark, warehouse.root, tables)
     register_views(warehouse)
     before = _view_sizes(spark, "before")
 
-    others = tables.admissions.where(~is_early | F.col("dt_carga_etl").isNull())
-    with warehouse.load() as load:
-        load.append(ADMISSIONS.name, others, admission_year())
+    if is_new:
+        with warehouse.load() as load:
+            append_admissions(load, tables.admissions.where(~is_early))
+    else:
+        add_missing_rows(warehouse, ADMISSIONS, tables.admissions)
     return before.unionByName(_view_sizes(spark, "after"))
 
 

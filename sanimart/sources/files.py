@@ -41,6 +41,11 @@ class Files:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob; none if it is absent."""
         system, location = self._locate(folder)

@@ -17,13 +17,15 @@ ROWS_PER_TEXT_FILE = 2_000_000
 class FileLayout:
     """How a publisher lays its files out.
 
-    `columns` maps a declared column to its name in the files, where the two differ. `separator`
-    and `encoding` concern delimited text only.
+    `columns` maps a declared column to its name in the files, where the two differ. The rest
+    concerns delimited text only. Say `single_line` if no field holds a line break: a large file is
+    then split among many tasks, where otherwise one task has to read it.
     """
 
     columns: Mapping[str, str] = field(default_factory=dict)
     separator: str = ";"
     encoding: str = "UTF-8"
+    single_line: bool = False
 
     def text_options(self) -> dict[str, str | bool]:
         return {
@@ -43,7 +45,10 @@ def text_reader(spark: SparkSession, layout: FileLayout = STANDARD_LAYOUT) -> Da
     """A strict reader of delimited text: an empty field is null, and `""` is empty text."""
     # Spark reads `""` as null too, unless null is spelled like nothing in the file.
     return spark.read.options(
-        **layout.text_options(), multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        **layout.text_options(),
+        multiLine=not layout.single_line,
+        nullValue=uuid.uuid4().hex,
+        mode="FAILFAST",
     )
 
 
@@ -55,27 +60,33 @@ def write_text(rows: DataFrame, folder: str, partition_by: str) -> None:
 
 
 def read_file(
-    spark: SparkSession, path: str, table: Table, layout: FileLayout | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    layout: FileLayout | None = None,
+    only: list[str] | None = None,
 ) -> DataFrame:
     """A file or folder with the table's declared columns and types; `*.csv` is delimited text.
 
     In text, and in Parquet read with a layout, columns are found by name. An absent column takes
-    its declared default, or null; an absent required column is an error.
+    its declared default, or null; an absent required column is an error. `only` names the files
+    of a folder to read, if not all.
     """
     is_text = path.rstrip("/").endswith(".csv")
+    paths = only or [path]
     if not is_text and layout is None:
-        return spark.read.schema(table.ddl).parquet(path)
+        return spark.read.schema(table.ddl).parquet(*paths)
 
     layout = layout or STANDARD_LAYOUT
     reader = text_reader(spark, layout).format("csv") if is_text else spark.read.format("parquet")
     declared = {layout.columns.get(each.name, each.name): each for each in table.fields}
-    present = reader.load(path).columns
+    present = reader.load(paths).columns
     lacking = [name for name, each in declared.items() if each.required and name not in present]
     if lacking:
         raise ValueError(f"{path} lacks required columns: {', '.join(lacking)}")
 
     types = {name: declared[name].type if name in declared else "string" for name in present}
-    rows = reader.schema(", ".join(f"`{name}` {types[name]}" for name in present)).load(path)
+    rows = reader.schema(", ".join(f"`{name}` {types[name]}" for name in present)).load(paths)
     found = [F.col(f"`{name}`").alias(declared[name].name) for name in present if name in declared]
     return with_declared_columns(rows.select(found), table)
 

@@ -22,6 +22,22 @@ DISEASE_TABLES = {
     model.CATEGORY: "dim_cid10_categoria",
 }
 
+# The links that only this layout has: for each table, its link columns and their parent tables.
+LINKS = {
+    STATES: {"id_regiao": REGIONS},
+    HEALTH_REGIONS: {"id_estado": STATES},
+    model.MUNICIPALITIES.name: {"id_estado": STATES, "id_regiao_saude": HEALTH_REGIONS},
+    model.PATIENTS.name: {"id_faixa_etaria": AGE_BANDS},
+    model.SNAPSHOTS.name: {"id_tempo": CALENDAR},
+    model.INVESTMENTS.name: {"id_tempo": CALENDAR},
+    model.ADMISSIONS.name: {
+        "id_tempo_internacao": CALENDAR,
+        "id_tempo_alta": CALENDAR,
+        "id_procedimento": PROCEDURES,
+        "id_tipo_leito": BED_TYPES,
+    },
+}
+
 # For each level, the column of its table that holds a column of the flat disease list.
 DISEASE_COLUMNS = {
     model.CHAPTER: {

@@ -8,7 +8,7 @@ ever overwritten or removed. One writer at a time is expected; a second one fail
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from datetime import UTC, datetime
@@ -30,6 +30,16 @@ EMPTY = {"tables": {}, "progress": {}}
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def key_counter(table: str) -> str:
+    """The entry of progress that holds the table's last key. It goes when the table is replaced."""
+    return f"last_key:{table}"
+
+
+def _folders_in(manifest: dict) -> set[str]:
+    of_tables = (folder for table in manifest["tables"].values() for folder in table["folders"])
+    return {*of_tables, *manifest.get("exports", {}).values()}
+
+
 class TableStore:
     """The published tables under one root folder, as of the latest load."""
 
@@ -63,6 +73,10 @@ class TableStore:
         """What the job last recorded with `Load.record`, or None."""
         return self._manifest["progress"].get(job)
 
+    def export(self, name: str) -> str:
+        """The folder of the latest complete export of that name."""
+        return self._manifest["exports"][name]
+
     def folders(self, name: str) -> list[str]:
         """Where the table's current Parquet files are."""
         if not self.has(name):
@@ -78,9 +92,17 @@ class TableStore:
         """The rows whose key the table doesn't hold yet."""
         return without(rows, self.read(name).select(*key)) if self.has(name) else rows
 
-    def folders_holding(self, name: str, wanted: Transform) -> list[str]:
-        """The table's folders that hold any of the rows which `wanted` selects."""
-        located = wanted(self.read(name).withColumn("_file", F.col("_metadata.file_path")))
+    def read_parts(self, name: str, values: Collection) -> DataFrame:
+        """The table's folders that were written for any of these values of `partition`."""
+        endings = tuple(f"/{PARTITION}={value}" for value in values)
+        return self.read(name, [each for each in self.folders(name) if each.endswith(endings)])
+
+    def located(self, name: str) -> DataFrame:
+        """The table with the `_file` of each row."""
+        return self.read(name).withColumn("_file", F.col("_metadata.file_path"))
+
+    def folders_holding(self, name: str, located: DataFrame) -> list[str]:
+        """The table's folders that hold any of these `located` rows."""
         one_file_per_folder = (
             located.select("_file")
             .distinct()
@@ -95,18 +117,13 @@ class TableStore:
         ]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of this store that earlier loads published and no table uses any more.
+        """Folders of this store that earlier loads published, and no table or export uses now.
 
         They are only listed. Clearing them is up to the owner, once no reader is left on them.
         """
-        published = {
-            folder
-            for manifest in self._manifests(self._manifest_names())
-            for table in manifest["tables"].values()
-            for folder in table["folders"]
-            if folder.startswith(f"{self.root}/")
-        }
-        return sorted(published.difference(*map(self.folders, self.table_names)))
+        manifests = self._manifests(self._manifest_names())
+        unused = set().union(*map(_folders_in, manifests)) - _folders_in(self._manifest)
+        return sorted(folder for folder in unused if folder.startswith(f"{self.root}/"))
 
     def after_each_load(self, listener: Callable[[], None]) -> None:
         self._listeners.append(listener)
@@ -161,6 +178,12 @@ class Load:
         """Keeps a small JSON value that is published with this load's rows."""
         self._manifest["progress"][job] = progress
 
+    def export_folder(self, name: str) -> str:
+        """A new folder for files that are no table. It supersedes the last one of that name."""
+        folder = self.new_folder(name)
+        self._manifest.setdefault("exports", {})[name] = folder
+        return folder
+
     def attach(self, name: str, folders: list[str], schema: StructType) -> None:
         """Makes a table of existing Parquet files, which are neither copied nor ever changed."""
         self._tables[name] = {"schema": schema.toNullable().toDDL(), "folders": folders}
@@ -169,6 +192,7 @@ class Load:
         """Takes the table off the manifest. Its files stay."""
         self._tables.pop(name, None)
         self._unwritten.pop(name, None)
+        self._manifest["progress"].pop(key_counter(name), None)
 
     def replace(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         self.drop(name)
@@ -176,6 +200,12 @@ class Load:
 
     def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> None:
         """Adds rows, taking the table's columns from them by name; the first rows define these."""
+        if partition is not None:
+            # Otherwise every task would write a small file into every folder.
+            rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).drop(PARTITION)
+        self._add(name, rows, partition)
+
+    def _add(self, name: str, rows: DataFrame, partition: Column | None) -> None:
         with self._appending:
             if self.has(name):
                 rows = rows.to(StructType.fromDDL(self._tables[name]["schema"]))
@@ -189,11 +219,18 @@ class Load:
         self, name: str, affected: Transform, change: Transform, partition: Column | None = None
     ) -> None:
         """Passes the published folders that hold an `affected` row through `change`."""
-        touched = self.store.folders_holding(name, affected) if self.store.has(name) else []
-        for folder in touched:
+        if self.store.has(name):
+            touched = self.store.folders_holding(name, affected(self.store.located(name)))
+            self.rewrite_folders(name, touched, change, partition)
+
+    def rewrite_folders(
+        self, name: str, folders: list[str], change: Transform, partition: Column | None = None
+    ) -> None:
+        """Passes these published folders of the table through `change`."""
+        for folder in folders:
             self._tables[name]["folders"].remove(folder)
-        if touched:
-            self.append(name, change(self.store.read(name, touched)), partition)
+        if folders:
+            self._add(name, change(self.store.read(name, folders)), partition)
 
     def drop_rows(self, name: str, keys: DataFrame, partition: Column | None = None) -> None:
         """Takes out the published rows that match `keys`."""
@@ -220,7 +257,9 @@ class Load:
         if partition is None:
             rows.write.parquet(folder)
             return [folder]
-        rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
+        # The first column is the key. In its order, Parquet's statistics let lookups skip rows.
+        in_order = rows.withColumn(PARTITION, partition).sortWithinPartitions(PARTITION, rows[0])
+        in_order.write.partitionBy(PARTITION).parquet(folder)
         return [f"{folder}/{part}" for part in self.store.files.names(folder, f"{PARTITION}=*")]
 
     def write(self) -> dict:

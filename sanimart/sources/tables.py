@@ -71,6 +71,14 @@ class SourceFolder(Tables):
         paths = (f"{self._folder}/{name}.{suffix}" for suffix in ("parquet", "csv"))
         return next(filter(self._files.exists, paths), None)
 
+    def holds(self, table: model.Table) -> bool:
+        return self.find(table.name) is not None
+
+    def parquet_of(self, table: model.Table) -> list[str] | None:
+        """The Parquet files or folders that are the table just as it is declared, if any are."""
+        path = self.path(table.name)
+        return [path] if path.endswith(".parquet") else None
+
     def path(self, name: str) -> str:
         path = self.find(name)
         if path is None:

@@ -1,5 +1,7 @@
 """The health warehouse, and opening what a job's `source` and `target` arguments name."""
 
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sanimart import model
@@ -21,11 +23,19 @@ class Warehouse(TableStore, Tables):
     admissions appear with their pending corrections in place.
     """
 
-    def _splits_diseases(self) -> bool:
-        return self.has(snowflake.DISEASE_TABLES[model.CATEGORY])
+    def splits(self, table: model.Table) -> bool:
+        """Whether the table is a hierarchy that is kept as one table per level."""
+        if table is model.MUNICIPALITIES:
+            return self.has(snowflake.STATES)
+        return table is model.DISEASES and self.has(snowflake.DISEASE_TABLES[model.CATEGORY])
 
     def holds(self, table: model.Table) -> bool:
-        return self.has(table.name) or (table is model.DISEASES and self._splits_diseases())
+        return self.has(table.name) or self.splits(table)
+
+    def parquet_of(self, table: model.Table) -> list[str] | None:
+        """The Parquet files or folders that are the table just as it is declared, if any are."""
+        is_corrected = table is model.ADMISSIONS and self.has(PENDING_CORRECTIONS)
+        return None if is_corrected or self.splits(table) else self.folders(table.name)
 
     def current(self, name: str) -> DataFrame:
         """The table with all its stored columns, as readers should see it."""
@@ -36,9 +46,9 @@ class Warehouse(TableStore, Tables):
         return without(rows, corrected.select(model.ADMISSIONS.key)).unionByName(corrected)
 
     def declared(self, table: model.Table) -> DataFrame:
-        if table is model.MUNICIPALITIES and self.has(snowflake.STATES):
+        if table is model.MUNICIPALITIES and self.splits(table):
             return snowflake.flat_municipalities(self)
-        if table is model.DISEASES and self._splits_diseases():
+        if table is model.DISEASES and self.splits(table):
             return snowflake.flat_diseases(self)
         return self.current(table.name).select(table.columns)
 
@@ -53,7 +63,7 @@ def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
 
 
 def open_warehouse(
-    spark: SparkSession, target: str | None, start_from: SourceFolder | None = None
+    spark: SparkSession, target: str | None, start_from: SourceFolder | Warehouse | None = None
 ) -> Warehouse:
     """The warehouse in `target`; without a target, a trial one that lasts for this application.
 
@@ -61,14 +71,13 @@ def open_warehouse(
     so starting costs the same at any size.
     """
     warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse").path)
-    lacking = [table for table in model.STORED_TABLES if start_from and not warehouse.holds(table)]
+    offered = filter(start_from.holds, model.STORED_TABLES) if start_from else ()
     with warehouse.load() as load:
-        for table in lacking:
-            path = start_from.find(table.name)
-            if path and path.endswith(".parquet"):
-                load.attach(table.name, [path], table.schema)
-            elif path:
-                load.replace(table.name, start_from.read(table.name))
+        for table in filterfalse(warehouse.holds, offered):
+            if paths := start_from.parquet_of(table):
+                load.attach(table.name, paths, table.schema)
+            else:
+                load.replace(table.name, start_from.declared(table))
     return warehouse
 
 

@@ -1,90 +1,133 @@
 """Follows the feed of admission events: registers inserts, applies updates and warns of repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanimart.loading import events
 from sanimart.loading.facts import corrected_among
 from sanimart.model import ADMISSIONS, EVENTS
-from sanimart.operators.joins import lookup, small
-from sanimart.operators.reshaping import union_all
+from sanimart.operators.joins import lookup, small, without
 from sanimart.plans.measures import or_zero
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import materialize, scratch_folder
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse, open_warehouse
-from sanimart.streaming.feeds import DEFAULT_BATCHES, StreamJob
+from sanimart.streaming.feeds import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, BatchSize, StreamJob
 
 SEEN_NUMBERS = "seen_authorisations"
 REPEAT_WARNINGS = "repeated_authorisations"
+NUMBER_BUCKETS = 16
 
 
-def _job(spark: SparkSession, source: str, target: str | None, name: str) -> StreamJob:
+def _job(
+    spark: SparkSession, source: str, target: str | None, name: str, size: BatchSize
+) -> StreamJob:
     feeds = SourceFolder(spark, source)
-    return StreamJob(name, feeds, open_warehouse(spark, target, feeds))
+    return StreamJob(name, feeds, open_warehouse(spark, target, feeds), size)
 
 
 def stream_admissions(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Registers inserts as their files arrive, exactly once, and returns the rows they made."""
-    job = _job(spark, source, target, "inserts")
-    job.catch_up(events.inserts_of(job.arrivals(EVENTS, batches)), events.register_inserts)
+    job = _job(spark, source, target, "inserts", BatchSize(batches, batch_bytes))
+    job.catch_up(events.inserts_of(job.arrivals(EVENTS)), events.register_inserts)
     return events.registered_admissions(job.warehouse)
 
 
 def stream_admission_updates(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Applies updates as their files arrive, late or twice, and returns the corrected admissions.
 
     Each batch upserts into `corrected_admissions`, which readers of the warehouse see at once. The
     years are rewritten by the next batch job, or by `facts.fold_in_corrections` when it suits.
     """
-    job = _job(spark, source, target, "updates")
-    job.catch_up(events.updates_of(job.arrivals(EVENTS, batches)), events.apply_updates)
+    job = _job(spark, source, target, "updates", BatchSize(batches, batch_bytes))
+    job.catch_up(events.updates_of(job.arrivals(EVENTS)), events.apply_updates)
     counts = events.update_counts(job.warehouse)
     return corrected_among(job.warehouse).join(small(counts), ADMISSIONS.key).drop("dt_carga_etl")
 
 
 def stream_repeated_aih(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Warns of inserts whose authorisation number is already stored or came earlier in the feed."""
-    job = _job(spark, source, target, REPEAT_WARNINGS)
+    job = _job(spark, source, target, REPEAT_WARNINGS, BatchSize(batches, batch_bytes))
     columns = [EVENTS.key, "tp_operacao", "co_aih", "vl_total_internacao"]
-    job.catch_up(events.inserts_of(job.arrivals(EVENTS, batches, columns)), warn_of_repeats)
+    watch = RepeatWatch(job.warehouse.admissions)
+    try:
+        job.catch_up(events.inserts_of(job.arrivals(EVENTS, columns)), watch.warn)
+    finally:
+        watch.scratch.discard()
     return job.warehouse.read(REPEAT_WARNINGS)
 
 
-def warn_of_repeats(warehouse: Warehouse, inserts: DataFrame) -> None:
-    """Recounts the numbers that new inserts carry, and upserts their warnings.
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("co_aih"), F.lit(NUMBER_BUCKETS)).alias("bucket")
+
+
+def _with_proper_number(rows: DataFrame) -> DataFrame:
+    """Empty and all-zero numbers are fillers, and are left out."""
+    return rows.withColumn("co_aih", F.rtrim("co_aih")).where(F.col("co_aih").rlike("[^0]"))
+
 
-    A redelivered event is no repeat. Empty and all-zero numbers are fillers and are ignored.
+class RepeatWatch:
+    """Counts the holders of authorisation numbers, during one run of the stream.
+
+    The admissions are read once, when the first batch comes. Their counts, the inserts seen and the
+    warnings all lie in folders by a hash of the number, and a batch opens only those it needs.
     """
-    number = F.rtrim("co_aih").alias("co_aih")
-    numbered = inserts.select(EVENTS.key, number, "vl_total_internacao")
-    proper = numbered.where(F.col("co_aih").rlike("[^0]")).distinct()
-    new = materialize(warehouse.unseen(SEEN_NUMBERS, proper, EVENTS.key))
-
-    def with_same_numbers(rows: DataFrame, row_id: str) -> DataFrame:
-        return lookup(rows, new.select("co_aih").distinct(), "co_aih", row_id, how="left_semi")
-
-    stored = warehouse.admissions.select(ADMISSIONS.key, number)
-    holders = [new, with_same_numbers(stored, ADMISSIONS.key)]
-    if warehouse.has(SEEN_NUMBERS):
-        holders.append(with_same_numbers(warehouse.read(SEEN_NUMBERS), EVENTS.key))
-    warnings = materialize(
-        union_all(holders)
-        .groupBy("co_aih")
-        .agg(
-            F.count(EVENTS.key).alias("inserted_rows"),
-            F.count(ADMISSIONS.key).alias("stored_rows"),
+
+    def __init__(self, admissions: DataFrame):
+        self._admissions = admissions
+        self.scratch = scratch_folder(admissions.sparkSession, "numbers")
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        folder, numbered = f"{self.scratch.path}/counts", _with_proper_number(self._admissions)
+        counts = numbered.groupBy("co_aih").agg(F.count("*").alias("stored_rows"), _bucket())
+        counts.sortWithinPartitions("bucket", "co_aih").write.partitionBy("bucket").parquet(folder)
+        return counts.sparkSession.read.schema(counts.schema).parquet(folder)
+
+    def warn(self, warehouse: Warehouse, inserts: DataFrame) -> None:
+        """Upserts the warnings for the numbers of a batch. A redelivered event is no repeat."""
+        columns = [EVENTS.key, "co_aih", "vl_total_internacao"]
+        new = holders = materialize(_with_proper_number(inserts).select(columns).distinct())
+        numbers = new.select("co_aih").distinct()
+        buckets = [row.bucket for row in new.select(_bucket()).distinct().collect()]
+        if warehouse.has(SEEN_NUMBERS):
+            seen = warehouse.read_parts(SEEN_NUMBERS, buckets)
+            earlier = materialize(lookup(seen, numbers, "co_aih", EVENTS.key, how="left_semi"))
+            new = without(new, earlier.select(EVENTS.key))
+            holders = new.unionByName(earlier)
+
+        inserted = holders.groupBy("co_aih").agg(
+            F.count("*").alias("inserted_rows"),
             F.min(EVENTS.key).alias("first_event"),
             F.max(EVENTS.key).alias("last_event"),
             or_zero(F.sum("vl_total_internacao")).alias("inserted_cost"),
         )
-        .where(F.col("inserted_rows") + F.col("stored_rows") > 1)
-    )
-    with warehouse.load() as load:
-        load.append(SEEN_NUMBERS, new)
-        load.upsert(REPEAT_WARNINGS, warnings, ["co_aih"])
+        stored = self._stored.where(F.col("bucket").isin(buckets))
+        warnings = materialize(
+            inserted.join(stored.join(small(numbers), "co_aih", "left_semi"), "co_aih", "left")
+            .fillna({"stored_rows": 0})
+            .where(F.col("inserted_rows") + F.col("stored_rows") > 1)
+            .select(*inserted.columns[:2], "stored_rows", *inserted.columns[2:])
+        )
+        with warehouse.load() as load:
+            load.append(SEEN_NUMBERS, new, _bucket())
+            load.upsert(REPEAT_WARNINGS, warnings, ["co_aih"], _bucket())

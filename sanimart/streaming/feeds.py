@@ -3,16 +3,24 @@
 import math
 from collections.abc import Callable, Sequence
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sanimart.model import Table
+from sanimart.model import FEEDS, Table
+from sanimart.operators.joins import without
+from sanimart.operators.reshaping import union_all
+from sanimart.sources.readers import read_file
 from sanimart.sources.scratch import discarding_scratch, materialize
+from sanimart.sources.store import Load
 from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import Warehouse
+from sanimart.sources.warehouse import PENDING_CORRECTIONS, Warehouse
 
 DEFAULT_BATCHES = 3
+DEFAULT_BATCH_BYTES = 64 * 1024**3
+FILE_VERSION = ("path", "length", "modificationTime")
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 ANY_AGE = "36500d"
 MAX_STATE_PARTITIONS = 200
@@ -39,40 +47,125 @@ def _start_with_small_state(writer: DataStreamWriter, spark: SparkSession) -> St
             spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
+class BatchSize(NamedTuple):
+    """A micro-batch reads at most `most_bytes`, and less if the feed would fill `fewest` batches."""
+
+    fewest: int = DEFAULT_BATCHES
+    most_bytes: int = DEFAULT_BATCH_BYTES
+
+
 class StreamJob:
     """One streaming job, whose offsets and state are kept in its warehouse under its name."""
 
-    def __init__(self, name: str, feeds: SourceFolder, warehouse: Warehouse):
+    def __init__(
+        self, name: str, feeds: SourceFolder | Warehouse, warehouse: Warehouse, size: BatchSize
+    ):
         self.name = name
         self.feeds = feeds
         self.warehouse = warehouse
-        self._checkpoint = f"{warehouse.root}/_streams/{name}"
-
-    def arrivals(self, table: Table, batches: int, columns: Sequence[str] = ()) -> DataFrame:
-        """The table's files as a stream; those present now come in about `batches` batches.
-
-        A folder of Parquet files is followed where it lies, so a later run takes up the files that
-        arrived since. A feed delivered in one piece is cut into files once, within the warehouse.
+        self._size = size
+        self._taken, self._restarts = f"{name}_files", f"{name}_restarts"
+
+    @property
+    def _run(self) -> str:
+        """The name of the offsets and the inbox, which changes when the job has to start over."""
+        restarts = self.warehouse.progress(self._restarts)
+        return f"{self.name}_{restarts}" if restarts else self.name
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.warehouse.root}/_streams/{self._run}"
+
+    @property
+    def _inbox(self) -> str:
+        return f"{self._run}_inbox"
+
+    def arrivals(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
+        """The table's rows as a stream, which a later run takes up where this one ends.
+
+        A folder of Parquet files is followed where it lies. Of any other source, be it one file,
+        delimited text or a warehouse, the new rows are copied to an inbox in files of batch size.
+        The path, size and time of every file taken are recorded. If rows that were already counted
+        may have changed, the job starts over; loads then skip what their ledgers hold.
         """
-        spark = self.warehouse.spark
-        rows = self.feeds.read(table.name).select(*(columns or table.columns))
-        folder = self.feeds.path(table.name)
-        if not (folder.endswith(".parquet") and self.warehouse.files.is_folder(folder)):
-            folder = self._cut_into_files(rows, batches)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        per_batch = max(1, math.ceil(files / batches))
-        reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_AGE)
-        return reader.schema(rows.schema).parquet(folder)
-
-    def _cut_into_files(self, rows: DataFrame, pieces: int) -> str:
-        inbox = f"{self.name}_inbox"
-        if self.warehouse.progress(inbox) is None:
-            with self.warehouse.load() as load:
-                folder = load.new_folder(inbox)
-                rows_per_file = math.ceil(rows.count() / pieces)
-                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-                load.record(inbox, folder)
-        return self.warehouse.progress(inbox)
+        spark, files = self.warehouse.spark, self.warehouse.files
+        rows = self.feeds.declared(table).select(*(columns or table.columns))
+        paths = self.feeds.parquet_of(table) if isinstance(self.feeds, SourceFolder) else None
+        folder = next(filter(files.is_folder, paths or ()), None)
+        self._take_new_files(table, rows, in_place=folder is not None)
+
+        folders = [folder] if folder else self.warehouse.folders(self._inbox)
+        per_batch = self._batch_bytes(sum(map(files.size, folders)))
+        reader = spark.readStream.options(maxBytesPerTrigger=per_batch, maxFileAge=ANY_AGE)
+        if folder:
+            return reader.schema(rows.schema).parquet(folder)
+        # A copy that a stop kept from being published lies in the inbox too, and is passed over.
+        published = [each.rpartition("/")[2] for each in folders]
+        copy = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        inbox = reader.schema(rows.schema).parquet(f"{self.warehouse.root}/{self._inbox}/*")
+        return inbox.where(copy.isin(published))
+
+    def _batch_bytes(self, total: int) -> int:
+        return min(total // self._size.fewest + 1, self._size.most_bytes)
+
+    def _listing(self, table: Table) -> DataFrame:
+        """The source's files of the table, and whether each `amends` the rows of others."""
+        if isinstance(self.feeds, SourceFolder):
+            paths, amending = [self.feeds.path(table.name)], []
+        else:
+            paths, is_corrected = self.feeds.folders(table.name), self.feeds.has(PENDING_CORRECTIONS)
+            amending = self.feeds.folders(PENDING_CORRECTIONS) if is_corrected else []
+        reader = self.warehouse.spark.read.format("binaryFile")
+        return union_all(
+            reader.load(some).select(*FILE_VERSION, F.lit(amends).alias("amends"))
+            for some, amends in ((paths, False), (amending, True))
+        )
+
+    @discarding_scratch()
+    def _take_new_files(self, table: Table, rows: DataFrame, in_place: bool) -> None:
+        warehouse, present = self.warehouse, materialize(self._listing(table))
+        new, is_rewritten = warehouse.unseen(self._taken, present, *FILE_VERSION), False
+        if warehouse.has(self._taken):
+            gone = without(warehouse.read(self._taken), present.select(*FILE_VERSION))
+            is_rewritten = not gone.join(present, "path", "left_semi").isEmpty()
+            # Rows of a feed never change, and its old files may be cleared away. Those of a stored
+            # table may be corrected or archived, which running totals cannot take back.
+            if table in FEEDS:
+                is_outdated = is_rewritten and in_place
+            else:
+                is_outdated = not gone.unionByName(new.where("amends")).isEmpty()
+            if is_outdated:
+                self._start_over()
+                new, is_rewritten = present, False
+            elif new.isEmpty():
+                return
+
+        with warehouse.load() as load:
+            if not in_place:
+                if warehouse.has(self._taken):
+                    rows = self._rows_in(table, new).select(rows.columns)
+                if is_rewritten:
+                    rows = materialize(warehouse.unseen(self._inbox, rows, table.key))
+                self._copy_to_inbox(load, rows, new.agg(F.sum("length")).first()[0] or 0)
+            load.replace(self._taken, present)
+
+    def _rows_in(self, table: Table, files: DataFrame) -> DataFrame:
+        paths = [file.path for file in files.select("path").collect()]
+        source = self.feeds.path(table.name) if isinstance(self.feeds, SourceFolder) else paths[0]
+        return read_file(self.warehouse.spark, source, table, only=paths)
+
+    def _copy_to_inbox(self, load: Load, rows: DataFrame, size: int) -> None:
+        pieces = max(self._size.fewest, math.ceil(size / self._size.most_bytes))
+        folder = load.new_folder(self._inbox)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
+        earlier = self.warehouse.folders(self._inbox) if load.has(self._inbox) else []
+        load.attach(self._inbox, [*earlier, folder], rows.schema)
+
+    def _start_over(self) -> None:
+        with self.warehouse.load() as load:
+            load.drop(self._inbox)
+            load.drop(self._taken)
+            load.record(self._restarts, (load.progress(self._restarts) or 0) + 1)
 
     def catch_up(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Hands each pending batch to `handle`, which must bear being given a batch twice.
@@ -107,10 +200,11 @@ class StreamJob:
 
         def publish_batch(warehouse: Warehouse, batch: DataFrame) -> None:
             with warehouse.load() as load:
-                if key and warehouse.has(self.name):
+                if key and warehouse.progress(self.name) == self._run:
                     load.upsert(self.name, materialize(batch), key)
                 else:
                     load.replace(self.name, batch)
+                    load.record(self.name, self._run)
 
         self.catch_up(aggregate, publish_batch, "update" if key else "complete")
         return self.warehouse.read(self.name)

@@ -13,33 +13,42 @@ from sanimart.plans.measures import admission_year, death_count, totals
 from sanimart.plans.snapshots import COVERAGE, MUNICIPALITY_YEAR, yearly_band_labels
 from sanimart.reports.load_control import loads_by_month
 from sanimart.sources.scratch import materialize
-from sanimart.sources.tables import SourceFolder
-from sanimart.sources.warehouse import open_warehouse
-from sanimart.streaming.feeds import DEFAULT_BATCHES, StreamJob
+from sanimart.sources.warehouse import open_tables, open_warehouse
+from sanimart.streaming.feeds import DEFAULT_BATCH_BYTES, DEFAULT_BATCHES, BatchSize, StreamJob
 
 CASE_COLUMNS = ("id_cid10_categoria", "id_municipio", "dt_internacao", "fl_obito")
 
 
-def _job(spark: SparkSession, source: str, target: str | None, name: str) -> StreamJob:
-    return StreamJob(name, SourceFolder(spark, source), open_warehouse(spark, target))
+def _job(
+    spark: SparkSession, source: str, target: str | None, name: str, size: BatchSize
+) -> StreamJob:
+    return StreamJob(name, open_tables(spark, source), open_warehouse(spark, target), size)
 
 
 def stream_load_control(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keeps the count and the last load time of each month of loading current."""
-    job = _job(spark, source, target, "live_load_control")
-    return job.keep_current(loads_by_month(job.arrivals(ADMISSIONS, batches, ["dt_carga_etl"])))
+    job = _job(spark, source, target, "live_load_control", BatchSize(batches, batch_bytes))
+    return job.keep_current(loads_by_month(job.arrivals(ADMISSIONS, ["dt_carga_etl"])))
 
 
 def stream_chronic_mortality(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keeps chronic-disease admissions, cost and deaths current by state, year and band."""
-    job = _job(spark, source, target, "live_chronic_mortality")
+    job = _job(spark, source, target, "live_chronic_mortality", BatchSize(batches, batch_bytes))
     bands = yearly_band_labels(job.feeds.snapshots, job.feeds.bands)
     places = materialize(with_municipality(bands, job.feeds.municipalities, "co_uf"))
-    admissions = job.arrivals(ADMISSIONS, batches, [*CASE_COLUMNS, "vl_total_internacao"])
+    admissions = job.arrivals(ADMISSIONS, [*CASE_COLUMNS, "vl_total_internacao"])
     by_band = (
         of_kind(admissions, job.feeds.diseases, "chronic")
         .withColumn("year", admission_year())
@@ -56,6 +65,7 @@ def stream_notifiable_windows(
     source: str,
     target: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     weeks: int = 4,
 ) -> DataFrame:
     """Keeps notifiable-disease cases per state current, in windows of `weeks` that slide by a week.
@@ -63,8 +73,8 @@ def stream_notifiable_windows(
     Windows are reckoned in dates, which no time zone shifts. The exact number of municipalities
     comes from a set per window, which the state's municipalities bound.
     """
-    job = _job(spark, source, target, "live_notifiable_windows")
-    admissions = job.arrivals(ADMISSIONS, batches, CASE_COLUMNS)
+    job = _job(spark, source, target, "live_notifiable_windows", BatchSize(batches, batch_bytes))
+    admissions = job.arrivals(ADMISSIONS, CASE_COLUMNS)
     cases = of_kind(admissions, job.feeds.diseases, "notifiable")
     mondays = F.array(*(F.date_sub(week_start("dt_internacao"), 7 * back) for back in range(weeks)))
     windows = (
@@ -82,16 +92,20 @@ def stream_notifiable_windows(
 
 
 def stream_latest_coverage(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Keeps each municipality's newest sewage coverage current as figures and revisions arrive.
 
     The latest period wins, then the latest receipt, so a late revision of an older period doesn't.
     """
-    job = _job(spark, source, target, "live_coverage")
+    job = _job(spark, source, target, "live_coverage", BatchSize(batches, batch_bytes))
     newest = F.max(F.struct("dt_referencia", "dt_recebimento", "id_linha", COVERAGE))
     latest = (
-        read_figures(job.arrivals(FIGURES, batches), job.feeds.municipalities, [SEWAGE_VARIABLE])
+        read_figures(job.arrivals(FIGURES), job.feeds.municipalities, [SEWAGE_VARIABLE])
         .where(F.col("reject_reason").isNull())
         .groupBy("id_municipio")
         .agg(
