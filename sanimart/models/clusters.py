@@ -25,8 +25,11 @@ from sanimart.sources.warehouse import open_tables
 SOCIAL_FEATURES = [COVERAGE, WATER, INCOME, DEVELOPMENT]
 FEATURES = [*SOCIAL_FEATURES, "waterborne_rate"]
 
-# k-means draws its first centres partition by partition, so a fixed layout makes reruns agree.
-FIT_PARTITIONS = 4
+# k-means draws its first centres partition by partition, so a layout that depends on the number
+# of points alone makes reruns agree.
+POINTS_PER_PARTITION = 100_000
+# Every step lowers the cost, so k-means ends by itself. Spark wants a limit all the same.
+UNTIL_CONVERGED = 2**31 - 1
 MAX_STARTS = 20
 
 
@@ -88,14 +91,18 @@ def _k_means(rows: DataFrame, clusters: int) -> DataFrame:
             F.min("id_municipio").alias("first"), F.count("*").alias("weight")
         )
     )
-    if distinct.count() <= clusters:
+    points = distinct.count()
+    if points <= clusters:
         return rows.join(small(distinct.selectExpr(*FEATURES, "first AS group")), FEATURES)
 
-    features = array_to_vector(F.col("point"))
-    training = distinct.repartition(FIT_PARTITIONS, "first").sortWithinPartitions("first")
-    estimator = KMeans(k=clusters, weightCol="weight", predictionCol="group", maxIter=300, tol=1e-9)
+    features, partitions = array_to_vector(F.col("point")), points // POINTS_PER_PARTITION + 1
+    training = distinct.repartition(partitions, "first").sortWithinPartitions("first")
+    estimator = KMeans(
+        k=clusters, weightCol="weight", predictionCol="group", maxIter=UNTIL_CONVERGED, tol=1e-9
+    )
     for seed in range(MAX_STARTS):
         model = estimator.setSeed(seed).fit(training.withColumn("features", features))
         if all(model.summary.clusterSizes):
-            break
-    return materialize(model.transform(rows.withColumn("features", features)).drop("features"))
+            grouped = model.transform(rows.withColumn("features", features))
+            return materialize(grouped.drop("features"))
+    raise ArithmeticError(f"k-means left a cluster empty in each of {MAX_STARTS} starts.")

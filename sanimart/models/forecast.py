@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanimart.functions.dates import each_month, month_number
@@ -13,14 +13,15 @@ from sanimart.reports.trends import state_monthly_cost
 from sanimart.sources.scratch import materialize
 from sanimart.sources.warehouse import open_tables
 
-TREND_MONTHS = 48
 
-
-def forecast_state_cost(spark: SparkSession, source: str, year: int = 2025) -> DataFrame:
+def forecast_state_cost(
+    spark: SparkSession, source: str, year: int = 2025, half_life_months: float = 24
+) -> DataFrame:
     """Forecasts each state's monthly spending in `year` from the months before, beside the outcome.
 
     A single state's months are noisy, so season and trend are taken from its whole region. The
     state then gets its usual share of the region: a median, which one epidemic doesn't move.
+    Every earlier month counts; in the trend, its weight halves with each `half_life_months` of age.
     """
     tables = open_tables(spark, source)
     costs = materialize(state_monthly_cost(tables))
@@ -35,7 +36,7 @@ def forecast_state_cost(spark: SparkSession, source: str, year: int = 2025) -> D
     series = with_totals(state_months, costs, ["co_uf", "month"])
     history = F.when(F.col("t") < 0, F.col("total_cost"))
     return (
-        _with_forecast(_with_season(series.withColumn("history", history)))
+        _with_forecast(_with_season(series.withColumn("history", history)), half_life_months)
         .where(F.col("t") >= 0)
         .select("co_uf", "month", F.col("total_cost").alias("actual_cost"), "forecast_cost")
     )
@@ -55,13 +56,16 @@ def _with_season(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_forecast(series: DataFrame) -> DataFrame:
+def _with_forecast(series: DataFrame, half_life: float) -> DataFrame:
     """Adds `forecast_cost`: the region's straight-line trend, in season, at the state's share."""
     state, t = Window.partitionBy("co_uf"), F.col("t")
-    recent = t.between(-TREND_MONTHS, -1)
-    time, level = F.when(recent, t), F.when(recent, F.col("regional") / F.col("season"))
-    growth = F.zeroifnull(F.regr_slope(level, time).over(state))
-    trend = F.avg(level).over(state) + growth * (t - F.avg(time).over(state))
-    share = F.median(F.when(recent, ratio(F.col("history"), F.col("regional")))).over(state)
+    level, weight = F.col("regional") / F.col("season"), F.when(t < 0, 2 ** (t / half_life))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(state) / F.sum(weight).over(state)
+
+    growth = ratio(mean(t * level) - mean(t) * mean(level), mean(t * t) - mean(t) ** 2)
+    trend = mean(level) + F.zeroifnull(growth) * (t - mean(t))
+    share = F.median(ratio(F.col("history"), F.col("regional"))).over(state)
     forecast = F.round(trend * F.col("season") * share, 2)
     return series.withColumn("forecast_cost", F.greatest(forecast, F.lit(0.0)))

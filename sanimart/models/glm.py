@@ -1,7 +1,8 @@
 """Logistic and Poisson regression over weighted cells, by Newton's method on Spark aggregates.
 
 Spark ML's solver takes full steps only, and fails on sparse data in which a coefficient runs off.
-Here a step that lowers the likelihood is halved, so the fit always ends with finite coefficients.
+Here a step that lowers the likelihood is halved, so the fit ends with finite coefficients. It
+runs until it has converged, and raises an error if it gets stuck before.
 """
 
 import math
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from sanimart.sources.scratch import materialize
 
 INTERCEPT = "intercept"
-MAX_STEPS = 60
+# A fit has failed once this many tries in a row, each with half the step, bring no gain.
+FRUITLESS_TRIES = 60
 # The fit ends with the first step that promises less than this gain in log-likelihood.
 LEAST_GAIN = 1e-9
 
@@ -74,19 +76,21 @@ def fit_glm(
         return likelihood, np.array(derivatives[: len(x)]), information
 
     start = np.array([math.log(events / exposed), *(0.0 for _ in terms)])
-    estimates = _climb(evaluate, start).tolist()
+    estimates = climb(evaluate, start).tolist()
     return Fit(dict(zip([INTERCEPT, *terms], estimates, strict=True)), observations)
 
 
-def _climb(evaluate: Callable, beta: np.ndarray) -> np.ndarray:
-    best, step = -math.inf, np.zeros_like(beta)
-    for _ in range(MAX_STEPS):
+def climb(evaluate: Callable, beta: np.ndarray) -> np.ndarray:
+    """The optimum of a concave likelihood, given with its gradient and information matrix."""
+    best, step, fruitless = -math.inf, np.zeros_like(beta), 0
+    while fruitless < FRUITLESS_TRIES:
         likelihood, gradient, information = evaluate(beta + step)
-        if not (likelihood > best or math.isclose(likelihood, best, rel_tol=1e-12)):
+        fruitless = 0 if likelihood > best else fruitless + 1
+        if fruitless and not math.isclose(likelihood, best, rel_tol=1e-12):
             step /= 2
             continue
-        best, beta = likelihood, beta + step
+        best, beta = max(best, likelihood), beta + step
         step = np.linalg.lstsq(information, gradient, rcond=1e-13)[0]
         if gradient @ step < LEAST_GAIN:
             return beta + step
-    return beta
+    raise ArithmeticError("The regression is stuck short of its optimum.")

@@ -121,7 +121,7 @@ def mortality_gap_by_age(spark: SparkSession, source: str) -> DataFrame:
     placed = with_cohort(chronic.withColumn("year", admission_year()), tables.snapshots)
     age_band = age_band_label(F.col("nu_idade_anos")).alias("age_band")
     bands = materialize(
-        with_patient(placed, tables.patients, "nu_idade_anos")
+        with_patient(placed, tables.patients, "nu_idade_anos", among=tables.admissions)
         .withColumns({"admissions": F.lit(1), "deaths": F.when(F.col("fl_obito"), 1).otherwise(0)})
         .groupBy(age_band)
         .agg(*_cohort_counts())

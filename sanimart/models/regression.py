@@ -34,7 +34,9 @@ def adjusted_death_odds(spark: SparkSession, source: str, below: float = LOW_COV
     aged = tables.patients.where(is_plausible_age(F.col("nu_idade_anos")))
     chronic = of_kind(tables.admissions, tables.diseases, "chronic")
     covered = with_year_coverage(chronic.withColumn("year", admission_year()), tables.snapshots)
-    rows = with_patient(covered, aged, "nu_idade_anos", "ds_sexo", how="inner")
+    rows = with_patient(
+        covered, aged, "nu_idade_anos", "ds_sexo", how="inner", among=tables.admissions
+    )
     terms = {
         "low_coverage": _indicator(F.col(COVERAGE) < below),
         "age_decades": F.col("nu_idade_anos") / 10,

@@ -70,7 +70,9 @@ def _factors() -> dict[str, Column]:
 
 def risk_factors(admissions: DataFrame, tables: Tables) -> DataFrame:
     """Each admission's id, whether the patient `died`, and the value of each factor."""
-    rows = with_patient(admissions, tables.patients, "nu_idade_anos", "ds_sexo")
+    rows = with_patient(
+        admissions, tables.patients, "nu_idade_anos", "ds_sexo", among=tables.admissions
+    )
     rows = with_disease(rows, tables.diseases, "id_grupo", "chronic")
     rows = with_year_coverage(rows.withColumn("year", admission_year()), tables.snapshots, "left")
     values = (value.alias(name) for name, value in _factors().items())
