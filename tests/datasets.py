@@ -22,6 +22,7 @@ SHORT_NAMES = {
     "events": model.EVENTS,
     "extract": model.EXTRACT,
     "figures": model.FIGURES,
+    "populations": model.AGE_POPULATIONS,
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -96,7 +97,7 @@ def arrow_table(table: model.Table, rows: list[dict]) -> pa.Table:
 
 
 def write_source(folder: Path, **rows: list[dict]) -> str:
-    """A source folder with all twelve tables; those not named are empty."""
+    """A source folder with all the tables; those not named are empty."""
     assert set(rows) <= set(SHORT_NAMES)
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in SHORT_NAMES.items():

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from sanimart import model
+from sanimart.functions.demographics import AGE_BANDS
 from tests.datasets import SHORT_NAMES
 
 ODD_DAYS = ("20230229", "2023-02-29", "2024-2-9", "2024-03-01", "20240301", "00000000", "15821010")
@@ -278,3 +279,19 @@ class MessyRows:
 
     def figures(self) -> list[dict]:
         return [self.figure() for _ in range(1500)]
+
+    def populations(self) -> list[dict]:
+        limits = [(band.youngest, band.oldest) for band in AGE_BANDS]
+        return [
+            {
+                "id_municipio": place,
+                "nu_ano": year,
+                "nu_idade_min": youngest,
+                "nu_idade_max": oldest,
+                "nu_populacao": self.mostly(self.pick(7, 900, 2**31 - 1), None, 0, -5, share=0.03),
+            }
+            for place in range(1, 9)
+            for year in range(2017, 2026)
+            for youngest, oldest in [*limits, (0, 130)]
+            for _ in range(self.mostly(1, 0, 2, 2))
+        ]

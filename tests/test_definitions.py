@@ -12,6 +12,7 @@ JOBS = {name: job for name, job in all_jobs().items() if has_definition(job)}
 
 # These jobs take another way when their inputs are too large to broadcast.
 JOINS_OF_LARGE_TABLES = (
+    "archive_old_admissions",
     "audit_consistency",
     "build_patient_profiles",
     "build_warehouse",
@@ -27,10 +28,12 @@ JOINS_OF_LARGE_TABLES = (
     "reconcile_extract",
     "reload_reissued_files",
     "stream_repeated_aih",
+    "transfer_pathways",
     "validated_load",
 )
 # These jobs return rows, or must make their tables, even when there is no input.
 NEVER_IDLE = (
+    "archive_old_admissions",
     "build_warehouse",
     "determinant_correlations",
     "ideal_cost_baseline",
@@ -38,10 +41,13 @@ NEVER_IDLE = (
     "named_views",
     "pediatric_stay_correlation",
     "profile_volume_coverage",
+    "retry_rejected_admissions",
     "savings_at_ideal_cost",
     "savings_at_state_mean",
     "stream_latest_coverage",
+    "stream_repeated_aih",
     "study_attrition",
+    "upsert_dimensions",
     "waterborne_cost",
 )
 CASES = [

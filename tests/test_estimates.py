@@ -13,6 +13,7 @@ from sanimart.models.causal import investment_causal_effect
 from sanimart.models.clusters import municipality_clusters
 from sanimart.models.cost import admission_cost_model
 from sanimart.models.forecast import forecast_state_cost
+from sanimart.models.glm import climb
 from sanimart.models.mortality import bootstrap_mortality_gap
 from sanimart.models.regression import (
     adjusted_death_odds,
@@ -338,3 +339,19 @@ def test_a_planted_effect_of_works_is_recovered_despite_a_common_trend(spark, so
     assert np.allclose(effects.avoided_cost, 10 * effects.avoided_admissions)
     assert sorted(effects.index[effects.placebo]) == [-3, -2, -1]
     assert effects.avoided_admissions_se[1] > 0
+
+
+def test_a_fit_takes_as_many_steps_as_it_needs_or_fails_aloud():
+    def overcautious(beta):
+        return -((beta[0] - 3) ** 2) / 2, 3 - beta, np.array([[50.0]])
+
+    assert climb(overcautious, np.zeros(1)) == pytest.approx([3], abs=1e-3)
+    with pytest.raises(ArithmeticError):
+        climb(lambda beta: (-abs(beta[0]), np.ones(1), np.eye(1)), np.zeros(1))
+
+
+def test_the_forecast_uses_even_the_oldest_months(spark, source):
+    months = [f"{year}-{month:02d}-01" for year in range(2019, 2025) for month in range(1, 13)]
+    rows = [{"dt_internacao": day, "vl_total_internacao": 90 + 10 * (day > "2020")} for day in months]
+    forecast = forecast_state_cost(spark, source(admissions=rows, municipalities=[{}]))
+    assert all(100 < row.forecast_cost < 105 for row in forecast.collect())

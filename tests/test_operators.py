@@ -15,6 +15,7 @@ from sanimart.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     is_small,
     lookup,
+    salts_by_key,
     unlisted_keys,
     without,
 )
@@ -167,3 +168,17 @@ def test_pagerank_is_the_fixed_point(spark):
     links = frame(spark, "origin long, destination long, weight long", edges)
     scores = rows_of(pagerank(spark.range(size).toDF("node"), links, damping=0.85))
     assert [score for _, score in scores] == pytest.approx(expected, rel=1e-7)
+
+
+def test_every_key_that_would_crowd_a_partition_is_salted(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2000"})
+    salts = salts_by_key(session.range(3_000_000).selectExpr("id % 300 AS key"), ["key"])
+    assert len(salts) == 300 and min(salts.values()) > 10
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark, tmp_path):
+    settable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    session = session_with(spark, settable | {"spark.checkpoint.dir": str(tmp_path)})
+    chain = session.range(20).selectExpr("id AS left", "id + 1 AS right")
+    assert connected_components(chain).count() == 21
+    assert len(list(tmp_path.iterdir())) == 1

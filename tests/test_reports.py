@@ -180,8 +180,10 @@ def test_a_new_export_takes_the_place_of_the_old(spark, source, target):
     cases = [stay(f"{year}-12-31", 1, id_cid10_categoria=WATERBORNE) for year in (2020, 2021, 2025)]
     folder = source(**WORLD, admissions=cases)
     assert export_study_period(spark, folder, target).count() == 2
+    first = Warehouse(spark, target).export(STUDY_EXPORT)
     assert export_study_period(spark, folder, target, years=1).count() == 1
-    current = Path(Warehouse(spark, target).progress(STUDY_EXPORT).removeprefix("file:"))
+    assert Warehouse(spark, target).superseded_folders() == [first]
+    current = Path(Warehouse(spark, target).export(STUDY_EXPORT).removeprefix("file:"))
     (file,) = current.rglob("*.csv")
     assert file.parent.name == "year=2025"
     assert file.read_text().startswith("id_internacao;icd_code;")

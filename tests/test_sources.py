@@ -34,6 +34,15 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
         read_file(spark, str(path), FACILITIES)
 
 
+def test_text_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path):
+    path = tmp_path / "facilities.csv"
+    path.write_text("id_estabelecimento;co_cnes;ds_estabelecimento\n" + "1;2;a\n" * 1000)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    rows = read_file(session, str(path), FACILITIES, FileLayout(single_line=True))
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    assert len(sizes) > 1 and sum(sizes.values()) == 1000
+
+
 def test_any_text_survives_a_round_trip(spark, target):
     # Awkward values, made up for the test.
     texts = [None, "", " ", "007", '"', '""', "a;b", "\r", "a\r\nb", "\\", '\\"', "\\N", "é\t", "#"]

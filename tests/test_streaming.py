@@ -1,10 +1,13 @@
 """Streams across stops, late files and redelivered events."""
 
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
+import pytest
 
 from sanimart import model
 from sanimart.definitions import sql_definition
@@ -12,9 +15,18 @@ from sanimart.loading.admissions import register_admissions
 from sanimart.loading.facts import fold_in_corrections
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse, open_warehouse
-from sanimart.streaming.admissions import stream_admission_updates, stream_admissions
+from sanimart.streaming.admissions import (
+    stream_admission_updates,
+    stream_admissions,
+    stream_repeated_aih,
+)
 from sanimart.streaming.feeds import SHUFFLE_PARTITIONS
-from sanimart.streaming.totals import stream_load_control, stream_notifiable_windows
+from sanimart.streaming.totals import (
+    stream_chronic_mortality,
+    stream_latest_coverage,
+    stream_load_control,
+    stream_notifiable_windows,
+)
 from tests.datasets import DIED, WORLD, arrow_table, update
 from tests.support import assert_same_rows, rows_of, run_sql, session_with, stop_at_load
 
@@ -86,3 +98,45 @@ def test_a_late_update_takes_its_place_in_the_order(spark, source, tmp_path, tar
     assert state_after(newer) == [("newer", None, False, 1)]
     fold_in_corrections(Warehouse(spark, target))
     assert state_after(older, newer) == [("newer", "UTI", True, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "stop"),
+    [
+        (stream_admissions, model.EVENTS, 2),
+        (stream_admission_updates, model.EVENTS, 2),
+        (stream_repeated_aih, model.EVENTS, 2),
+        (stream_latest_coverage, model.FIGURES, 2),
+        (stream_load_control, model.ADMISSIONS, 2),
+        (stream_chronic_mortality, model.ADMISSIONS, 3),
+        (stream_notifiable_windows, model.ADMISSIONS, 3),
+    ],
+)
+def test_a_single_file_may_grow_between_runs_that_stop(spark, messy, tmp_path, job, table, stop):
+    folder, target = shutil.copytree(messy, tmp_path / "the source"), str(tmp_path / "target")
+    file = folder / f"{table.name}.parquet"
+    whole = pq.read_table(file)
+    pq.write_table(whole[: len(whole) // 2], file)
+    job(spark, str(folder), target, batches=1)
+    pq.write_table(whole, file)
+    with stop_at_load(stop):
+        job(spark, str(folder), target, batches=1)
+
+    streamed = job(spark, str(folder), target, batches=1).toArrow()
+    if job is stream_admissions:
+        key, expected = model.ADMISSIONS.key, run_sql(sql_definition(register_admissions), messy)
+        assert_same_rows(streamed.drop_columns(key), expected.drop_columns(key))
+    else:
+        assert_same_rows(streamed, run_sql(sql_definition(job), messy))
+
+
+def test_new_text_files_are_copied_once_and_read_in_batches_of_bounded_size(spark, tmp_path, target):
+    feed = tmp_path / "the source" / f"{model.ADMISSIONS.name}.csv"
+    feed.mkdir(parents=True)
+    rows, options = arrow_table(model.ADMISSIONS, [{}] * 5), pyarrow.csv.WriteOptions(delimiter=";")
+    for start, end in ((0, 3), (3, 5)):
+        pyarrow.csv.write_csv(rows[start:end], feed / f"from {start}.csv", options)
+        counts = stream_load_control(spark, str(feed.parent), target, batches=1, batch_bytes=1)
+        assert counts.first().registros_processados == end
+    assert Warehouse(spark, target).read("live_load_control_inbox").count() == 5
+    assert len(list(Path(target).glob("_streams/*/commits/[0-9]*"))) == 5
