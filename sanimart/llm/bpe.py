@@ -139,6 +139,7 @@ def encode_documents(
     Null and empty texts have no ids, and texts of any length are encoded whole. Rows are encoded
     one by one, repeated or not, with no shuffle. `with_decoded` adds `decoded`, the bytes that
     the ids spell, in the same pass.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     shared = for_tasks(documents, codec)
 

@@ -107,6 +107,7 @@ def format_conversations(
 
     Rows go by `turn`, then role, then text; those without a turn come last. A null role or text
     is an empty one, and every repeated row is a turn.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     shared = for_tasks(conversations, template)
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))

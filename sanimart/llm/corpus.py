@@ -43,6 +43,10 @@ def keyed(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_hash", F.hash("text"))
 
 
+def has_words(text: Column) -> Column:
+    return text.rlike(f"[^{WHITE_SPACE}]")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the document's id, as text, leaves the remainder `fold`."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

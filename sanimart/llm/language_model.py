@@ -8,6 +8,7 @@ Training is data-parallel. Each round takes a share of the training documents; e
 copy of the network on its own, and Spark averages the copies. Every training token is used.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -114,6 +115,7 @@ def score_documents(
     `held_out`, `n_tokens`, `n_known` (tokens seen in training) and `train_tokens`. A null or empty
     text is one end token. A text of any length is scored whole, and a repeated row counts and is
     scored each time. With nothing to learn from, the network gives all its symbols one chance.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = texts_of(documents, is_held_out.alias("held_out"))
@@ -139,7 +141,7 @@ def score_documents(
         "n_tokens",
         (F.col("n_listed") + F.coalesce("late_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.value.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * F.log10(F.lit(vocabulary.value.mass))).alias("base_score"),
+        (log_counts - F.col("n_tokens") * math.log10(vocabulary.value.mass)).alias("base_score"),
         (log_counts + F.col("log_rates")).alias("score"),
     )
 

@@ -94,6 +94,7 @@ def pack_documents(
     `piece` counts from 0, `start` is the number of the document's ids before it, and `ids_crc32`
     is the checksum of its ids as little-endian 32-bit integers. Repeated rows are each packed.
     Without `with_ids` the result is a plan only, and the `ids` are neither kept nor shuffled.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     if min(capacity.longest_piece, capacity.documents) < 1:
         raise ValueError("Every capacity must be at least 1.")

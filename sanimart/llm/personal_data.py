@@ -86,6 +86,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     don't overlap; a match that fails validation is dropped whole. Spans of different seed kinds
     may overlap, while a discovered one overlaps none. Null and empty texts have no spans, texts of
     any length are searched whole, and repeated rows each get their text's spans.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     texts = keyed(texts_of(documents))
     found = texts.select(TEXT_KEY).join(small(_spans(texts, bootstrap)), TEXT_KEY, "left")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sanimart.llm.corpus import WHITE_SPACE, bind, texts_of
+from sanimart.llm.corpus import WHITE_SPACE, bind, has_words, texts_of
 from sanimart.operators.joins import lookup
 from sanimart.sources.scratch import materialize, materialized
 
@@ -48,20 +48,21 @@ def judge_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Where `lang` is null or has no reference, characters are held against all languages together
     and words aren't compared. Texts of any length count whole. Each repeated row gets a verdict,
     while copies count once in the references.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(documents, F.col("lang").cast("string").alias("lang"))
     common = materialize(_common_words(texts, rules.common_words))
     profiles = materialize(_profiles(lookup(texts, common, "lang", spread_by="doc_id")))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    profiles = profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
+    base_failed = (F.col("n_words") < rules.min_words) | is_repetitive
 
-    sound = materialize(profiles.where(~F.col("base_failed")).select("lang", *HISTOGRAMS).distinct())
+    sound = materialize(profiles.where(~base_failed).select("lang", *HISTOGRAMS).distinct())
     typical = _compared(sound, sound, rules).where("conforms")
     return _compared(profiles, typical, rules).select(
         "doc_id",
         *MEASURES,
-        "base_failed",
-        (~F.col("base_failed") & F.col("conforms")).alias("kept"),
+        base_failed.alias("base_failed"),
+        (~base_failed & F.col("conforms")).alias("kept"),
         "character_distance",
         "word_distance",
     )
@@ -116,10 +117,10 @@ def _profiles(texts: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def of_words(words: Column) -> Column:
-        common = F.coalesce("common", F.array())
-        counts = F.transform(common, lambda word: F.size(words) - F.size(F.array_remove(words, word)))
+        common, size = F.coalesce("common", F.array()), F.size(words)
+        counts = F.transform(common, lambda word: size - F.size(F.array_remove(words, word)))
         return F.struct(
-            F.size(words).alias("n_words"),
+            size.alias("n_words"),
             F.length(F.array_join(words, "")).alias("word_chars"),
             _repeat_words(words).alias("n_repeat_words"),
             counts.alias("common_counts"),
@@ -131,14 +132,18 @@ def _profiles(texts: DataFrame) -> DataFrame:
             F.length(rest).alias("not_small"), F.array(*map(F.length, kept)).alias("class_counts")
         )
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
+    def repeats(lines: Column) -> Column:
+        return F.size(lines) - F.size(F.array_distinct(lines))
+
+    rest = F.regexp_replace(text, f"[{WHITE_SPACE}{SMALL_LETTERS}]+", "")
     measured = F.struct(
+        F.length(text).alias("chars"),
         bind(_words(), of_words).alias("words"),
-        bind(F.regexp_replace(text, f"[{WHITE_SPACE}{SMALL_LETTERS}]+", ""), by_class).alias("rest"),
-        bind(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).alias("n_dup_lines"),
+        bind(rest, by_class).alias("rest"),
+        bind(F.filter(F.split(text, "\n"), has_words), repeats).alias("n_dup_lines"),
     )
     # A generator keeps the optimizer from computing the struct anew for each of its fields.
-    rows = texts.select("doc_id", "lang", F.length(text).alias("chars"), F.inline(F.array(measured)))
+    rows = texts.select("doc_id", "lang", F.inline(F.array(measured)))
     rows = rows.select("doc_id", "lang", "chars", "n_dup_lines", "words.*", "rest.*")
     others = F.array(
         F.col("chars") - F.col("word_chars"),
@@ -172,7 +177,7 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
 
 
 def _compared(profiles: DataFrame, examples: DataFrame, rules: Rules) -> DataFrame:
-    """Adds each profile's distances from the examples of its language, and whether it `conforms`."""
+    """Adds each profile's distances from its language's examples, and whether it `conforms`."""
     bins = {"characters": len(CHARACTER_CLASSES) + 3, "common_words": rules.common_words + 1}
 
     def summed(name: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanimart.llm.batches import NEWLINE, Words, chunks
-from sanimart.llm.corpus import TEXT_KEY, WHITE_SPACE, bind, edited, keyed, texts_of
+from sanimart.llm.corpus import TEXT_KEY, bind, edited, has_words, keyed, texts_of
 from sanimart.operators.joins import lookup, small
 from sanimart.sources.scratch import materialize, materialized
 
@@ -40,7 +40,8 @@ def find_repeats(documents: DataFrame, size: SpanSize = SpanSize()) -> DataFrame
     line, or with a word that ends in `.`, `!` or `?` and perhaps a closing quote or bracket. It
     takes the white space after it along. Spans are compared whatever their white space and ASCII
     case. The first occurrence is the earliest one in the lowest `doc_id`, so rows that share an id
-    don't count against each other. A null text comes back empty; texts of any length are read whole.
+    don't count against each other. A null text comes back empty, and a long one is read whole.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     texts, cuts = keyed(texts_of(documents)), F.col("cuts")
     return texts.join(small(_cuts(texts, size)), TEXT_KEY, "left").select(
@@ -57,7 +58,7 @@ def remove_repeats(documents: DataFrame, size: SpanSize = SpanSize()) -> DataFra
     """
 
     def rewrite(text: Column, cuts: Column) -> Column:
-        return bind(_without(text, cuts), lambda rest: F.when(rest.rlike(f"[^{WHITE_SPACE}]"), rest))
+        return bind(_without(text, cuts), lambda rest: F.when(has_words(rest), rest))
 
     cuts = _cuts(keyed(texts_of(documents)), size)
     return edited(documents, cuts.withColumnRenamed("cuts", "edits"), rewrite)
@@ -141,7 +142,8 @@ def _spans(chunk: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     after = np.concatenate([forward[forward <= count], numbers[is_new] + 1])
     within_text = np.flatnonzero(text_of[first] == text_of[after - 1])
     in_order = within_text[np.argsort(first[within_text], kind="stable")]
-    text, first, after = text_of[first[in_order]], offsets[first[in_order]], offsets[after[in_order]]
+    text = text_of[first[in_order]]
+    first, after = offsets[first[in_order]], offsets[after[in_order]]
 
     digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(first, after)))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T

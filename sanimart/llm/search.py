@@ -56,6 +56,7 @@ def top_matches(
     Both inputs are as `quantized` returns them. A candidate with the query's id is skipped. Ties
     go to the smaller `vec_id`, a query with fewer candidates gets them all, and a shorter vector
     is padded with zeros. Of rows that share an id, only the smallest vector counts.
+    Other columns are ignored, and without queries or candidates there are no rows.
     """
     queries, candidates = (
         materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))

@@ -65,6 +65,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
 
     Fingerprints link if at most `radius` bits differ. Wordless and null texts are linked like any
     other, texts of any length count whole, and repeated rows each get a row.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     return group_fingerprints(materialize(fingerprints(documents, shingle_words)), radius)
 

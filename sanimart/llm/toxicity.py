@@ -92,14 +92,17 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
 
     Passages are (`start`, `end`, `log_odds`), in code points with the end exclusive. The score
     depends on the text alone, which is scanned whole. A text without any suspect token, such as a
-    null or empty one, scores 0. A word said several times in a row counts once.
+    null or empty one, scores 0. A word said several times in a row counts once. Repeated rows
+    each get their score, and of segments that tie, the shorter stands.
+    Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     return _scored(documents, model).drop("text_hash")
 
 
 def drop_toxic(documents: DataFrame, model: Model, threshold: float) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
-    toxic = materialize(_scored(documents, model).where(F.col("score") >= threshold).select(TEXT_KEY))
+    is_toxic = F.col("score") >= threshold
+    toxic = materialize(_scored(documents, model).where(is_toxic).select(TEXT_KEY))
     rows = keyed(texts_of(documents, F.struct("*").alias("row")))
     return rows.join(small(toxic), TEXT_KEY, "left_anti").select("row.*")
 
@@ -144,7 +147,7 @@ def maximal_segments(lows: list[float], highs: list[float]) -> list[tuple[int, i
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct words (first row) and their stems (second), and each token's column."""
+    """A row of the distinct words' hashes above one of their stems', and each token's column."""
     distinct, which = words.distinct()
     bare = pc.utf8_trim(pc.utf8_lower(distinct), PUNCTUATION).dictionary_encode()
     stems = pc.utf8_slice_codeunits(bare.dictionary, 0, STEM_LETTERS).dictionary_encode()
@@ -182,7 +185,8 @@ def _scan(texts: pa.Array, lexicon: Lexicon) -> tuple[pa.Array, pa.Array]:
         counted = significant or [max(segments, key=lambda segment: segment[2])]
         excesses[text] = sum(score - by_chance for *_, score in counted)
         for first, last, score in significant:
-            places = [words.text_offsets[text], words.starts[tokens[first]], words.ends[tokens[last]]]
+            first, last = tokens[[first, last]]
+            places = [words.text_offsets[text], words.starts[first], words.ends[last]]
             origin, start, end = places - np.searchsorted(continuations, places)
             passages[text].append((start - origin, end - origin, score))
     return pa.array(excesses, pa.float64()), pa.array(passages, pa.list_(PASSAGE))
@@ -274,9 +278,8 @@ def _lexicons(counts: DataFrame, settings: Settings) -> list[Lexicon]:
     # The posterior mean of each class's rate, as a multiple of the rate in both together.
     prior = settings.prior_share + settings.flat_prior / (toxic + clean)
     log_odds = F.log((toxic / expected[0] + prior) / (clean / expected[1] + prior))
-    deviance = 2 * sum(
-        F.coalesce(seen * F.log(seen / due), F.lit(0.0)) for seen, due in zip((toxic, clean), expected)
-    )
+    surprises = (seen * F.log(seen / due) for seen, due in zip((toxic, clean), expected))
+    deviance = 2 * sum(map(F.zeroifnull, surprises))
     significant = (
         counts.where(toxic >= settings.min_documents)
         .withColumns({"log_odds": log_odds, "deviance": deviance})
@@ -288,7 +291,8 @@ def _lexicons(counts: DataFrame, settings: Settings) -> list[Lexicon]:
     )
 
     def lexicon(fold: int) -> Lexicon:
-        own = significant.filter(pc.field("fold") == fold)[: settings.max_lexicon].sort_by("feature")
+        own = significant.filter(pc.field("fold") == fold)[: settings.max_lexicon]
+        own = own.sort_by("feature")
         listed = np.array([own[label].to_numpy().sum() for label in ("toxic", "clean")])
         in_toxic, in_clean = 1 - listed / totals[:, fold]
         background = float(np.log(in_toxic / in_clean))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sanimart.llm.bpe import SPLIT_PATTERN
 
-SYLLABLES = "ba be bi bo ca co da de di fa fi ga la le li lo ma me mi na no pa ra ri sa se ta té".split()
+SYLLABLES = re.findall("..", "babebibocacodadedifafigalalelilomameminanopararisasetaté")
 FUNCTION_WORDS = "the of and to in is that it".split()
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Names that the operators give to columns of their own.

@@ -38,7 +38,8 @@ def test_any_text_encodes_as_in_tiktoken_and_decodes_back(codec, packed_ids, tex
 
 def test_every_assigned_character_is_split_as_in_tiktoken(codec, packed_ids):
     # The two libraries may know different versions of Unicode, and so differ on its newest letters.
-    characters = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cs", "Cn"))
+    unused = ("Cs", "Cn")
+    characters = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in unused)
     texts = (f"a{character}'s {character}{character} 1" for character in characters)
     assert [text for text in texts if codec.encode(text).tobytes() != packed_ids(text)] == []
 
@@ -49,7 +50,8 @@ def test_joins_are_exact_under_ranks_whose_merges_reach_far(tmp_path, seed):
     merged = [bytes(word) for size in range(2, 7) for word in product(b"ab", repeat=size)]
     spellings = [bytes([byte]) for byte in range(256)] + draw.sample(merged, 80)
     path = tmp_path / "shuffled.tiktoken"
-    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(s), n) for n, s in enumerate(spellings)))
+    lines = (b"%s %d\n" % (base64.b64encode(each), rank) for rank, each in enumerate(spellings))
+    path.write_bytes(b"".join(lines))
     own, library = BytePairCodec(path), tiktoken_of(path)
     for size in range(1, 400):
         text = "".join(draw.choices("ab", k=size))

@@ -50,8 +50,8 @@ def spans_of(row, discovered):
 
 def test_validated_spans_are_those_of_the_plain_expressions(spark):
     draw = random.Random(1)
-    parts = ["a@b.c", "@", ".", "+", "-", " ", "😀", "é", "_", "0", "1.2.3.4", "256", "0255", "(", "\n"]
-    parts += ["4111111111111111", "4111 1111-1111", "+1 (555) 010-0000", "x"]
+    parts = ["a@b.c", "@", ".", "+", "-", " ", "😀", "é", "_", "0", "1.2.3.4", "256", "0255"]
+    parts += ["4111111111111111", "4111 1111-1111", "+1 (555) 010-0000", "x", "(", "\n"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(600)]
     rows = [*enumerate(texts), *odd_rows(), (3, texts[3]), (4, "other text a@b.c")]
     rows.append((-5, "é 10.0.0.1 " * 3000))

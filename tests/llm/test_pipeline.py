@@ -1,7 +1,6 @@
 """The pipeline end to end, and every job on empty tables. Insults and addresses are made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sanimart.llm import jobs
@@ -38,7 +37,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def empty_corpus(spark, sample, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name in ("documents", "labels", "embeddings"):
-        read_table(spark, sample, name).where(F.lit(False)).write.parquet(f"{folder}/{name}.parquet")
+        read_table(spark, sample, name).limit(0).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 

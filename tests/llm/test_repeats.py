@@ -33,7 +33,8 @@ def test_every_later_occurrence_of_a_long_enough_run_is_cut(spark):
     ]
     rows = draw.sample(list(enumerate(map("".join, texts))), len(texts))
     found = records(find_repeats(documents(session_with(spark, NO_BROADCAST), rows), size))
-    assert {row["doc_id"]: row["text"] for row in found} == dict(enumerate(plainly_cut(texts, size)))
+    expected = dict(enumerate(plainly_cut(texts, size)))
+    assert {row["doc_id"]: row["text"] for row in found} == expected
 
 
 def test_a_shared_passage_stays_once_and_other_rows_are_untouched(spark):

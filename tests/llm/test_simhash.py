@@ -50,7 +50,8 @@ def test_sliced_comparison_finds_exactly_the_close_pairs(radius):
     prints, ends = wandering_fingerprints(500), np.repeat([1, 64, 129, 500], [1, 63, 65, 371])
     found = np.hstack(list(close_pairs(prints, ends, radius)))
     close = np.triu(np.bitwise_count(prints[:, None] ^ prints) <= radius, 1)
-    assert sorted(found.T.tolist()) == np.argwhere(close & (np.arange(500) < ends[:, None])).tolist()
+    in_reach = np.arange(500) < ends[:, None]
+    assert sorted(found.T.tolist()) == np.argwhere(close & in_reach).tolist()
 
 
 @pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**12])
@@ -66,7 +67,8 @@ def test_no_link_is_lost_where_crowded_buckets_are_tiled(spark):
     prints, ids = wandering_fingerprints(700), random.Random(1).sample(range(-50, 5000), 700)
     rows = list(zip(ids, prints.view(np.int64).tolist()))
     found = group_fingerprints(frame(spark, "doc_id long, fingerprint long", rows), tile_size=4)
-    assert rows_of(found) == sorted((*row, c) for row, c in zip(rows, plain_components(ids, prints)))
+    expected = ((*row, lowest) for row, lowest in zip(rows, plain_components(ids, prints)))
+    assert rows_of(found) == sorted(expected)
 
 
 def test_groups_of_the_sample(spark, sample):

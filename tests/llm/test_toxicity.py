@@ -32,7 +32,9 @@ def test_the_scan_finds_every_maximal_segment():
 
 
 def test_passages_are_found_deep_in_long_texts_and_copies_teach_nothing(spark):
-    toxic = [f"{prose(n, 30)} Grelk! {prose(n + 500, 9)} snorvid {prose(n + 900, 30)}" for n in range(30)]
+    toxic = [
+        f"{prose(n, 30)} Grelk! {prose(n + 500, 9)} snorvid {prose(n + 900, 30)}" for n in range(30)
+    ]
     copies = [f"{prose(77, 300)} harmless zebra grelk snorvid {n}" for n in range(200)]
     clean = [prose(n, 70) for n in range(1000, 1200)]
     training = list(enumerate([*toxic, *copies, *clean]))
@@ -40,7 +42,8 @@ def test_passages_are_found_deep_in_long_texts_and_copies_teach_nothing(spark):
     labels = frame(spark, "doc_id long, toxic int", marks)
     model = fit(documents(spark, [*training, *odd_rows()]), labels)
 
-    long = f"😀 {prose(5000, 9000)} GRELK, a snorvids grelk {prose(5001, 9000)} snorvid grelk snorvid"
+    long = f"😀 {prose(5000, 9000)} GRELK, a snorvids grelk"
+    long += f" {prose(5001, 9000)} snorvid grelk snorvid"
     given = documents(spark, [(1, long), (2, f"{prose(5002, 20)} harmless zebra"), *odd_rows()])
     scored = {row["doc_id"]: row for row in records(score_documents(given, model))}
     passages = [long[each["start"] : each["end"]] for each in scored[1]["passages"]]
