@@ -10,7 +10,7 @@ from sanimart.sources.warehouse import open_tables
 
 
 def cost_growth_drivers(spark: SparkSession, source: str) -> DataFrame:
-    """Splits each state's yearly growth in spending into indices of volume, procedure mix and price.
+    """Splits each state's yearly growth in spending into volume, procedure mix and price.
 
     `constant_price_cost` values a year's admissions at each procedure's mean cost of the year
     before, or of the same year if it is new. The indices multiply to the growth factor, and each

@@ -106,7 +106,8 @@ def regional_inequality(spark: SparkSession, source: str) -> DataFrame:
     people, value = F.col(POPULATION), F.col("value")
     for depth, name in enumerate(("overall", "region", "state")):
         area = Window.partitionBy("year", "measure", *levels[:depth])
-        values = values.withColumn(name, F.sum(people * value).over(area) / F.sum(people).over(area))
+        mean = F.sum(people * value).over(area) / F.sum(people).over(area)
+        values = values.withColumn(name, mean)
 
     def spread(inner: str, outer: str) -> Column:
         squares = F.sum(people * (F.col(inner) - F.col(outer)) ** 2)

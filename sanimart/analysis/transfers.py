@@ -15,7 +15,7 @@ PATIENT_DAY = ["id_paciente", "dt_internacao"]
 
 
 def transfer_pathways(spark: SparkSession, source: str, within_days: int = 1) -> DataFrame:
-    """Each transfer with the admission that receives it elsewhere, or the `status` of why none does.
+    """Each transfer with the admission that receives it elsewhere, if any, and its `status`.
 
     The receiver is the patient's earliest other admission from the day of leaving until
     `within_days` later, outside the sending facility, ties to the lowest id. Admissions are never
@@ -40,11 +40,12 @@ def transfer_pathways(spark: SparkSession, source: str, within_days: int = 1) ->
         .withColumn("dt_internacao", F.date_add(left_on, "wait_days"))
     )
     days = materialize(expected.select(PATIENT_DAY).distinct())
+    in_turn = Window.partitionBy(PATIENT_DAY).orderBy("admission")
     arrivals = materialize(
         lookup(admissions, days, PATIENT_DAY, KEY, "left_semi", keys_like=tables.admissions)
         .groupBy(*PATIENT_DAY, "place")
         .agg(F.min(KEY).alias("admission"))
-        .withColumn("turn", F.row_number().over(Window.partitionBy(PATIENT_DAY).orderBy("admission")))
+        .withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= 2)
         .groupBy(PATIENT_DAY)
         .agg(F.collect_list(F.struct("admission", "place")).alias("arrivals"))
@@ -55,7 +56,8 @@ def transfer_pathways(spark: SparkSession, source: str, within_days: int = 1) ->
         .withColumn("arrival", elsewhere)
         .where(F.col("arrival").isNotNull())
         .groupBy(KEY)
-        .agg(F.min("wait_days").alias("wait_days"), F.min_by("arrival", "wait_days").alias("arrival"))
+        .agg(F.min(F.struct("wait_days", "arrival")).alias("earliest"))
+        .select(KEY, "earliest.*")
     )
     status = {
         "untraceable": ~is_traceable,

@@ -59,7 +59,8 @@ def validated_load(spark: SparkSession, source: str, target: str | None = None)
     late = F.array_append(F.coalesce(BROKEN_RULES, F.array()), "late:id_lote")
     reasons = F.when(F.col("closed"), late).otherwise(F.col(BROKEN_RULES)).alias(BROKEN_RULES)
     with warehouse.load() as load:
-        append_admissions(load, events.take_inserts(load, placed.where("loads"), warehouse.outcomes))
+        sound = placed.where("loads")
+        append_admissions(load, events.take_inserts(load, sound, warehouse.outcomes))
         load.upsert(BATCH_VERDICTS, verdicts.drop("closed", "loads"), ["id_lote"])
         load.replace(UNWRITTEN_ROWS, placed.where(~F.col("loads")).select(EVENTS.columns))
         load.replace(BATCH_VIOLATIONS, rejected(placed.select(*EVENTS.columns, reasons)))

@@ -36,7 +36,8 @@ def archive_old_admissions(
         return keys(table.name).union(keys(archive_of(table)))
 
     anywhere = (F.bool_or(place).alias(place) for place in ("in_live", "in_archive"))
-    return places(ADMISSIONS).union(places(PATIENTS).groupBy("table_name", "row_key").agg(*anywhere))
+    patients = places(PATIENTS).groupBy("table_name", "row_key").agg(*anywhere)
+    return places(ADMISSIONS).union(patients)
 
 
 @discarding_scratch()

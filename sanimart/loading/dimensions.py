@@ -133,7 +133,7 @@ def update_rows(load: Load, table: Table, changes: DataFrame) -> DataFrame:
 
 
 def add_categories(load: Load, diseases: DataFrame, codes: DataFrame) -> DataFrame:
-    """Adds the well-formed `co_cid` that no category has, each under the group whose range holds it.
+    """Adds the well-formed `co_cid` that no category has, each under the group of its range.
 
     Returns every such code as `offered`, with its `action` and its new `id_cid` and `id_pai`.
     """

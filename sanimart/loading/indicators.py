@@ -56,7 +56,8 @@ def ingest_indicators(
 
     warehouse = open_warehouse(spark, target)
     with warehouse.load() as load:
-        _load_in_full(load, SNAPSHOTS, snapshots.withColumn("dt_carga_etl", moment(load.started_at)))
+        stamped = snapshots.withColumn("dt_carga_etl", moment(load.started_at))
+        _load_in_full(load, SNAPSHOTS, stamped)
         load.replace(REJECTED_FIGURES, figures.faulty.distinct())
     return warehouse.snapshots.select(*SNAPSHOT_KEY, *INDICATORS, STATED_YEAR, BAND)
 

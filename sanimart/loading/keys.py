@@ -42,7 +42,8 @@ def keys_in_use(load: Load, table: Table) -> DataFrame | None:
     """The keys of the table's live, rejected and archived rows; None if there is no such table."""
     columns = dict.fromkeys((table.name, quarantine_of(table), archive_of(table)), table.key)
     if table is DISEASES:
-        columns |= {name: DISEASE_COLUMNS[level][table.key] for level, name in DISEASE_TABLES.items()}
+        for level, name in DISEASE_TABLES.items():
+            columns[name] = DISEASE_COLUMNS[level][table.key]
     holders = [
         load.read(name).select(F.col(column).alias(table.key))
         for name, column in columns.items()

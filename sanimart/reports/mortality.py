@@ -102,6 +102,6 @@ def refresh_stored_report(warehouse: Warehouse, tables: Tables, cutoff: str | No
     admissions count whatever their keys, and so do corrections to those counted before.
     """
     loaded = _loaded_before(cutoff)
-    deaths = chronic_deaths(tables).where(loaded)
+    deaths, snapshots = chronic_deaths(tables).where(loaded), tables.snapshots.where(loaded)
     with warehouse.load() as load:
-        load.replace(REPORT, _deaths_times_snapshots(deaths, tables.snapshots.where(loaded), tables))
+        load.replace(REPORT, _deaths_times_snapshots(deaths, snapshots, tables))

@@ -42,7 +42,7 @@ def named_views(
     target: str | None = None,
     cutoff: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
-    """Names the target's views, loads the admissions it lacks, and sizes each view before and after.
+    """Names the target's views, and sizes them before and after loading the admissions it lacks.
 
     A target that has no admissions yet starts with those that the source loaded before `cutoff`.
     """

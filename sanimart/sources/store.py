@@ -202,7 +202,8 @@ class Load:
         """Adds rows, taking the table's columns from them by name; the first rows define these."""
         if partition is not None:
             # Otherwise every task would write a small file into every folder.
-            rows = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).drop(PARTITION)
+            gathered = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+            rows = gathered.drop(PARTITION)
         self._add(name, rows, partition)
 
     def _add(self, name: str, rows: DataFrame, partition: Column | None) -> None:

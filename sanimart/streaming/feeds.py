@@ -48,7 +48,7 @@ def _start_with_small_state(writer: DataStreamWriter, spark: SparkSession) -> St
 
 
 class BatchSize(NamedTuple):
-    """A micro-batch reads at most `most_bytes`, and less if the feed would fill `fewest` batches."""
+    """A micro-batch reads at most `most_bytes`, and at most one `fewest`th of the feed."""
 
     fewest: int = DEFAULT_BATCHES
     most_bytes: int = DEFAULT_BATCH_BYTES
@@ -113,7 +113,8 @@ class StreamJob:
         if isinstance(self.feeds, SourceFolder):
             paths, amending = [self.feeds.path(table.name)], []
         else:
-            paths, is_corrected = self.feeds.folders(table.name), self.feeds.has(PENDING_CORRECTIONS)
+            paths = self.feeds.folders(table.name)
+            is_corrected = self.feeds.has(PENDING_CORRECTIONS)
             amending = self.feeds.folders(PENDING_CORRECTIONS) if is_corrected else []
         reader = self.warehouse.spark.read.format("binaryFile")
         return union_all(

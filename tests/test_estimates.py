@@ -352,6 +352,6 @@ def test_a_fit_takes_as_many_steps_as_it_needs_or_fails_aloud():
 
 def test_the_forecast_uses_even_the_oldest_months(spark, source):
     months = [f"{year}-{month:02d}-01" for year in range(2019, 2025) for month in range(1, 13)]
-    rows = [{"dt_internacao": day, "vl_total_internacao": 90 + 10 * (day > "2020")} for day in months]
+    rows = [{"dt_internacao": d, "vl_total_internacao": 90 if d < "2020" else 100} for d in months]
     forecast = forecast_state_cost(spark, source(admissions=rows, municipalities=[{}]))
     assert all(100 < row.forecast_cost < 105 for row in forecast.collect())

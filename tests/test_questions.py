@@ -43,7 +43,7 @@ def test_spending_is_ranked_against_investment(spark, source):
     folder = source(
         **WORLD | {"municipalities": [{"nu_populacao": people} for people in (10, 20, 10)]},
         investments=[
-            {"id_municipio": place, "vl_investimento": sum_} for place, sum_ in enumerate((60, 20, 0), 1)
+            {"id_municipio": n, "vl_investimento": paid} for n, paid in enumerate((60, 20, 0), 1)
         ],
         admissions=[
             {"id_municipio": place, "id_cid10_categoria": category, "vl_total_internacao": cost}
@@ -91,7 +91,9 @@ def test_equal_rates_by_age_give_equal_standardised_rates(spark, source):
     withdrawn = [*counts(3, [100] * 6), *counts(3, [None])]
     elderly = [{"id_municipio": place, "id_paciente": 1} for place in (1, 2, 2, 2, 2, 2, 3)]
     folder = source(
-        populations=young + old + withdrawn, patients=[{"nu_idade_anos": 60}], admissions=[*elderly, {}]
+        populations=young + old + withdrawn,
+        patients=[{"nu_idade_anos": 60}],
+        admissions=[*elderly, {}],
     )
     assert rows_of(age_standardized_admission_rates(spark, folder)) == [
         (1, 2020, 1000, 1, 1, 100, 300, 0, 0),

@@ -130,7 +130,7 @@ def test_a_single_file_may_grow_between_runs_that_stop(spark, messy, tmp_path, j
         assert_same_rows(streamed, run_sql(sql_definition(job), messy))
 
 
-def test_new_text_files_are_copied_once_and_read_in_batches_of_bounded_size(spark, tmp_path, target):
+def test_new_text_files_are_copied_once_and_read_in_bounded_batches(spark, tmp_path, target):
     feed = tmp_path / "the source" / f"{model.ADMISSIONS.name}.csv"
     feed.mkdir(parents=True)
     rows, options = arrow_table(model.ADMISSIONS, [{}] * 5), pyarrow.csv.WriteOptions(delimiter=";")

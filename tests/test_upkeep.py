@@ -16,6 +16,7 @@ from sanimart.loading.facts import compact, fold_in_corrections
 from sanimart.loading.inserts import insert_rows
 from sanimart.loading.keys import archive_of
 from sanimart.loading.validation import BROKEN_RULES
+from sanimart.plans.geography import CODE_FORMS
 from sanimart.quality.constraints import check_foreign_keys
 from sanimart.reports.mortality import chronic_deaths_by_sanitation, refresh_mortality_report
 from sanimart.reports.views import named_views
@@ -110,7 +111,7 @@ def test_figures_merge_without_a_table_of_bands(spark, messy, tmp_path):
 def test_a_calendar_that_no_fact_uses_counts_from_one_again(spark, source, target):
     for day in ("2020-01-03", "2020-01-01"):
         calendar = build_calendar(spark, source(admissions=[{"dt_internacao": day}]), target)
-    assert rows_of(calendar["id_tempo", "dt_referencia"]) == [(n, date(2020, 1, n)) for n in (1, 2, 3)]
+    assert [row[:2] for row in rows_of(calendar)] == [(n, date(2020, 1, n)) for n in (1, 2, 3)]
 
 
 def test_the_stored_report_follows_late_keys_and_repaired_flags(spark, source, target):
@@ -136,7 +137,8 @@ def test_a_reissue_leaves_the_folders_of_other_files(spark, source, target):
 
 
 def test_corrections_fold_in_after_the_table_was_compacted(spark, source, target):
-    feeds = SourceFolder(spark, source(**WORLD, admissions=[{}, {}], events=[update(2, co_aih="a")]))
+    folder = source(**WORLD, admissions=[{}, {}], events=[update(2, co_aih="a")])
+    feeds = SourceFolder(spark, folder)
     warehouse = open_warehouse(spark, target, feeds)
     events.apply_updates(warehouse, feeds.events)
     compact(warehouse, model.ADMISSIONS.name)
@@ -160,9 +162,10 @@ def test_a_built_warehouse_is_checked_named_and_counted_live(spark, source, targ
         row[:2] for row in months
     ]
 
-    def live_deaths_after(take, *new_events: dict) -> tuple:
-        take(Warehouse(session, target), SourceFolder(session, source(events=list(new_events))).events)
-        return tuple(stream_chronic_mortality(session, target, target, 1)["admissions", "deaths"].first())
+    def live_deaths_after(take, event: dict) -> tuple:
+        take(Warehouse(session, target), SourceFolder(session, source(events=[event])).events)
+        totals = stream_chronic_mortality(session, target, target, batches=1).first()
+        return totals.admissions, totals.deaths
 
     assert stream_chronic_mortality(session, target, target, batches=1).first().deaths == 2
     assert live_deaths_after(events.register_inserts, insert(id_evento=3, **DEATH)) == (3, 3)
@@ -206,7 +209,7 @@ def test_dimensions_take_sound_changes_once(spark, source, target, built):
     assert warehouse.read(REJECTED_OFFERS).count() == 3 and warehouse.diseases.count() == 4
     assert rows_of(warehouse.outcomes["id_desfecho", "fl_transferencia"]) == [(1, False), (2, None)]
     first = warehouse.municipalities.where("id_municipio = 1")
-    twin = first.withColumns({code: first[code] + 50 for (code,) in model.MUNICIPALITIES.natural_keys})
+    twin = first.withColumns({code: first[code] + 50 for code in CODE_FORMS})
     insert_rows(warehouse, model.MUNICIPALITIES, twin)
     places = warehouse.read(model.MUNICIPALITIES.name)
     shown = places["id_municipio", "ds_municipio_upper", "nu_populacao", "nu_densidade_demo"]
