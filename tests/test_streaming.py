@@ -16,6 +16,8 @@ from sanimart.loading.facts import fold_in_corrections
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse, open_warehouse
 from sanimart.streaming.admissions import (
+    REPEAT_WARNINGS,
+    RepeatWatch,
     stream_admission_updates,
     stream_admissions,
     stream_repeated_aih,
@@ -27,7 +29,7 @@ from sanimart.streaming.totals import (
     stream_load_control,
     stream_notifiable_windows,
 )
-from tests.datasets import DIED, WORLD, arrow_table, update
+from tests.datasets import DIED, WORLD, arrow_table, insert, update
 from tests.support import assert_same_rows, rows_of, run_sql, session_with, stop_at_load
 
 
@@ -140,3 +142,15 @@ def test_new_text_files_are_copied_once_and_read_in_bounded_batches(spark, tmp_p
         assert counts.first().registros_processados == end
     assert Warehouse(spark, target).read("live_load_control_inbox").count() == 5
     assert len(list(Path(target).glob("_streams/*/commits/[0-9]*"))) == 5
+
+
+def test_the_watch_for_repeats_reads_the_admissions_once(spark, source, target):
+    folder = source(admissions=[{"co_aih": "1"}, {"co_aih": "2 "}])
+    warehouse = open_warehouse(spark, target, SourceFolder(spark, folder))
+    watch = RepeatWatch(warehouse.admissions)
+    for event, number in enumerate(["1", "2"]):
+        batch = source(events=[insert(id_evento=event, co_aih=number)])
+        watch.warn(warehouse, SourceFolder(spark, batch).events)
+        # Deliberately corrupted, so that a second scan would fail.
+        Path(folder, f"{model.ADMISSIONS.name}.parquet").write_text("unreadable")
+    assert rows_of(warehouse.read(REPEAT_WARNINGS)["co_aih", "stored_rows"]) == [("1", 1), ("2", 1)]
