@@ -2,7 +2,7 @@
 
 Validated e-mail addresses, IP addresses, card and phone numbers are the seeds. The words beside
 them become patterns, such as "phone _" or "_ expires on". Patterns and the values that they
-introduce form a bipartite graph, over which confidence flows from the seeds for some rounds
+introduce form a bipartite graph, over which confidence flows from the seeds step by step
 (Agichtein and Gravano: Snowball, 2000). That uncovers identifiers of formats that no rule knows.
 """
 
@@ -60,9 +60,10 @@ SHAPES = {
     "phone": Shape(
         r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), needs="+"
     ),
-    # Anything that could be an identifier: a code with a digit, and groups of digits after it.
+    # Anything that could be an identifier: a code with a digit or an @, and digit groups after it.
     DISCOVERED: Shape(
-        r"(?<![\w./-])[A-Za-z_./-]*+[0-9](?:[./@-]?\w)*+(?:\)? \(?[0-9](?:[./-]?\w)*+)*+",
+        r"(?<![\w./-])(?:\((?=[0-9]++\) [0-9])|[A-Za-z_./-]*+)[0-9@](?:[./@-]?\w)*+"
+        r"(?:\)? \(?[0-9](?:[./-]?\w)*+)*+",
         lambda value: F.length(value) >= 6,
     ),
 }
@@ -73,7 +74,7 @@ SEED_KINDS = KINDS[:-1]
 class Bootstrap(NamedTuple):
     """How far confidence may spread from the seeds."""
 
-    rounds: int = 3
+    iterations: int = 3
     # A pattern must introduce this many distinct accepted values, and have this confidence.
     min_support: int = 3
     min_confidence: float = 0.5
@@ -262,7 +263,7 @@ def _accepted_values(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         return passes.advance(doubts.groupBy("value").agg(confidence))
 
     accepted = believed(seeds)
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         confidence = F.sum("confidence") / (F.max("trials") + 1)
         trusted = materialize(
             lookup(graph, accepted, "value", "cue", "inner")

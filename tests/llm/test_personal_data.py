@@ -55,7 +55,7 @@ def test_validated_spans_are_those_of_the_plain_expressions(spark):
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(600)]
     rows = [*enumerate(texts), *odd_rows(), (3, texts[3]), (4, "other text a@b.c")]
     rows.append((-5, "é 10.0.0.1 " * 3000))
-    found = records(find_personal_data(documents(spark, rows), Bootstrap(rounds=0)))
+    found = records(find_personal_data(documents(spark, rows), Bootstrap(iterations=0)))
     expected = [(doc_id, plain_spans(text)) for doc_id, text in with_ids(rows)]
     assert sorted((row["doc_id"], spans_of(row, False)) for row in found) == sorted(expected)
 
@@ -66,10 +66,11 @@ def test_confidence_spreads_from_seeds_through_patterns_to_new_identifiers(spark
     codes = [f"(555) 010-99{n}0" for n in range(5)]
     first, second = [f"😀 phone {c}" for c in codes], [f"Pager={c}" for c in codes]
     rows = [*enumerate([*texts, *first, *second]), (100, "pager AB-123456."), (101, "the 20240131")]
+    rows.append((102, "PAGER (ana@intranet)"))
     found = records(find_personal_data(documents(session_with(spark, NO_BROADCAST), rows)))
     text_of = dict(rows)
     values = {text_of[row["doc_id"]][a:b] for row in found for _, a, b in spans_of(row, True)}
-    assert values == {*(code[1:] for code in codes), "AB-123456"}
+    assert values == {*codes, "AB-123456", "ana@intranet"}
 
 
 def test_redaction_marks_spans_and_leaves_all_else(spark):
