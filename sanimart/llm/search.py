@@ -3,6 +3,7 @@
 Queries and candidates are cut into blocks, and a task scores one tile of the two with a matrix
 product. Scores never leave their task. Each pass sums the tiles' histograms and narrows every
 query's kth score down to one bin, until that score is known; a last pass keeps what reaches it.
+Blocks of queries take turns, so no pass shuffles more than about twice the candidates.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,8 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanimart.operators.reshaping import union_all
 from sanimart.sources.scratch import Passes, materialize, materialized
 
+# A block of queries or candidates has about this many components in all.
+BLOCK_COMPONENTS = 4_000_000
 BIN_BITS = 10
 BINS = 2**BIN_BITS
 SCORES_AT_ONCE = 1_000_000
@@ -23,13 +27,6 @@ LARGEST_SQUARED_NORM = 2.0**61
 EXACT_IN_DOUBLES = 2**53
 
 
-class Tile(NamedTuple):
-    """About how many queries and candidates one task holds at a time."""
-
-    queries: int = 8192
-    candidates: int = 8192
-
-
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each `vec_id` with its `vector` of integers floor(scale * x), for x in its `embedding`.
 
@@ -49,7 +46,7 @@ def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 @materialized
 def top_matches(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, tile: Tile = Tile()
+    queries: DataFrame, candidates: DataFrame, k: int = 5, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
     """Each query's k highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -62,55 +59,63 @@ def top_matches(
         materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
         for rows in (queries, candidates)
     )
-    grid = _Grid(queries, candidates, tile)
-    # Scores are raised by the grid's bound, so that none is negative. `floor` is the low edge of
-    # the bin that holds the kth score, and `wanted` how many of the top k lie within that bin.
-    state = queries.withColumns({"floor": F.lit(0).cast("long"), "wanted": F.lit(k).cast("long")})
-    passes = Passes()
-    for shift in reversed(range(0, (2 * grid.bound).bit_length(), BIN_BITS)):
-        state = passes.advance(_narrowed(grid, state, shift))
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        grid.over_scores(state, _reaching_floor, "query_id long, vec_id long, score long")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", (F.col("score") - grid.bound).alias("score"))
+    squared_norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    extent = [F.count("*"), F.zeroifnull(F.max(squared_norm)), F.max(F.size("vector"))]
+    counts, norms, widths = zip(*(rows.agg(*extent).first() for rows in (queries, candidates)))
+    width = max(filter(None, widths), default=1)
+    waves, blocks = (count * width // block_components + 1 for count in counts)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    tiles = _Tiles(candidates, max(blocks, 2 * cores), width, bound=max(norms))
+    return union_all(
+        _select(tiles, queries.where(_block(waves) == wave), k) for wave in range(waves)
     )
 
 
-class _Grid:
-    """The tiles of a search. No inner product lies beyond `bound` on either side of zero."""
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+
+
+class _Tiles(NamedTuple):
+    """The candidates in blocks. No inner product lies beyond `bound` on either side of zero."""
 
-    def __init__(self, queries: DataFrame, candidates: DataFrame, tile: Tile):
-        squared_norm = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
-        sides = [
-            rows.agg(F.count("*"), F.max(squared_norm), F.max(F.size("vector"))).fillna(0).first()
-            for rows in (queries, candidates)
-        ]
-        counts, squared_norms, widths = zip(*sides)
-        self._rows, self._columns = (count // size + 1 for count, size in zip(counts, tile))
-        self.bound, self._width = max(squared_norms), max(widths)
-        self._candidates = candidates
+    candidates: DataFrame
+    blocks: int
+    width: int
+    bound: int
 
     def over_scores(self, state: DataFrame, summarize: Callable, schema: str) -> DataFrame:
         """What `summarize(queries, candidate ids, raised scores)` makes of every tile."""
-        bound, width = self.bound, self._width
-
-        def dealt(rows: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
-            block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-            return rows.select("*", block.alias(own), every.alias(other)).groupBy("row", "column")
+        bound, width = self.bound, self.width
 
         def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             scored = _scores(queries, candidates.sort_by("vec_id"), bound, width)
             return pa.concat_tables(summarize(*some) for some in scored)
 
-        queries = dealt(state, "row", self._rows, "column", self._columns)
-        candidates = dealt(self._candidates, "column", self._columns, "row", self._rows)
+        every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.blocks - 1)))
+        queries = state.withColumn("block", every_block).groupBy("block")
+        candidates = self.candidates.withColumn("block", _block(self.blocks)).groupBy("block")
         return queries.cogroup(candidates).applyInArrow(score, schema)
 
 
+@materialized
+def _select(tiles: _Tiles, queries: DataFrame, k: int) -> DataFrame:
+    """The top k of one block of queries."""
+    # Scores are raised by the bound, so that none is negative. `floor` is the low edge of the bin
+    # that holds the kth score, and `wanted` how many of the top k lie within that bin.
+    state = queries.withColumns({"floor": F.lit(0).cast("long"), "wanted": F.lit(k).cast("long")})
+    passes = Passes()
+    for shift in reversed(range(0, (2 * tiles.bound).bit_length(), BIN_BITS)):
+        state = passes.advance(_narrowed(tiles, state, shift))
+
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        tiles.over_scores(state, _reaching_floor, "query_id long, vec_id long, score long")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", (F.col("score") - tiles.bound).alias("score"))
+    )
+
+
 def _matrix(rows: pa.Table, width: int, kind: type) -> np.ndarray:
     matrix = np.zeros((len(rows), width), kind)
     lengths = pc.list_value_length(rows["vector"]).to_numpy()
@@ -130,7 +135,7 @@ def _scores(queries: pa.Table, candidates: pa.Table, bound: int, width: int) ->
         yield some, ids, scores
 
 
-def _narrowed(grid: _Grid, state: DataFrame, shift: int) -> DataFrame:
+def _narrowed(tiles: _Tiles, state: DataFrame, shift: int) -> DataFrame:
     """Splits each query's bin into bins of width 2**shift, and finds the one with the kth score."""
 
     def histograms(queries: pa.Table, _: np.ndarray, scores: np.ndarray) -> pa.Table:
@@ -145,7 +150,7 @@ def _narrowed(grid: _Grid, state: DataFrame, shift: int) -> DataFrame:
 
     from_top = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
     bins = (
-        grid.over_scores(state, histograms, "vec_id long, bin long, scores long")
+        tiles.over_scores(state, histograms, "vec_id long, bin long, scores long")
         .groupBy("vec_id", "bin")
         .agg(F.sum("scores").alias("scores"))
         .withColumn("above", F.sum("scores").over(from_top) - F.col("scores"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanimart.llm.jobs import nearest_embeddings
-from sanimart.llm.search import Tile, quantized, top_matches
+from sanimart.llm.search import quantized, top_matches
 from tests.llm.corpora import rows_in
 from tests.support import frame, rows_of
 
@@ -45,5 +45,5 @@ def test_odd_vectors_over_many_tiles(spark, vectors):
     given = [*rows, rows[0], *((7000 + 7 * n, v) for n, v in enumerate(UNSOUND)), (None, [9.0])]
     embeddings = frame(spark, COLUMNS, given).withColumns({"vector": F.lit(1), "row": F.lit(2)})
     candidates = quantized(embeddings)
-    found = top_matches(candidates.where("vec_id % 7 = 0"), candidates, tile=Tile(8, 16))
+    found = top_matches(candidates.where("vec_id % 7 = 0"), candidates, block_components=40)
     assert rows_of(found) == list(plain_matches(rows, every=7))
