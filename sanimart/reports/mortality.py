@@ -11,7 +11,6 @@ from sanimart.plans.diseases import of_kind
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_year
 from sanimart.plans.snapshots import MUNICIPALITY_YEAR, with_band_label, yearly_band_labels
-from sanimart.sources.scratch import materialize
 from sanimart.sources.tables import Tables
 from sanimart.sources.warehouse import Warehouse, open_tables, open_warehouse
 
