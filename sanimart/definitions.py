@@ -10,8 +10,7 @@ from importlib.resources.abc import Traversable
 
 
 def _file_of(job: Callable) -> Traversable:
-    package = job.__module__.rpartition(".")[0]
-    return files(package) / f"{job.__name__}.sql"
+    return files(job.__module__) / f"{job.__name__}.sql"
 
 
 def has_definition(job: Callable) -> bool:
