@@ -2,19 +2,22 @@
 
 import os
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sanimart.llm.batches import CHUNK_BYTES
 from sanimart.operators.joins import small
 
 # A word is a run of anything but these characters.
 WHITE_SPACE = r"\x20\x09-\x0D"
 # Results are joined back to rows by id and text, in case two texts share an id.
 TEXT_KEY = ["doc_id", "text_hash"]
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -67,6 +70,24 @@ def for_tasks(rows: DataFrame, value: object) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(_WithCode(value))
 
 
+@contextmanager
+def small_batches(rows: DataFrame, size: int = CHUNK_BYTES) -> Iterator[None]:
+    """Has the block's jobs hand texts to Python a chunk at a time, unless the session sets a size.
+
+    Spark's own batches hold tens of megabytes of text, of which each task keeps several copies
+    outside the heap. The size has no bearing on any result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    settings.set(BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        settings.unset(BATCH_BYTES_SETTING)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once even where the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,22 +7,25 @@ Heuristics for vector bin packing, 2011).
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sanimart.llm.batches import Words, bytes_of, chunks, lists_of, offsets_of, ranges
-from sanimart.llm.corpus import for_tasks, texts_of
+from sanimart.llm.batches import Words, bytes_of, chunks, hashes_of, lists_of, offsets_of, ranges
+from sanimart.llm.corpus import for_tasks, small_batches, texts_of
 from sanimart.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 900_000
+REMEMBERED_BYTES = 24 * 1024 * 1024
+WORDS_AT_ONCE = 2048
 # Pieces are dealt at random into pools that are packed apart. A pool wastes about half a sequence.
 POOL_PIECES = 8192
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,6 +44,34 @@ class Capacity(NamedTuple):
         return min(self.tokens, int(self.attention**0.5))
 
 
+class _WordCache:
+    """Words with their packed ids, in flat arrays, which are far smaller than a dictionary."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def is_full(self) -> bool:
+        return self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The packed ids of some distinct words. Those that are new are encoded and kept."""
+        hashes = hashes_of(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order], side="right")
+        rows = np.empty(len(words), np.int32)
+        rows[order] = self._rows[places - 1]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        rows[new] = len(self._rows) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, encode(words.take(new).to_pylist())])
+        return self._ids.take(rows)
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, provided that it drops white space."""
 
@@ -48,35 +79,37 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache()
         probe = " One word,\tthen  another 12 \n's "
-        self._by_word = self._encoded([probe]) == [b"".join(self._encoded(probe.split()))]
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, ID_TYPE).tobytes() for each in encodings]
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        places = offsets_of(counts * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, places, places[1:]))))
+        whole, *words = self._encode_texts([probe, *probe.split()]).to_pylist()
+        self._by_word = whole == b"".join(words)
+
+    def _encode_texts(self, texts: list[str]) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        packed = (np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings)
+        return pa.array(packed, pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        ids, counts = [], []
+        for some in batched(words, WORDS_AT_ONCE):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        arrays = (offsets_of(counts) * ID_TYPE.itemsize, np.array(ids, ID_TYPE))
+        buffers = [None, *map(pa.py_buffer, arrays)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, end to end, and each text's offset among them."""
         if self._by_word:
+            if self._cache.is_full:
+                self._cache = _WordCache()
             words = Words(texts)
             distinct, which = words.distinct()
-            distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            self._learn([word for word in distinct if word not in self._known])
-            packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
-            data, offsets = bytes_of(packed.take(which))
+            data, offsets = bytes_of(self._cache.ids_of(distinct, self._encode_words).take(which))
             offsets = offsets[words.offsets]
         else:
-            data, offsets = bytes_of(pa.array(self._encoded(texts.to_pylist()), pa.large_binary()))
+            data, offsets = bytes_of(self._encode_texts(texts.to_pylist()))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
@@ -122,7 +155,8 @@ def pack_documents(
             yield pa.record_batch(columns)
 
     schema = PIECE_COLUMNS + (", ids array<int>" if with_ids else "")
-    return pack_pieces(materialize(texts_of(documents).mapInArrow(cut, schema)), capacity)
+    with small_batches(documents):
+        return pack_pieces(materialize(texts_of(documents).mapInArrow(cut, schema)), capacity)
 
 
 def pack_pieces(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanimart.llm.batches import NEWLINE, Words, chunks
-from sanimart.llm.corpus import TEXT_KEY, bind, edited, has_words, keyed, texts_of
+from sanimart.llm.corpus import TEXT_KEY, bind, edited, has_words, keyed, small_batches, texts_of
 from sanimart.operators.joins import lookup, small
 from sanimart.sources.scratch import materialize, materialized
 
@@ -84,7 +84,8 @@ def _cuts(texts: DataFrame, size: SpanSize) -> DataFrame:
         return (_spans(chunk, size) for chunk in chunks(batches))
 
     columns = "doc_id long, text_hash int, high long, low long, start int, end int, again boolean"
-    spans = materialize(texts.mapInArrow(hashed, columns))
+    with small_batches(texts):
+        spans = materialize(texts.mapInArrow(hashed, columns))
     own_firsts, digest = spans.where(~F.col("again")), ["high", "low"]
     shared = materialize(
         own_firsts.groupBy(digest)

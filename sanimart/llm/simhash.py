@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanimart.llm.batches import Words, chunks, offsets_of, portions, ranges, run_sums
-from sanimart.llm.corpus import texts_of
+from sanimart.llm.corpus import small_batches, texts_of
 from sanimart.operators.graphs import connected_components
 from sanimart.operators.joins import lookup, small
 from sanimart.sources.scratch import materialize, materialized
@@ -67,7 +67,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     other, texts of any length count whole, and repeated rows each get a row.
     Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    return group_fingerprints(materialize(fingerprints(documents, shingle_words)), radius)
+    with small_batches(documents):
+        return group_fingerprints(materialize(fingerprints(documents, shingle_words)), radius)
 
 
 def drop_near_duplicates(

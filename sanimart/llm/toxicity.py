@@ -15,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sanimart.llm.batches import Words, chunks, lists_of, offsets_of
-from sanimart.llm.corpus import TEXT_KEY, for_tasks, keyed, texts_of
+from sanimart.llm.batches import Words, chunks, hashes_of, lists_of, offsets_of
+from sanimart.llm.corpus import TEXT_KEY, for_tasks, keyed, small_batches, texts_of
 from sanimart.operators.joins import lookup, small
 from sanimart.sources.scratch import discarding_scratch, materialize
 
@@ -77,7 +76,7 @@ def fit(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()
     document, and repeated rows count as copies. Without toxic examples nothing scores as toxic.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    with discarding_scratch():
+    with discarding_scratch(), small_batches(documents):
         marks = marks.dropna()
         share = settings.max_training_documents / max(marks.count(), 1)
         marks = materialize(marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < share * 2**32))
@@ -102,7 +101,8 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
 def drop_toxic(documents: DataFrame, model: Model, threshold: float) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
     is_toxic = F.col("score") >= threshold
-    toxic = materialize(_scored(documents, model).where(is_toxic).select(TEXT_KEY))
+    with small_batches(documents):
+        toxic = materialize(_scored(documents, model).where(is_toxic).select(TEXT_KEY))
     rows = keyed(texts_of(documents, F.struct("*").alias("row")))
     return rows.join(small(toxic), TEXT_KEY, "left_anti").select("row.*")
 
@@ -151,13 +151,9 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     distinct, which = words.distinct()
     bare = pc.utf8_trim(pc.utf8_lower(distinct), PUNCTUATION).dictionary_encode()
     stems = pc.utf8_slice_codeunits(bare.dictionary, 0, STEM_LETTERS).dictionary_encode()
-
-    def hashed(strings: pa.Array) -> np.ndarray:
-        spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-
-    stem_hashes = ~hashed(stems.dictionary)[stems.indices.to_numpy()]
-    return np.stack([hashed(bare.dictionary), stem_hashes]), bare.indices.to_numpy()[which]
+    stem_hashes = ~hashes_of(stems.dictionary)[stems.indices.to_numpy()]
+    features = np.stack([hashes_of(bare.dictionary), stem_hashes]).view(np.int64)
+    return features, bare.indices.to_numpy()[which]
 
 
 def _scan(texts: pa.Array, lexicon: Lexicon) -> tuple[pa.Array, pa.Array]:
