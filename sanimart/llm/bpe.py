@@ -11,9 +11,9 @@ the joined list are neighbours in one of three true encodings, so the list is on
 """
 
 import base64
-import heapq
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -30,23 +30,28 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = np.dtype("<u4")
 LEAF_BYTES = 4
 LEAF_IDS = 4096
-REMEMBERED_STRINGS = 300_000
+REMEMBERED_PIECES, REMEMBERED_PARTS = 750_000, 200_000
 LONGEST_REMEMBERED = 64
 
-Tokens = tuple[int, ...]
+# A list of tokens is held as the string of their ids' code points: compact, and quick to splice.
+Tokens = str
 
 
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results for short arguments.
 
-    def __init__(self, function: Callable):
-        self._function = function
+    When it is full it forgets the newest quarter, since the later one first came, the rarer it is.
+    """
+
+    def __init__(self, function: Callable, most: int):
+        self._function, self._most = function, most
 
     def __missing__(self, argument):
         result = self._function(argument)
         if len(argument) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_STRINGS:
-                self.clear()
+            if len(self) >= self._most:
+                for _ in range(self._most // 4):
+                    self.popitem()
             self[argument] = result
         return result
 
@@ -65,19 +70,21 @@ class BytePairCodec:
 
     @cached_property
     def _pieces(self) -> _Memo:
-        return _Memo(self._encode_piece)
+        return _Memo(self._encode_piece, REMEMBERED_PIECES)
 
     @cached_property
     def _halves(self) -> _Memo:
-        return _Memo(self._reduce)
+        return _Memo(self._reduce, REMEMBERED_PARTS)
 
     @cached_property
     def _windows(self) -> _Memo:
-        return _Memo(lambda tokens: self._merge(b"".join(self._spellings[list(tokens)])))
+        spell = {chr(rank): spelling for spelling, rank in self._ranks.items()}.get
+        return _Memo(lambda tokens: self._merge(b"".join(map(spell, tokens))), REMEMBERED_PARTS)
 
     def encode(self, text: str) -> np.ndarray:
-        packed = b"".join(map(self._pieces.__getitem__, self._pattern.findall(text)))
-        return np.frombuffer(packed, ID_TYPE)
+        pieces = self._pattern.findall(text, concurrent=False)
+        tokens = "".join(map(self._pieces.__getitem__, pieces))
+        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), ID_TYPE)
 
     def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
         if len(ids) <= LEAF_IDS:
@@ -85,10 +92,9 @@ class BytePairCodec:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> Tokens:
         data = piece.encode()
-        tokens = (self._ranks[data],) if data in self._ranks else self._reduce(data)
-        return np.array(tokens, ID_TYPE).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self._reduce(data)
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= LEAF_BYTES:
@@ -109,26 +115,25 @@ class BytePairCodec:
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE: keeps joining the two neighbours of lowest rank, leftmost first."""
-        size, offers = len(data), []
+        size, rank_of = len(data), self._ranks.get
         # The parts are a linked list over their starts. One that was absorbed has no end.
         ends, previous = list(range(1, size + 2)), list(range(-1, size))
-
-        def offer(start: int) -> None:
-            end = ends[ends[start]]
-            if end <= size and (rank := self._ranks.get(data[start:end])) is not None:
-                heapq.heappush(offers, (rank, start, end))
-
-        for start in range(size - 1):
-            offer(start)
+        offers = [
+            (rank, start, start + 2)
+            for start in range(size - 1)
+            if (rank := rank_of(data[start : start + 2])) is not None
+        ]
+        heapify(offers)
         while offers:
-            _, start, end = heapq.heappop(offers)
+            _, start, end = heappop(offers)
             middle = ends[start]
             if middle and ends[middle] == end:
                 ends[start], ends[middle], previous[end] = end, None, start
-                offer(start)
-                if start:
-                    offer(previous[start])
-        return tuple(self._ranks[data[start:end]] for start, end in enumerate(ends[:size]) if end)
+                if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
+                    heappush(offers, (rank, start, ends[end]))
+                if start and (rank := rank_of(data[previous[start] : end])) is not None:
+                    heappush(offers, (rank, previous[start], end))
+        return "".join([chr(rank_of(data[at:end])) for at, end in enumerate(ends[:size]) if end])
 
 
 def encode_documents(
