@@ -4,13 +4,14 @@ Tokens are the words, with A-Z lower-cased, and one end per text. The network pr
 end, each of the commonest words, or a spelling group for all other words that start alike. Within
 a group, a word has its share of the add-one counts, and one more count stands for unseen words.
 
-Training is data-parallel. Each round takes a share of the training documents; every task trains a
+Training is data-parallel. Each phase takes a share of the training documents; every task trains a
 copy of the network on its own, and Spark averages the copies. Every training token is used.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sanimart.llm.batches import Words, chunks, lists_of, offsets_of, run_sums
-from sanimart.llm.corpus import for_tasks, texts_of
+from sanimart.llm.corpus import for_tasks, small_batches, texts_of
 from sanimart.llm.recurrent import END, REAL, Network, Trainer
 from sanimart.operators.joins import lookup
 from sanimart.sources.scratch import materialize, materialized
@@ -30,6 +31,7 @@ from sanimart.sources.scratch import materialize, materialized
 END_WORD = ""
 SPELLING_LETTERS = 3
 CHUNK_BYTES = 6 * 1024 * 1024
+CHUNKS_SCORED_TOGETHER = 6
 # Weights are averaged as integers of this scale, so that the order of adding doesn't matter.
 FIXED_POINT = 2.0**44
 
@@ -39,9 +41,9 @@ class Settings(NamedTuple):
     classes: int = 32
     units: int = 16
     window: int = 16
-    rounds: int = 4
+    phases: int = 4
     learning_rate: float = 0.01
-    # Tasks are sent the counts of this many words. All other words get theirs by a join.
+    # Tasks are sent the counts of at most this many words. The others get theirs by a join.
     listed_words: int = 200_000
 
     @property
@@ -73,13 +75,25 @@ def _spelling_groups(words: pa.Array, groups: int) -> np.ndarray:
     return np.array(hashes, np.int32)[starts.indices.to_numpy()]
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """The end, and then the words above the lowest count that leaves at most `most` of them.
+
+    That count comes from the few distinct counts, so no task has to merge every partition's best.
+    """
+    sizes = counts.groupBy("count").agg(F.count("*").alias("words"))
+    sizes = sizes.orderBy(F.desc("count")).limit(most + 1).toArrow()
+    too_many = np.cumsum(sizes["words"].to_numpy()) > most
+    floor = int(sizes["count"].to_numpy()[too_many].max(initial=0))
+    is_end = F.col("word") == END_WORD
+    listed = counts.where(is_end | (F.col("count") > floor)).withColumn("is_end", is_end).toArrow()
+    return listed.sort_by("word").sort_by([("is_end", "descending"), ("count", "descending")])
+
+
 class _Vocabulary:
     """The bounded part of the word counts that every task knows."""
 
     def __init__(self, counts: DataFrame, settings: Settings):
-        is_end = F.col("word") == END_WORD
-        listed = counts.orderBy(is_end.desc(), F.desc("count"), "word").limit(settings.listed_words)
-        listed = listed.toArrow()
+        listed = _commonest(counts, settings.listed_words)
         totals = counts.groupBy("group").agg(F.sum("count"), F.count("*")).collect()
         self.tokens = sum(tokens for _, tokens, _ in totals)
         self.mass = self.tokens + sum(distinct for *_, distinct in totals) + 1
@@ -121,12 +135,11 @@ def score_documents(
     texts = texts_of(documents, is_held_out.alias("held_out"))
     training = texts.where(~F.col("held_out"))
 
-    counts = materialize(_word_counts(training, settings.groups))
-    vocabulary = for_tasks(texts, _Vocabulary(counts, settings))
-    network = _trained(training, vocabulary, settings)
-    scored = materialize(
-        _scored(texts, vocabulary, network).withColumn("row", F.monotonically_increasing_id())
-    )
+    with small_batches(texts, CHUNK_BYTES):
+        counts = materialize(_word_counts(training, settings.groups))
+        vocabulary = for_tasks(texts, _Vocabulary(counts, settings))
+        scored = _scored(texts, vocabulary, _trained(training, vocabulary, settings))
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     unlisted = scored.select("row", F.explode("unlisted").alias("word"))
     late = (
@@ -160,9 +173,9 @@ def _word_counts(training: DataFrame, groups: int) -> DataFrame:
 def _trained(training: DataFrame, vocabulary: Broadcast, settings: Settings) -> Network:
     masses = vocabulary.value.masses
     network = Network.predicting(masses / masses.sum(), settings.classes, settings.units)
-    for turn in range(settings.rounds):
-        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn)
-        rate = settings.learning_rate * (1 - turn / settings.rounds)
+    for phase in range(settings.phases):
+        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.phases)) == phase)
+        rate = settings.learning_rate * (1 - phase / settings.phases)
         network = _averaged(share, vocabulary, Trainer(network, settings.window, rate))
     return network
 
@@ -200,9 +213,9 @@ def _scored(texts: DataFrame, vocabulary: Broadcast, network: Network) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_masses = np.log10(vocabulary.value.masses)
-        for batch in filter(len, batches):
+        for some in batched(chunks(batches, CHUNK_BYTES), CHUNKS_SCORED_TOGETHER):
             symbols, parts = [], []
-            for chunk in chunks([batch], CHUNK_BYTES):
+            for chunk in some:
                 words, which, offsets = _tokenize(chunk["text"])
                 symbol_of, count_of = vocabulary.value.look_up(words)
                 is_unlisted = (count_of == 0)[which]
@@ -218,7 +231,7 @@ def _scored(texts: DataFrame, vocabulary: Broadcast, network: Network) -> DataFr
                     "log_masses": run_sums(log_masses[symbols[-1]], offsets),
                 }
                 parts.append(pa.record_batch(columns))
-            # The network takes the whole batch at once, so that its long texts share their steps.
+            # The network takes several chunks at once, so that long texts share their steps.
             terms = pa.concat_batches(parts)
             offsets = offsets_of(terms["n_tokens"].to_numpy())
             logs = network.log_likelihoods(np.concatenate(symbols), offsets) / np.log(10)

@@ -96,11 +96,11 @@ def test_word_order_is_learned_and_held_out_text_is_not(spark):
 
 def test_odd_rows_and_unlisted_words_get_their_exact_counts(spark):
     rows = [*odd_rows(), *odd_rows(20)]
-    settings = Settings(classes=4, rounds=1, listed_words=20)
+    settings = Settings(classes=4, phases=1, listed_words=20)
     found = rows_of(score_documents(documents(spark, rows), in_fold(7, 2), settings))
     assert_base_scores(found, rows)
 
 
 def test_texts_are_scored_with_nothing_to_learn_from(spark):
-    scored = score_documents(documents(spark, [(1, "a b")]), F.lit(True), Settings(4, rounds=1))
+    scored = score_documents(documents(spark, [(1, "a b")]), F.lit(True), Settings(4, phases=1))
     assert rows_of(scored) == [(1, True, 3, 0, 0, 0.0, pytest.approx(3 * math.log10(1 / 16)))]
