@@ -44,19 +44,25 @@ class Capacity(NamedTuple):
         return min(self.tokens, int(self.attention**0.5))
 
 
-class _WordCache:
+class WordCache:
     """Words with their packed ids, in flat arrays, which are far smaller than a dictionary."""
 
-    def __init__(self):
+    def __init__(self, most_bytes: int = REMEMBERED_BYTES):
+        self._most_bytes = most_bytes
         self._words, self._ids = pa.array([""]), pa.array([b""], pa.large_binary())
         self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
-    @property
-    def is_full(self) -> bool:
-        return self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES
+    def _make_room(self) -> None:
+        """Forgets the newest quarter, since the later a word first came, the rarer it is."""
+        kept = len(self._rows) * 3 // 4
+        stays = self._rows < kept
+        self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        self._words, self._ids = self._words[:kept], self._ids[:kept]
 
     def ids_of(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
         """The packed ids of some distinct words. Those that are new are encoded and kept."""
+        if self._words.nbytes + self._ids.nbytes > self._most_bytes:
+            self._make_room()
         hashes = hashes_of(words)
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order], side="right")
@@ -79,7 +85,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = _WordCache()
+        self._cache = WordCache()
         probe = " One word,\tthen  another 12 \n's "
         whole, *words = self._encode_texts([probe, *probe.split()]).to_pylist()
         self._by_word = whole == b"".join(words)
@@ -102,8 +108,6 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids, end to end, and each text's offset among them."""
         if self._by_word:
-            if self._cache.is_full:
-                self._cache = _WordCache()
             words = Words(texts)
             distinct, which = words.distinct()
             data, offsets = bytes_of(self._cache.ids_of(distinct, self._encode_words).take(which))

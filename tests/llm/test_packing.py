@@ -6,12 +6,20 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sanimart.llm.corpus import tokenizer_file
 from sanimart.llm.jobs import PACKING_TOKENIZER, packing_plan
-from sanimart.llm.packing import Capacity, best_fit, pack_documents, pack_pieces, sequences_of
+from sanimart.llm.packing import (
+    Capacity,
+    WordCache,
+    best_fit,
+    pack_documents,
+    pack_pieces,
+    sequences_of,
+)
 from tests.llm.corpora import documents, odd_rows, prose, records, rows_in, with_ids
 from tests.support import frame
 
@@ -75,3 +83,16 @@ def test_weights_decide_between_sequences_that_both_fit():
     assert best_fit(lengths, by_attention)[0].tolist() == [0, 1, 1, 0]
     with pytest.raises(ValueError, match="too long"):
         best_fit(np.array([11]), by_tokens)
+
+
+def test_a_full_word_cache_stays_exact_and_keeps_its_oldest_words():
+    cache, draw, asked = WordCache(most_bytes=2000), random.Random(0), []
+
+    def encode(words):
+        asked.extend(words)
+        return pa.array([word.encode() for word in words], pa.large_binary())
+
+    for size in range(60):
+        words = ["the", *map(str, draw.sample(range(500), size))]
+        assert cache.ids_of(pa.array(words), encode).to_pylist() == list(map(str.encode, words))
+    assert asked.count("the") == 1 and len(asked) > 501
