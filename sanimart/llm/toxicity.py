@@ -95,7 +95,8 @@ def score_documents(documents: DataFrame, model: Model) -> DataFrame:
     each get their score, and of segments that tie, the shorter stands.
     Rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
-    return _scored(documents, model).drop("text_hash")
+    with small_batches(documents):
+        return materialize(_scored(documents, model).drop("text_hash"))
 
 
 def drop_toxic(documents: DataFrame, model: Model, threshold: float) -> DataFrame:
