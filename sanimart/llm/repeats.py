@@ -3,7 +3,7 @@
 A span is a run of consecutive sentences that is too long to recur by chance. The shortest span
 that starts at each sentence, and the shortest that ends there, are hashed; between them they cover
 every sentence of any longer run. The hashes are joined across the corpus, and the sentences of
-every occurrence but the first are cut.
+every occurrence but the first are cut. Each hash is shuffled at most once.
 """
 
 from collections.abc import Iterator
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from sanimart.llm.batches import NEWLINE, Words, chunks
 from sanimart.llm.corpus import TEXT_KEY, bind, edited, has_words, keyed, small_batches, texts_of
-from sanimart.operators.joins import lookup, small
+from sanimart.operators.joins import salts_by_key, small
 from sanimart.sources.scratch import materialize, materialized
 
 SENTENCE_ENDS = list(b".!?")
 CLOSERS = list(b"\"')]")
+DIGEST = ["high", "low"]
 
 
 class SpanSize(NamedTuple):
@@ -86,14 +87,7 @@ def _cuts(texts: DataFrame, size: SpanSize) -> DataFrame:
     columns = "doc_id long, text_hash int, high long, low long, start int, end int, again boolean"
     with small_batches(texts):
         spans = materialize(texts.mapInArrow(hashed, columns))
-    own_firsts, digest = spans.where(~F.col("again")), ["high", "low"]
-    shared = materialize(
-        own_firsts.groupBy(digest)
-        .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .drop("holders")
-    )
-    said_elsewhere = lookup(own_firsts, shared, digest, "doc_id", "inner").where(
+    said_elsewhere = _with_first_holder(spans.where(~F.col("again"))).where(
         F.col("doc_id") != F.col("first_doc_id")
     )
     place = [*TEXT_KEY, "start", "end"]
@@ -111,6 +105,23 @@ def _cuts(texts: DataFrame, size: SpanSize) -> DataFrame:
     )
 
 
+def _with_first_holder(spans: DataFrame) -> DataFrame:
+    """Adds `first_doc_id`, the lowest id among all spans with the same hash.
+
+    Equal hashes meet in one shuffle. Those that would crowd a task, of which there are at most a
+    few per shuffle partition, are reduced where they lie and get their answer by broadcast.
+    """
+    first = F.min("doc_id")
+    among_equals = first.over(Window.partitionBy(DIGEST))
+    hot = list(salts_by_key(spans, DIGEST))
+    if not hot:
+        return spans.withColumn("first_doc_id", among_equals)
+    is_hot = F.xxhash64(*DIGEST).isin(hot)
+    hot_firsts = spans.where(is_hot).groupBy(DIGEST).agg(first.alias("first_doc_id"))
+    others = spans.where(~is_hot).withColumn("first_doc_id", among_equals)
+    return others.unionByName(spans.join(F.broadcast(hot_firsts), DIGEST))
+
+
 def _sentence_offsets(words: Words) -> np.ndarray:
     """The number of each sentence's first word, and then the number of words."""
     last = words.ends - 1
@@ -129,7 +140,7 @@ def _shortest_spans(offsets: np.ndarray, size: SpanSize) -> np.ndarray:
 
 
 def _spans(chunk: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
-    """The texts' spans with their 128-bit hashes; `again` if the same text had the span before."""
+    """The texts' spans with their 128-bit hashes; `again` if this chunk has an earlier one."""
     words = Words(pc.ascii_lower(chunk["text"]))
     offsets = _sentence_offsets(words)
     count = len(offsets) - 1
@@ -148,16 +159,19 @@ def _spans(chunk: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
 
     digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(first, after)))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    by_digest = np.argsort(high, kind="stable")
-    same = [np.diff(each[by_digest]) == 0 for each in (high, low, text)]
+    doc_ids = chunk["doc_id"].to_numpy()[text]
+    by_digest = np.lexsort((doc_ids, high))
+    same_high, same_low, same_text, same_id = (
+        np.diff(each[by_digest]) == 0 for each in (high, low, text, doc_ids)
+    )
     again = np.zeros(len(text), bool)
-    again[by_digest[1:]] = np.logical_and.reduce(same)
+    again[by_digest[1:]] = same_high & same_low & (same_text | ~same_id)
 
     origin, text_end = words.text_offsets[text], words.text_offsets[text + 1] - 1
     next_word = np.append(words.starts, len(words.data))[after]
     return pa.record_batch(
         {
-            "doc_id": chunk["doc_id"].take(text),
+            "doc_id": doc_ids,
             "text_hash": chunk["text_hash"].take(text),
             "high": high,
             "low": low,

@@ -3,8 +3,10 @@
 import random
 import re
 
+from sanimart.llm import repeats
 from sanimart.llm.jobs import repeated_passages
 from sanimart.llm.repeats import SpanSize, find_repeats, remove_repeats
+from sanimart.operators.joins import salts_by_key
 from tests.llm.corpora import documents, odd_rows, prose, records, rows_in, words_of
 from tests.support import NO_BROADCAST, session_with
 
@@ -47,6 +49,22 @@ def test_a_shared_passage_stays_once_and_other_rows_are_untouched(spark):
     assert sorted(records(remove_repeats(given)), key=str) == sorted(expected, key=str)
 
 
+def test_a_passage_that_would_crowd_a_task_is_cut_like_any_other(spark, monkeypatch):
+    hot = {}
+
+    def probe(*arguments):
+        hot.update(salts_by_key(*arguments))
+        return hot
+
+    monkeypatch.setattr(repeats, "salts_by_key", probe)
+    common, rare = prose(1, 24), prose(2, 24)
+    rows = [(9, rare), *[(7, common)] * 6000, (3, common), (3, common), (8, rare)]
+    found = records(find_repeats(documents(spark, rows)))
+    assert len(hot) == 1 and len(found) == len(rows)
+    kept = sorted((row["doc_id"], row["text"]) for row in found if row["text"])
+    assert kept == [(3, common), (3, common), (8, rare)]
+
+
 def test_copies_in_the_sample_lose_everything_and_most_documents_nothing(spark, sample):
     found = {row["doc_id"]: row for row in records(repeated_passages(spark, sample))}
     seen = set()
