@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.numbers import per_head
 from sanimart.operators.joins import small
+from sanimart.operators.sizing import tasks_for
 from sanimart.plans.diseases import with_disease
 from sanimart.plans.geography import with_municipality
 from sanimart.plans.measures import admission_year, summed, totals
@@ -60,25 +61,29 @@ def publish_dashboard_cube(
         .cube(*DASHBOARD_ATTRIBUTES)
         .agg(F.grouping_id().cast("int").alias("totalled"), *summed())
     )
+    patients = _patients_per_cell(described, tasks_for(tables.admissions))
     cube = (
-        additive.unionByName(_patients_per_cell(described), allowMissingColumns=True)
+        additive.unionByName(patients, allowMissingColumns=True)
         .groupBy("totalled", *DASHBOARD_ATTRIBUTES)
         .agg(*summed(), *summed("patients"))
     )
     return publish(cube, DASHBOARD, target)
 
 
-def _patients_per_cell(admissions: DataFrame) -> DataFrame:
+def _patients_per_cell(admissions: DataFrame, tasks: int) -> DataFrame:
     """Partial counts of distinct patients for all subsets of the attributes.
 
     A plain cube would shuffle sixteen copies of every patient. Here a patient's distinct cells,
     which the dimensions bound, are brought together once, and the copies are made and merged within
     the task. Most patients are seen in a single cell and need no copies: their counts add up.
+
+    The shuffle's size doesn't show the copies that a task will hold, so `tasks` is given.
     """
     visits = (
         admissions.where(F.col("id_paciente").isNotNull())
         .select("id_paciente", *DASHBOARD_ATTRIBUTES)
         .distinct()
+        .repartition(tasks, "id_paciente")
         .withColumn("cells", F.count("*").over(Window.partitionBy("id_paciente")))
     )
     seen_once = visits.where(F.col("cells") == 1).groupBy(*DASHBOARD_ATTRIBUTES)
