@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sanimart.functions.dates import each_month
 from sanimart.operators.joins import small
+from sanimart.operators.sizing import tasks_for
 from sanimart.plans.diseases import of_kind
 from sanimart.plans.measures import MONEY_TOTAL, admission_count, is_true, summed, total_cost
 from sanimart.sources.warehouse import open_tables
@@ -68,7 +69,8 @@ def care_episodes(spark: SparkSession, source: str, gap_days: int = 1) -> DataFr
     An admission joins the current episode if it starts at most `gap_days` after the latest end so
     far. An admission without a patient is an episode alone.
     """
-    stays = open_tables(spark, source).admissions.withColumns(
+    admissions = open_tables(spark, source).admissions
+    stays = admissions.withColumns(
         {
             "started_on": F.col("dt_internacao"),
             "ended_on": F.date_add("dt_internacao", F.greatest("nu_dias_permanencia", F.lit(0))),
@@ -85,10 +87,16 @@ def care_episodes(spark: SparkSession, source: str, gap_days: int = 1) -> DataFr
         F.col("vl_total_internacao").cast(MONEY_TOTAL).alias("total_cost"),
         "died",
     )
-    return alone.unionByName(_merged_stays(stays.where(F.col("id_paciente").isNotNull()), gap_days))
+    identified = stays.where(F.col("id_paciente").isNotNull())
+    return alone.unionByName(_merged_stays(identified, gap_days, tasks_for(admissions)))
 
 
-def _merged_stays(stays: DataFrame, gap_days: int) -> DataFrame:
+def _merged_stays(stays: DataFrame, gap_days: int, tasks: int) -> DataFrame:
+    """The episodes of stays that have a patient, with the patients divided among `tasks` tasks.
+
+    Most episodes are a single stay, so a task's sort and each of its aggregates hold about a row
+    per stay: many times the bytes that it reads from the shuffle.
+    """
     days = stays.groupBy("id_paciente", "started_on").agg(
         F.min("id_internacao").alias("episode_id"),
         F.max("ended_on").alias("ended_on"),
@@ -99,8 +107,10 @@ def _merged_stays(stays: DataFrame, gap_days: int) -> DataFrame:
     )
     in_order = Window.partitionBy("id_paciente").orderBy("started_on")
     latest_end = F.max("ended_on").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = days.withColumn("opens", F.datediff("started_on", latest_end) > gap_days).withColumn(
-        "episode", F.count_if("opens").over(in_order)
+    numbered = (
+        days.repartition(tasks, "id_paciente")
+        .withColumn("opens", F.datediff("started_on", latest_end) > gap_days)
+        .withColumn("episode", F.count_if("opens").over(in_order))
     )
 
     # A day takes one row per facility, and only the first of them carries the day's totals.

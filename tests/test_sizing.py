@@ -4,7 +4,9 @@ import uuid
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from sanimart.analysis.care import care_episodes
 from sanimart.definitions import sql_definition
 from sanimart.operators.sizing import ROWS_PER_TASK_SETTING, tasks_for
 from sanimart.reports.dashboards import publish_dashboard_cube
@@ -59,3 +61,13 @@ def test_the_cube_spreads_patients_over_as_many_tasks_as_they_need(small_tasks,
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numCompletedTasks for stage in stages) >= needed
+
+
+def test_no_task_merges_much_more_than_its_share_of_stays(small_tasks, source):
+    folder = source(admissions=returning_patients(40 * SHARE))
+    episodes = care_episodes(small_tasks, folder)
+    assert_same_rows(episodes, run_sql(sql_definition(care_episodes), folder))
+
+    # The shared record reaches its task as one row a day, however many admissions it has.
+    placed = episodes.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert placed[placed.id_paciente > 0].groupby("task").admissions.sum().max() <= 2 * SHARE
