@@ -55,6 +55,9 @@ def _extend(load: Load, code_list: CodeList, codes: DataFrame) -> None:
     new, last = codes.select(code).dropna().distinct(), 0
     if load.has(table):
         listed = load.read(table)
-        new, last = without(new, listed.select(code)), highest_key(listed, key)
+        new = without(new, listed.select(code))
+        if new.isEmpty():
+            return
+        last = highest_key(listed, key)
     numbered = number_rows(new, [code], key, after=last).rows
     load.append(table, numbered.selectExpr(key, code, *defaults))

@@ -73,10 +73,11 @@ def merge_increment(warehouse: Warehouse, events: DataFrame, until: str) -> None
     Updates may aim only at admissions stored before the first merge. The sender cannot know the
     keys given here, so an update that happens to name one of them means another admission.
     """
+    targets = _original_targets(warehouse, events)
     with warehouse.load() as load:
         if load.progress(LAST_ORIGINAL_KEY) is None:
-            load.record(LAST_ORIGINAL_KEY, last_key(load, ADMISSIONS))
-        targets = _targets(warehouse, events.where(F.col(KEY) <= load.progress(LAST_ORIGINAL_KEY)))
+            last_target = targets.agg(F.max(KEY)).first()[0]
+            load.record(LAST_ORIGINAL_KEY, last_key(load, ADMISSIONS, known_key=last_target))
         judged = judge_new_events(warehouse, events, targets)
         if _changes_nothing(warehouse, judged):
             return
@@ -123,6 +124,12 @@ def _targets(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return materialize(stored.join(small(keys), KEY, "left_semi"))
 
 
+def _original_targets(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """The targets that were stored before the first merge; until there is one, all of them."""
+    last = warehouse.progress(LAST_ORIGINAL_KEY)
+    return _targets(warehouse, events if last is None else events.where(F.col(KEY) <= last))
+
+
 def judge_new_events(
     warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None
 ) -> DataFrame:
@@ -160,8 +167,7 @@ def _enter(load: Load, events: DataFrame, action: str) -> None:
 
 
 def _set_aside(load: Load, judged: DataFrame) -> None:
-    load.append(REJECTED_EVENTS, rejected(judged))
-    _enter(load, rejected(judged), REJECTED)
+    _enter(load, load.append_now(REJECTED_EVENTS, rejected(judged)), REJECTED)
 
 
 def take_inserts(load: Load, judged: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -186,15 +192,19 @@ def take_updates(
     order. That is harmless for every column but the death flag, which can depend on the outcome
     and flag from before the first update. Those two are therefore kept, and put back first.
     """
-    updates = updates_of(accepted(judged)).select(EVENTS.key, KEY, *ADMISSION_COLUMNS, "ls_nulas")
-    concerned = updates.select(KEY).distinct()
+    sound = updates_of(accepted(judged))
+    applied = load.read(APPLIED_UPDATES) if load.has(APPLIED_UPDATES) else None
+    updates = load.append_now(
+        APPLIED_UPDATES, sound.select(EVENTS.key, KEY, *ADMISSION_COLUMNS, "ls_nulas")
+    )
+    concerned = materialize(updates.select(KEY).distinct())
 
     def of_concerned(rows: DataFrame) -> DataFrame:
         return rows.join(small(concerned), KEY, "left_semi")
 
     history, stored, kept = updates, of_concerned(targets), F.lit(None)
-    if load.has(APPLIED_UPDATES):
-        earlier = lookup(load.read(APPLIED_UPDATES), concerned, KEY, EVENTS.key, how="left_semi")
+    if applied is not None:
+        earlier = lookup(applied, concerned, KEY, EVENTS.key, how="left_semi")
         history = history.unionByName(earlier)
         stored = stored.join(of_concerned(load.read(ORIGINAL_OUTCOMES)), KEY, "left")
         kept = F.col("original")
@@ -204,9 +214,8 @@ def take_updates(
     ).withColumns({name: F.col("original")[name] for name in ("id_desfecho", "fl_obito")})
     corrected = materialize(apply_in_order(restored, history, outcomes))
 
-    load.append(APPLIED_UPDATES, updates)
     load.append(ORIGINAL_OUTCOMES, corrected.where("first_time").select(KEY, "original"))
-    _enter(load, updates_of(accepted(judged)), UPDATED)
+    _enter(load, sound, UPDATED)
     folders = load.store.folders_holding(ADMISSIONS.name, corrected)
     return corrected.select(ADMISSIONS.columns), folders
 

@@ -26,14 +26,17 @@ def with_new_keys(
     return numbered.drop("_position")
 
 
-def last_key(load: Load, table: Table) -> int:
+def last_key(load: Load, table: Table, known_key: int | None = None) -> int:
     """The highest key in use. It is looked up once, and recorded to spare later scans.
 
-    Rejected and archived rows keep their keys, since they may come back.
+    Rejected and archived rows keep their keys, since they may come back. `known_key` is any key
+    that is in use; it lets Parquet skip the rows below it.
     """
     counter = key_counter(table.name)
     if load.progress(counter) is None:
         keys = keys_in_use(load, table)
+        if known_key is not None:
+            keys = keys.where(F.col(table.key) >= known_key)
         load.record(counter, highest_key(keys, table.key) if keys else 0)
     return load.progress(counter)
 

@@ -206,6 +206,19 @@ class Load:
             rows = gathered.drop(PARTITION)
         self._add(name, rows, partition)
 
+    def append_now(self, name: str, rows: DataFrame) -> DataFrame:
+        """Adds rows like `append`, but writes them at once and returns them as written.
+
+        Further steps then read just these rows, and need not pick them from their source again.
+        """
+        with self._appending:
+            if not self.has(name):
+                self.attach(name, [], rows.schema)
+        schema = StructType.fromDDL(self._tables[name]["schema"])
+        folders = self.write_folders(name, rows.to(schema), None)
+        self._tables[name]["folders"].extend(folders)
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
     def _add(self, name: str, rows: DataFrame, partition: Column | None) -> None:
         with self._appending:
             if self.has(name):
