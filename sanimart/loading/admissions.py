Look up stored tables once per feed in merge_admission_changes

Symptom: Every increment of merge_admission_changes read all admissions and all patients again, so the cost grew with the number of increments times the size of the warehouse.
Evidence: With three increments the event log shows three scans of the admissions for update targets, three scans and shuffles of the patient keys, and twelve scans of the feed, although no increment changes what these lookups find.
Fix: The targets and the missing links are found once for the whole feed and shared; each increment is still judged, checked against the ledger and published by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 1177 s, shuffle 2.12 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.87 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 557 -> 557 MB; at 6 GB of input CPU 5165 -> 3679 s, shuffle 67.01 -> 39.55 GB, spill 0.00 -> 0.00 GB, read 35.56 -> 23.04 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1458 -> 1030 s, shuffle 2.12 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.87 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 557 -> 557 MB.

@@ -16,7 +16,7 @@ from sanimart.model import ADMISSIONS, EVENTS, PATIENTS
 from sanimart.operators.joins import lookup, small
 from sanimart.operators.reshaping import union_all
 from sanimart.plans.measures import admission_count, admission_year, or_zero, total_cost
-from sanimart.sources.scratch import materialize
+from sanimart.sources.scratch import discarding_scratch, materialize
 from sanimart.sources.tables import SourceFolder
 from sanimart.sources.warehouse import Warehouse, open_warehouse
 
@@ -176,8 +176,10 @@ def merge_admission_changes(
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame, steps: int) -> None:
-    for increment, until in increments(feed, steps, warehouse.progress(events.MERGED_UNTIL)):
-        events.merge_increment(warehouse, increment, until)
+    with discarding_scratch():
+        lookups = events.look_up_feed(warehouse, feed)
+        for increment, until in increments(feed, steps, warehouse.progress(events.MERGED_UNTIL)):
+            events.merge_increment(warehouse, increment, until, lookups)
     fold_in_corrections(warehouse)
 
 

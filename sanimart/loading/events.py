@@ -5,6 +5,7 @@ comes again, in a resend or because a batch is replayed after a stop, is found t
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,19 +67,40 @@ def apply_updates(warehouse: Warehouse, events: DataFrame) -> None:
         _set_aside(load, judged)
 
 
+class FeedLookups(NamedTuple):
+    """The admissions that a feed's updates aim at, and the parents to check its links against."""
+
+    targets: DataFrame
+    parents: rules.Parents
+
+
+def look_up_feed(warehouse: Warehouse, feed: DataFrame) -> FeedLookups:
+    """Reads the large stored tables once, for all increments of a feed.
+
+    The answer holds until corrections are folded in: an increment changes no table that events
+    link to, and leaves the original admissions in their files.
+    """
+    targets = _original_targets(warehouse, feed)
+    parents = rules.look_up_large_parents(_with_target_keys(feed), _parents(warehouse, targets))
+    return FeedLookups(targets, parents)
+
+
 @discarding_scratch()
-def merge_increment(warehouse: Warehouse, events: DataFrame, until: str) -> None:
+def merge_increment(
+    warehouse: Warehouse, events: DataFrame, until: str, lookups: FeedLookups | None = None
+) -> None:
     """Takes inserts and updates in a single load, which also records the time that it reached.
 
     Updates may aim only at admissions stored before the first merge. The sender cannot know the
     keys given here, so an update that happens to name one of them means another admission.
+    `lookups` are those of a feed that the events are part of.
     """
-    targets = _original_targets(warehouse, events)
+    targets, parents = lookups or look_up_feed(warehouse, events)
     with warehouse.load() as load:
         if load.progress(LAST_ORIGINAL_KEY) is None:
             last_target = targets.agg(F.max(KEY)).first()[0]
             load.record(LAST_ORIGINAL_KEY, last_key(load, ADMISSIONS, known_key=last_target))
-        judged = judge_new_events(warehouse, events, targets)
+        judged = judge_new_events(warehouse, events, targets, parents)
         if _changes_nothing(warehouse, judged):
             return
         inserted, corrections = side_by_side(
@@ -131,13 +153,17 @@ def _original_targets(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 
 def judge_new_events(
-    warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    targets: DataFrame | None = None,
+    parents: rules.Parents | None = None,
 ) -> DataFrame:
     """One copy of each event that the ledger lacks, with the rules that its own values break.
 
-    `targets` are the admissions that updates may aim at; a batch of inserts needs none.
+    `targets` are the admissions that updates may aim at; a batch of inserts needs none. Links are
+    checked against `parents` if these were looked up before, and else against the stored tables.
     """
-    judged = one_copy(_judged(warehouse, events, targets), EVENTS.key)
+    judged = one_copy(_judged(warehouse, events, targets, parents), EVENTS.key)
     if warehouse.has(LEDGER):
         # Event ids rise with time, so this bound lets Parquet skip all of the ledger but its end.
         recent = F.col(EVENTS.key) >= overall(events, F.min(EVENTS.key))
@@ -145,13 +171,27 @@ def judge_new_events(
     return materialize(judged)
 
 
-def _judged(warehouse: Warehouse, events: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    operation = F.col("tp_operacao")
+def _parents(warehouse: Warehouse, targets: DataFrame | None) -> rules.Parents:
     parents = rules.parent_keys(EVENTS, warehouse)
+    return parents if targets is None else parents | {KEY: targets.select(KEY)}
+
+
+def _with_target_keys(events: DataFrame) -> DataFrame:
+    """Only updates keep the admission that they name."""
+    return events.withColumn(KEY, F.when(F.col("tp_operacao") == UPDATE, F.col(KEY)))
+
+
+def _judged(
+    warehouse: Warehouse,
+    events: DataFrame,
+    targets: DataFrame | None = None,
+    parents: rules.Parents | None = None,
+) -> DataFrame:
+    operation = F.col("tp_operacao")
+    parents = parents or _parents(warehouse, targets)
     required = rules.event_null_breaches(ADMISSION_FIELDS)
     if targets is not None:
-        events = events.withColumn(KEY, F.when(operation == UPDATE, F.col(KEY)))
-        parents[KEY] = targets.select(KEY)
+        events = _with_target_keys(events)
         required[KEY] = (operation == UPDATE) & F.col(KEY).isNull()
     unknown = {"tp_operacao": ~operation.isin(INSERT, UPDATE)}
     return judge(events, EVENTS, parents, required, operation=unknown)

@@ -1,6 +1,6 @@
 """Judges rows by their table's declared rules, and parts the sound ones from the rest."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def quarantine_of(table: Table) -> str:
 def judge(
     rows: DataFrame,
     table: Table,
-    parents: Mapping[str, DataFrame] | None = None,
+    parents: rules.Parents | None = None,
     required: rules.Breaches | None = None,
     **other_rules: rules.Breaches,
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turns the rules of `sanimart.model` into conditions that are true where a row breaks one."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,15 @@ from sanimart.sources.tables import Tables
 Breaches = dict[str, Column]
 
 
+class MissingKeys(NamedTuple):
+    """Stands in for a large parent: the link values that were looked up in it and not found."""
+
+    values: DataFrame
+
+
+Parents = Mapping[str, DataFrame | MissingKeys]
+
+
 def _conditions(field: Field, value: Column) -> list[Column]:
     conditions = []
     if field.minimum is not None:
@@ -91,22 +101,33 @@ def parent_keys(table: Table, tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def check_links(
-    rows: DataFrame, row_id: str, parents: Mapping[str, DataFrame]
-) -> tuple[DataFrame, Breaches]:
+def look_up_large_parents(rows: DataFrame, parents: Parents) -> Parents:
+    """The parents, with each large one replaced by the link values of these rows that it lacks.
+
+    Any part of the rows can be checked against the result, without reading a large parent again.
+    """
+    looked_up = dict(parents)
+    for column, parent in parents.items():
+        if not isinstance(parent, MissingKeys) and not is_small(parent):
+            looked_up[column] = MissingKeys(materialize(unlisted_keys(rows, parent.toDF(column))))
+    return looked_up
+
+
+def check_links(rows: DataFrame, row_id: str, parents: Parents) -> tuple[DataFrame, Breaches]:
     """The rows with helper columns, and per link column whether it points at no parent key.
 
     A small parent is broadcast. A large one meets only the distinct link values, and those that it
     lacks are brought back to the rows. The rows themselves move only if these are many.
     """
     checked, breaches = rows, {}
-    for column, parent in parents.items():
-        keys, mark = parent.toDF(column), f"_mark_{column}"
-        if is_small(keys):
-            breaches[column] = F.col(column).isNotNull() & F.col(mark).isNull()
-        else:
-            keys = materialize(unlisted_keys(rows, keys))
+    for column, parent in look_up_large_parents(rows, parents).items():
+        mark = f"_mark_{column}"
+        if isinstance(parent, MissingKeys):
+            keys = parent.values
             breaches[column] = F.col(mark).isNotNull()
+        else:
+            keys = parent.toDF(column)
+            breaches[column] = F.col(column).isNotNull() & F.col(mark).isNull()
         checked = lookup(checked, keys.withColumn(mark, F.lit(True)), column, spread_by=row_id)
     return checked, breaches
 

@@ -10,7 +10,7 @@ from sanimart.loading.validation import BROKEN_RULES
 from sanimart.sources import snowflake
 from sanimart.sources.warehouse import Warehouse
 from tests.datasets import WORLD, insert, update
-from tests.support import plan_of, rows_of
+from tests.support import NO_BROADCAST, plan_of, rows_of, session_with
 
 
 @pytest.fixture
@@ -74,3 +74,35 @@ def test_keys_go_on_when_no_update_finds_a_target(spark, source, target, stored,
     merge_admission_changes(spark, folder, target)
     found = rows_of(Warehouse(spark, target).admissions["id_internacao", "co_aih"])
     assert found == [(key, None) for key in (*stored, new_key)]
+
+
+def test_increments_share_one_look_at_the_large_tables(spark, source, target, scans):
+    first, second = ({"dt_recebimento": f"2026-01-0{day}"} for day in (1, 2))
+    feed = [
+        update(1, id_evento=2, co_aih="newer", **first),
+        insert(id_evento=3, id_paciente=1, id_internacao=8, **first),
+        update(1, id_evento=1, co_aih="older", id_paciente=1, **second),
+        update(2, id_evento=2, co_aih="taken id", **second),
+        update(3, id_evento=4, co_aih="new row", **second),
+        update(None, id_evento=5, **second),
+        insert(id_evento=6, id_paciente=7, **second),
+        update(2, id_evento=7, co_aih="no time", dt_recebimento=None),
+    ]
+    folder = source(**WORLD, patients=[{}], admissions=[{}, {}], events=feed)
+    merge_admission_changes(session_with(spark, NO_BROADCAST), folder, target, steps=2)
+
+    warehouse = Warehouse(spark, target)
+    admissions = warehouse.admissions["id_internacao", "co_aih", "id_paciente"]
+    assert rows_of(admissions) == [(1, "newer", 1), (2, None, None), (3, None, 1)]
+    assert rows_of(warehouse.read(events.REJECTED_EVENTS)["id_evento", BROKEN_RULES]) == [
+        (4, ["link:id_internacao"]),
+        (5, ["required:id_internacao"]),
+        (6, ["link:id_paciente"]),
+    ]
+
+    def scans_of(table: str) -> int:
+        return sum(any(file.endswith(f"/{table}.parquet") for file in files) for files in scans)
+
+    assert scans_of("dim_paciente") == 1
+    # Once to find the targets, and once to fold their corrections in.
+    assert scans_of("fato_internacoes") == 2
