@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanimart.llm.corpus import WHITE_SPACE, bind, has_words, texts_of
-from sanimart.operators.joins import lookup
+from sanimart.operators.joins import is_small, lookup, small, without
 from sanimart.sources.scratch import materialize, materialized
 
 SYMBOLS = "#*$%&|<>"
@@ -21,6 +21,9 @@ SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = (SYMBOLS, r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:", "!?")
 SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 WINDOW_WORDS = 3
+# A language's words fall into this many buckets. Its n common words are first looked for in those
+# that count this share of the nth fullest. Neither number has a bearing on any result.
+WORD_BUCKETS, SEARCH_MARGIN = 4096, 0.5
 HISTOGRAMS = ("characters", "common_words")
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -73,18 +76,48 @@ def _words() -> Column:
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
-    """Each language's `common` words: those in most documents, so that no one text can add any."""
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    return (
+    """Each language's `common` words: those in most documents, so that no one text can add any.
+
+    Counting every word would shuffle each task's whole vocabulary, so words are counted by hash
+    bucket first. No word's count is above its bucket's, which rules out all but the fullest ones.
+    """
+    words = (
         texts.dropna(subset="lang")
         .select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= count)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list("word")).alias("common"))
+        .withColumn("bucket", F.pmod(F.hash("word"), F.lit(WORD_BUCKETS)))
     )
+    buckets = materialize(words.groupBy("lang", "bucket").count())
+    searched = _reaching(buckets, buckets, count, SEARCH_MARGIN)
+    found = _commonest_within(words, searched, count)
+    # Only these buckets can hold a word that beats or ties with one of those found.
+    contenders = _reaching(buckets, found, count)
+    if not without(contenders, searched).isEmpty():
+        found = _commonest_within(words, contenders, count)
+    return found.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common"))
+
+
+def _reaching(buckets: DataFrame, counts: DataFrame, nth: int, share: float = 1) -> DataFrame:
+    """The buckets that reach this share of the nth highest of their language's `counts`.
+
+    A language has no more `counts` than buckets or common words, so their list is short.
+    """
+    highest = F.slice(F.sort_array(F.collect_list("count"), asc=False), 1, nth)
+    floors = counts.groupBy("lang").agg((F.array_min(highest) * share).alias("floor"))
+    reaching = buckets.join(small(floors), "lang").where(F.col("count") >= F.col("floor"))
+    return materialize(reaching.select("lang", "bucket"))
+
+
+def _commonest_within(words: DataFrame, buckets: DataFrame, count: int) -> DataFrame:
+    """The leading words of these buckets; of all buckets, if these are too many to broadcast."""
+    if is_small(buckets):
+        words = words.join(F.broadcast(buckets), buckets.columns, "left_semi")
+    return materialize(_leaders(words.groupBy("lang", "word").count(), count))
+
+
+def _leaders(word_counts: DataFrame, count: int) -> DataFrame:
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    ranked = word_counts.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where(F.col("rank") <= count)
 
 
 def _total(numbers: Column) -> Column:
